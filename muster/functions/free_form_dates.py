@@ -26,7 +26,7 @@ _CLOCK = (
 )
 _COMPACT_CLOCK = r"\A([0-9]{8})[t ]?([0-9]{2})([0-9]{2})([0-9]{2})"
 _COMPACT_DATE = r"\A([0-9]{4}|[0-9]{2})([0-9]{2})([0-9]{2})(?![0-9])"
-_SEPARATORS = r"[\s,./'-]+"
+_SEPARATORS = r"[\s,./'-]+|(?<=[0-9])(?=[a-z])|(?<=[a-z])(?=[0-9])"
 
 
 def split_date_text(cell: Column) -> Column:

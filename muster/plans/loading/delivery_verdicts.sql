@@ -16,7 +16,7 @@ faults AS (
         WHEN table_name IN (SELECT table_name FROM typed WHERE id IS NULL AND NOT is_empty)
             THEN 'bad_id'
         WHEN table_name IN (
-            SELECT table_name FROM merged GROUP BY table_name, name HAVING count(*) > 1
+            SELECT table_name FROM merged GROUP BY table_name, name HAVING min(id) < max(id)
         ) THEN 'name_clash'
     END AS fault
     FROM (VALUES ('departments', 1), ('jobs', 2), ('hired_employees', 3)) AS t (table_name, turn)
