@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ MISSING_TOKENS = (
 
 def is_missing(cell: Column) -> Column:
     """Whether a cell is null, empty or a missing-value token. Never null."""
-    return cell.isNull() | cell.isin(*MISSING_TOKENS)
+    return cell.isNull() | cell.isin(*_token_literals())
 
 
 def all_missing(cells: Iterable[Column]) -> Column:
@@ -43,3 +43,8 @@ def all_missing(cells: Iterable[Column]) -> Column:
 def blank_if_missing(cell: Column) -> Column:
     """The cell, or the empty string where it is missing."""
     return F.when(is_missing(cell), "").otherwise(cell)
+
+
+@cache
+def _token_literals() -> tuple[Column, ...]:
+    return tuple(map(F.lit, MISSING_TOKENS))

@@ -24,7 +24,7 @@ def _record(field: str, width: int) -> str:
 
 def is_blank(line: Column) -> Column:
     """Whether a line holds only spaces and tabs, and so is no record."""
-    return line.rlike(r"\A[ \t]*+\z")
+    return line.isNotNull() & line.rlike(r"\A[ \t]*+\z")
 
 
 def is_malformed(record: Column, width: int) -> Column:

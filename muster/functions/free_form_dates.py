@@ -51,7 +51,9 @@ def date_readings(parts: Column, day_first: bool = False) -> Column:
     def reading(layout: Column) -> Column:
         year, month, day = (F.try_element_at(parts["words"], F.instr(layout, x)) for x in "ymd")
         text = F.concat_ws("-", _year(year), _month(month), day)
-        is_date = (F.size(parts["words"]) == 3) & text.rlike(r"\A(?!0000)[0-9]{4}(-[0-9]{1,2}){2}\z")
+        is_date = (F.size(parts["words"]) == 3) & text.rlike(
+            r"\A(?!0000)[0-9]{4}(-[0-9]{1,2}){2}\z"
+        )
         time = F.concat(text, F.lit(" "), _time_of_day(parts["clock"])).try_cast("timestamp_ntz")
         return F.struct(layout.alias("layout"), F.when(is_date, time).alias("time"))
 

@@ -6,4 +6,6 @@ from pyspark.sql import functions as F
 
 def tidy_name(name: Column) -> Column:
     """A name without differences of case and spacing. Accents and Unicode form still count."""
-    return F.trim(F.regexp_replace(F.lower(name), r"[ \t]+", " "))
+    is_loose = name.contains("  ") | name.contains("\t")
+    spaced = F.when(is_loose, F.regexp_replace(name, r"[ \t]+", " ")).otherwise(name)
+    return F.trim(F.lower(spaced))

@@ -3,8 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+UNSIGNED_NUMBER = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
-_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_NUMBER = rf"\A *+[+-]?{UNSIGNED_NUMBER} *+\z"
 
 # One more digit than a bigint can hold, so that anything longer still overflows.
 _OVERFLOW_DIGITS = 20

@@ -41,7 +41,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     for merged in reversed(merges):
         later = labels.toDF("component", "label")
         followed = merged.join(later, "component", "left")
-        labels = materialize(followed.select("id", F.coalesce("label", "component").alias("component")))
+        labels = materialize(
+            followed.select("id", F.coalesce("label", "component").alias("component"))
+        )
     return labels
 
 

@@ -24,6 +24,15 @@ def upsert(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return untouched.unionByName(rows.select(table.columns))
 
 
+def upsert_last(table: DataFrame, rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """Like ``upsert``, where the last in ``order`` of several rows per key counts.
+
+    This takes a single shuffle, but of the whole table, so it suits one no larger than its updates.
+    """
+    ordered = stack([table, rows]).withColumn("_order", F.struct(*order))
+    return keep_last(ordered, keys, "_order").select(table.columns)
+
+
 def with_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``stored``: the table's row with the same key as a struct, or null if there is none."""
     return rows.join(table.select(*keys, F.struct("*").alias("stored")), list(keys), "left")

@@ -2,8 +2,8 @@
 
 Two texts differ by one replacement if deleting the same position from both makes them equal, and
 by one insertion if deleting some position from the longer gives the shorter. So texts are joined
-on their one-character deletions. Barring hash collisions, only true matches meet in that join:
-the work grows with the input and the answer, not with the square of a block's size.
+on their one-character deletions. Only texts that are all but equal meet in that join: the work
+grows with the input and the answer, not with the square of a block's size.
 """
 
 from pyspark.sql import DataFrame
@@ -31,7 +31,9 @@ def pairs_within_one_edit(rows: DataFrame) -> DataFrame:
         )
     )
     identical = spellings.where(F.col("copies") > 1).select(
-        F.col("spelling").alias("left"), F.col("spelling").alias("right"), F.lit(0).alias("distance")
+        F.col("spelling").alias("left"),
+        F.col("spelling").alias("right"),
+        F.lit(0).alias("distance"),
     )
     matches = materialize(identical.unionByName(_close_spellings(spellings)))
     copies = members.join(spellings, ["block", "text"]).select("spelling", "copies", "id")
@@ -41,22 +43,18 @@ def pairs_within_one_edit(rows: DataFrame) -> DataFrame:
 def _close_spellings(spellings: DataFrame) -> DataFrame:
     """Pairs ``left`` < ``right`` of distinct spellings at ``distance`` 1."""
     text, at = F.col("text"), F.col("at")
-    # Deleting the position just past the end leaves the text whole.
+    # Deleting the position just past the end leaves the text whole; that variant has no place.
     cuts = spellings.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
     variants = cuts.select(
         "spelling",
         F.xxhash64("block", F.overlay(text, F.lit(""), at, 1)).alias("rest"),
         F.when(at <= F.length(text), at).alias("at"),
     )
-    shortened = variants.where(at.isNotNull()).toDF("one", "rest", "at")
-    whole = variants.where(at.isNull()).select(F.col("spelling").alias("other"), "rest")
-    replaced = shortened.join(shortened.withColumnRenamed("one", "other"), ["rest", "at"])
-    candidates = (
-        replaced.where(F.col("one") < F.col("other"))
-        .unionByName(shortened.join(whole, "rest"))
-        .select(F.least("one", "other").alias("left"), F.greatest("one", "other").alias("right"))
-        .distinct()
-    )
+    # Spark's size estimate ignores that rows were multiplied, so it must not pick a broadcast.
+    one, other = (variants.toDF(side, "rest", f"{side}_at").hint("merge") for side in _SIDES)
+    same_place = F.coalesce(F.col("left_at") == F.col("right_at"), F.lit(True))
+    met = one.join(other, "rest").where((F.col("left") < F.col("right")) & same_place)
+    candidates = met.select(*_SIDES).distinct()
     texts = spellings.select("spelling", "block", "text")
     for side in _SIDES:
         candidates = candidates.join(texts.toDF(side, f"{side}_block", f"{side}_text"), side)
@@ -76,6 +74,8 @@ def _expand_to_rows(matches: DataFrame, spellings: DataFrame, copies: DataFrame)
         with_count = pairs.join(spellings.select("spelling", tiles).toDF(side, "tiles"), side)
         each_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
         pairs = with_count.withColumn(f"{side}_tile", each_tile).drop("tiles")
+    # A pair of tiles is a small row but much work, so the number of tasks cannot go by bytes.
+    pairs = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, *pairs.columns)
     for side in _SIDES:
         pairs = pairs.join(tiled.toDF(side, f"{side}_tile", f"{side}_id"), [side, f"{side}_tile"])
     left, right = F.col("left_id"), F.col("right_id")

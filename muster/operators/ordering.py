@@ -114,7 +114,9 @@ class OrderedGroups:
         """Add ``name``: the sum of ``value`` over the group's earlier rows, 0 if there are none."""
         nearby = F.zeroifnull(F.sum(value).over(_earlier(self._in_slice)))
         carry = F.sum(_CARRY).over(_earlier(self._across_slices))
-        return self._add(rows, name, nearby, F.sum(value), carry, F.col(name) + F.zeroifnull(_CARRY))
+        return self._add(
+            rows, name, nearby, F.sum(value), carry, F.col(name) + F.zeroifnull(_CARRY)
+        )
 
     @property
     def _in_slice(self) -> WindowSpec:

@@ -1,4 +1,4 @@
-"""Control over how often a costly expression is evaluated."""
+"""Control over how a costly expression is evaluated."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,9 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
     Spark pushes a filter below a projection by copying the projected expressions into it, once
     per mention. For text parsing that multiplies the work. A filter stays above a generator, so
-    the columns are produced by one that yields exactly one row.
+    each column comes from one that yields exactly one row. Each also gets a generated method of
+    its own, which keeps wide parsers below the size at which the JVM stops compiling a method.
     """
-    fields = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(fields)))
+    for name, column in columns.items():
+        rows = rows.withColumn(name, F.explode(F.array(column)))
+    return rows

@@ -7,7 +7,9 @@ from muster.functions import csv
 from muster.operators.merge import equals_stored, keep_last, with_stored
 from muster.operators.ordering import number_rows, page_of
 from muster.plans.batches.rows import is_complete, without_copies
+from muster.plans.loading.records import delivery_in
 from muster.schemas import HIRE_COLUMNS, HIRE_VALUES, MAX_BATCH_ROWS
+from muster.sources.csv_files import read_records
 from muster.sources.inputs import read_input
 from muster.store.tables import open_tables
 
@@ -38,7 +40,7 @@ def cut_into_batches(lines: DataFrame, size: int) -> DataFrame:
 
 
 def reconcile(rows: DataFrame, hires: DataFrame, *keys: str) -> DataFrame:
-    """Count, per value of the keys, the rows that are in ``hires`` as sent and those that are not."""
+    """Per value of the keys, count the rows that are in ``hires`` as sent, and the others."""
     state = (
         F.when(~is_complete(), "incomplete")
         .when(F.isnull("stored"), "missing")
@@ -57,7 +59,9 @@ def keep_last_in_batch(spark: SparkSession, source: str) -> DataFrame:
     return last_per_batch(read_input(spark, source, "hire_batches"))
 
 
-def check_batch_sizes(spark: SparkSession, source: str, max_rows: int = MAX_BATCH_ROWS) -> DataFrame:
+def check_batch_sizes(
+    spark: SparkSession, source: str, max_rows: int = MAX_BATCH_ROWS
+) -> DataFrame:
     """Tell for each batch whether it keeps to the limit on rows. Redelivered copies count once."""
     sizes = batch_sizes(read_input(spark, source, "hire_batches"))
     return sizes.withColumn("accepted", F.col("row_count") <= max_rows)
@@ -65,10 +69,10 @@ def check_batch_sizes(spark: SparkSession, source: str, max_rows: int = MAX_BATC
 
 def split_into_batches(spark: SparkSession, source: str, size: int = MAX_BATCH_ROWS) -> DataFrame:
     """Cut a large hires file into consecutive batches that keep to the limit on rows."""
-    return cut_into_batches(read_input(spark, source, "hire_lines"), size)
+    return cut_into_batches(read_records(spark, delivery_in(spark, source).hires), size)
 
 
-def reconcile_batches(spark: SparkSession, source: str) -> DataFrame:
-    """Check each batch against the stored hires: its rows are there as sent, differ or are absent."""
+def reconcile_batches(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+    """Check each batch against the stored hires: which rows match, differ or are absent."""
     rows = without_copies(read_input(spark, source, "hire_batches").drop("received_at"))
-    return reconcile(rows, open_tables(spark, source).hires, "batch_id")
+    return reconcile(rows, open_tables(spark, store or source).hires, "batch_id")

@@ -1,3 +1,3 @@
 SELECT id, name, hire_datetime, department_id, job_id, seq
 FROM (${hire_versions})
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC NULLS LAST) = 1
+QUALIFY seq IS NOT DISTINCT FROM max(seq) OVER (PARTITION BY id)

@@ -1,6 +1,8 @@
 WITH changed AS (
     SELECT *
-    FROM (SELECT *, row(name, hire_datetime, department_id, job_id) AS state FROM (${hire_versions}))
+    FROM (
+        SELECT *, row(name, hire_datetime, department_id, job_id) AS state FROM (${hire_versions})
+    )
     QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY seq NULLS FIRST)
 )
 SELECT

@@ -1,4 +1,4 @@
-"""The history that upserts overwrite, rebuilt from the stored hires and the batches sent since."""
+"""The history that upserts overwrite, from the stored hires and batches not yet merged."""
 
 from collections.abc import Sequence
 
@@ -12,7 +12,7 @@ from muster.plans.batches.rows import is_complete, without_copies
 from muster.plans.reports.above_average import name_departments
 from muster.schemas import HIRE_COLUMNS, HIRE_VALUES, REPORT_YEAR
 from muster.sources.inputs import read_input
-from muster.store.tables import HiringTables, open_tables, working_store
+from muster.store.tables import HiringTables, open_tables, read_hires, working_store
 
 HIRE_HISTORY = "hire_history"
 
@@ -91,8 +91,9 @@ def _monthly_gains(hires: DataFrame, batches: DataFrame, year: int) -> DataFrame
     )
     entered = F.struct(F.col("now").alias("department_id"), F.lit(1).alias("gain"))
     left = F.struct(F.col("before.now").alias("department_id"), F.lit(-1).alias("gain"))
-    moves = in_force.select("month", F.inline(F.array(entered, left))).dropna(subset="department_id")
-    return moves.groupBy("department_id", "month").agg(F.sum("gain").alias("gain"))
+    moves = in_force.select("month", F.inline(F.array(entered, left)))
+    gains = moves.groupBy("department_id", "month").agg(F.sum("gain").alias("gain"))
+    return gains.dropna(subset="department_id")
 
 
 def restated_reports(tables: HiringTables, batches: DataFrame, year: int) -> DataFrame:
@@ -107,18 +108,22 @@ def hire_version_history(spark: SparkSession, source: str, store: str | None = N
 
     A row equal to the one before it makes no version, but a return to older values does.
     """
-    hires, batches = open_tables(spark, source).hires, read_input(spark, source, "hire_batches")
+    batches = read_input(spark, source, "hire_batches")
     with working_store(spark, source, store).transaction() as transaction:
-        return transaction.replace(HIRE_HISTORY, version_history(hires, batches))
+        return transaction.replace(HIRE_HISTORY, version_history(read_hires(transaction), batches))
 
 
-def department_reassignments(spark: SparkSession, source: str) -> DataFrame:
+def department_reassignments(
+    spark: SparkSession, source: str, store: str | None = None
+) -> DataFrame:
     """Count how corrections move hires from one department to another."""
-    hires, batches = open_tables(spark, source).hires, read_input(spark, source, "hire_batches")
-    return department_moves(hires, batches)
+    batches = read_input(spark, source, "hire_batches")
+    return department_moves(open_tables(spark, store or source).hires, batches)
 
 
-def report_as_of_month_ends(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
+def report_as_of_month_ends(
+    spark: SparkSession, source: str, store: str | None = None, year: int = REPORT_YEAR
+) -> DataFrame:
     """Show how late and corrected hires restated a year's above-the-mean report month by month."""
     batches = read_input(spark, source, "hire_batches")
-    return restated_reports(open_tables(spark, source, year), batches, year)
+    return restated_reports(open_tables(spark, store or source, year), batches, year)

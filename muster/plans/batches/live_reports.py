@@ -5,19 +5,29 @@ of its old cell and puts it into its new one, and the reports are then named fro
 Hires, counts and reports change in one commit, so they always agree.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from muster.functions.timestamps import in_year
+from muster.operators.merge import stack
 from muster.plans.batches.rows import plan_merge
 from muster.plans.reports.above_average import above_average, department_totals
 from muster.plans.reports.counts import PAIR, QUARTERS, count_by_quarter, quarter_sums, year_total
 from muster.plans.reports.quarterly import NAMES, quarterly_report
 from muster.schemas import DIMENSIONS, REPORT_YEAR
-from muster.functions.timestamps import in_year
-from muster.operators.merge import stack
+from muster.session import side_by_side
 from muster.sources.inputs import read_input
 from muster.store.scratch import materialize
-from muster.store.tables import hires_version, read_hires, read_tables, upsert_hires, working_store
+from muster.store.tables import (
+    HiringTables,
+    hires_version,
+    read_hires,
+    read_tables,
+    upsert_hires,
+    working_store,
+)
 from muster.store.versions import Snapshot, Transaction
 
 
@@ -43,22 +53,29 @@ def ensure_reports(transaction: Transaction, year: int) -> None:
     inputs = [counts_table(year), *(table.name for table in DIMENSIONS)]
     newest_input = max(transaction.tables[name].version for name in inputs)
     if _is_older(transaction, quarterly_table(year), newest_input):
-        _write_reports(transaction, year)
+        _write_reports(transaction, read_tables(transaction, year), year)
 
 
 def merge_with_reports(transaction: Transaction, batches: DataFrame, year: int) -> None:
     """Merge batches into the hires, and move a year's stored counts and reports along with them."""
-    counts = _current_counts(transaction, year)
+    tables, counts = read_tables(transaction, year), _current_counts(transaction, year)
     merge = materialize(plan_merge(batches, read_hires(transaction)))
-    upsert_hires(transaction, merge)
 
+    def update_reports() -> None:
+        transaction.replace(counts_table(year), move_counts(counts, merge, year))
+        _write_reports(transaction, tables, year)
+
+    side_by_side(merge.sparkSession, [partial(upsert_hires, transaction, merge), update_reports])
+
+
+def move_counts(counts: DataFrame, merge: DataFrame, year: int) -> DataFrame:
+    """A year's counts after each row of a planned merge has left its old cell for its new one."""
     of_year = in_year(F.col("hire_datetime"), year)
     entering = count_by_quarter(merge.where(of_year))
     leaving = count_by_quarter(merge.select("stored.*").where(of_year))
     losses = leaving.withColumns({quarter: -F.col(quarter) for quarter in QUARTERS})
-    updated = stack([counts, entering, losses]).groupBy(*PAIR).agg(*quarter_sums())
-    transaction.replace(counts_table(year), updated.where(year_total() > 0))
-    _write_reports(transaction, year)
+    moved = stack([counts, entering, losses]).groupBy(*PAIR).agg(*quarter_sums())
+    return moved.where(year_total() > 0)
 
 
 def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -85,10 +102,14 @@ def _is_older(snapshot: Snapshot, name: str, version: int) -> bool:
     return name not in snapshot.tables or snapshot.tables[name].version < version
 
 
-def _write_reports(transaction: Transaction, year: int) -> None:
-    tables, counts = read_tables(transaction, year), transaction.read(counts_table(year))
-    transaction.replace(quarterly_table(year), quarterly_report(tables, counts))
-    transaction.replace(above_average_table(year), above_average(department_totals(tables, counts)))
+def _write_reports(transaction: Transaction, tables: HiringTables, year: int) -> None:
+    counts = transaction.read(counts_table(year))
+    reports = {
+        quarterly_table(year): quarterly_report(tables, counts),
+        above_average_table(year): above_average(department_totals(tables, counts)),
+    }
+    writes = [partial(transaction.replace, name, rows) for name, rows in reports.items()]
+    side_by_side(counts.sparkSession, writes)
 
 
 def refresh_quarterly_report(

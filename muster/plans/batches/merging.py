@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from muster.operators.merge import equals_stored, keep_last, stack, with_stored
 from muster.plans.batches.checks import batch_sizes, reconcile
-from muster.plans.batches.rows import is_complete, plan_merge
+from muster.plans.batches.rows import is_complete, plan_merge, winning_rows, written_since
 from muster.schemas import HIRE_COLUMNS, HIRE_REQUIRED, HIRE_VALUES
 from muster.sources.inputs import read_input
 from muster.store.scratch import materialize
@@ -39,12 +39,12 @@ def set_incomplete_rows_aside(transaction: Transaction, batches: DataFrame) -> N
 
 def merge_batches(transaction: Transaction, batches: DataFrame) -> DataFrame:
     """Upsert the winning row of each id, and return the rows that were written."""
-    return upsert_hires(transaction, plan_merge(batches, read_hires(transaction)))
+    return upsert_hires(transaction, winning_rows(batches, read_hires(transaction)))
 
 
 def verify_written(transaction: Transaction, rows: DataFrame) -> None:
     """Read the hires back, and raise unless each of ``rows`` is there unchanged."""
-    counts = reconcile(rows, read_hires(transaction)).first()
+    counts = reconcile(rows, written_since(read_hires(transaction), rows)).first()
     if counts.matched != counts.sent:
         raise ReconciliationError(f"hires were not stored as written: {counts.asDict()}")
 
@@ -77,7 +77,9 @@ def append_batches(transaction: Transaction, batches: DataFrame) -> DataFrame:
     sizes = batch_sizes(batches).join(new_counts, "batch_id", "left").fillna(0, ["new_rows"])
     mixed = sizes.where(F.col("new_rows") < F.col("row_count")).drop("copies")
     left_over = transaction.replace(UNAPPENDED_BATCHES, mixed)
-    return append_hires(transaction, new_rows.where(unstored).join(left_over, "batch_id", "left_anti"))
+    return append_hires(
+        transaction, new_rows.where(unstored).join(left_over, "batch_id", "left_anti")
+    )
 
 
 def change_feed(merge: DataFrame) -> DataFrame:

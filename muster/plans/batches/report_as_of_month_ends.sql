@@ -5,7 +5,7 @@ states AS (
     SELECT as_of_month, department_id, hire_datetime
     FROM months
     JOIN (${hire_versions}) ON seq IS NULL OR date_trunc('month', received_at) <= as_of_month
-    QUALIFY row_number() OVER (PARTITION BY as_of_month, id ORDER BY seq DESC NULLS LAST) = 1
+    QUALIFY seq IS NOT DISTINCT FROM max(seq) OVER (PARTITION BY as_of_month, id)
 )
 SELECT
     as_of_month,

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from muster.operators.merge import keep_last, with_stored
 from muster.schemas import HIRE_REQUIRED, HIRES
-from muster.store.scratch import materialize
 
 
 def is_complete() -> Column:
@@ -21,19 +20,33 @@ def without_copies(batches: DataFrame) -> DataFrame:
     return batches.distinct()
 
 
-def winning_rows(batches: DataFrame) -> DataFrame:
-    """The complete row with the greatest ``seq`` of each id, in the columns of a stored hire."""
-    return keep_last(batches.where(is_complete()).select(HIRES.schema.names), ["id"], "seq")
+def written_since(hires: DataFrame, rows: DataFrame) -> DataFrame:
+    """The hires written by the earliest of some batch rows or by a later one.
 
+    The bound reaches the Parquet scan, so files that hold only older hires are skipped unread.
+    """
+    return hires.where(F.col("seq") >= rows.agg(F.min("seq")).scalar())
 
-def plan_merge(batches: DataFrame, hires: DataFrame) -> DataFrame:
-    """The rows that a merge writes, each with the ``stored`` hire that it replaces, if any.
+
+def winning_rows(batches: DataFrame, hires: DataFrame) -> DataFrame:
+    """The rows that a merge writes: for each id, the complete row with the greatest ``seq``.
 
     A row is left out if the same or a later one has been merged before, so batches can come late,
     out of order or twice.
     """
-    winners = materialize(winning_rows(batches))
+    merged = written_since(hires, batches).select("id", "seq").toDF("merged_id", "merged_seq")
+    is_overtaken = (F.col("id") == F.col("merged_id")) & (F.col("seq") <= F.col("merged_seq"))
+    return _last_sent(batches).join(merged, is_overtaken, "left_anti")
+
+
+def plan_merge(batches: DataFrame, hires: DataFrame) -> DataFrame:
+    """The ``winning_rows``, each with the ``stored`` hire that it replaces, if any."""
+    latest = _last_sent(batches)
     # For a small batch, Spark broadcasts these ids and the hires are scanned without a shuffle.
-    concerned = hires.join(winners.select("id"), "id", "left_semi")
-    paired = with_stored(winners, concerned, ["id"])
+    concerned = hires.join(latest.select("id"), "id", "left_semi")
+    paired = with_stored(latest, concerned, ["id"])
     return paired.where(F.isnull("stored.seq") | (F.col("seq") > F.col("stored.seq")))
+
+
+def _last_sent(batches: DataFrame) -> DataFrame:
+    return keep_last(batches.where(is_complete()).select(HIRES.schema.names), ["id"], "seq")

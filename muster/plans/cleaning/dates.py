@@ -74,7 +74,7 @@ def normalize_date_columns(
     store: str | None = None,
     columns: Sequence[str] = ("datetime", "end_date"),
 ) -> DataFrame:
-    """The staged rows with their dates in one plain layout; unreadable ones are logged and emptied."""
+    """The staged rows with dates in one plain layout; unreadable ones are logged and emptied."""
     staged = read_input(spark, source, "staged_hires").select("row_no", *HIRE_CELLS)
     with working_store(spark, source, store).transaction() as transaction:
         transaction.replace(UNREADABLE_DATES, unreadable_dates(staged, columns, "row_no"))

@@ -21,12 +21,13 @@ def summarize_files(staged: DataFrame) -> DataFrame:
     accepted_id = F.when(is_accepted, F.col("typed.id"))
     # Grouping by id first spreads a large file over many tasks and leaves one row per kept hire.
     groups = judge_hires(staged).groupBy("file_id", outcome, accepted_id).count()
+    reject_rate = F.try_divide(_rows_where(is_rejected()), _rows_where(outcome != EMPTY))
     return groups.groupBy("file_id").agg(
         F.sum("count").alias("row_count"),
         *[_rows_where(outcome == name).alias(name) for name in (EMPTY, *REJECTIONS)],
         (_rows_where(is_accepted) - F.count_if(is_accepted)).alias("superseded"),
         F.count_if(is_accepted).alias("kept"),
-        F.try_divide(_rows_where(is_rejected()), _rows_where(outcome != EMPTY)).alias("reject_rate"),
+        reject_rate.alias("reject_rate"),
     )
 
 

@@ -9,7 +9,7 @@ from muster.functions.cells import all_missing, blank_if_missing, is_missing
 from muster.functions.numbers import parse_id
 from muster.functions.timestamps import parse_strict_time, trim_date
 from muster.operators.projection import with_columns_once
-from muster.schemas import HIRE_CELLS, HIRE_REQUIRED
+from muster.schemas import HIRE_CELLS, HIRE_COLUMNS, HIRE_IDS, HIRE_REQUIRED
 from muster.sources.inputs import read_input
 from muster.store.tables import working_store
 
@@ -34,11 +34,11 @@ def blank_missing_cells(rows: DataFrame, cells: Sequence[str]) -> DataFrame:
 
 
 def judge_hires(cells: DataFrame) -> DataFrame:
-    """Add ``typed``, the hire as a struct, and ``outcome``: accepted, empty or the first rejection."""
+    """Add ``typed``, the hire as a struct, and ``outcome``: accepted, empty or a rejection."""
     outcome = F.when(all_missing(map(F.col, HIRE_CELLS)), EMPTY)
     for reason, column in REJECTIONS.items():
         outcome = outcome.when(F.col("typed")[column].isNull(), reason)
-    typed = with_columns_once(cells, typed=_typed_hire(F.col("datetime")))
+    typed = _with_typed_hire(cells, F.col("datetime"))
     return typed.withColumn("outcome", outcome.otherwise(ACCEPTED))
 
 
@@ -65,20 +65,21 @@ def without_accepted_cells(judged: DataFrame) -> DataFrame:
 def repair_hires(cells: DataFrame, *keep: str) -> DataFrame:
     """The rejected rows that pass once their date is trimmed and a missing job is read as null."""
     trimmed = trim_date(F.col("datetime"))
-    repairs = {"date_trimmed": trimmed != F.col("datetime"), "job_missing": is_missing(F.col("job_id"))}
+    repairs = {
+        "date_trimmed": trimmed != F.col("datetime"),
+        "job_missing": is_missing(F.col("job_id")),
+    }
     candidates = cells.withColumns(repairs).where(F.col("date_trimmed") | F.col("job_missing"))
-    typed = with_columns_once(candidates, typed=_typed_hire(trimmed)).select(*keep, "typed.*", *repairs)
+    typed = _with_typed_hire(candidates, trimmed).select(*keep, "typed.*", *repairs)
     return typed.dropna(subset=HIRE_REQUIRED).where(F.isnotnull("job_id") | F.col("job_missing"))
 
 
-def _typed_hire(datetime: Column) -> Column:
-    return F.struct(
-        parse_id(F.col("id")).alias("id"),
-        blank_if_missing(F.col("name")).alias("name"),
-        parse_strict_time(datetime).alias("hire_datetime"),
-        parse_id(F.col("department_id")).alias("department_id"),
-        parse_id(F.col("job_id")).alias("job_id"),
-    )
+def _with_typed_hire(cells: DataFrame, datetime: Column) -> DataFrame:
+    parsed = {f"_{name}": parse_id(F.col(name)) for name in HIRE_IDS}
+    parsed |= {"_hire_datetime": parse_strict_time(datetime)}
+    rows = with_columns_once(cells, **parsed).withColumn("_name", blank_if_missing(F.col("name")))
+    typed = F.struct(*[F.col(f"_{name}").alias(name) for name in HIRE_COLUMNS])
+    return rows.select(*cells.columns, typed.alias("typed"))
 
 
 def clean_missing_values(spark: SparkSession, source: str) -> DataFrame:

@@ -8,7 +8,7 @@ good AS (
 merged AS (
     SELECT * EXCLUDE (line_no)
     FROM (SELECT * FROM good UNION ALL BY NAME SELECT * FROM stored)
-    QUALIFY row_number() OVER (PARTITION BY table_name, id ORDER BY line_no DESC NULLS LAST) = 1
+    QUALIFY line_no IS NOT DISTINCT FROM max(line_no) OVER (PARTITION BY table_name, id)
 ),
 faults AS (
     SELECT table_name, turn, CASE
@@ -16,7 +16,7 @@ faults AS (
         WHEN table_name IN (SELECT table_name FROM typed WHERE id IS NULL AND NOT is_empty)
             THEN 'bad_id'
         WHEN table_name IN (
-            SELECT table_name FROM merged GROUP BY table_name, name HAVING min(id) < max(id)
+            SELECT table_name FROM merged GROUP BY table_name HAVING count(DISTINCT name) < count(*)
         ) THEN 'name_clash'
     END AS fault
     FROM (VALUES ('departments', 1), ('jobs', 2), ('hired_employees', 3)) AS t (table_name, turn)

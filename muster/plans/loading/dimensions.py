@@ -1,19 +1,24 @@
 """Updating departments and jobs from their files, under the rule that names are unique."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.operators.merge import stack, upsert
+from muster.operators.merge import stack, upsert_last
 from muster.operators.unique_names import shared_names
-from muster.plans.loading.records import BAD_ID, CheckedFile, check_file, delivery_in, last_records
+from muster.plans.cleaning.validation import accepted
+from muster.plans.loading.records import BAD_ID, CheckedFile, check_files, delivery_in
 from muster.schemas import DIMENSIONS
+from muster.session import side_by_side
 from muster.store.tables import working_store
 from muster.store.versions import Snapshot, Transaction
 
 
 def merged_dimension(snapshot: Snapshot, file: CheckedFile) -> DataFrame:
     """A dimension as it would be with the last record of each id in its file upserted."""
-    return upsert(snapshot.read(file.table.name), last_records(file.lines, file.table), ["id"])
+    records = accepted(file.lines, "line_no")
+    return upsert_last(snapshot.read(file.table.name), records, ["id"], "line_no")
 
 
 def find_objection(snapshot: Snapshot, file: CheckedFile) -> tuple[str, str] | None:
@@ -47,7 +52,7 @@ def update_dimension(transaction: Transaction, file: CheckedFile) -> DataFrame:
 
 def upsert_dimensions(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Update departments and jobs, each by itself, and show what happened to each id."""
-    paths = delivery_in(spark, source)
-    files = [check_file(spark, table, path) for table, path in zip(DIMENSIONS, paths)]
+    files = check_files(spark, delivery_in(spark, source), DIMENSIONS)
     with working_store(spark, source, store).transaction() as transaction:
-        return stack(update_dimension(transaction, file) for file in files)
+        updates = [partial(update_dimension, transaction, file) for file in files]
+        return stack(side_by_side(spark, updates))

@@ -1,6 +1,8 @@
 """The three files of a delivery, and what each of their lines is worth."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,7 @@ from muster.plans.cleaning.validation import (
     without_accepted_cells,
 )
 from muster.schemas import HIRE_VALUES, HIRES, TABLES, Table
+from muster.session import side_by_side
 from muster.sources.csv_files import read_records, split_cells
 from muster.sources.inputs import input_path
 from muster.store.files import FileSystem
@@ -72,18 +75,19 @@ def delivery_in(spark: SparkSession, source: str) -> Delivery:
     as_csv = Delivery(*[f"{source}/{table.name}.csv" for table in TABLES])
     if any(map(files.exists, as_csv)):
         return as_csv
-    return Delivery(*[input_path(source, f"{kind}_lines") for kind in ("department", "job", "hire")])
+    return Delivery(
+        *[input_path(source, f"{kind}_lines") for kind in ("department", "job", "hire")]
+    )
 
 
-def check_file(spark: SparkSession, table: Table, path: str) -> CheckedFile:
-    """Read and judge a file once. Later steps work on the result, even if the file changes."""
-    if not FileSystem(spark, path).exists(path):
-        return CheckedFile(table, None, {}, {})
-    judged = judge_lines(read_records(spark, path), table)
-    lines = materialize(without_accepted_cells(judged) if table is HIRES else judged)
-    outcomes = lines.groupBy("outcome").agg(F.count("*"), F.min("line_no")).collect()
-    counts = {outcome: count for outcome, count, _ in outcomes}
-    return CheckedFile(table, lines, counts, {outcome: first for outcome, _, first in outcomes})
+def check_files(
+    spark: SparkSession, delivery: Delivery, tables: Sequence[Table] = TABLES
+) -> list[CheckedFile]:
+    """Read and judge files once. Later steps work on the result, even if the files change."""
+    paths = dict(zip(TABLES, delivery))
+    return side_by_side(
+        spark, [partial(_check_file, spark, table, paths[table]) for table in tables]
+    )
 
 
 def judge_lines(lines: DataFrame, table: Table) -> DataFrame:
@@ -125,10 +129,22 @@ def preview_load(lines: DataFrame, hires: DataFrame) -> DataFrame:
     )
 
 
+def _check_file(spark: SparkSession, table: Table, path: str) -> CheckedFile:
+    if not FileSystem(spark, path).exists(path):
+        return CheckedFile(table, None, {}, {})
+    judged = judge_lines(read_records(spark, path), table)
+    lines = materialize(without_accepted_cells(judged) if table is HIRES else judged)
+    outcomes = lines.groupBy("outcome").agg(F.count("*"), F.min("line_no")).collect()
+    counts = {outcome: count for outcome, count, _ in outcomes}
+    return CheckedFile(table, lines, counts, {outcome: first for outcome, _, first in outcomes})
+
+
 def _judge_dimension(cells: DataFrame, table: Table) -> DataFrame:
     name = blank_if_missing(F.col(table.name_column)).alias(table.name_column)
     typed = with_columns_once(cells, typed=F.struct(parse_id(F.col("id")).alias("id"), name))
-    problem = F.when(all_missing(map(F.col, table.csv_fields)), EMPTY).when(F.isnull("typed.id"), BAD_ID)
+    problem = F.when(all_missing(map(F.col, table.csv_fields)), EMPTY).when(
+        F.isnull("typed.id"), BAD_ID
+    )
     return typed.withColumn("outcome", problem.otherwise(ACCEPTED))
 
 
@@ -138,7 +154,7 @@ def scan_hire_csv(spark: SparkSession, source: str) -> DataFrame:
     return split_cells(lines.where(~csv.is_blank(F.col("line"))), HIRES.csv_fields)
 
 
-def delivery_dry_run(spark: SparkSession, source: str) -> DataFrame:
-    """Tell what would become of each line of a delivery's hires file, without changing the store."""
+def delivery_dry_run(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+    """Tell what would become of each line of a delivery's hires file, and change nothing."""
     lines = read_records(spark, delivery_in(spark, source).hires)
-    return preview_load(lines, open_tables(spark, source).hires)
+    return preview_load(lines, open_tables(spark, store or source).hires)

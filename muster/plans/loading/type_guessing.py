@@ -14,20 +14,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.cells import is_missing
+from muster.functions.numbers import UNSIGNED_NUMBER
+from muster.operators.projection import with_columns_once
 from muster.plans.cleaning.validation import ACCEPTED, judge_hires
-from muster.schemas import HIRE_CELLS, HIRES
+from muster.schemas import HIRE_CELLS, HIRE_IDS, HIRES
 from muster.sources.inputs import read_input
 from muster.sources.uploads import read_uploaded_cells
 from muster.store.scratch import materialize
 
-_IDS = ("id", "department_id", "job_id")
 _GUESSED = ("id", "name", "department_id", "job_id")
 
 # One bit per kind of cell. The bits of a column's cells, or-ed together, decide its type.
 _GAP, _INTEGER, _HUGE_INTEGER, _FLOAT, _TRUTH_VALUE, _WORD = 1, 2, 4, 8, 16, 32
 
 _INTEGER_TEXT = r"\A\s*+[+-]?[0-9]++\s*+\z"
-_FLOAT_TEXT = r"(?i)\A\s*+[+-]?(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf|infinity)\s*+\z"
+_FLOAT_TEXT = rf"(?i)\A\s*+[+-]?(?:{UNSIGNED_NUMBER}|inf|infinity)\s*+\z"
 _TRUTH_TEXT = r"(?i)\A(?:true|false)\z"
 # What converting a text to an integer accepts; it allows underscores between digits.
 _CONVERTIBLE_TEXT = r"\A\s*+[+-]?[0-9]++(?:_[0-9]++)*+\s*+\z"
@@ -37,33 +38,35 @@ def guessing_differences(cells: DataFrame) -> DataFrame:
     """The uploaded hire records that the two loaders treat differently, with both results."""
     gaps_as_null = {name: F.when(~is_missing(F.col(name)), F.col(name)) for name in _GUESSED}
     records = materialize(judge_hires(cells).withColumns(gaps_as_null).drop("datetime"))
-    guessed = records.join(materialize(_file_shapes(records)), "upload_id")
-    readings = {f"read_{name}": _read_id(name) for name in _IDS}
-    legacy = F.struct(
-        *[(_read_name() if name == "name" else F.col(f"read_{name}.value")).alias(name) for name in _GUESSED]
+    shaped = records.join(materialize(_file_shapes(records)), "upload_id")
+    overflowing = materialize(_overflowing_uploads(shaped).withColumn("overflow", F.lit(True)))
+    guessed = _with_id_readings(shaped.join(overflowing, "upload_id", "left"))
+
+    failure = F.when(F.col("bad_width"), "record_width").when(F.col("overflow"), "id_overflow")
+    values = {"name": _read_name()} | {name: F.col(f"read_{name}.value") for name in HIRE_IDS}
+    legacy = F.struct(*[values[name].alias(name) for name in _GUESSED])
+    compared = with_columns_once(
+        guessed.withColumn("failure", failure),
+        ours=F.when(F.col("outcome") == ACCEPTED, F.col("typed").dropFields("hire_datetime")),
+        legacy=F.when(F.isnull("failure") & _converts(*HIRE_IDS), legacy),
     )
-    compared = materialize(
-        guessed.withColumns(readings).select(
-            "upload_id",
-            "record_no",
-            F.when(F.col("outcome") == ACCEPTED, F.col("typed").dropFields("hire_datetime")).alias("ours"),
-            F.when(_converts(*_IDS), legacy).alias("legacy"),
-            F.when(F.col("bad_width"), "record_width").when(_overflows(), "id_overflow").alias("failure"),
-        )
-    )
-    failures = compared.dropna(subset="failure").groupBy("upload_id").agg(F.max("failure").alias("failure"))
-    return _describe(compared.drop("failure").join(materialize(failures), "upload_id", "left"))
+    return _describe(compared.where(~F.col("ours").eqNullSafe(F.col("legacy"))))
 
 
 def _file_shapes(records: DataFrame) -> DataFrame:
     """Per upload, the kinds of cell in each column and whether the record widths fail the file."""
-    width = len(HIRE_CELLS)
+    width, expected = F.col("width"), len(HIRE_CELLS)
+    is_misfit = (width > expected) | ((F.col("record_no") == 1) & (width < expected))
     return records.groupBy("upload_id").agg(
-        ((F.max(F.when(F.col("record_no") == 1, F.col("width"))) != width) | (F.max("width") > width)).alias("bad_width"),
+        F.bool_or(is_misfit).alias("bad_width"),
         *[F.bit_or(_kind(F.col(name))).alias(f"kinds_{name}") for name in _GUESSED],
     )
 
 
+def _with_id_readings(records: DataFrame) -> DataFrame:
+    return with_columns_once(records, **{f"read_{name}": _read_id(name) for name in HIRE_IDS})
+
+
 def _kind(cell: Column) -> Column:
     integer = F.when(cell.try_cast("bigint").isNull(), _HUGE_INTEGER).otherwise(_INTEGER)
     return (
@@ -107,7 +110,10 @@ def _read_name() -> Column:
         F.when(name.isNull(), "")
         .when(_holds_only("name", _INTEGER), name.try_cast("bigint").cast("string"))
         .when(_is_floating("name"), _float_text(name.try_cast("double")))
-        .when(_holds_only("name", _GAP | _TRUTH_VALUE), name.try_cast("boolean").cast("int").cast("string"))
+        .when(
+            _holds_only("name", _GAP | _TRUTH_VALUE),
+            name.try_cast("boolean").cast("int").cast("string"),
+        )
         .otherwise(name)
     )
 
@@ -127,16 +133,19 @@ def _converts(*columns: str) -> Column:
     return converts
 
 
-def _overflows() -> Column:
-    fails = _converts(*_IDS) & F.greatest(*[F.isnull(f"read_{name}.value") for name in _IDS])
-    for position, name in enumerate(_IDS):
-        fails |= _converts(*_IDS[:position]) & F.col(f"read_{name}.infinite")
-    return fails
+def _overflowing_uploads(records: DataFrame) -> DataFrame:
+    """The uploads that fail on an id beyond 64 bits. Records with three modest ids cannot."""
+    modest = [F.col("typed")[name].between(-(2**62), 2**62).eqNullSafe(True) for name in HIRE_IDS]
+    too_large = [F.isnull(f"read_{name}.value") for name in HIRE_IDS]
+    fails = _converts(*HIRE_IDS) & F.greatest(*too_large)
+    for position, name in enumerate(HIRE_IDS):
+        fails |= _converts(*HIRE_IDS[:position]) & F.col(f"read_{name}.infinite")
+    suspects = _with_id_readings(records.where(~F.least(*modest)))
+    return suspects.where(fails).select("upload_id").distinct()
 
 
-def _describe(compared: DataFrame) -> DataFrame:
+def _describe(differing: DataFrame) -> DataFrame:
     ours, legacy, failure = F.col("ours"), F.col("legacy"), F.col("failure")
-    differing = compared.withColumn("legacy", F.when(failure.isNull(), legacy)).where(~ours.eqNullSafe(legacy))
     difference = (
         F.when(failure.isNotNull(), "file_refused")
         .when(legacy.isNull(), "skipped")

@@ -26,7 +26,9 @@ def file_checks(uploads: DataFrame) -> DataFrame:
         F.struct(
             F.lit(table.name).alias("table_name"),
             status_of(table).alias("status"),
-            F.when(status_of(table) == OK, F.size(file_records(table))).cast("bigint").alias("records"),
+            F.when(status_of(table) == OK, F.size(file_records(table)))
+            .cast("bigint")
+            .alias("records"),
         )
         for table in TABLES
     ]

@@ -27,14 +27,16 @@ MIN_GROWTH, MAX_GROWTH = 0.5, 2.0
 
 
 def forecast_quarters(tables: HiringTables, year: int) -> DataFrame:
-    """``forecast``, ``actual`` and ``last_year`` per quarter, for departments with earlier hires."""
+    """``forecast``, ``actual`` and ``last_year`` per quarter of each department with a past."""
     age = F.col("age")
     dated = tables.hires.withColumn("age", year - F.year("hire_datetime")).where(age >= 0)
     counts = tables.with_department(dated.groupBy("department_id", "age").agg(*quarter_counts()))
     counts = materialize(counts.withColumn("hired", year_total()))
 
     def quarters_at(years_back: int) -> Column:
-        return F.array(*[F.zeroifnull(F.sum(F.when(age == years_back, F.col(q)))) for q in QUARTERS])
+        return F.array(
+            *[F.zeroifnull(F.sum(F.when(age == years_back, F.col(q)))) for q in QUARTERS]
+        )
 
     observed = counts.groupBy("department_id").agg(
         quarters_at(0).alias("actual"), quarters_at(1).alias("last_year"), F.max(age).alias("age")
@@ -45,14 +47,19 @@ def forecast_quarters(tables: HiringTables, year: int) -> DataFrame:
     return rows.withColumn("hire_quarter", F.explode(F.lit([1, 2, 3, 4]))).select(
         "department_id",
         quarter,
-        *[F.zeroifnull(F.get(name, quarter - 1)).alias(name) for name in ("forecast", "actual", "last_year")],
+        *[
+            F.zeroifnull(F.get(name, quarter - 1)).alias(name)
+            for name in ("forecast", "actual", "last_year")
+        ],
     )
 
 
 def forecast_error(forecast: DataFrame) -> DataFrame:
     """The summed absolute error of a forecast, next to that of repeating last year."""
     errors = [F.sum(F.abs(F.col(name) - F.col("actual"))) for name in ("forecast", "last_year")]
-    return forecast.agg(*errors, F.try_divide(*errors)).toDF("forecast_error", "last_year_error", "ratio")
+    return forecast.agg(*errors, F.try_divide(*errors)).toDF(
+        "forecast_error", "last_year_error", "ratio"
+    )
 
 
 def _predict(history: DataFrame) -> DataFrame:
@@ -60,20 +67,30 @@ def _predict(history: DataFrame) -> DataFrame:
     age, hired = F.col("age"), F.col("hired")
     department = Window.partitionBy("department_id")
     year_before = F.sum(hired).over(department.orderBy(age).rangeBetween(1, 1))
-    steps = history.withColumn("before", year_before).withColumn("after", F.when(F.isnotnull("before"), hired))
+    steps = history.withColumn("before", year_before).withColumn(
+        "after", F.when(F.isnotnull("before"), hired)
+    )
 
     overall_growth = F.coalesce(F.sum("after") / F.sum("before"), F.lit(1.0)).alias("growth")
     overall_shares = [(F.sum(quarter) / F.sum(hired)).alias(quarter) for quarter in QUARTERS]
-    steps = steps.withColumn("overall", steps.agg(F.struct(overall_growth, *overall_shares)).scalar())
+    steps = steps.withColumn(
+        "overall", steps.agg(F.struct(overall_growth, *overall_shares)).scalar()
+    )
 
     after, before = (F.zeroifnull(F.sum(name).over(department)) for name in ("after", "before"))
     growth = _shrunk(after, before, F.col("overall.growth"), GROWTH_PRIOR)
-    steps = steps.withColumn("growth", F.least(F.greatest(growth, F.lit(MIN_GROWTH)), F.lit(MAX_GROWTH)))
+    steps = steps.withColumn(
+        "growth", F.least(F.greatest(growth, F.lit(MIN_GROWTH)), F.lit(MAX_GROWTH))
+    )
 
     weight = F.pow(DECAY, age)
     level = F.sum(weight * hired) / F.sum(weight / F.pow("growth", age))
-    shares = [_shrunk(F.sum(q), F.sum(hired), F.max(f"overall.{q}"), SEASON_PRIOR) for q in QUARTERS]
-    return steps.groupBy("department_id").agg(F.array(*[level * share for share in shares]).alias("forecast"))
+    shares = [
+        _shrunk(F.sum(q), F.sum(hired), F.max(f"overall.{q}"), SEASON_PRIOR) for q in QUARTERS
+    ]
+    return steps.groupBy("department_id").agg(
+        F.array(*[level * share for share in shares]).alias("forecast")
+    )
 
 
 def _shrunk(part: Column, whole: Column, overall: Column, prior: int) -> Column:

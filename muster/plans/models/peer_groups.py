@@ -1,5 +1,6 @@
 """Peer groups of departments that hire for a similar mix of jobs."""
 
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,11 +28,13 @@ def job_profiles(tables: HiringTables) -> DataFrame:
     runs = counts.withColumn("run", F.array_append(_zeros(skipped), share))
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("axis", "run")))["run"])
     profile = F.concat(in_order, _zeros(tables.jobs.count() - F.max("axis")))
-    return runs.groupBy("department_id").agg(F.sum("hired").alias("hires"), profile.alias("profile"))
+    return runs.groupBy("department_id").agg(
+        F.sum("hired").alias("hires"), profile.alias("profile")
+    )
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Add ``cluster_id``, the smallest department of the cluster, and the ``distance`` to its centre."""
+    """Each department's ``cluster_id``, the smallest member, and its ``distance`` to the centre."""
     profiles = materialize(profiles)
     distinct = profiles.groupBy("profile").count()
     variety = distinct.count()
@@ -50,7 +53,9 @@ def _fit(distinct: DataFrame, variety: int, clusters: int) -> KMeansModel:
     points = distinct.repartition(tasks, "profile").sortWithinPartitions("profile")
     points = points.withColumn("features", array_to_vector(F.col("profile")))
     for seed in _SEEDS:
-        learner = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, weightCol="count")
+        learner = KMeans(
+            k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, weightCol="count"
+        )
         model = learner.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model
@@ -58,8 +63,8 @@ def _fit(distinct: DataFrame, variety: int, clusters: int) -> KMeansModel:
 
 
 def _place(profiles: DataFrame, model: KMeansModel) -> DataFrame:
-    rows = [(index, centre.tolist()) for index, centre in enumerate(model.clusterCenters())]
-    centres = profiles.sparkSession.createDataFrame(rows, "cluster int, centre array<double>")
+    found = pa.table({"cluster": range(model.getK()), "centre": model.clusterCenters()})
+    centres = profiles.sparkSession.createDataFrame(found)
     assigned = model.transform(profiles.withColumn("features", array_to_vector(F.col("profile"))))
     squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

@@ -23,7 +23,9 @@ LAG_QUANTILES = {"lag_p50": 0.5, "lag_p90": 0.9, "lag_p99": 0.99}
 def daily_id_sketches(batches: DataFrame) -> DataFrame:
     """Per ``day`` of arrival, the ``row_count`` and a mergeable ``sketch`` of the ids."""
     days = batches.where(F.isnotnull("id")).groupBy(F.col("received_at").cast("date").alias("day"))
-    return days.agg(F.count("*").alias("row_count"), F.hll_sketch_agg("id", SKETCH_BITS).alias("sketch"))
+    return days.agg(
+        F.count("*").alias("row_count"), F.hll_sketch_agg("id", SKETCH_BITS).alias("sketch")
+    )
 
 
 def ids_touched_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
@@ -35,7 +37,9 @@ def ids_touched_by_period(sketches: DataFrame) -> DataFrame:
     """``row_count`` and ``approx_ids`` for each day, each month and all time."""
     day = F.col("day").cast("string")
     periods = {"day": day, "month": F.substring_index(day, "-", 2), "all": F.lit("all")}
-    each = [F.struct(F.lit(grain).alias("grain"), of.alias("period")) for grain, of in periods.items()]
+    each = [
+        F.struct(F.lit(grain).alias("grain"), of.alias("period")) for grain, of in periods.items()
+    ]
     return _merge_sketches(sketches.select("*", F.inline(F.array(*each))), "grain", "period")
 
 
@@ -63,7 +67,9 @@ def frequent_pairs(hires: DataFrame, min_share: float) -> DataFrame:
     Each task's partial counts already are a summary of one counter per pair, and they merge without
     error. A lossy sketch would be no smaller, so the estimate is the exact count.
     """
-    counts = hires.where(F.isnotnull("job_id")).groupBy(*PAIR).agg(F.count("*").alias("approx_hires"))
+    counts = hires.where(F.isnotnull("job_id")).groupBy(*PAIR).agg(
+        F.count("*").alias("approx_hires")
+    )
     with_total = counts.withColumn("total_hires", counts.agg(F.sum("approx_hires")).scalar())
     return with_total.where(F.col("approx_hires") / F.col("total_hires") >= min_share)
 
@@ -83,6 +89,8 @@ def approx_reporting_lag(spark: SparkSession, source: str) -> DataFrame:
     return lag_quantiles(read_input(spark, source, "hire_batches"))
 
 
-def frequent_department_jobs(spark: SparkSession, source: str, min_share: float = 0.002) -> DataFrame:
+def frequent_department_jobs(
+    spark: SparkSession, source: str, min_share: float = 0.002
+) -> DataFrame:
     """The pairs of department and job that dominate the hires."""
     return frequent_pairs(open_tables(spark, source).hires, min_share)

@@ -18,7 +18,7 @@ _SUGGESTION = ("suggested_department_id", "confidence")
 
 
 def train_model(hires: DataFrame) -> DataFrame:
-    """A suggestion per ``job_id``, null being a job of its own, and one row that ``is_fallback``."""
+    """A suggestion per ``job_id``, null included, and one row that ``is_fallback``."""
     pairs = count_hires(hires, *PAIR).withColumn("is_fallback", F.lit(False))
     overall = pairs.groupBy("department_id").agg(F.sum("hired").alias("hired"))
     counts = stack([pairs, overall.withColumn("is_fallback", F.lit(True))])
@@ -44,7 +44,9 @@ def apply_model(model: DataFrame, hires: DataFrame) -> DataFrame:
 def accuracy(suggested: DataFrame) -> DataFrame:
     """The number of ``hires``, and the share whose suggestion is their true department."""
     right = F.count_if(F.col("suggested_department_id") == F.col("department_id"))
-    return suggested.agg(F.count("*").alias("hires"), F.try_divide(right, F.count("*")).alias("accuracy"))
+    return suggested.agg(
+        F.count("*").alias("hires"), F.try_divide(right, F.count("*")).alias("accuracy")
+    )
 
 
 def suggest_departments(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from muster.functions.names import tidy_name
 from muster.operators.components import connected_components, link_by
 from muster.operators.near_duplicates import pairs_within_one_edit
+from muster.operators.projection import with_columns_once
 from muster.plans.batches.rows import is_complete
 from muster.schemas import HIRE_COLUMNS
 from muster.sources.inputs import read_input
@@ -15,19 +16,13 @@ from muster.store.tables import open_tables
 
 def similar_pairs(hires: DataFrame) -> DataFrame:
     """Pairs of hires with the same time, department and job whose names are one typo apart."""
-    return pairs_within_one_edit(
-        _named(hires).select(
-            "id",
-            F.struct("hire_datetime", "department_id", "job_id").alias("block"),
-            tidy_name(F.col("name")).alias("text"),
-        )
-    )
+    block = F.struct("hire_datetime", "department_id", "job_id")
+    return pairs_within_one_edit(_named(hires).select("id", block.alias("block"), "text"))
 
 
 def group_identities(versions: DataFrame) -> DataFrame:
     """``person_id`` and ``group_size`` of each id that shares a name and hire time with another."""
-    tidy = _named(versions).select("id", "hire_datetime", tidy_name(F.col("name")).alias("name"))
-    labels = connected_components(link_by(tidy, ["hire_datetime", "name"]))
+    labels = connected_components(link_by(_named(versions), ["hire_datetime", "text"]))
     groups = labels.groupBy("component").agg(
         F.min("id").alias("person_id"), F.count("*").alias("group_size")
     )
@@ -35,8 +30,8 @@ def group_identities(versions: DataFrame) -> DataFrame:
 
 
 def _named(hires: DataFrame) -> DataFrame:
-    """A name of only spaces and tabs says nothing about who was hired."""
-    return hires.where(F.btrim("name", F.lit(" \t")) != "")
+    """Add the tidy name as ``text``. An empty one identifies nobody, so its row is dropped."""
+    return with_columns_once(hires, text=tidy_name(F.col("name"))).where(F.col("text") != "")
 
 
 def similar_hire_pairs(spark: SparkSession, source: str) -> DataFrame:
@@ -44,10 +39,10 @@ def similar_hire_pairs(spark: SparkSession, source: str) -> DataFrame:
     return similar_pairs(open_tables(spark, source).hires)
 
 
-def link_hire_identities(spark: SparkSession, source: str) -> DataFrame:
+def link_hire_identities(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Group the ids of one person, following re-entries and corrections over any number of steps.
 
     Every version of a hire counts, stored or sent in a batch. A group goes by its smallest id.
     """
     sent = read_input(spark, source, "hire_batches").where(is_complete()).select(*HIRE_COLUMNS)
-    return group_identities(open_tables(spark, source).hires.unionByName(sent))
+    return group_identities(open_tables(spark, store or source).hires.unionByName(sent))

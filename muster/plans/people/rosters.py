@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from muster.operators.ordering import number_rows, page_of
 from muster.operators.merge import stack
+from muster.operators.ordering import number_rows, page_of
 from muster.schemas import HIRE_COLUMNS, REPORT_YEAR
 from muster.store.tables import HiringTables, open_tables
 
@@ -48,7 +48,9 @@ def sample_per_department(tables: HiringTables, size: int, seed: int) -> DataFra
 
 def _unused(dimension: DataFrame, hires: DataFrame, key: str) -> DataFrame:
     """The rows of a dimension that no hire points to, with their id renamed to ``key``."""
-    return dimension.withColumnRenamed("id", key).join(hires.select(key).distinct(), key, "left_anti")
+    return dimension.withColumnRenamed("id", key).join(
+        hires.select(key).distinct(), key, "left_anti"
+    )
 
 
 def enrich_hires(spark: SparkSession, source: str) -> DataFrame:

@@ -65,7 +65,9 @@ def rule_violations(
 
     def violation(column: str, rule: str, length: Column) -> Column:
         return F.struct(
-            F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), length.alias("value_length")
+            F.lit(column).alias("column_name"),
+            F.lit(rule).alias("rule"),
+            length.alias("value_length"),
         )
 
     length = F.length(name_column)
@@ -78,14 +80,17 @@ def rule_violations(
     )
 
 
-def duplicate_hire_ids(spark: SparkSession, source: str) -> DataFrame:
+def duplicate_hire_ids(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """The ids that would break the primary key if the batches were simply added to the hires."""
-    return repeated_ids(open_tables(spark, source).hires, read_input(spark, source, "hire_batches"))
+    return repeated_ids(
+        open_tables(spark, store or source).hires, read_input(spark, source, "hire_batches")
+    )
 
 
-def dimension_name_clashes(spark: SparkSession, source: str) -> DataFrame:
+def dimension_name_clashes(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """The department and job names that several ids have claimed, in the store or in any upload."""
-    snapshot, uploads = Store(spark, source).snapshot(), read_input(spark, source, "uploads")
+    snapshot = Store(spark, store or source).snapshot()
+    uploads = read_input(spark, source, "uploads")
     claims = materialize(
         stack(name_claims(table, snapshot.read(table.name), uploads) for table in DIMENSIONS)
     )
@@ -93,9 +98,9 @@ def dimension_name_clashes(spark: SparkSession, source: str) -> DataFrame:
     return claims.join(contested, ["table_name", "name"], "left_semi")
 
 
-def column_rule_violations(spark: SparkSession, source: str) -> DataFrame:
+def column_rule_violations(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """The values that break a column rule: a null where one is required, or an over-long name."""
-    tables, batches = open_tables(spark, source), read_input(spark, source, "hire_batches")
+    tables, batches = open_tables(spark, store or source), read_input(spark, source, "hire_batches")
     return stack(
         [
             rule_violations(batches, "hire_batches", "seq", "name", HIRE_REQUIRED).distinct(),

@@ -27,7 +27,9 @@ def find_orphans(tables: HiringTables, hires: DataFrame) -> DataFrame:
 def coverage_by_year(tables: HiringTables) -> DataFrame:
     """Per year, the hires that the quarterly report counts and the first reason for the rest."""
     year = F.year("hire_datetime").alias("hire_year")
-    counts = tables.with_names(tables.hires.groupBy(year, "department_id", "job_id").count(), "left")
+    counts = tables.with_names(
+        tables.hires.groupBy(year, "department_id", "job_id").count(), "left"
+    )
     classes = {
         "unknown_department": F.isnull("department"),
         "no_job": F.isnull("job_id"),
@@ -37,14 +39,17 @@ def coverage_by_year(tables: HiringTables) -> DataFrame:
     first_fit = F.coalesce(*[F.when(fits, name) for name, fits in classes.items()])
     return counts.groupBy("hire_year").agg(
         F.sum("count").alias("hires"),
-        *[F.sum(F.when(first_fit == name, F.col("count")).otherwise(0)).alias(name) for name in classes],
+        *[
+            F.sum(F.when(first_fit == name, F.col("count")).otherwise(0)).alias(name)
+            for name in classes
+        ],
     )
 
 
 def awaited_ids(
     hires: DataFrame, key: str, table: Table, stored: DataFrame, lines: DataFrame, year: int
 ) -> DataFrame:
-    """The values of ``key`` that ``stored`` lacks, their hires, and the name that ``lines`` give."""
+    """The values of ``key`` that ``stored`` lacks, their hires, and their name in ``lines``."""
     waiting = (
         hires.where(F.isnotnull(key))
         .groupBy(F.col(key).alias("id"))
@@ -69,9 +74,11 @@ def report_coverage(spark: SparkSession, source: str) -> DataFrame:
     return coverage_by_year(open_tables(spark, source))
 
 
-def resolve_orphans(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
-    """The unknown departments and jobs that hires wait for, and which of them a delivery supplies."""
-    tables, paths = open_tables(spark, source), delivery_in(spark, source)
+def resolve_orphans(
+    spark: SparkSession, source: str, store: str | None = None, year: int = REPORT_YEAR
+) -> DataFrame:
+    """The unknown departments and jobs that hires wait for, and which a delivery supplies."""
+    tables, paths = open_tables(spark, store or source), delivery_in(spark, source)
     foreign_keys = [
         ("department_id", DEPARTMENTS, tables.departments, paths.departments),
         ("job_id", JOBS, tables.jobs, paths.jobs),

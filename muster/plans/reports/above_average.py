@@ -28,7 +28,9 @@ def department_counts(tables: HiringTables, known_jobs_only: bool = False) -> Da
     if not known_jobs_only:
         return name_departments(tables, count_hires(tables.hires, "department_id"))
     pairs = tables.with_job(count_hires(tables.hires, *PAIR))
-    return name_departments(tables, pairs.groupBy("department_id").agg(F.sum("hired").alias("hired")))
+    return name_departments(
+        tables, pairs.groupBy("department_id").agg(F.sum("hired").alias("hired"))
+    )
 
 
 def department_totals(tables: HiringTables, quarter_counts: DataFrame) -> DataFrame:
@@ -81,7 +83,9 @@ def yearly_streaks(tables: HiringTables) -> DataFrame:
     """The departments above each year's mean, and for how many years in a row they have been."""
     year = F.year("hire_datetime").alias("hire_year")
     counts = name_departments(tables, count_hires(tables.hires, "department_id", year))
-    with_mean = counts.withColumn("mean_hired", F.avg("hired").over(Window.partitionBy("hire_year")))
+    with_mean = counts.withColumn(
+        "mean_hired", F.avg("hired").over(Window.partitionBy("hire_year"))
+    )
     above = with_mean.where(F.col("hired") > F.col("mean_hired"))
     # A year minus its rank among the department's years is constant along an unbroken run.
     run = F.col("hire_year") - F.row_number().over(Window.partitionBy("id").orderBy("hire_year"))

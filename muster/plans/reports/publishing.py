@@ -1,5 +1,6 @@
 """Both yearly reports together, from one state of the store and one pass over the hires."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from muster.plans.reports.above_average import above_average, department_totals,
 from muster.plans.reports.counts import QUARTERS, count_by_quarter
 from muster.plans.reports.quarterly import NAMES, quarterly_report
 from muster.schemas import REPORT_YEAR
+from muster.session import side_by_side
 from muster.sources.csv_files import read_lines
 from muster.store.scratch import materialize
 from muster.store.tables import HiringTables, open_tables, read_tables, working_store
@@ -39,12 +41,14 @@ def json_table(report: str, year: int) -> str:
     return f"{report}_{year}_json"
 
 
-def write_json_reports(transaction: Transaction, year: int) -> dict[str, Report]:
+def write_json_reports(transaction: Transaction, year: int) -> None:
     """Write each served report as JSON Lines, in order, in place of its earlier edition."""
     reports = both_reports(read_tables(transaction, year), known_jobs_only=False)
-    for name, report in reports.items():
-        transaction.replace(json_table(name, year), report.rows.orderBy(report.order), "json")
-    return reports
+    writes = [
+        partial(transaction.replace, json_table(name, year), rows.orderBy(order), "json")
+        for name, (rows, order) in reports.items()
+    ]
+    side_by_side(transaction.store.spark, writes)
 
 
 def read_json_records(snapshot: Snapshot, report: str, year: int) -> DataFrame:
@@ -65,10 +69,11 @@ def run_offline_reports(spark: SparkSession, source: str, year: int = REPORT_YEA
     As in the quarterly report, only hires with a known job count toward the mean here.
     """
     reports = both_reports(open_tables(spark, source, year), known_jobs_only=True)
-    numbered = stack(
-        number_rows(report.rows, "position", report.order).withColumn("report", F.lit(name))
-        for name, report in reports.items()
-    )
+    steps = [
+        partial(number_rows, rows.withColumn("report", F.lit(name)), "position", order)
+        for name, (rows, order) in reports.items()
+    ]
+    numbered = stack(side_by_side(spark, steps))
     return numbered.select("report", "position", "id", *NAMES, *QUARTERS, "hired")
 
 
@@ -78,4 +83,5 @@ def publish_reports_json(
     """Publish both served reports as JSON Lines, and return the records as they were written."""
     with working_store(spark, source, store).transaction() as transaction:
         write_json_reports(transaction, year)
-    return stack(read_json_records(transaction, name, year) for name in REPORT_NAMES)
+    reads = [partial(read_json_records, transaction, name, year) for name in REPORT_NAMES]
+    return stack(side_by_side(spark, reads))

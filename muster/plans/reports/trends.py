@@ -37,7 +37,7 @@ def growth_by_quarter(tables: HiringTables) -> DataFrame:
 
 
 def hiring_spikes(tables: HiringTables, days: int, factor: int, min_hires: int) -> DataFrame:
-    """Days with at least ``min_hires`` and over ``factor`` times the mean of the ``days`` before."""
+    """Days with ``min_hires`` or more, and over ``factor`` times the mean of the last ``days``."""
     day = F.col("hire_datetime").cast("date").alias("hire_date")
     counts = tables.with_department(count_hires(tables.hires, "department_id", day))
     timeline = Window.partitionBy("department_id").orderBy(F.unix_date("hire_date"))

@@ -43,6 +43,7 @@ _HIRE = {"id": _ID, "name": _TEXT, "hire_datetime": _TIME, "department_id": _ID,
 HIRE_COLUMNS = tuple(_HIRE)
 HIRE_VALUES = ("name", "hire_datetime", "department_id", "job_id")
 HIRE_REQUIRED = ("id", "name", "hire_datetime", "department_id")
+HIRE_IDS = ("id", "department_id", "job_id")
 HIRE_CELLS = ("id", "name", "datetime", "department_id", "job_id")
 
 DEPARTMENTS = Table(

@@ -1,14 +1,21 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Starting a Spark session, and keeping it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # Results never depend on these; they only make the jobs faster.
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partition of a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load generates a few hundred classes, which a stream needs again in every cycle.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -18,3 +25,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and resources come from spark-submit or ``settings``."""
     options = {"spark.ui.enabled": "false", **TUNING, **(settings or {})}
     return SparkSession.builder.appName("muster").config(map=options).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run a few independent steps at once, so that a small one does not leave the cluster idle.
+
+    Returns their results in order. If one fails, its error is raised after all have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -1,5 +1,7 @@
 """The few file operations that the store needs, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -52,9 +54,22 @@ class FileSystem:
             self._hadoop.delete(draft, False)
             raise FileExistsError(path)
 
-    def create_temporary_folder(self, parent: str) -> str:
+    def folder_for_application(self, parent: str) -> str:
         """Make a new folder under ``parent`` that is removed when the application ends."""
+        folder = self._new_folder(parent)
+        self._hadoop.deleteOnExit(self._path(folder))
+        return folder
+
+    @contextmanager
+    def folder_for_block(self, parent: str) -> Iterator[str]:
+        """Make a new folder under ``parent`` that is removed when the block ends."""
+        folder = self._new_folder(parent)
+        try:
+            yield folder
+        finally:
+            self._hadoop.delete(self._path(folder), True)
+
+    def _new_folder(self, parent: str) -> str:
         folder = f"{self.qualify(parent)}/muster-{uuid4().hex}"
         self._hadoop.mkdirs(self._path(folder))
-        self._hadoop.deleteOnExit(self._path(folder))
         return folder

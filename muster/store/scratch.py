@@ -1,6 +1,8 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -10,10 +12,27 @@ from muster.store.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A local property belongs to one thread and to the threads that it starts.
+_SCOPE_PROPERTY = "muster.scratchScope"
+
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path that every executor can reach, kept until the application ends."""
-    return f"{_session_folder(spark)}/{uuid4().hex}"
+    """An unused path in the shared folder, kept until its scope or the application ends."""
+    folder = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or _session_folder(spark)
+    return f"{folder}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the block's intermediate tables at its end, so that a long-lived job piles none up."""
+    context, parent = spark.sparkContext, _session_folder(spark)
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    with FileSystem(spark, parent).folder_for_block(parent) as folder:
+        context.setLocalProperty(_SCOPE_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,4 +61,4 @@ def shared_folder(spark: SparkSession) -> str:
 @cache
 def _session_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
-    return FileSystem(spark, parent).create_temporary_folder(parent)
+    return FileSystem(spark, parent).folder_for_application(parent)

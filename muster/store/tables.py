@@ -139,6 +139,15 @@ def keep_by_year(transaction: Transaction) -> None:
         transaction.replace_years(HIRES.name, transaction.read(HIRES.name), F.year("hire_datetime"))
 
 
+def compact(transaction: Transaction) -> None:
+    """Fold in all pending hires, and gather each log that has grown by appends into one folder."""
+    if PENDING_HIRES in transaction.tables:
+        fold_pending_hires(transaction)
+    for name, table in list(transaction.tables.items()):
+        if sum(folder.year is None for folder in table.folders) > 1:
+            transaction.replace(name, transaction.read(name))
+
+
 def _pending(snapshot: Snapshot) -> DataFrame:
     pending = snapshot.read(PENDING_HIRES)
     if len(snapshot.folders(PENDING_HIRES)) > 1:

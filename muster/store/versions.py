@@ -6,6 +6,7 @@ reader keeps one consistent state for as long as it likes, and nothing is overwr
 """
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -21,6 +22,8 @@ from muster.store.files import FileSystem
 
 _YEAR = "year"
 
+_log = logging.getLogger(__name__)
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed first. Nothing was changed, and the job can be run again."""
@@ -97,7 +100,9 @@ class Transaction(Snapshot):
         self, name: str, rows: DataFrame, year: Column, only: Collection[int] | None = None
     ) -> DataFrame:
         """Store ``rows`` by ``year`` in place of the years in ``only``, or of the whole table."""
-        kept = [folder for folder in self.folders(name) if only is not None and folder.year not in only]
+        kept = [
+            folder for folder in self.folders(name) if only is not None and folder.year not in only
+        ]
         return self._write(name, rows, kept, year)
 
     def append(self, name: str, rows: DataFrame, year: Column | None = None) -> DataFrame:
@@ -178,6 +183,8 @@ class Store:
             self.files.create_text(self._manifest_path(draft.version), manifest)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.location} changed during this write") from error
+        written = [name for name, table in draft.tables.items() if table.version == draft.version]
+        _log.info("%s: version %d wrote %s", self.location, draft.version, ", ".join(written))
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.location}/_manifests/{version:08d}.json"

@@ -1,4 +1,4 @@
-"""Small random tables made of edge cases. All names and all corrupt text are made up for the tests."""
+"""Small random tables made of edge cases. Names and corrupt text are made up for the tests."""
 
 from datetime import timedelta
 from random import Random
@@ -12,8 +12,8 @@ DEPARTMENTS = [
     (2, "alpha"),
     (3, "Alpha "),
     (4, ""),
-    (5, 'Émile, "Q"\\\n '),
-    (6, "Émile"),
+    (5, 'Émile, "Q"\\\n\N{LINE SEPARATOR}'),
+    (6, "E\N{COMBINING ACUTE ACCENT}mile"),
     (7, "Ａ" * 256),
     (-8, "\U0001f600" * 255),
     (BIG, "Nobody works here"),
@@ -28,11 +28,29 @@ NAMES = [
 TIMES = [
     *["2021-01-01", "2021-03-31 23:59:59.999999", "2021-04-01", "2021-03-14 02:30", "2021-08-09"],
     *["2021-11-07 01:30", "2021-12-31 23:59:59.999999", "2020-12-31 23:59:59", "2022-01-01"],
-    *["2019-06-01", "2017-06-01", "1970-01-01", "2099-12-31", "2023-02-10 02:30", "2023-03-12 02:30"],
+    *[
+        "2019-06-01",
+        "2017-06-01",
+        "1970-01-01",
+        "2099-12-31",
+        "2023-02-10 02:30",
+        "2023-03-12 02:30",
+    ],
 ]
 ARRIVALS = ["2023-01-31 23:59:59", "2023-03-12 02:30", "2023-03-12 02:30:01", "2023-06-01"]
 
-GOOD_ID_CELLS = [" 2", "3.0", "4.9", "+5", "0.1E+1", "-8.5", "9007199254740993", str(BIG), ".5", "06"]
+GOOD_ID_CELLS = [
+    " 2",
+    "3.0",
+    "4.9",
+    "+5",
+    "0.1E+1",
+    "-8.5",
+    "9007199254740993",
+    str(BIG),
+    ".5",
+    "06",
+]
 BAD_ID_CELLS = [None, "", "NA", " ", "x", "1,0", "1e19", str(BIG + 1), "1\t", "٣", "."]
 GOOD_TIME_CELLS = [
     *["2021-03-14T02:30:00Z", "2021-5-3t4:5:6z", "2021-11- 7T01:30:00Z", "0001-01-01T00:00:00Z"],
@@ -53,7 +71,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "departments": DEPARTMENTS,
         "jobs": JOBS,
         "hired_employees": (stored := [_hire(random, id) for id in stored_ids]),
-        "department_lines": _lines(random, ["1,alpha", "", "2.0,Alpha", ",", "99,Old", '99,"New",,']),
+        "department_lines": _lines(
+            random, ["1,alpha", "", "2.0,Alpha", ",", "99,Old", '99,"New",,']
+        ),
         "job_lines": _lines(random, ["3,Named", " \t", "98", "NA,null", '" 7","a ""b"""']),
         "hire_lines": _lines(random, ["", " ", ",,,,", *[_hire_line(random) for _ in range(200)]]),
         "uploads": awkward_uploads(random, 120),
@@ -79,7 +99,13 @@ def awkward_uploads(random: Random, count: int) -> list[tuple]:
 def _hire(random, id):
     time = at(random.choice(TIMES)) + timedelta(days=random.choice([0, 0, 28, 29]))
     department_id = random.choice([1, 1, 1, 1, 2, 3, 4, 5, 6, 7, -8, 99])
-    return (id, random.choice(NAMES), time, department_id, random.choice([1, 1, 2, 3, 4, 0, 98, None]))
+    return (
+        id,
+        random.choice(NAMES),
+        time,
+        department_id,
+        random.choice([1, 1, 2, 3, 4, 0, 98, None]),
+    )
 
 
 def _batches(random, stored):
@@ -87,7 +113,9 @@ def _batches(random, stored):
     for seq in random.sample(range(-100, 10**6), 400):
         earlier = random.choice(stored + [row[3:] for row in rows])
         id = random.choice([1, 1, earlier[0], random.randrange(300), 1000 + seq])
-        values = list(random.choice([earlier, (id, *earlier[1:]), _hire(random, id), _hire(random, id)]))
+        values = list(
+            random.choice([earlier, (id, *earlier[1:]), _hire(random, id), _hire(random, id)])
+        )
         if random.random() < 0.08:
             values[random.randrange(4)] = None
         row = (seq, random.randrange(150), at(random.choice(ARRIVALS)), *values)
@@ -130,7 +158,15 @@ def _lines(random, lines):
 
 def _file(random, lines):
     if random.random() < 0.07:
-        broken = [b"", b"\xef\xbb\xbf \r\n", b"1,\xff", b"1,\xed\xa0\x80", b'1,"a', b'1,"a"b', b",,,,,x"]
+        broken = [
+            b"",
+            b"\xef\xbb\xbf \r\n",
+            b"1,\xff",
+            b"1,\xed\xa0\x80",
+            b'1,"a',
+            b'1,"a"b',
+            b",,,,,x",
+        ]
         return random.choice([None, None, *broken])
     line_end = random.choice(["\n", "\r\n", "\r", "\n \t\n"])
     text = random.choice(["", "\N{BYTE ORDER MARK}"]) + line_end.join(lines)

@@ -10,7 +10,9 @@ WIDTHS = (2, 2, 5)
 
 
 def parse_id(cell):
-    number = re.fullmatch(r" *([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))(?:[eE]([+-]?[0-9]+))? *", cell or "")
+    number = re.fullmatch(
+        r" *([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))(?:[eE]([+-]?[0-9]+))? *", cell or ""
+    )
     if not number:
         return None
     reach = len(cell) + 30

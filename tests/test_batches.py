@@ -20,7 +20,12 @@ def table(spark, location, name):
 
 def test_a_rerun_changes_nothing_and_sets_no_row_aside_twice(spark, make_source, location):
     incomplete = sent(3, hire(1, name=None))
-    batches = [sent(2, hire(1, job_id=None)), sent(1, hire(1, name="Early")), incomplete, incomplete]
+    batches = [
+        sent(2, hire(1, job_id=None)),
+        sent(1, hire(1, name="Early")),
+        incomplete,
+        incomplete,
+    ]
     source = make_source(hired_employees=[hire(1), hire(2)], hire_batches=batches)
     for _ in range(2):
         merged = jobs.upsert_hire_batches(spark, source, location)
@@ -34,11 +39,17 @@ def test_a_rerun_changes_nothing_and_sets_no_row_aside_twice(spark, make_source,
 )
 def test_a_late_older_row_loses_even_to_one_that_changed_nothing(spark, make_source, location, job):
     job(spark, make_source(hired_employees=[hire(1)], hire_batches=[sent(20, hire(1))]), location)
-    job(spark, make_source(hire_batches=[sent(10, hire(1, name="Late")), sent(11, hire(2))]), location)
+    job(
+        spark,
+        make_source(hire_batches=[sent(10, hire(1, name="Late")), sent(11, hire(2))]),
+        location,
+    )
     assert_same_rows(rows(open_tables(spark, location).hires), [hire(1), hire(2)])
 
 
-def test_a_stop_during_the_write_leaves_the_earlier_table(spark, make_source, location, monkeypatch):
+def test_a_stop_during_the_write_leaves_the_earlier_table(
+    spark, make_source, location, monkeypatch
+):
     source = make_source(hired_employees=[hire(1)], hire_batches=[sent(1, hire(1, name="New"))])
     monkeypatch.setattr(Transaction, "replace_years", stop)
     with pytest.raises(Stop):
@@ -67,7 +78,9 @@ def test_a_rolled_back_batch_is_logged_with_its_cause(spark, make_source, locati
     ]
     merged = jobs.commit_batches_atomically(spark, make_source(hire_batches=batches), location)
     assert rows(merged) == [(*hire(1), 1)]
-    assert rows(table(spark, location, merging.ROLLED_BACK_BATCHES)) == [(2, 3, ["id", "hire_datetime"])]
+    assert rows(table(spark, location, merging.ROLLED_BACK_BATCHES)) == [
+        (2, 3, ["id", "hire_datetime"])
+    ]
 
 
 def test_appending_adds_whole_new_batches_once(spark, make_source, location):
@@ -105,7 +118,9 @@ def test_the_stored_report_drops_emptied_pairs_and_a_rerun_keeps_it(spark, make_
     for statuses in ({"Alpha": "removed", "Beta": "added"}, {"Beta": "same"}):
         changes = jobs.refresh_quarterly_report(spark, source, location)
         assert dict(rows(changes.select("department", "status"))) == statuses
-        assert rows(table(spark, location, quarterly_table(2021))) == [("Beta", "Analyst", 0, 1, 0, 0)]
+        assert rows(table(spark, location, quarterly_table(2021))) == [
+            ("Beta", "Analyst", 0, 1, 0, 0)
+        ]
 
 
 def test_the_stored_report_takes_in_what_other_jobs_wrote(spark, make_source, location):
@@ -119,7 +134,9 @@ def test_the_stored_report_takes_in_what_other_jobs_wrote(spark, make_source, lo
     jobs.refresh_quarterly_report(spark, source, location)
     jobs.load_csv_delivery(spark, source, location)
     jobs.refresh_quarterly_report(spark, source, location)
-    assert rows(table(spark, location, quarterly_table(2021))) == [("Renamed", "Analyst", 1, 0, 0, 1)]
+    assert rows(table(spark, location, quarterly_table(2021))) == [
+        ("Renamed", "Analyst", 1, 0, 0, 1)
+    ]
 
 
 def test_a_batch_may_have_a_thousand_rows_but_no_more(spark, make_source):

@@ -1,4 +1,4 @@
-"""Reading CSV from uploaded bytes and from large files. The broken files are made up for the tests."""
+"""Reading CSV from uploads and large files. The broken files are made up for the tests."""
 
 import gzip
 from itertools import product
@@ -58,7 +58,16 @@ def test_huge_fields_and_files_are_read_whole(spark, make_source):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_quoted_line_breaks_survive_any_file_split(spark, settings, tmp_path, line_end):
     random = Random(5)
-    names = ["plain", 'in"side', '"a\nb"', '"\n"', '"\r\n\r\n,"', '"x""\n""\n"', '"1,\n2,""y"', '"\r"']
+    names = [
+        "plain",
+        'in"side',
+        '"a\nb"',
+        '"\n"',
+        '"\r\n\r\n,"',
+        '"x""\n""\n"',
+        '"1,\n2,""y"',
+        '"\r"',
+    ]
     lines = [f"{number},{random.choice(names)}" for number in range(300)]
     content = ("\N{BYTE ORDER MARK}" + line_end.join(lines)).encode()
     (tmp_path / "file.csv").write_bytes(content)

@@ -55,7 +55,22 @@ def test_ids_are_exact_and_cut_toward_zero(spark):
 @few_large_examples
 @given(random=st.randoms(use_true_random=True))
 def test_ids_agree_with_exact_arithmetic(spark, random):
-    pieces = ["", "-", "+", " ", ".", ".", "e", "E-", "0", "00", "1", "7", "19", "922337203685477580"]
+    pieces = [
+        "",
+        "-",
+        "+",
+        " ",
+        ".",
+        ".",
+        "e",
+        "E-",
+        "0",
+        "00",
+        "1",
+        "7",
+        "19",
+        "922337203685477580",
+    ]
     cells = {"".join(random.choices(pieces, k=random.randint(1, 6))) for _ in range(3000)}
     assert evaluate(spark, parse_id, cells) == {cell: one_by_one.parse_id(cell) for cell in cells}
 
@@ -86,7 +101,9 @@ def test_iso_like_times_keep_their_clock_reading(spark):
         "2021-01-01t00:00:00.9999999999z": at("2021-01-01 00:00:00.999999"),
         "2021-01-01T23:00:00-99:99": at("2021-01-01 23:00"),
     }
-    expected |= dict.fromkeys(["2021", "2021-01-01Z", "2021-01-01 10:00", "2021-02-30", "2021-1-1\n"])
+    expected |= dict.fromkeys(
+        ["2021", "2021-01-01Z", "2021-01-01 10:00", "2021-02-30", "2021-1-1\n"]
+    )
     assert evaluate(spark, parse_iso_like_time, expected) == expected
 
 
@@ -100,13 +117,15 @@ def test_seconds_between_ignores_clock_changes_and_cuts_toward_zero(spark):
 
 
 def test_tidy_names_drop_only_case_and_spacing(spark):
-    expected = {" ANA \t Ruiz\t": "ana ruiz", "ÉA B\n": "éa b\n", "ΟΔΟΣ": "οδος"}
+    expected = {" ANA \t Ruiz\t": "ana ruiz", "ÉA\xa0B\n": "éa\xa0b\n", "ΟΔΟΣ": "οδος"}
     assert evaluate(spark, tidy_name, expected) == expected
 
 
 def free_form(spark, cells, **options) -> dict:
     frame = frame_of(spark, "cell string", [(cell,) for cell in cells])
-    return {cell: tuple(rest) for cell, *rest in rows(read_free_form_dates(frame, "cell", **options))}
+    return {
+        cell: tuple(rest) for cell, *rest in rows(read_free_form_dates(frame, "cell", **options))
+    }
 
 
 def test_free_form_dates_agree_with_a_lenient_parser(spark):
@@ -116,7 +135,12 @@ def test_free_form_dates_agree_with_a_lenient_parser(spark):
         *["%a %b %d %H:%M:%S %Y", "%a, %d %b %Y %H:%M:%S +0200", "%Y-%m-%d %H:%M UTC", "%d%b%Y"],
         *["%dth of %B, %Y", "%Y %b %d", "%y-%m-%dT%H:%M:%SZ", "%d/%m/%Y %H:%M:%S.%f"],
     ]
-    times = ["2021-03-14 02:30", "2019-12-25 12:05:06.25", "1999-01-02 00:00:59", "2020-02-29 23:00"]
+    times = [
+        "2021-03-14 02:30",
+        "2019-12-25 12:05:06.25",
+        "1999-01-02 00:00:59",
+        "2020-02-29 23:00",
+    ]
     cells = [at(time).strftime(layout) for layout in layouts for time in times]
     found = {cell: reading[0] for cell, reading in free_form(spark, cells).items()}
     assert found == {cell: lenient_parser.parse(cell, ignoretz=True) for cell in cells}
@@ -124,10 +148,15 @@ def test_free_form_dates_agree_with_a_lenient_parser(spark):
 
 @pytest.mark.parametrize(
     ("day_first", "reading"),
-    [(False, (at("2021-03-04"), "mdy", at("2021-04-03"))), (True, (at("2021-04-03"), "dmy", at("2021-03-04")))],
+    [
+        (False, (at("2021-03-04"), "mdy", at("2021-04-03"))),
+        (True, (at("2021-04-03"), "dmy", at("2021-03-04"))),
+    ],
 )
 def test_an_ambiguous_date_shows_its_other_reading(spark, day_first, reading):
-    found = free_form(spark, ["03/04/2021", "18/10/2021", " 2021-03- 4T05:06:07Z, "], day_first=day_first)
+    found = free_form(
+        spark, ["03/04/2021", "18/10/2021", " 2021-03- 4T05:06:07Z, "], day_first=day_first
+    )
     assert list(found.values()) == [
         reading,
         (at("2021-10-18"), "dmy", None),
@@ -136,6 +165,15 @@ def test_an_ambiguous_date_shows_its_other_reading(spark, day_first, reading):
 
 
 def test_text_without_a_whole_real_date_is_not_read(spark):
-    cells = [None, "", "pending", "March 2021", "30/02/2021", "13/13/2021", "1/2/2021 25:00", "12:30"]
+    cells = [
+        None,
+        "",
+        "pending",
+        "March 2021",
+        "30/02/2021",
+        "13/13/2021",
+        "1/2/2021 25:00",
+        "12:30",
+    ]
     cells += ["1/2/2021 13:00 pm", "1 marchy 2021", "0000-10-16", "1/2/2021 10:00 11:00", "1/2/3/4"]
     assert set(free_form(spark, cells).values()) == {(None, None, None)}

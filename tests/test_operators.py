@@ -11,7 +11,7 @@ from muster.operators import near_duplicates
 from muster.operators.components import connected_components, link_by
 from muster.operators.merge import equals_stored, keep_last, upsert, with_stored
 from muster.operators.ordering import MAX_GROUP_ROWS_SETTING, OrderedGroups, hot_keys, number_rows
-from muster.operators.unique_names import clashing_uploads
+from muster.operators.unique_names import clashing_uploads, contested_claims
 from tests.support import assert_same_rows, frame_of, rows
 
 
@@ -30,7 +30,9 @@ def skewed(spark):
 
 def test_upsert_overwrites_with_nulls_and_deletes_nothing(spark):
     table = frame_of(spark, "id bigint, value string", [(1, "kept"), (2, "old")])
-    batch = frame_of(spark, "id bigint, value string, seq int", [(2, None, 9), (2, "a", 1), (3, "b", 2)])
+    batch = frame_of(
+        spark, "id bigint, value string, seq int", [(2, None, 9), (2, "a", 1), (3, "b", 2)]
+    )
     merged = upsert(table, keep_last(batch, ["id"], "seq"), ["id"])
     assert_same_rows(rows(merged), [(1, "kept"), (2, None), (3, "b")])
 
@@ -72,7 +74,9 @@ def test_sliced_groups_equal_plain_windows(skewed):
 
 
 def test_the_sample_finds_a_hot_key_and_only_that(spark):
-    keys = spark.range(450_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key"))
+    keys = spark.range(450_000).select(
+        F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key")
+    )
     assert rows(hot_keys(keys, "key")) == [(0,)]
     assert hot_keys(keys.where("key > 0"), "key") is None
 
@@ -105,7 +109,9 @@ def edit_distance(a, b):
 
 def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE_ROWS", 4)
-    texts = ["".join(chars) for size in (1, 2, 3, 4) for chars in product("aé\U0001f600", repeat=size)]
+    texts = [
+        "".join(chars) for size in (1, 2, 3, 4) for chars in product("aé\U0001f600", repeat=size)
+    ]
     texts += ["aa"] * 30 + ["aé"] * 20 + ["z" * 300 + "a", "z" * 300 + "b", "b" + "z" * 300]
     table = [(number, number % 5 // 4, text) for number, text in enumerate(texts)]
     expected = [
@@ -125,19 +131,24 @@ def assert_refusals_match_a_walk(spark, stored, uploads):
             names = merged
         else:
             expected.append((upload_id,))
-    refused = clashing_uploads(
-        frame_of(spark, "id bigint, name string", stored),
-        frame_of(spark, "upload_id bigint, records array<struct<id: bigint, name: string>>", uploads),
+    table = frame_of(spark, "id bigint, name string", stored)
+    sent = frame_of(
+        spark, f"upload_id bigint, records array<{table.schema.simpleString()}>", uploads
     )
+    refused = clashing_uploads(table, sent, contested_claims(table, sent))
     assert_same_rows(rows(refused), expected)
 
 
-@pytest.mark.parametrize("limit", [100_000, 45, 6], ids=["one task", "some too large", "all too large"])
+@pytest.mark.parametrize(
+    "limit", [100_000, 45, 6], ids=["one task", "some too large", "all too large"]
+)
 def test_refusals_equal_a_walk_through_all_uploads(spark, settings, limit):
     random = Random(11)
 
     def records(circle):
-        picks = [(random.randrange(4), random.choice("abcdef")) for _ in range(random.randint(0, 3))]
+        picks = [
+            (random.randrange(4), random.choice("abcdef")) for _ in range(random.randint(0, 3))
+        ]
         return [(10 * circle + id, f"{name}{circle}") for id, name in picks]
 
     uploads = [(number - 9, records(random.choice([0, 0, 0, 1, 2]))) for number in range(70)]

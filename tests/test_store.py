@@ -13,14 +13,12 @@ from muster.store import tables
 from muster.store.scratch import materialize, shared_folder
 from muster.store.tables import PENDING_HIRES, keep_by_year, read_hires, upsert_hires, working_store
 from muster.store.versions import ConcurrentWriteError, Store
-from tests.support import assert_same_rows, frame_of, hire, rows
-
-HIRE_TYPES = "id bigint, name string, hire_datetime timestamp_ntz, department_id bigint, job_id bigint"
+from tests.support import SCHEMAS, assert_same_rows, frame_of, hire, rows
 
 
 def upsert(store, *hires):
     with store.transaction() as transaction:
-        upsert_hires(transaction, frame_of(store.spark, HIRE_TYPES, hires))
+        upsert_hires(transaction, frame_of(store.spark, SCHEMAS[HIRES.name].toDDL(), hires))
 
 
 def stored(store, year=None):

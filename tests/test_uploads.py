@@ -89,7 +89,10 @@ GUESSING_CASES = {
     "9007199254740993,Ana,T,1,1\n,Bo,T,1,1": ("stored_differently", "floating_id_column"),
     "9007199254740993,Ana,T,1,1\n2,Bo,T,1.5,1": None,
     "1,007,T,1,1\n2,8,T,1,1": ("stored_differently", "converted_name_column"),
-    "1,007,T,1,1\n2,,T,1,1\n3,1e20,T,1,1\n4,0.50,T,1,1": ("stored_differently", "converted_name_column"),
+    "1,007,T,1,1\n2,,T,1,1\n3,1e20,T,1,1\n4,0.50,T,1,1": (
+        "stored_differently",
+        "converted_name_column",
+    ),
     "1,True,T,1,1": ("stored_differently", "converted_name_column"),
     "1_000,Ana,T,1,1": ("not_skipped", "lenient_id_reading"),
     "1,Ana\n2,Bo,T,1,1": ("file_refused", "record_width"),
@@ -114,5 +117,7 @@ def test_parity_lists_exactly_what_pandas_treats_differently(spark, request, fol
 
 
 def test_parity_names_the_cause(spark, guessing_source):
-    found = jobs.legacy_loader_parity(spark, guessing_source).select("upload_id", "difference", "cause")
+    found = jobs.legacy_loader_parity(spark, guessing_source).select(
+        "upload_id", "difference", "cause"
+    )
     assert set(rows(found)) == {(n, *why) for n, why in enumerate(GUESSING_CASES.values()) if why}
