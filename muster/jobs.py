@@ -1,7 +1,8 @@
 """Every job's entry point in one place.
 
-Each takes the session and a ``source`` folder, and returns its result as a DataFrame. Jobs that
-write also take a ``store`` location; without one they write to a trial store in scratch space.
+Each takes the session and a ``source`` folder, and returns its result as a DataFrame. A job that
+writes, or that sets inputs against the stored tables, also takes a ``store`` location. Without one
+it starts from the tables in ``source``, and writes to a trial store in scratch space.
 """
 
 from muster.plans.batches.checks import (

@@ -54,7 +54,7 @@ def write_json_reports(transaction: Transaction, year: int) -> None:
 def read_json_records(snapshot: Snapshot, report: str, year: int) -> DataFrame:
     """The lines of a published report as another system would see them, numbered from 1."""
     (folder,) = snapshot.folders(json_table(report, year))
-    record = F.rtrim("line", F.lit("\n"))
+    record = F.btrim("line", F.lit("\n"))
     return read_lines(snapshot.store.spark, folder.path).select(
         F.lit(report).alias("report"),
         F.col("line_no").alias("position"),
