@@ -12,7 +12,7 @@ from muster import jobs
 from muster.plans.loading.delivery import load_delivery
 from muster.plans.loading.records import Delivery
 from muster.session import build_session
-from muster.store.tables import compact, working_store
+from muster.store.tables import compact, read_all, working_store
 from muster.store.versions import Store
 from muster.streaming import loading, monitoring
 from muster.streaming.feeds import follow
@@ -38,9 +38,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return command(build_session(), **options) or 0
 
 
-def _load(spark: SparkSession, store: str, **paths: str) -> int:
+def _load(spark: SparkSession, store: str, max_records: int | None, **paths: str) -> int:
     """Load three headerless CSV files into a store; exit with 3 if any is refused."""
-    result = load_delivery(Store(spark, store), Delivery(**paths))
+    result = load_delivery(Store(spark, store), Delivery(**paths), max_records)
     result.account.show(truncate=False)
     return REFUSED_EXIT_CODE if result.refusal else 0
 
@@ -54,6 +54,13 @@ def _follow(spark: SparkSession, feed: str, landing: str, store: str, every: flo
         follow(catch_up, every)
 
 
+def _sql(spark: SparkSession, store: str, query: str, **destination) -> None:
+    """Run a Spark SQL query over one state of a store's tables."""
+    for name, rows in read_all(Store(spark, store).snapshot()).items():
+        rows.createOrReplaceTempView(name)
+    _deliver(spark.sql(query), **destination)
+
+
 def _folders(spark: SparkSession, store: str) -> None:
     """Print the folders that make up each table of a store now."""
     for name, table in Store(spark, store).snapshot().tables.items():
@@ -71,7 +78,10 @@ def _run(
     job: Callable[..., DataFrame], spark: SparkSession, output: str | None, show: int, **options
 ) -> None:
     """Run any job, and print the first rows of its result or write all of it."""
-    result = job(spark, **options)
+    _deliver(job(spark, **options), output, show)
+
+
+def _deliver(result: DataFrame, output: str | None, show: int) -> None:
     if output:
         result.write.parquet(output)
     else:
@@ -86,6 +96,7 @@ def _parser() -> ArgumentParser:
     load.add_argument("store")
     for name in Delivery._fields:
         load.add_argument(f"--{name}", required=True, metavar="CSV")
+    load.add_argument("--max-records", type=int, help="refuse files with more records")
 
     following = _add_command(commands.add_parser, "follow", _follow)
     following.add_argument("feed", choices=FEEDS)
@@ -93,6 +104,11 @@ def _parser() -> ArgumentParser:
     following.add_argument("store")
     following.add_argument("--every", type=float, metavar="SECONDS", help="keep polling")
 
+    sql = _add_command(commands.add_parser, "sql", _sql)
+    sql.add_argument("store")
+    sql.add_argument("query")
+    _add_result_options(sql)
+
     _add_command(commands.add_parser, "folders", _folders).add_argument("store")
     _add_command(commands.add_parser, "compact", _compact).add_argument("store")
 
@@ -123,5 +139,9 @@ def _add_job_options(parser: ArgumentParser, job: Callable[..., DataFrame]) -> N
         kind = special.get(type(default), {"type": type(default)})
         flag = f"--{name.replace('_', '-')}"
         parser.add_argument(flag, default=default, help="default: %(default)s", **kind)
+    _add_result_options(parser)
+
+
+def _add_result_options(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")

@@ -30,21 +30,21 @@ MISSING_TOKENS = (
 )
 
 
-def is_missing(cell: Column) -> Column:
-    """Whether a cell is null, empty or a missing-value token. Never null."""
-    return cell.isNull() | cell.isin(*_token_literals())
+def is_missing(cell: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
+    """Whether a cell is null or one of the tokens. Never null."""
+    return cell.isNull() | cell.isin(*_literals(tokens))
 
 
-def all_missing(cells: Iterable[Column]) -> Column:
+def all_missing(cells: Iterable[Column], tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
     """Whether a record holds nothing at all."""
-    return reduce(operator.and_, map(is_missing, cells))
+    return reduce(operator.and_, [is_missing(cell, tokens) for cell in cells])
 
 
-def blank_if_missing(cell: Column) -> Column:
+def blank_if_missing(cell: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
     """The cell, or the empty string where it is missing."""
-    return F.when(is_missing(cell), "").otherwise(cell)
+    return F.when(is_missing(cell, tokens), "").otherwise(cell)
 
 
 @cache
-def _token_literals() -> tuple[Column, ...]:
-    return tuple(map(F.lit, MISSING_TOKENS))
+def _literals(tokens: tuple[str, ...]) -> tuple[Column, ...]:
+    return tuple(map(F.lit, tokens))

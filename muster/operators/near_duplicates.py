@@ -20,11 +20,12 @@ _SIDES = ("left", "right")
 def pairs_within_one_edit(rows: DataFrame) -> DataFrame:
     """``id_a`` < ``id_b`` and ``distance`` for rows of one ``block`` with a close ``text``.
 
-    ``id`` must be unique. Make ``block`` a struct if nulls in it are to count as equal.
+    ``id`` must be unique, and an empty text matches nothing. Make ``block`` a struct if nulls in
+    it are to count as equal.
     """
     sizes = rows.groupBy("block").count()
     crowded = materialize(sizes.where(F.col("count") > 1).select("block"))
-    members = materialize(rows.join(crowded, "block", "left_semi"))
+    members = materialize(rows.join(crowded, "block", "left_semi")).where(F.col("text") != "")
     spellings = materialize(
         members.groupBy("block", "text").agg(
             F.min("id").alias("spelling"), F.count("*").alias("copies")
@@ -36,8 +37,9 @@ def pairs_within_one_edit(rows: DataFrame) -> DataFrame:
         F.lit(0).alias("distance"),
     )
     matches = materialize(identical.unionByName(_close_spellings(spellings)))
-    copies = members.join(spellings, ["block", "text"]).select("spelling", "copies", "id")
-    return _expand_to_rows(matches, spellings, copies)
+    in_a_match = matches.select(F.explode(F.array(*_SIDES)).alias("spelling"))
+    matched = materialize(spellings.join(in_a_match, "spelling", "left_semi"))
+    return _expand_to_rows(matches, matched, members.join(matched, ["block", "text"]))
 
 
 def _close_spellings(spellings: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT DISTINCT
         *,
         ${row_is_complete}
@@ -7,5 +7,5 @@ WITH judged AS (
     FROM hire_batches
 )
 SELECT id, name, hire_datetime, department_id, job_id, batch_id
-FROM judged
+FROM classified
 QUALIFY bool_and(is_new) OVER (PARTITION BY batch_id)

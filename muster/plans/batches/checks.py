@@ -55,7 +55,11 @@ def reconcile(rows: DataFrame, hires: DataFrame, *keys: str) -> DataFrame:
 
 
 def keep_last_in_batch(spark: SparkSession, source: str) -> DataFrame:
-    """Within each batch, keep only the last row sent for each id."""
+    """Make each batch safe to write by giving it one row per id.
+
+    The complete row with the greatest ``seq`` stays. ``superseded`` counts the rows that it stands
+    for, redelivered copies aside.
+    """
     return last_per_batch(read_input(spark, source, "hire_batches"))
 
 
@@ -68,11 +72,18 @@ def check_batch_sizes(
 
 
 def split_into_batches(spark: SparkSession, source: str, size: int = MAX_BATCH_ROWS) -> DataFrame:
-    """Cut a large hires file into consecutive batches that keep to the limit on rows."""
+    """Number the lines of a delivery's hires file so that it can be sent in batches of ``size``.
+
+    Lines keep their order, blank ones are dropped, and only the last batch can be short.
+    """
     return cut_into_batches(read_records(spark, delivery_in(spark, source).hires), size)
 
 
 def reconcile_batches(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Check each batch against the stored hires: which rows match, differ or are absent."""
+    """Find out how much of each batch the store holds, without applying any.
+
+    Each row ``sent`` counts once, as ``incomplete``, ``missing`` (its id is not stored),
+    ``matched`` or ``different``.
+    """
     rows = without_copies(read_input(spark, source, "hire_batches").drop("received_at"))
     return reconcile(rows, open_tables(spark, store or source).hires, "batch_id")

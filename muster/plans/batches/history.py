@@ -104,9 +104,10 @@ def restated_reports(tables: HiringTables, batches: DataFrame, year: int) -> Dat
 
 
 def hire_version_history(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Write a table of every version of each hire, with the time it was in force.
+    """Save each hire's successive states as a slowly changing table.
 
-    A row equal to the one before it makes no version, but a return to older values does.
+    The stored row, if any, is ``version`` 1. A later state is valid from its arrival to that of the
+    next. A row equal to the one before it makes no version, but a return to older values does.
     """
     batches = read_input(spark, source, "hire_batches")
     with working_store(spark, source, store).transaction() as transaction:
@@ -116,7 +117,11 @@ def hire_version_history(spark: SparkSession, source: str, store: str | None = N
 def department_reassignments(
     spark: SparkSession, source: str, store: str | None = None
 ) -> DataFrame:
-    """Count how corrections move hires from one department to another."""
+    """Tally the changes of department between successive rows of an id.
+
+    A frequent pair points to departments that senders mix up. ``moves`` counts every change and
+    ``hires`` the distinct ids that made it.
+    """
     batches = read_input(spark, source, "hire_batches")
     return department_moves(open_tables(spark, store or source).hires, batches)
 
@@ -124,6 +129,10 @@ def department_reassignments(
 def report_as_of_month_ends(
     spark: SparkSession, source: str, store: str | None = None, year: int = REPORT_YEAR
 ) -> DataFrame:
-    """Show how late and corrected hires restated a year's above-the-mean report month by month."""
+    """What the above-average report of a year would have said at the end of each month.
+
+    For every month in which batch rows arrived, each department has the hires known by then and
+    whether they put it ``above_average``. This shows how long a year's figures keep moving.
+    """
     batches = read_input(spark, source, "hire_batches")
     return restated_reports(open_tables(spark, store or source, year), batches, year)

@@ -115,7 +115,11 @@ def _write_reports(transaction: Transaction, tables: HiringTables, year: int) ->
 def refresh_quarterly_report(
     spark: SparkSession, source: str, store: str | None = None, year: int = REPORT_YEAR
 ) -> DataFrame:
-    """Merge the batches, update the stored quarterly report, and tell which of its rows changed."""
+    """Merge the batches and carry their effect into the stored reports, without a recount.
+
+    Returns the new quarterly counts, each pair marked ``added``, ``changed`` or ``same``. A pair
+    that lost all its hires is returned as ``removed`` and leaves the stored report.
+    """
     target = working_store(spark, source, store)
     with target.transaction() as before:
         ensure_reports(before, year)

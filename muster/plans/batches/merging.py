@@ -61,8 +61,8 @@ def failing_batches(batches: DataFrame) -> DataFrame:
 
 def commit_whole_batches(transaction: Transaction, batches: DataFrame) -> None:
     """Merge the batches without an incomplete row, and log the others as rolled back."""
-    transaction.append_missing(ROLLED_BACK_BATCHES, failing_batches(batches), ["batch_id"])
-    rolled_back = transaction.read(ROLLED_BACK_BATCHES)
+    rolled_back = materialize(failing_batches(batches))
+    transaction.append_missing(ROLLED_BACK_BATCHES, rolled_back, ["batch_id", "seq"])
     merge_batches(transaction, batches.join(rolled_back, "batch_id", "left_anti"))
 
 
@@ -121,10 +121,10 @@ def _year_entries(rows: DataFrame, year: Column, figure: Column) -> DataFrame:
 
 
 def upsert_hire_batches(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Merge the batches into the stored hires by id, and return the table afterwards.
+    """Apply all batches to the hires, and return the table afterwards.
 
-    The row sent last wins and overwrites every column; nothing is deleted. Incomplete rows are set
-    aside. The merge is committed only once the written table has been checked against its rows.
+    Of an id's complete rows, the one with the greatest ``seq`` replaces the whole hire or adds it.
+    Incomplete rows are set aside. Nothing is committed until the written table has been checked.
     """
     batches = read_input(spark, source, "hire_batches")
     with working_store(spark, source, store).transaction() as transaction:
@@ -146,9 +146,10 @@ def commit_batches_atomically(
 
 
 def append_new_batches(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Append the batches whose ids are all new, without rewriting any file; return their rows.
+    """Take the cheap way for batches that only add people: new files, and no rewrite.
 
-    An id is new if it is neither stored nor sent earlier. The other batches need an upsert.
+    A batch qualifies if each row is complete and its id is neither stored nor sent earlier. The
+    others are logged and need ``upsert_hire_batches``. Returns the rows that this run appended.
     """
     with working_store(spark, source, store).transaction() as transaction:
         appended = append_batches(transaction, read_input(spark, source, "hire_batches"))
@@ -163,9 +164,10 @@ def upsert_change_feed(spark: SparkSession, source: str, store: str | None = Non
 
 
 def rewrite_changed_years(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Merge the batches into hires kept by year, rewriting only the years that change.
+    """Merge the batches while leaving the files of unaffected hire years alone.
 
-    That includes a year which a corrected hire leaves. Returns what happened to each year.
+    A year is ``rewritten`` if a hire is added to it, changes in it, enters it or leaves it. Returns
+    those four counts for each year, with its size before and after.
     """
     target = working_store(spark, source, store)
     with target.transaction() as transaction:

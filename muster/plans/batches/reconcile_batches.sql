@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT batch_id, CASE
         WHEN NOT complete THEN 'incomplete'
         WHEN h.id IS NULL THEN 'missing'
@@ -17,5 +17,5 @@ SELECT
     count(*) FILTER (state = 'missing') AS missing,
     count(*) FILTER (state = 'matched') AS matched,
     count(*) FILTER (state = 'different') AS different
-FROM judged
+FROM classified
 GROUP BY batch_id

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.operators.merge import keep_last, with_stored
-from muster.schemas import HIRE_REQUIRED, HIRES
+from muster.schemas import HIRES, HIRE_REQUIRED
 
 
 def is_complete() -> Column:

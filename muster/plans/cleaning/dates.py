@@ -87,7 +87,11 @@ def distinct_date_values(spark: SparkSession, source: str) -> DataFrame:
 
 
 def coerce_timestamps(spark: SparkSession, source: str) -> DataFrame:
-    """Read ISO-like staged dates leniently, with null on failure, and derive calendar parts."""
+    """Place each staged row in the calendar, forgiving more than a load does.
+
+    A bare date, a space for the ``T``, a fraction and a zone are all understood; the zone shifts
+    nothing. The time, year, quarter and month are null for any other text.
+    """
     time = parse_iso_like_time(F.col("datetime")).alias("hire_datetime")
     return with_calendar_parts(read_input(spark, source, "staged_hires").select("row_no", time))
 

@@ -9,7 +9,13 @@ from muster.functions.cells import is_missing
 from muster.functions.numbers import parse_id
 from muster.functions.timestamps import parse_strict_time
 from muster.operators.merge import stack
-from muster.plans.cleaning.validation import ACCEPTED, EMPTY, REJECTIONS, is_rejected, judge_hires
+from muster.plans.cleaning.validation import (
+    ACCEPTED,
+    EMPTY,
+    REJECTIONS,
+    classify_hires,
+    is_rejected,
+)
 from muster.schemas import HIRE_CELLS
 from muster.sources.inputs import read_input
 
@@ -20,7 +26,7 @@ def summarize_files(staged: DataFrame) -> DataFrame:
     is_accepted = outcome == ACCEPTED
     accepted_id = F.when(is_accepted, F.col("typed.id"))
     # Grouping by id first spreads a large file over many tasks and leaves one row per kept hire.
-    groups = judge_hires(staged).groupBy("file_id", outcome, accepted_id).count()
+    groups = classify_hires(staged).groupBy("file_id", outcome, accepted_id).count()
     reject_rate = F.try_divide(_rows_where(is_rejected()), _rows_where(outcome != EMPTY))
     return groups.groupBy("file_id").agg(
         F.sum("count").alias("row_count"),
@@ -58,10 +64,18 @@ def _rows_where(condition: Column) -> Column:
 
 
 def file_quality_summary(spark: SparkSession, source: str) -> DataFrame:
-    """Account for every staged row of each file, to find the files that lose the most hires."""
+    """A scorecard for each staged file, to see which senders need a word.
+
+    Each row is counted as ``empty``, under its reason for rejection, as ``superseded`` within its
+    file, or as ``kept``. ``reject_rate`` leaves the empty rows out.
+    """
     return summarize_files(read_input(spark, source, "staged_hires"))
 
 
 def profile_staged_columns(spark: SparkSession, source: str) -> DataFrame:
-    """Profile each staged column: gaps, distinct texts, lengths and what reads as an id or time."""
+    """Describe each of the five staged columns, to learn what a new sender writes.
+
+    Besides the ``missing`` cells, it counts distinct texts and the cells that read as an id or a
+    time, and gives the greatest length and the commonest text.
+    """
     return profile_columns(read_input(spark, source, "staged_hires"), HIRE_CELLS)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.functions.cells import all_missing, blank_if_missing, is_missing
+from muster.functions.cells import MISSING_TOKENS, all_missing, blank_if_missing, is_missing
 from muster.functions.numbers import parse_id
 from muster.functions.timestamps import parse_strict_time, trim_date
 from muster.operators.projection import with_columns_once
@@ -27,13 +27,15 @@ REJECTIONS = {
 }
 
 
-def blank_missing_cells(rows: DataFrame, cells: Sequence[str]) -> DataFrame:
+def blank_missing_cells(
+    rows: DataFrame, cells: Sequence[str], tokens: tuple[str, ...] = MISSING_TOKENS
+) -> DataFrame:
     """Drop rows whose cells are all missing, and turn the other missing cells into ``""``."""
-    filled = rows.where(~all_missing(map(F.col, cells)))
-    return filled.withColumns({name: blank_if_missing(F.col(name)) for name in cells})
+    filled = rows.where(~all_missing(map(F.col, cells), tokens))
+    return filled.withColumns({name: blank_if_missing(F.col(name), tokens) for name in cells})
 
 
-def judge_hires(cells: DataFrame) -> DataFrame:
+def classify_hires(cells: DataFrame) -> DataFrame:
     """Add ``typed``, the hire as a struct, and ``outcome``: accepted, empty or a rejection."""
     outcome = F.when(all_missing(map(F.col, HIRE_CELLS)), EMPTY)
     for reason, column in REJECTIONS.items():
@@ -42,14 +44,16 @@ def judge_hires(cells: DataFrame) -> DataFrame:
     return typed.withColumn("outcome", outcome.otherwise(ACCEPTED))
 
 
-def accepted(judged: DataFrame, *keep: str) -> DataFrame:
-    """The accepted rows of ``judge_hires`` as typed hires, after the columns in ``keep``."""
-    return judged.where(F.col("outcome") == ACCEPTED).select(*keep, "typed.*")
+def accepted(classified: DataFrame, *keep: str) -> DataFrame:
+    """The accepted rows of ``classify_hires`` as typed hires, after the columns in ``keep``."""
+    return classified.where(F.col("outcome") == ACCEPTED).select(*keep, "typed.*")
 
 
-def rejected(judged: DataFrame, *keep: str) -> DataFrame:
-    """The rejected rows of ``judge_hires`` with their cells as sent and their ``reason``."""
-    return judged.where(is_rejected()).select(*keep, *HIRE_CELLS, F.col("outcome").alias("reason"))
+def rejected(classified: DataFrame, *keep: str) -> DataFrame:
+    """The rejected rows of ``classify_hires`` with their cells as sent and their ``reason``."""
+    return classified.where(is_rejected()).select(
+        *keep, *HIRE_CELLS, F.col("outcome").alias("reason")
+    )
 
 
 def is_rejected() -> Column:
@@ -57,9 +61,9 @@ def is_rejected() -> Column:
     return F.col("outcome").isin(*REJECTIONS)
 
 
-def without_accepted_cells(judged: DataFrame) -> DataFrame:
+def without_accepted_cells(classified: DataFrame) -> DataFrame:
     """Empty the text cells that only a rejected row needs, to halve what is written."""
-    return judged.withColumns({name: F.when(is_rejected(), F.col(name)) for name in HIRE_CELLS})
+    return classified.withColumns({name: F.when(is_rejected(), F.col(name)) for name in HIRE_CELLS})
 
 
 def repair_hires(cells: DataFrame, *keep: str) -> DataFrame:
@@ -82,20 +86,24 @@ def _with_typed_hire(cells: DataFrame, datetime: Column) -> DataFrame:
     return rows.select(*cells.columns, typed.alias("typed"))
 
 
-def clean_missing_values(spark: SparkSession, source: str) -> DataFrame:
+def clean_missing_values(
+    spark: SparkSession, source: str, tokens: Sequence[str] = MISSING_TOKENS
+) -> DataFrame:
     """The staged rows without the empty ones, and with ``""`` for every missing cell."""
     staged = read_input(spark, source, "staged_hires")
-    return blank_missing_cells(staged.select("row_no", *HIRE_CELLS), HIRE_CELLS)
+    return blank_missing_cells(staged.select("row_no", *HIRE_CELLS), HIRE_CELLS, tuple(tokens))
 
 
 def accept_hires(spark: SparkSession, source: str) -> DataFrame:
     """The staged rows that have a strict time and three valid ids, as typed hires."""
-    return accepted(judge_hires(read_input(spark, source, "staged_hires")), "row_no")
+    return accepted(classify_hires(read_input(spark, source, "staged_hires")), "row_no")
 
 
 def quarantine_hires(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Write the staged rows that a load would skip to a quarantine table, each with its reason."""
-    skipped = rejected(judge_hires(read_input(spark, source, "staged_hires")), "row_no", "file_id")
+    skipped = rejected(
+        classify_hires(read_input(spark, source, "staged_hires")), "row_no", "file_id"
+    )
     with working_store(spark, source, store).transaction() as transaction:
         transaction.append_missing(STAGED_QUARANTINE, skipped, ["row_no", "file_id"])
     return transaction.read(STAGED_QUARANTINE)

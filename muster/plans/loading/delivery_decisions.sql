@@ -21,7 +21,7 @@ faults AS (
     END AS fault
     FROM (VALUES ('departments', 1), ('jobs', 2), ('hired_employees', 3)) AS t (table_name, turn)
 ),
-verdicts AS (
+decisions AS (
     SELECT table_name, CASE
         WHEN (SELECT count(DISTINCT table_name) < 3 OR bool_or(malformed) FROM typed)
             THEN 'unreadable'

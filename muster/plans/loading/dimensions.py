@@ -51,7 +51,11 @@ def update_dimension(transaction: Transaction, file: CheckedFile) -> DataFrame:
 
 
 def upsert_dimensions(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Update departments and jobs, each by itself, and show what happened to each id."""
+    """Load only the department and job files of a delivery, independently of each other.
+
+    Returns every id of both tables with its name before and after. ``action`` is ``inserted``,
+    ``renamed`` or ``unchanged``, or ``refused`` throughout a table whose file was turned down.
+    """
     files = check_files(spark, delivery_in(spark, source), DIMENSIONS)
     with working_store(spark, source, store).transaction() as transaction:
         updates = [partial(update_dimension, transaction, file) for file in files]

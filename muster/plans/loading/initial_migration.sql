@@ -1,5 +1,5 @@
 WITH stored AS (SELECT '' AS table_name WHERE false),
-${delivery_verdicts},
+${delivery_decisions},
 counts AS (
     SELECT
         table_name,
@@ -12,4 +12,4 @@ counts AS (
     GROUP BY table_name
 )
 SELECT v.*, c.* EXCLUDE (table_name)
-FROM verdicts v LEFT JOIN counts c ON c.table_name = v.table_name AND status = 'loaded'
+FROM decisions v LEFT JOIN counts c ON c.table_name = v.table_name AND status = 'loaded'

@@ -3,7 +3,7 @@ WITH stored AS (
     UNION ALL BY NAME SELECT 'departments' AS table_name, id, department AS name FROM departments
     UNION ALL BY NAME SELECT 'jobs' AS table_name, id, job AS name FROM jobs
 ),
-${delivery_verdicts}
-SELECT merged.* FROM merged JOIN verdicts USING (table_name) WHERE status = 'loaded'
+${delivery_decisions}
+SELECT merged.* FROM merged JOIN decisions USING (table_name) WHERE status = 'loaded'
 UNION ALL
-SELECT stored.* FROM stored JOIN verdicts USING (table_name) WHERE status <> 'loaded'
+SELECT stored.* FROM stored JOIN decisions USING (table_name) WHERE status <> 'loaded'

@@ -17,11 +17,11 @@ from muster.plans.cleaning.validation import (
     ACCEPTED,
     EMPTY,
     accepted,
+    classify_hires,
     is_rejected,
-    judge_hires,
     without_accepted_cells,
 )
-from muster.schemas import HIRE_VALUES, HIRES, TABLES, Table
+from muster.schemas import HIRES, HIRE_VALUES, TABLES, Table
 from muster.session import side_by_side
 from muster.sources.csv_files import read_records, split_cells
 from muster.sources.inputs import input_path
@@ -42,7 +42,7 @@ class Delivery(NamedTuple):
 
 @dataclass(frozen=True)
 class CheckedFile:
-    """A file's judged lines, with the number and the first line of each outcome."""
+    """A file's classified lines, with the number and the first line of each outcome."""
 
     table: Table
     lines: DataFrame | None
@@ -83,37 +83,37 @@ def delivery_in(spark: SparkSession, source: str) -> Delivery:
 def check_files(
     spark: SparkSession, delivery: Delivery, tables: Sequence[Table] = TABLES
 ) -> list[CheckedFile]:
-    """Read and judge files once. Later steps work on the result, even if the files change."""
+    """Read and classify files once. Later steps work on the result, even if the files change."""
     paths = dict(zip(TABLES, delivery))
     return side_by_side(
         spark, [partial(_check_file, spark, table, paths[table]) for table in tables]
     )
 
 
-def judge_lines(lines: DataFrame, table: Table) -> DataFrame:
+def classify_lines(lines: DataFrame, table: Table) -> DataFrame:
     """Each line of a table's file with its cells, its ``typed`` row and its ``outcome``."""
     line = F.col("line")
     no_record = F.when(line.isNull(), NOT_UTF8).when(csv.is_blank(line), BLANK)
     cells = split_cells(lines.withColumn("no_record", no_record), table.csv_fields)
-    judged = judge_hires(cells) if table is HIRES else _judge_dimension(cells, table)
+    classified = classify_hires(cells) if table is HIRES else _classify_dimension(cells, table)
     outcome = F.coalesce("no_record", F.when(F.col("malformed"), MALFORMED), "outcome")
-    return judged.withColumn("outcome", outcome).drop("no_record", "malformed")
+    return classified.withColumn("outcome", outcome).drop("no_record", "malformed")
 
 
-def last_records(judged: DataFrame, table: Table) -> DataFrame:
+def last_records(classified: DataFrame, table: Table) -> DataFrame:
     """The last accepted record of each id, in the columns of the stored table."""
-    return keep_last(accepted(judged, "line_no"), ["id"], "line_no").to(table.schema)
+    return keep_last(accepted(classified, "line_no"), ["id"], "line_no").to(table.schema)
 
 
 def preview_load(lines: DataFrame, hires: DataFrame) -> DataFrame:
     """The ``outcome`` that loading a hires file into ``hires`` would have for each line."""
-    judged = materialize(judge_lines(lines, HIRES).select("line_no", "outcome", "typed"))
+    classified = materialize(classify_lines(lines, HIRES).select("line_no", "outcome", "typed"))
     outcome = F.col("outcome")
-    unusable = judged.where(outcome != ACCEPTED).select(
+    unusable = classified.where(outcome != ACCEPTED).select(
         "line_no", F.when(is_rejected(), "rejected").otherwise(outcome).alias("outcome")
     )
 
-    good = accepted(judged, "line_no")
+    good = accepted(classified, "line_no")
     ids = good.groupBy("id").agg(F.max("line_no").alias("winning_line_no"), F.count("*").alias("n"))
     repeated = materialize(ids.where(F.col("n") > 1).drop("n"))
     superseded = good.join(repeated, "id").where(F.col("line_no") < F.col("winning_line_no"))
@@ -132,14 +132,14 @@ def preview_load(lines: DataFrame, hires: DataFrame) -> DataFrame:
 def _check_file(spark: SparkSession, table: Table, path: str) -> CheckedFile:
     if not FileSystem(spark, path).exists(path):
         return CheckedFile(table, None, {}, {})
-    judged = judge_lines(read_records(spark, path), table)
-    lines = materialize(without_accepted_cells(judged) if table is HIRES else judged)
+    classified = classify_lines(read_records(spark, path), table)
+    lines = materialize(without_accepted_cells(classified) if table is HIRES else classified)
     outcomes = lines.groupBy("outcome").agg(F.count("*"), F.min("line_no")).collect()
     counts = {outcome: count for outcome, count, _ in outcomes}
     return CheckedFile(table, lines, counts, {outcome: first for outcome, _, first in outcomes})
 
 
-def _judge_dimension(cells: DataFrame, table: Table) -> DataFrame:
+def _classify_dimension(cells: DataFrame, table: Table) -> DataFrame:
     name = blank_if_missing(F.col(table.name_column)).alias(table.name_column)
     typed = with_columns_once(cells, typed=F.struct(parse_id(F.col("id")).alias("id"), name))
     problem = F.when(all_missing(map(F.col, table.csv_fields)), EMPTY).when(
@@ -155,6 +155,11 @@ def scan_hire_csv(spark: SparkSession, source: str) -> DataFrame:
 
 
 def delivery_dry_run(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Tell what would become of each line of a delivery's hires file, and change nothing."""
+    """Rehearse the load of a delivery's hires file line by line, and change nothing.
+
+    An unusable line is ``blank``, ``malformed``, ``empty`` or ``rejected``. A good one is
+    ``superseded`` by its ``winning_line_no``, or else an ``insert``, an ``update`` or
+    ``unchanged``.
+    """
     lines = read_records(spark, delivery_in(spark, source).hires)
     return preview_load(lines, open_tables(spark, store or source).hires)

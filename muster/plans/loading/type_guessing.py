@@ -1,6 +1,6 @@
 """Where a loader that guesses column types would treat uploaded hires differently from this one.
 
-Muster judges each cell by itself. A data frame reader such as pandas picks one type per column and
+Muster reads each cell by itself. A data frame reader such as pandas picks one type per column and
 file instead, so the fate of a cell depends on its neighbours:
 
 * One word in an id column makes it text, and ``12.0`` is then no longer an integer.
@@ -14,36 +14,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.cells import is_missing
-from muster.functions.numbers import UNSIGNED_NUMBER
+from muster.functions.guessed_types import as_integer, as_stored_text, cell_kind, column_type
 from muster.operators.projection import with_columns_once
-from muster.plans.cleaning.validation import ACCEPTED, judge_hires
-from muster.schemas import HIRE_CELLS, HIRE_IDS, HIRES
+from muster.plans.cleaning.validation import ACCEPTED, classify_hires
+from muster.schemas import HIRES, HIRE_CELLS, HIRE_IDS
 from muster.sources.inputs import read_input
 from muster.sources.uploads import read_uploaded_cells
 from muster.store.scratch import materialize
 
 _GUESSED = ("id", "name", "department_id", "job_id")
 
-# One bit per kind of cell. The bits of a column's cells, or-ed together, decide its type.
-_GAP, _INTEGER, _HUGE_INTEGER, _FLOAT, _TRUTH_VALUE, _WORD = 1, 2, 4, 8, 16, 32
-
-_INTEGER_TEXT = r"\A\s*+[+-]?[0-9]++\s*+\z"
-_FLOAT_TEXT = rf"(?i)\A\s*+[+-]?(?:{UNSIGNED_NUMBER}|inf|infinity)\s*+\z"
-_TRUTH_TEXT = r"(?i)\A(?:true|false)\z"
-# What converting a text to an integer accepts; it allows underscores between digits.
-_CONVERTIBLE_TEXT = r"\A\s*+[+-]?[0-9]++(?:_[0-9]++)*+\s*+\z"
-
 
 def guessing_differences(cells: DataFrame) -> DataFrame:
     """The uploaded hire records that the two loaders treat differently, with both results."""
     gaps_as_null = {name: F.when(~is_missing(F.col(name)), F.col(name)) for name in _GUESSED}
-    records = materialize(judge_hires(cells).withColumns(gaps_as_null).drop("datetime"))
+    records = materialize(classify_hires(cells).withColumns(gaps_as_null).drop("datetime"))
     shaped = records.join(materialize(_file_shapes(records)), "upload_id")
     overflowing = materialize(_overflowing_uploads(shaped).withColumn("overflow", F.lit(True)))
     guessed = _with_id_readings(shaped.join(overflowing, "upload_id", "left"))
 
     failure = F.when(F.col("bad_width"), "record_width").when(F.col("overflow"), "id_overflow")
-    values = {"name": _read_name()} | {name: F.col(f"read_{name}.value") for name in HIRE_IDS}
+    values = {name: F.col(f"read_{name}.value") for name in HIRE_IDS}
+    values["name"] = as_stored_text(F.col("name"), F.col("type_name"))
     legacy = F.struct(*[values[name].alias(name) for name in _GUESSED])
     compared = with_columns_once(
         guessed.withColumn("failure", failure),
@@ -54,75 +46,19 @@ def guessing_differences(cells: DataFrame) -> DataFrame:
 
 
 def _file_shapes(records: DataFrame) -> DataFrame:
-    """Per upload, the kinds of cell in each column and whether the record widths fail the file."""
-    width, expected = F.col("width"), len(HIRE_CELLS)
-    is_misfit = (width > expected) | ((F.col("record_no") == 1) & (width < expected))
-    return records.groupBy("upload_id").agg(
+    """Per upload, the guessed type of each column and whether the record widths fail the file."""
+    width, expected, record_no = F.col("width"), len(HIRE_CELLS), F.col("record_no")
+    is_misfit = (width > expected) | ((record_no == 1) & (width < expected))
+    kinds = records.withColumns({name: cell_kind(F.col(name)) for name in _GUESSED})
+    return kinds.groupBy("upload_id").agg(
         F.bool_or(is_misfit).alias("bad_width"),
-        *[F.bit_or(_kind(F.col(name))).alias(f"kinds_{name}") for name in _GUESSED],
+        *[column_type(F.col(name), record_no).alias(f"type_{name}") for name in _GUESSED],
     )
 
 
 def _with_id_readings(records: DataFrame) -> DataFrame:
-    return with_columns_once(records, **{f"read_{name}": _read_id(name) for name in HIRE_IDS})
-
-
-def _kind(cell: Column) -> Column:
-    integer = F.when(cell.try_cast("bigint").isNull(), _HUGE_INTEGER).otherwise(_INTEGER)
-    return (
-        F.when(cell.isNull(), _GAP)
-        .when(cell.rlike(_INTEGER_TEXT), integer)
-        .when(cell.rlike(_FLOAT_TEXT), _FLOAT)
-        .when(cell.rlike(_TRUTH_TEXT), _TRUTH_VALUE)
-        .otherwise(_WORD)
-    )
-
-
-def _holds_only(column: str, kinds: int) -> Column:
-    return F.col(f"kinds_{column}").bitwiseOR(kinds) == kinds
-
-
-def _is_floating(column: str) -> Column:
-    return _holds_only(column, _GAP | _INTEGER | _FLOAT) & ~_holds_only(column, _INTEGER)
-
-
-def _read_id(column: str) -> Column:
-    """Whether the cell ``converts`` to an integer or is ``infinite``, and its 64-bit ``value``."""
-    cell = F.col(column)
-    number = cell.try_cast("double")
-    infinite = F.abs(number).eqNullSafe(float("inf"))
-    as_float = F.struct(
-        (number.isNotNull() & ~infinite).alias("converts"),
-        infinite.alias("infinite"),
-        F.when(number < 2.0**63, number.try_cast("bigint")).alias("value"),
-    )
-    as_text = F.struct(
-        cell.rlike(_CONVERTIBLE_TEXT).eqNullSafe(True).alias("converts"),
-        F.lit(False).alias("infinite"),
-        F.replace(cell, F.lit("_")).try_cast("bigint").alias("value"),
-    )
-    return F.when(_is_floating(column), as_float).otherwise(as_text)
-
-
-def _read_name() -> Column:
-    name = F.col("name")
-    return (
-        F.when(name.isNull(), "")
-        .when(_holds_only("name", _INTEGER), name.try_cast("bigint").cast("string"))
-        .when(_is_floating("name"), _float_text(name.try_cast("double")))
-        .when(
-            _holds_only("name", _GAP | _TRUTH_VALUE),
-            name.try_cast("boolean").cast("int").cast("string"),
-        )
-        .otherwise(name)
-    )
-
-
-def _float_text(number: Column) -> Column:
-    """A float as a text column stores it: up to 15 digits, at least one of them after the point."""
-    digits = F.format_string("%.15g", number)
-    pointed = F.regexp_replace(digits, r"\A(-?[0-9]+)\z", "$1.0")
-    return F.replace(F.regexp_replace(pointed, r"(\.[0-9]+?)0+(?=e|\z)", "$1"), F.lit("inity"))
+    readings = {f"read_{name}": as_integer(F.col(name), F.col(f"type_{name}")) for name in HIRE_IDS}
+    return with_columns_once(records, **readings)
 
 
 def _converts(*columns: str) -> Column:
@@ -172,6 +108,6 @@ def _describe(differing: DataFrame) -> DataFrame:
 def legacy_loader_parity(spark: SparkSession, source: str) -> DataFrame:
     """List the uploaded hires that a type-guessing loader would store differently or skip.
 
-    Run it before switching over from such a loader. Each readable hires file is judged by itself.
+    Run it before switching over from such a loader. Each readable hires file is taken by itself.
     """
     return guessing_differences(read_uploaded_cells(read_input(spark, source, "uploads"), HIRES))

@@ -68,7 +68,11 @@ def find_repeats(uploads: DataFrame) -> DataFrame:
 
 
 def check_upload_files(spark: SparkSession, source: str) -> DataFrame:
-    """Tell for each uploaded file whether it is missing, undecodable, empty, malformed or fit."""
+    """Inspect all three files of every upload, to see why an upload cannot be read.
+
+    ``status`` is ``missing``, ``not_utf8``, ``empty``, ``malformed`` or ``ok``. Only an ok file has
+    a number of ``records``, and ``upload_ok`` says whether its two companions are ok as well.
+    """
     return file_checks(read_input(spark, source, "uploads"))
 
 
@@ -84,5 +88,9 @@ def check_dimension_ids(spark: SparkSession, source: str) -> DataFrame:
 
 
 def repeated_uploads(spark: SparkSession, source: str) -> DataFrame:
-    """The uploads that send a hires file again, which would undo corrections made in between."""
+    """Detect resent hires files, since loading one again resets hires to older values.
+
+    Each repeat points to the ``first_upload_id`` with those bytes and has a ``repeat_no`` from 1.
+    ``same_request`` says whether the other two files are unchanged too.
+    """
     return find_repeats(read_input(spark, source, "uploads"))

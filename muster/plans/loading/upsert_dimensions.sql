@@ -2,7 +2,7 @@ WITH stored AS (
     SELECT 'departments' AS table_name, id, department AS name FROM departments
     UNION ALL SELECT 'jobs', id, job FROM jobs
 ),
-${delivery_verdicts},
+${delivery_decisions},
 taken AS (
     SELECT table_name
     FROM typed JOIN faults USING (table_name)

@@ -47,5 +47,9 @@ def _observed_pairs(tables: HiringTables) -> DataFrame:
 def allocate_orphan_hires(
     spark: SparkSession, source: str, year: int = REPORT_YEAR, iterations: int = 20
 ) -> DataFrame:
-    """Estimate a year's hires per department and job, including those where one side is unknown."""
+    """Correct a year's counts for the hires that lack a known department or a known job.
+
+    Such a hire is spread over the pairs that share its known side, in proportion to their size.
+    ``estimated`` is ``observed`` plus a pair's portion.
+    """
     return allocate(open_tables(spark, source, year), iterations)

@@ -75,9 +75,9 @@ def frequent_pairs(hires: DataFrame, min_share: float) -> DataFrame:
 
 
 def approx_ids_touched(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Estimate how many different hires the batches touched per day, per month and in all.
+    """Gauge the churn of the batches: approximate distinct ids by day, by month and overall.
 
-    The daily sketches are stored, so any other range of days can be estimated without the rows.
+    The daily sketches are stored, and ``ids_touched_between`` answers any other range from them.
     """
     sketches = daily_id_sketches(read_input(spark, source, "hire_batches"))
     with working_store(spark, source, store).transaction() as transaction:
@@ -85,7 +85,11 @@ def approx_ids_touched(spark: SparkSession, source: str, store: str | None = Non
 
 
 def approx_reporting_lag(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate how long each department takes to report a hire, to judge when figures are final."""
+    """How many seconds pass between a hire and its arrival in a batch, by department.
+
+    The approximate median, 90th and 99th percentiles tell how long to wait before closing a
+    quarter. A lag is negative for a hire announced in advance.
+    """
     return lag_quantiles(read_input(spark, source, "hire_batches"))
 
 

@@ -52,10 +52,10 @@ def accuracy(suggested: DataFrame) -> DataFrame:
 def suggest_departments(
     spark: SparkSession, source: str, store: str | None = None, held_out_from: int = 2022
 ) -> DataFrame:
-    """Learn which department a hire belongs to, and suggest one where it is unknown.
+    """Propose a department, with a ``confidence``, for each hire whose own is unknown.
 
-    Hires from the year ``held_out_from`` on are not learned from. They get a suggestion too, which
-    measures the model. The model and its accuracy are saved as tables; the hires stay untouched.
+    Hires from the year ``held_out_from`` on are not learned from. They get a proposal too, marked
+    ``held_out``, which measures the model. The model and its accuracy are saved as tables.
     """
     with working_store(spark, source, store).transaction() as transaction:
         tables = read_tables(transaction)

@@ -16,26 +16,26 @@ from muster.store.tables import open_tables
 
 def similar_pairs(hires: DataFrame) -> DataFrame:
     """Pairs of hires with the same time, department and job whose names are one typo apart."""
-    block = F.struct("hire_datetime", "department_id", "job_id")
-    return pairs_within_one_edit(_named(hires).select("id", block.alias("block"), "text"))
+    block = F.struct("hire_datetime", "department_id", "job_id").alias("block")
+    return pairs_within_one_edit(hires.select("id", block, tidy_name(F.col("name")).alias("text")))
 
 
 def group_identities(versions: DataFrame) -> DataFrame:
     """``person_id`` and ``group_size`` of each id that shares a name and hire time with another."""
-    labels = connected_components(link_by(_named(versions), ["hire_datetime", "text"]))
+    named = with_columns_once(versions, tidy=tidy_name(F.col("name"))).where(F.col("tidy") != "")
+    labels = connected_components(link_by(named, ["hire_datetime", "tidy"]))
     groups = labels.groupBy("component").agg(
         F.min("id").alias("person_id"), F.count("*").alias("group_size")
     )
     return labels.join(materialize(groups), "component").drop("component")
 
 
-def _named(hires: DataFrame) -> DataFrame:
-    """Add the tidy name as ``text``. An empty one identifies nobody, so its row is dropped."""
-    return with_columns_once(hires, text=tidy_name(F.col("name"))).where(F.col("text") != "")
-
-
 def similar_hire_pairs(spark: SparkSession, source: str) -> DataFrame:
-    """Pairs of stored hires that are probably one person entered twice."""
+    """Suspected double entries: hires that agree in time, department and job, and nearly in name.
+
+    Names are compared without case and extra spaces. ``distance`` is 0 if they are then equal, and
+    1 if one character was added, dropped or replaced. Empty names never match.
+    """
     return similar_pairs(open_tables(spark, source).hires)
 
 

@@ -54,23 +54,37 @@ def _unused(dimension: DataFrame, hires: DataFrame, key: str) -> DataFrame:
 
 
 def enrich_hires(spark: SparkSession, source: str) -> DataFrame:
-    """Every stored hire with the names of its department and job, null where unknown."""
+    """The hires in readable form, with ``department`` and ``job`` names added.
+
+    A name is null where its id is unknown. No hire is dropped.
+    """
     tables = open_tables(spark, source)
     return tables.with_names(tables.hires, "left").select(*HIRE_COLUMNS, "department", "job")
 
 
 def department_rosters(spark: SparkSession, source: str, page_size: int = 1000) -> DataFrame:
-    """The employees of each department, in pages that stay small even for the largest one."""
+    """Staff lists: each department's hires in id order, nested as ``employees``.
+
+    A list is cut into pages of ``page_size``, so that no row grows with its department. A
+    department without hires has one empty page.
+    """
     return roster_pages(open_tables(spark, source), page_size)
 
 
 def job_rosters(spark: SparkSession, source: str) -> DataFrame:
-    """The holders of each job in order of seniority, and the jobs that nobody holds."""
+    """Rank the people in each job, with ``seniority`` 1 for whoever was hired first.
+
+    Ties go to the smaller id. A vacant job appears once, with seniority 0 and no person.
+    """
     return rank_by_seniority(open_tables(spark, source))
 
 
 def sample_hires_for_audit(
     spark: SparkSession, source: str, year: int = REPORT_YEAR, size: int = 25, seed: int = 2021
 ) -> DataFrame:
-    """A repeatable random sample of each department's hires of a year, for checking by hand."""
+    """Pick up to ``size`` of each department's hires of a year for a manual audit.
+
+    The same hires and ``seed`` always give the same picks. ``weight`` is how many hires a pick
+    stands for.
+    """
     return sample_per_department(open_tables(spark, source, year), size, seed)

@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.operators.merge import stack
-from muster.schemas import HIRES
-from muster.store.tables import PENDING_HIRES, read_hires, working_store
+from muster.store.tables import read_all, working_store
 from muster.store.versions import Snapshot
 
 
 def count_tables(snapshot: Snapshot) -> DataFrame:
-    """``table_name`` and ``row_count`` of each table. Pending hires count as part of the hires."""
-    tables = {name: snapshot.read(name) for name in snapshot.tables if name != PENDING_HIRES}
-    tables[HIRES.name] = read_hires(snapshot)
+    """``table_name`` and ``row_count`` of each table."""
     return stack(
         rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, rows in tables.items()
+        for name, rows in read_all(snapshot).items()
     )
 
 
 def table_census(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Set up the store if needed, list its tables and count the rows of each."""
+    """Take stock of a store: one ``row_count`` per table.
+
+    Any of the three main tables that is absent is created empty first.
+    """
     return count_tables(working_store(spark, source, store).snapshot())

@@ -13,9 +13,9 @@ from muster.plans.batches.rows import without_copies
 from muster.schemas import (
     DEPARTMENTS,
     DIMENSIONS,
+    HIRES,
     HIRE_COLUMNS,
     HIRE_REQUIRED,
-    HIRES,
     JOBS,
     MAX_NAME_LENGTH,
     Table,
@@ -81,14 +81,22 @@ def rule_violations(
 
 
 def duplicate_hire_ids(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """The ids that would break the primary key if the batches were simply added to the hires."""
+    """Show why a plain insert of the batches would fail: the ids that occur more than once.
+
+    The stored row counts along with the ``batch_rows``. If ``variants`` is 1, they are all alike
+    and the repeat is harmless.
+    """
     return repeated_ids(
         open_tables(spark, store or source).hires, read_input(spark, source, "hire_batches")
     )
 
 
 def dimension_name_clashes(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """The department and job names that several ids have claimed, in the store or in any upload."""
+    """Trace disputes over unique names: every id that ever laid claim to a contested one.
+
+    Claims come from the stored tables and from all readable uploaded files, loaded or not.
+    ``is_stored`` marks the present holder and ``first_upload_id`` where the claim first came in.
+    """
     snapshot = Store(spark, store or source).snapshot()
     uploads = read_input(spark, source, "uploads")
     claims = materialize(
@@ -99,7 +107,11 @@ def dimension_name_clashes(spark: SparkSession, source: str, store: str | None =
 
 
 def column_rule_violations(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """The values that break a column rule: a null where one is required, or an over-long name."""
+    """Audit required columns and name lengths, in the batches and the three tables.
+
+    Each finding has the ``rule`` it breaks, ``required`` or ``too_long``, and a ``row_key``: the
+    ``seq`` of a batch row or the id of a stored one.
+    """
     tables, batches = open_tables(spark, store or source), read_input(spark, source, "hire_batches")
     return stack(
         [

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from muster.functions.timestamps import in_year
 from muster.operators.merge import stack
-from muster.plans.loading.records import delivery_in, judge_lines, last_records
+from muster.plans.loading.records import classify_lines, delivery_in, last_records
 from muster.schemas import DEPARTMENTS, JOBS, REPORT_YEAR, Table
 from muster.sources.csv_files import read_records
 from muster.store.tables import HiringTables, open_tables
@@ -59,25 +59,36 @@ def awaited_ids(
         )
         .join(stored, "id", "left_anti")
     )
-    delivered = last_records(judge_lines(lines, table), table).toDF("id", "delivered_name")
+    delivered = last_records(classify_lines(lines, table), table).toDF("id", "delivered_name")
     return waiting.join(delivered, "id", "left").select(F.lit(table.name).alias("table_name"), "*")
 
 
 def orphan_hires(spark: SparkSession, source: str) -> DataFrame:
-    """The stored hires that point to a department or job that does not exist."""
+    """Check both foreign keys of the hires, and return the hires that fail either.
+
+    Having no job at all is allowed.
+    """
     tables = open_tables(spark, source)
     return find_orphans(tables, tables.hires.select("id", "department_id", "job_id"))
 
 
 def report_coverage(spark: SparkSession, source: str) -> DataFrame:
-    """Explain, year by year, the gap between the stored hires and those that the reports count."""
+    """Answer why the quarterly report adds up to fewer hires than are stored.
+
+    Each year's ``hires`` are divided into ``unknown_department``, ``no_job``, ``unknown_job`` and
+    ``reported``, by the first of these that fits.
+    """
     return coverage_by_year(open_tables(spark, source))
 
 
 def resolve_orphans(
     spark: SparkSession, source: str, store: str | None = None, year: int = REPORT_YEAR
 ) -> DataFrame:
-    """The unknown departments and jobs that hires wait for, and which a delivery supplies."""
+    """Weigh a delivery before loading it: which orphaned hires would its dimensions mend?
+
+    Each unknown department id and job id comes with its number of hires, in all and in ``year``,
+    and the ``delivered_name``, which is null if the delivery lacks it too.
+    """
     tables, paths = open_tables(spark, store or source), delivery_in(spark, source)
     foreign_keys = [
         ("department_id", DEPARTMENTS, tables.departments, paths.departments),

@@ -57,7 +57,7 @@ def with_mean_and_share(tables: HiringTables) -> DataFrame:
 
 
 def apply_average_rules(tables: HiringTables) -> DataFrame:
-    """Every department with its verdict under each of the three readings of "above the mean"."""
+    """Every department with its standing under each of the three readings of "above the mean"."""
     pairs = tables.with_job(count_hires(tables.hires, *PAIR), "left")
     totals = pairs.groupBy("department_id").agg(
         F.sum("hired").alias("hired"),
@@ -70,13 +70,13 @@ def apply_average_rules(tables: HiringTables) -> DataFrame:
         F.avg("hired").alias("documented"),
     )
     mean = _overall(counts, means)
-    verdicts = {
+    decisions = {
         "above_served": F.col("hired") > mean["served"],
         "above_offline": F.col("hired_known_job") > mean["offline"],
         "above_documented": F.col("hired") > mean["documented"],
     }
-    judged = counts.withColumns(verdicts).fillna(False, list(verdicts))
-    return judged.withColumn("agree", F.least(*verdicts) == F.greatest(*verdicts))
+    classified = counts.withColumns(decisions).fillna(False, list(decisions))
+    return classified.withColumn("agree", F.least(*decisions) == F.greatest(*decisions))
 
 
 def yearly_streaks(tables: HiringTables) -> DataFrame:
@@ -115,7 +115,10 @@ def departments_above_average(
 def departments_above_average_known_job(
     spark: SparkSession, source: str, year: int = REPORT_YEAR
 ) -> DataFrame:
-    """The departments above the mean when only hires with a known job count."""
+    """The above-average report on just the hires that the quarterly report shows.
+
+    Hires with a null or unknown job count neither for their department nor toward the mean.
+    """
     counts = department_counts(open_tables(spark, source, year), known_jobs_only=True)
     return above_average(counts).orderBy(most_hires_first())
 

@@ -82,9 +82,10 @@ def backfill_quarterly_report(transaction: Transaction, year: int | None = None)
 
 
 def quarterly_hires(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Hires of a year per department and job, split by quarter and sorted by the two names.
+    """The quarterly report: how many people each department took on for each job, and when.
 
-    Only hires with a known department and a known job count; pairs without any are left out.
+    ``Q1`` to ``Q4`` count the year's hires whose department and job are both known. Pairs without
+    any are left out. Rows are sorted by the two names, by code point.
     """
     tables = open_tables(spark, source, year)
     return quarterly_report(tables, count_by_quarter(tables.hires)).orderBy(*NAMES)
@@ -103,7 +104,11 @@ def quarterly_hires_pivot(spark: SparkSession, source: str, year: int = REPORT_Y
 def quarterly_hires_with_totals(
     spark: SparkSession, source: str, year: int = REPORT_YEAR
 ) -> DataFrame:
-    """The quarterly report with subtotals per department and per job, and a grand total."""
+    """The quarterly report with its margins.
+
+    ``level`` tells a ``pair`` from the sums over a ``department``, over a ``job`` and in ``total``.
+    ``hired`` adds up a row's four quarters.
+    """
     tables = open_tables(spark, source, year)
     return add_totals(quarterly_report(tables, count_by_quarter(tables.hires)))
 
@@ -120,5 +125,9 @@ def quarterly_hires_all_years(
 def top_jobs_per_department(
     spark: SparkSession, source: str, year: int = REPORT_YEAR, top: int = 3
 ) -> DataFrame:
-    """The jobs that each department hired most for in a year; ties go to the smaller job id."""
+    """What each department mostly hired for: its ``top`` jobs of a year.
+
+    ``share`` is the job's part of the department's hires with a known job. Ties go to the smaller
+    job id.
+    """
     return rank_jobs(open_tables(spark, source, year), top)

@@ -51,10 +51,10 @@ def hiring_spikes(tables: HiringTables, days: int, factor: int, min_hires: int)
 
 
 def quarterly_hiring_growth(spark: SparkSession, source: str) -> DataFrame:
-    """Each department's hires per quarter, with a running total and growth rates.
+    """A gapless quarterly timeline of each department, from its first hire to its last.
 
-    Growth is against the previous quarter and the same quarter a year before. It is null where
-    that quarter had no hires.
+    ``running_total`` accumulates ``hired``. The two growth rates look back one quarter and four,
+    and are null if there were no hires then.
     """
     return growth_by_quarter(open_tables(spark, source))
 
@@ -62,5 +62,9 @@ def quarterly_hiring_growth(spark: SparkSession, source: str) -> DataFrame:
 def unusual_hiring_days(
     spark: SparkSession, source: str, days: int = 28, factor: int = 4, min_hires: int = 5
 ) -> DataFrame:
-    """Days on which a department hired far more than usual: mass intakes or default dates."""
+    """Spot spikes, which often mean a group intake or a placeholder date.
+
+    A department's day is listed if it has at least ``min_hires``, and more than ``factor`` times
+    the ``baseline``, the daily mean of the ``days`` before it.
+    """
     return hiring_spikes(open_tables(spark, source), days, factor, min_hires)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from muster.functions.timestamps import in_year
 from muster.operators.merge import keep_last, upsert
-from muster.schemas import DEPARTMENTS, HIRE_COLUMNS, HIRES, JOBS, TABLES
+from muster.schemas import DEPARTMENTS, HIRES, HIRE_COLUMNS, JOBS, TABLES
 from muster.store.scratch import scratch_path
 from muster.store.versions import Snapshot, Store, Transaction
 
@@ -66,6 +66,15 @@ def read_hires(snapshot: Snapshot, year: int | None = None) -> DataFrame:
     return hires if year is None else hires.where(in_year(F.col("hire_datetime"), year))
 
 
+def read_all(snapshot: Snapshot) -> dict[str, DataFrame]:
+    """Every table of a snapshot by name. Pending hires are part of the hires."""
+    return {
+        name: read_hires(snapshot) if name == HIRES.name else snapshot.read(name)
+        for name in snapshot.tables
+        if name != PENDING_HIRES
+    }
+
+
 def hires_version(snapshot: Snapshot) -> int:
     """The version of the store in which the hires were last written."""
     names = {HIRES.name, PENDING_HIRES} & snapshot.tables.keys()

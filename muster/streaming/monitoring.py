@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from muster.operators.merge import stack
 from muster.plans.batches.rows import is_complete
-from muster.plans.cleaning.validation import ACCEPTED, accepted, judge_hires, rejected
+from muster.plans.cleaning.validation import ACCEPTED, accepted, classify_hires, rejected
 from muster.plans.quality.foreign_keys import find_orphans
 from muster.schemas import HIRE_COLUMNS
 from muster.sources.inputs import input_path, stream_input
@@ -23,12 +23,12 @@ BACKDATED_AFTER_DAYS = 30
 
 def validate_landed_hires(store: Store, landing: str) -> list[DataFrame]:
     """Sort newly landed staged rows into a typed table and a quarantine, and return those two."""
-    judged = judge_hires(stream_input(store.spark, landing, "staged_hires"))
+    classified = classify_hires(stream_input(store.spark, landing, "staged_hires"))
     return drain(
         store,
         {
-            ACCEPTED_HIRES: accepted(judged, "row_no"),
-            QUARANTINED_HIRES: rejected(judged, "row_no", "file_id"),
+            ACCEPTED_HIRES: accepted(classified, "row_no"),
+            QUARANTINED_HIRES: rejected(classified, "row_no", "file_id"),
         },
     )
 
@@ -69,7 +69,11 @@ def count_landed_rows(store: Store, landing: str) -> DataFrame:
 
 
 def stream_validate_hires(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Check raw hires as they arrive; return each row's outcome, and its typed hire if accepted."""
+    """Sort the staged rows that have landed into a typed table and a quarantine.
+
+    Returns both tables together: the ``outcome`` of each row that is not empty, and its typed hire
+    if that is ``accepted``.
+    """
     target = working_store(spark, source, store)
     good, bad = validate_landed_hires(target, input_path(source, "staged_hires"))
     return stack(
@@ -81,12 +85,20 @@ def stream_validate_hires(spark: SparkSession, source: str, store: str | None =
 
 
 def stream_orphan_alerts(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Raise one alert for each arriving hire that the reports would silently drop."""
+    """Check the foreign keys of landed batch rows, and return all alerts so far.
+
+    A complete row with an unknown department or job raises exactly one alert, however often it is
+    delivered. Correcting the hire later does not withdraw it.
+    """
     target = working_store(spark, source, store)
     return alert_on_landed_orphans(target, input_path(source, "hire_batches"))
 
 
 def stream_daily_arrivals(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Count per day the rows received, and those incomplete, reported late or dated ahead."""
+    """Update and return the health figures of the batch feed, by day of arrival.
+
+    Copies count once. Complete rows are ``backdated`` if they arrive over 30 days after the hire,
+    and ``postdated`` if they arrive before it.
+    """
     target = working_store(spark, source, store)
     return count_landed_rows(target, input_path(source, "hire_batches"))

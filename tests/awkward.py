@@ -84,7 +84,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
 
 def awkward_uploads(random: Random, count: int) -> list[tuple]:
-    """Uploads that fight over a few ids and names, so that most verdicts depend on earlier ones."""
+    """Uploads that fight over a few ids and names, so most decisions depend on earlier ones."""
     uploads = []
     for upload_id in random.sample(range(-50, 10 * count), count):
         hires = [_hire_line(random, ["a\nb", "a\r\n\r\nb"]) for _ in range(random.randint(1, 4))]

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from muster.schemas import DIMENSIONS, HIRE_COLUMNS, HIRES, INPUTS
+from muster.schemas import DIMENSIONS, HIRES, HIRE_COLUMNS, INPUTS
 from muster.statements import statement
 
 SCHEMAS = {

@@ -83,6 +83,12 @@ def test_a_rolled_back_batch_is_logged_with_its_cause(spark, make_source, locati
     ]
 
 
+def test_a_rolled_back_batch_can_be_mended_and_sent_again(spark, make_source, location):
+    for name, expected in [(None, []), ("Ana", [(*hire(1), 1)])]:
+        source = make_source(hire_batches=[sent(1, hire(1, name=name))])
+        assert rows(jobs.commit_batches_atomically(spark, source, location)) == expected
+
+
 def test_appending_adds_whole_new_batches_once(spark, make_source, location):
     batches = [sent(1, hire(2)), sent(1, hire(2)), sent(2, hire(1), 2), sent(3, hire(3), 2)]
     source = make_source(hired_employees=[hire(1)], hire_batches=batches)

@@ -21,6 +21,9 @@ def test_load_then_report(spark, tmp_path, location, capsys):
     assert main(["run", "departments_above_average", location]) == 0
     assert "Beta" in capsys.readouterr().out
 
+    main(["sql", location, "SELECT name FROM hired_employees WHERE id = 17"])
+    assert "Pa, Jr." in capsys.readouterr().out
+
     output = str(tmp_path / "report")
     main(["run", "quarterly_hires", location, "--year", "2020", "--output", output])
     assert rows(spark.read.parquet(output)) == [("Beta", "Analyst", 0, 0, 0, 1)]

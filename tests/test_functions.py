@@ -27,6 +27,11 @@ def test_only_exact_tokens_are_missing(spark):
     assert evaluate(spark, blank_if_missing, expected) == expected
 
 
+def test_other_missing_tokens_can_be_given(spark):
+    expected = {None: "", "?": "", "NA": "NA"}
+    assert evaluate(spark, lambda cell: blank_if_missing(cell, ("?",)), expected) == expected
+
+
 def test_ids_are_exact_and_cut_toward_zero(spark):
     expected = {
         " 12 ": 12,

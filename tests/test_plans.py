@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from muster import jobs
 from muster.operators.components import link_by
 from muster.plans.batches.rows import plan_merge
-from muster.plans.cleaning.validation import judge_hires
-from muster.plans.loading.records import judge_lines
+from muster.plans.cleaning.validation import classify_hires
+from muster.plans.loading.records import classify_lines
 from muster.schemas import HIRES
 from muster.sources.inputs import read_input
 from muster.sources.uploads import read_uploaded_cells
@@ -86,9 +86,9 @@ def test_a_hot_key_is_split_when_a_summary_is_joined_back(spark, settings):
 
 
 def test_parsing_stays_in_compiled_code(spark, sample_source, capsys):
-    judge_lines(read_input(spark, sample_source, "hire_lines"), HIRES).explain("codegen")
+    classify_lines(read_input(spark, sample_source, "hire_lines"), HIRES).explain("codegen")
     uploads = read_input(spark, sample_source, "uploads")
-    judge_hires(read_uploaded_cells(uploads, HIRES)).explain("codegen")
+    classify_hires(read_uploaded_cells(uploads, HIRES)).explain("codegen")
     for job in (jobs.accept_hires, jobs.check_dimension_ids, jobs.check_upload_files):
         job(spark, sample_source).explain("codegen")
     code = capsys.readouterr().out

@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from muster import jobs
-from muster.schemas import HIRE_COLUMNS, HIRES
+from muster.schemas import HIRES, HIRE_COLUMNS
 from muster.store import tables
 from muster.store.scratch import materialize, shared_folder
 from muster.store.tables import PENDING_HIRES, keep_by_year, read_hires, upsert_hires, working_store

@@ -109,9 +109,9 @@ def guessing_source(make_source):
     return make_source(uploads=[(n, at("2023-01-01"), None, None, f) for n, f in enumerate(files)])
 
 
-@pytest.mark.parametrize("folder", ["guessing_source", "sample_source", "empty_source"])
+@pytest.mark.parametrize("folder", ["guessing", "sample", "awkward", "empty"])
 def test_parity_lists_exactly_what_pandas_treats_differently(spark, request, folder):
-    source = request.getfixturevalue(folder)
+    source = request.getfixturevalue(f"{folder}_source")
     found = jobs.legacy_loader_parity(spark, source).drop("difference", "cause")
     assert_same_rows(rows(found), expected_differences(source))
 
