@@ -1,6 +1,6 @@
 """Merging rows into a keyed table."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +12,24 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: str, **aggregates: Co
 
     This is an aggregation, so each task reduces a hot key to one row before the shuffle.
     """
+    return _keep_one(rows, keys, lambda values: F.max_by(values, order), aggregates)
+
+
+def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The row with the smallest ``order`` for each key."""
+    return _keep_one(rows, keys, lambda values: F.min_by(values, order), {})
+
+
+def _keep_one(
+    rows: DataFrame,
+    keys: Sequence[str],
+    pick: Callable[[Column], Column],
+    aggregates: dict[str, Column],
+) -> DataFrame:
     values = F.struct(*[name for name in rows.columns if name not in keys])
     extras = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    last = rows.groupBy(*keys).agg(F.max_by(values, order).alias("_last"), *extras)
-    return last.select(*keys, "_last.*", *aggregates).select(*rows.columns, *aggregates)
+    kept = rows.groupBy(*keys).agg(pick(values).alias("_kept"), *extras)
+    return kept.select(*keys, "_kept.*", *aggregates).select(*rows.columns, *aggregates)
 
 
 def upsert(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.operators.merge import equals_stored, keep_last, stack, with_stored
+from muster.operators.merge import equals_stored, keep_first, stack, with_stored
 from muster.plans.batches.checks import batch_sizes, reconcile
 from muster.plans.batches.rows import is_complete, plan_merge, winning_rows, written_since
 from muster.schemas import HIRE_COLUMNS, HIRE_REQUIRED, HIRE_VALUES
@@ -68,8 +68,7 @@ def commit_whole_batches(transaction: Transaction, batches: DataFrame) -> None:
 
 def append_batches(transaction: Transaction, batches: DataFrame) -> DataFrame:
     """Append the batches made only of complete rows with new ids, and log the others."""
-    sent = batches.where(F.isnotnull("id")).withColumn("earliness", F.bitwise_not("seq"))
-    first_of_id = keep_last(sent.drop("received_at"), ["id"], "earliness").drop("earliness")
+    first_of_id = keep_first(batches.where(F.isnotnull("id")).drop("received_at"), ["id"], "seq")
     paired = with_stored(first_of_id, read_hires(transaction).select("id", "seq"), ["id"])
     unstored, written_by_earlier_run = F.isnull("stored"), F.col("stored.seq") == F.col("seq")
     new_rows = materialize(paired.where(is_complete() & (unstored | written_by_earlier_run)))
@@ -77,9 +76,8 @@ def append_batches(transaction: Transaction, batches: DataFrame) -> DataFrame:
     sizes = batch_sizes(batches).join(new_counts, "batch_id", "left").fillna(0, ["new_rows"])
     mixed = sizes.where(F.col("new_rows") < F.col("row_count")).drop("copies")
     left_over = transaction.replace(UNAPPENDED_BATCHES, mixed)
-    return append_hires(
-        transaction, new_rows.where(unstored).join(left_over, "batch_id", "left_anti")
-    )
+    to_append = new_rows.where(unstored).join(left_over, "batch_id", "left_anti")
+    return append_hires(transaction, to_append)
 
 
 def change_feed(merge: DataFrame) -> DataFrame:

@@ -20,12 +20,12 @@ def without_copies(batches: DataFrame) -> DataFrame:
     return batches.distinct()
 
 
-def written_since(hires: DataFrame, rows: DataFrame) -> DataFrame:
-    """The hires written by the earliest of some batch rows or by a later one.
+def written_since(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """The part of a table that stems from the earliest of some batch rows, or from a later one.
 
-    The bound reaches the Parquet scan, so files that hold only older hires are skipped unread.
+    The bound reaches the Parquet scan, so files with only smaller ``seq`` are skipped unread.
     """
-    return hires.where(F.col("seq") >= rows.agg(F.min("seq")).scalar())
+    return table.where(F.col("seq") >= rows.agg(F.min("seq")).scalar())
 
 
 def winning_rows(batches: DataFrame, hires: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from muster.functions.free_form_dates import date_readings, split_date_text
 from muster.functions.timestamps import parse_iso_like_time, parse_strict_time, trim_date
 from muster.operators.projection import with_columns_once
 from muster.schemas import HIRE_CELLS
-from muster.sources.inputs import read_input
+from muster.sources.inputs import read_input, read_text_input
 from muster.store.tables import working_store
 
 UNREADABLE_DATES = "unreadable_dates"
@@ -102,5 +102,5 @@ def parse_free_form_dates(spark: SparkSession, source: str, day_first: bool = Fa
     ``03/04/21`` is read month first unless ``day_first`` is set, while ``18/10/2021`` can only be
     day first. Month names, weekdays, ordinals, two-digit years and am or pm are understood.
     """
-    staged = read_input(spark, source, "staged_hires").select("row_no", "datetime")
+    staged = read_text_input(spark, source, "staged_hires").select("row_no", "datetime")
     return read_free_form_dates(staged, "datetime", day_first)

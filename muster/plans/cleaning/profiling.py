@@ -17,7 +17,7 @@ from muster.plans.cleaning.validation import (
     is_rejected,
 )
 from muster.schemas import HIRE_CELLS
-from muster.sources.inputs import read_input
+from muster.sources.inputs import read_input, read_text_input
 
 
 def summarize_files(staged: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def file_quality_summary(spark: SparkSession, source: str) -> DataFrame:
     Each row is counted as ``empty``, under its reason for rejection, as ``superseded`` within its
     file, or as ``kept``. ``reject_rate`` leaves the empty rows out.
     """
-    return summarize_files(read_input(spark, source, "staged_hires"))
+    return summarize_files(read_text_input(spark, source, "staged_hires"))
 
 
 def profile_staged_columns(spark: SparkSession, source: str) -> DataFrame:

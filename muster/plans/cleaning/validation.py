@@ -10,7 +10,7 @@ from muster.functions.numbers import parse_id
 from muster.functions.timestamps import parse_strict_time, trim_date
 from muster.operators.projection import with_columns_once
 from muster.schemas import HIRE_CELLS, HIRE_COLUMNS, HIRE_IDS, HIRE_REQUIRED
-from muster.sources.inputs import read_input
+from muster.sources.inputs import read_input, read_text_input
 from muster.store.tables import working_store
 
 STAGED_QUARANTINE = "staged_quarantine"
@@ -51,9 +51,8 @@ def accepted(classified: DataFrame, *keep: str) -> DataFrame:
 
 def rejected(classified: DataFrame, *keep: str) -> DataFrame:
     """The rejected rows of ``classify_hires`` with their cells as sent and their ``reason``."""
-    return classified.where(is_rejected()).select(
-        *keep, *HIRE_CELLS, F.col("outcome").alias("reason")
-    )
+    reason = F.col("outcome").alias("reason")
+    return classified.where(is_rejected()).select(*keep, *HIRE_CELLS, reason)
 
 
 def is_rejected() -> Column:
@@ -96,21 +95,25 @@ def clean_missing_values(
 
 def accept_hires(spark: SparkSession, source: str) -> DataFrame:
     """The staged rows that have a strict time and three valid ids, as typed hires."""
-    return accepted(classify_hires(read_input(spark, source, "staged_hires")), "row_no")
+    return accepted(classify_hires(read_text_input(spark, source, "staged_hires")), "row_no")
 
 
 def quarantine_hires(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Write the staged rows that a load would skip to a quarantine table, each with its reason."""
-    skipped = rejected(
-        classify_hires(read_input(spark, source, "staged_hires")), "row_no", "file_id"
-    )
+    classified = classify_hires(read_text_input(spark, source, "staged_hires"))
+    skipped = rejected(classified, "row_no", "file_id")
     with working_store(spark, source, store).transaction() as transaction:
         transaction.append_missing(STAGED_QUARANTINE, skipped, ["row_no", "file_id"])
     return transaction.read(STAGED_QUARANTINE)
 
 
 def repair_rejected_hires(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
-    """Recover skipped hires that only have an untidy date or no job, as a batch ready to load."""
-    repaired = repair_hires(read_input(spark, source, "staged_hires"), "row_no")
+    """Give rejected rows a second chance if all that is wrong is an untidy date or a missing job.
+
+    The rows are saved as batches that ``merge_batches`` takes as they are: one per staged file,
+    with the row number as ``seq``. ``date_trimmed`` and ``job_missing`` tell what was forgiven.
+    """
+    repaired = repair_hires(read_input(spark, source, "staged_hires"), "row_no", "file_id")
+    batches = repaired.withColumn("seq", F.col("row_no")).withColumnRenamed("file_id", "batch_id")
     with working_store(spark, source, store).transaction() as transaction:
-        return transaction.replace(REPAIRED_HIRES, repaired)
+        return transaction.replace(REPAIRED_HIRES, batches).drop("seq", "batch_id")

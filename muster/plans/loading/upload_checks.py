@@ -8,7 +8,7 @@ from muster.operators.merge import stack
 from muster.operators.ordering import number_rows
 from muster.plans.cleaning.validation import blank_missing_cells
 from muster.schemas import DIMENSIONS, HIRES, TABLES, Table
-from muster.sources.inputs import read_input
+from muster.sources.inputs import read_input, read_text_input
 from muster.sources.uploads import (
     OK,
     all_files_ok,
@@ -73,12 +73,12 @@ def check_upload_files(spark: SparkSession, source: str) -> DataFrame:
     ``status`` is ``missing``, ``not_utf8``, ``empty``, ``malformed`` or ``ok``. Only an ok file has
     a number of ``records``, and ``upload_ok`` says whether its two companions are ok as well.
     """
-    return file_checks(read_input(spark, source, "uploads"))
+    return file_checks(read_text_input(spark, source, "uploads"))
 
 
 def scan_upload_files(spark: SparkSession, source: str) -> DataFrame:
     """The readable uploaded hires files as numbered records of untouched text cells."""
-    return read_uploaded_cells(read_input(spark, source, "uploads"), HIRES).drop("width")
+    return read_uploaded_cells(read_text_input(spark, source, "uploads"), HIRES).drop("width")
 
 
 def check_dimension_ids(spark: SparkSession, source: str) -> DataFrame:

@@ -5,10 +5,12 @@ share of each quarter. Growth and shares are pulled toward those of all departme
 matters only for departments with few hires.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muster.plans.reports.counts import QUARTERS, quarter_counts, year_total
+from muster.plans.reports.counts import QUARTERS, quarter_counts, quarter_sums, year_total
 from muster.schemas import REPORT_YEAR
 from muster.store.scratch import materialize
 from muster.store.tables import HiringTables, read_tables, working_store
@@ -25,6 +27,8 @@ GROWTH_PRIOR, SEASON_PRIOR = 200, 10
 # Yearly growth is held within these bounds, so that a first partial year is not taken for a boom.
 MIN_GROWTH, MAX_GROWTH = 0.5, 2.0
 
+_log = logging.getLogger(__name__)
+
 
 def forecast_quarters(tables: HiringTables, year: int) -> DataFrame:
     """``forecast``, ``actual`` and ``last_year`` per quarter of each department with a past."""
@@ -33,64 +37,59 @@ def forecast_quarters(tables: HiringTables, year: int) -> DataFrame:
     counts = tables.with_department(dated.groupBy("department_id", "age").agg(*quarter_counts()))
     counts = materialize(counts.withColumn("hired", year_total()))
 
-    def quarters_at(years_back: int) -> Column:
-        return F.array(
-            *[F.zeroifnull(F.sum(F.when(age == years_back, F.col(q)))) for q in QUARTERS]
-        )
-
     observed = counts.groupBy("department_id").agg(
-        quarters_at(0).alias("actual"), quarters_at(1).alias("last_year"), F.max(age).alias("age")
+        _quarters_at(0).alias("actual"), _quarters_at(1).alias("last_year"), F.max(age).alias("age")
     )
     predicted = _predict(counts.where(age.between(1, HISTORY_YEARS)))
-    rows = observed.where(age >= 1).join(predicted, "department_id", "left")
-    quarter = F.col("hire_quarter")
-    return rows.withColumn("hire_quarter", F.explode(F.lit([1, 2, 3, 4]))).select(
-        "department_id",
-        quarter,
-        *[
-            F.zeroifnull(F.get(name, quarter - 1)).alias(name)
-            for name in ("forecast", "actual", "last_year")
-        ],
+    departments = observed.where(age >= 1).join(predicted, "department_id", "left")
+    by_quarter = F.posexplode(
+        F.arrays_zip(F.coalesce("forecast", F.array()), "actual", "last_year")
     )
+    quarters = departments.select("department_id", by_quarter)
+    rows = quarters.select("department_id", F.col("pos") + 1, "col.*")
+    return rows.toDF("department_id", "hire_quarter", "forecast", "actual", "last_year").fillna(0)
 
 
 def forecast_error(forecast: DataFrame) -> DataFrame:
     """The summed absolute error of a forecast, next to that of repeating last year."""
-    errors = [F.sum(F.abs(F.col(name) - F.col("actual"))) for name in ("forecast", "last_year")]
-    return forecast.agg(*errors, F.try_divide(*errors)).toDF(
-        "forecast_error", "last_year_error", "ratio"
+    ours, naive = (F.sum(F.abs(F.col(c) - F.col("actual"))) for c in ("forecast", "last_year"))
+    return forecast.agg(
+        ours.alias("forecast_error"),
+        naive.alias("last_year_error"),
+        F.try_divide(ours, naive).alias("ratio"),
     )
 
 
+def _quarters_at(age: int) -> Column:
+    counts = [F.when(F.col("age") == age, F.col(quarter)).otherwise(0) for quarter in QUARTERS]
+    return F.array(*map(F.sum, counts))
+
+
 def _predict(history: DataFrame) -> DataFrame:
     """An array of four forecasts per department, from its counts per ``age`` in years."""
     age, hired = F.col("age"), F.col("hired")
-    department = Window.partitionBy("department_id")
-    year_before = F.sum(hired).over(department.orderBy(age).rangeBetween(1, 1))
-    steps = history.withColumn("before", year_before).withColumn(
-        "after", F.when(F.isnotnull("before"), hired)
+    departments = history.groupBy("department_id").agg(
+        *quarter_sums(),
+        F.max(age).alias("years"),
+        F.sum(F.pow(DECAY, age) * hired).alias("weighted_hires"),
+        (F.sum(hired) - F.max_by(hired, age)).alias("without_first_year"),
+        F.sum(F.when(age > 1, hired).otherwise(0)).alias("without_last_year"),
     )
-
-    overall_growth = F.coalesce(F.sum("after") / F.sum("before"), F.lit(1.0)).alias("growth")
-    overall_shares = [(F.sum(quarter) / F.sum(hired)).alias(quarter) for quarter in QUARTERS]
-    steps = steps.withColumn(
-        "overall", steps.agg(F.struct(overall_growth, *overall_shares)).scalar()
-    )
-
-    after, before = (F.zeroifnull(F.sum(name).over(department)) for name in ("after", "before"))
-    growth = _shrunk(after, before, F.col("overall.growth"), GROWTH_PRIOR)
-    steps = steps.withColumn(
-        "growth", F.least(F.greatest(growth, F.lit(MIN_GROWTH)), F.lit(MAX_GROWTH))
-    )
-
-    weight = F.pow(DECAY, age)
-    level = F.sum(weight * hired) / F.sum(weight / F.pow("growth", age))
-    shares = [
-        _shrunk(F.sum(q), F.sum(hired), F.max(f"overall.{q}"), SEASON_PRIOR) for q in QUARTERS
-    ]
-    return steps.groupBy("department_id").agg(
-        F.array(*[level * share for share in shares]).alias("forecast")
+    later, earlier = F.col("without_first_year"), F.col("without_last_year")
+    overall_growth = F.coalesce(F.try_divide(F.sum(later), F.sum(earlier)), F.lit(1.0))
+    overall_shares = [(F.sum(quarter) / F.sum(year_total())).alias(quarter) for quarter in QUARTERS]
+    overall = departments.agg(F.struct(overall_growth.alias("growth"), *overall_shares)).scalar()
+
+    growth = _shrunk(later, earlier, F.col("overall.growth"), GROWTH_PRIOR)
+    growth = F.least(F.greatest(growth, F.lit(MIN_GROWTH)), F.lit(MAX_GROWTH))
+    # What weighted_hires would be if steady growth led to exactly one hire in the forecast year.
+    per_hire = F.aggregate(
+        F.sequence(F.lit(1), "years"), F.lit(0.0), lambda total, n: total + (DECAY / growth) ** n
     )
+    level = F.col("weighted_hires") / per_hire
+    shares = [_shrunk(F.col(q), year_total(), F.col("overall")[q], SEASON_PRIOR) for q in QUARTERS]
+    forecast = F.array(*[level * share for share in shares]).alias("forecast")
+    return departments.withColumn("overall", overall).select("department_id", forecast)
 
 
 def _shrunk(part: Column, whole: Column, overall: Column, prior: int) -> Column:
@@ -107,5 +106,6 @@ def forecast_quarterly_hires(
     """
     with working_store(spark, source, store).transaction() as transaction:
         forecast = transaction.replace(FORECAST, forecast_quarters(read_tables(transaction), year))
-        transaction.replace(FORECAST_ERROR, forecast_error(forecast))
+        error = transaction.replace(FORECAST_ERROR, forecast_error(forecast))
+    _log.info("forecast of %d: %s", year, error.first().asDict())
     return forecast

@@ -1,5 +1,7 @@
 """Peer groups of departments that hire for a similar mix of jobs."""
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -8,10 +10,12 @@ from pyspark.sql import functions as F
 
 from muster.operators.ordering import number_rows
 from muster.plans.reports.counts import PAIR, count_hires
+from muster.session import side_by_side
 from muster.store.scratch import materialize
 from muster.store.tables import HiringTables, open_tables
 
-_SEEDS = range(20)
+# A single start often spends clusters on outliers, so several are tried at a time.
+_STARTS, _MAX_STARTS = 8, 64
 _MAX_ITERATIONS = 1000
 # Small enough that k-means stops only once no department changes its cluster.
 _TOLERANCE = 1e-12
@@ -47,18 +51,24 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
 
 
 def _fit(distinct: DataFrame, variety: int, clusters: int) -> KMeansModel:
-    """Run k-means to convergence, from the first seed that leaves no cluster empty."""
+    """The tightest of several converged k-means runs that leave no cluster empty."""
     # Seeding samples each partition, so their number and order must depend on the data alone.
     tasks = variety // _PROFILES_PER_TASK + 1
     points = distinct.repartition(tasks, "profile").sortWithinPartitions("profile")
-    points = points.withColumn("features", array_to_vector(F.col("profile")))
-    for seed in _SEEDS:
-        learner = KMeans(
-            k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, weightCol="count"
-        )
-        model = learner.fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            return model
+    points = points.select(array_to_vector(F.col("profile")).alias("features"), "count").persist()
+
+    def run(seed: int) -> KMeansModel | None:
+        learner = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+        model = learner.setWeightCol("count").fit(points)
+        return model if sum(size > 0 for size in model.summary.clusterSizes) == clusters else None
+
+    try:
+        for first_seed in range(0, _MAX_STARTS, _STARTS):
+            runs = [partial(run, first_seed + start) for start in range(_STARTS)]
+            if models := list(filter(None, side_by_side(points.sparkSession, runs))):
+                return min(models, key=lambda model: round(model.summary.trainingCost, 9))
+    finally:
+        points.unpersist()
     raise RuntimeError(f"k-means found no {clusters} non-empty clusters")
 
 

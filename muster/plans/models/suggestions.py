@@ -4,6 +4,8 @@ Departments favour certain jobs, so the model is a table: for each job, the depa
 for it most often. A job that was never seen gets the department that hired most overall.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ DEPARTMENT_MODEL_ACCURACY = "department_model_accuracy"
 
 _SUGGESTION = ("suggested_department_id", "confidence")
 
+_log = logging.getLogger(__name__)
+
 
 def train_model(hires: DataFrame) -> DataFrame:
     """A suggestion per ``job_id``, null included, and one row that ``is_fallback``."""
@@ -64,5 +68,7 @@ def suggest_departments(
         model = transaction.replace(DEPARTMENT_MODEL, train_model(hires.where(is_known & is_past)))
         others = hires.where(~(is_known & is_past)).withColumn("held_out", is_known)
         suggested = apply_model(model, others)
-        transaction.replace(DEPARTMENT_MODEL_ACCURACY, accuracy(suggested.where("held_out")))
+        held_out = suggested.where("held_out")
+        measured = transaction.replace(DEPARTMENT_MODEL_ACCURACY, accuracy(held_out))
+    _log.info("suggestions for held-out hires: %s", measured.first().asDict())
     return suggested.select("id", "department_id", "held_out", *_SUGGESTION)

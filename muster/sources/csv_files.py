@@ -9,6 +9,7 @@ from muster.functions import csv
 from muster.operators.ordering import OrderedGroups, hot_keys, number_slices
 from muster.operators.projection import with_columns_once
 from muster.schemas import LINES
+from muster.sources.inputs import spread_lone_file
 from muster.store.scratch import materialize
 
 
@@ -20,7 +21,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     where the bytes are not UTF-8.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(LINES).parquet(path)
+        return spread_lone_file(spark.read.schema(LINES).parquet(path), path)
     records = _join_quoted_lines(read_lines(spark, path))
     return records.withColumn("line", F.regexp_replace("line", r"(?:\r\n|\r|\n)\z", ""))
 

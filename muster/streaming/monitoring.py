@@ -1,10 +1,16 @@
-"""Checking and counting rows as they arrive. No row is ever dropped for being late."""
+"""Checking and counting rows as they arrive.
+
+No row is dropped for being late, and a copy may come any time after its original, so no watermark
+could bound the state of a streaming deduplication. What has been seen is kept in tables instead,
+where it is compact and where the copies of a hot row collapse before they are shuffled.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.operators.merge import stack
-from muster.plans.batches.rows import is_complete
+from muster.operators.seen_keys import key_count, pack_keys, without_seen
+from muster.plans.batches.rows import is_complete, without_copies, written_since
 from muster.plans.cleaning.validation import ACCEPTED, accepted, classify_hires, rejected
 from muster.plans.quality.foreign_keys import find_orphans
 from muster.schemas import HIRE_COLUMNS
@@ -17,7 +23,9 @@ ACCEPTED_HIRES = "accepted_hires"
 QUARANTINED_HIRES = "quarantined_hires"
 ORPHAN_ALERTS = "orphan_alerts"
 DAILY_ARRIVALS = "daily_arrivals"
+COUNTED_ARRIVALS = "counted_arrivals"
 
+FAULTS = ("incomplete", "backdated", "postdated")
 BACKDATED_AFTER_DAYS = 30
 
 
@@ -37,37 +45,53 @@ def alert_on_landed_orphans(store: Store, landing: str) -> DataFrame:
     """Append an alert for each newly landed hire with an unknown department or job; return all."""
     batches = stream_input(store.spark, landing, "hire_batches").where(is_complete())
     keys = batches.select("seq", "batch_id", "id", "department_id", "job_id")
-    # Copies are removed last, so that the state holds only the rows that raised an alert.
-    alerts = find_orphans(read_tables(store.snapshot()), keys).dropDuplicates(["seq"])
-    return drain(store, {ORPHAN_ALERTS: alerts})[0]
+    orphans = find_orphans(read_tables(store.snapshot()), keys)
+    with store.transaction() as setup:
+        setup.create(ORPHAN_ALERTS, orphans.schema)
+    run_cycle(store, ORPHAN_ALERTS, orphans, _raise_alerts)
+    return store.snapshot().read(ORPHAN_ALERTS)
 
 
 def count_landed_rows(store: Store, landing: str) -> DataFrame:
     """Add newly landed batch rows to the stored counts per day of arrival, and return those."""
-    delay = F.col("received_at") - F.col("hire_datetime")
-    flags = {
-        "row_count": F.lit(True),
-        "incomplete": ~is_complete(),
-        "backdated": is_complete() & (delay > F.make_dt_interval(F.lit(BACKDATED_AFTER_DAYS))),
-        "postdated": is_complete() & (F.col("hire_datetime") > F.col("received_at")),
-    }
-    rows = stream_input(store.spark, landing, "hire_batches").select(
-        "seq",
-        F.col("received_at").cast("date").alias("received_date"),
-        *[flag.cast("bigint").alias(name) for name, flag in flags.items()],
+    received, hired = F.col("received_at"), F.col("hire_datetime")
+    fault = (
+        F.when(~is_complete(), "incomplete")
+        .when(received - hired > F.make_dt_interval(F.lit(BACKDATED_AFTER_DAYS)), "backdated")
+        .when(hired > received, "postdated")
+    )
+    arrivals = stream_input(store.spark, landing, "hire_batches").select(
+        "seq", received.cast("date").alias("received_date"), fault.alias("fault")
     )
-    first_deliveries = rows.dropDuplicates(["seq"]).drop("seq")
-
-    def add_up(transaction: Transaction, arrivals: DataFrame) -> None:
-        days = stack([transaction.read(DAILY_ARRIVALS), arrivals]).groupBy("received_date")
-        transaction.replace(DAILY_ARRIVALS, days.agg(*[F.sum(name).alias(name) for name in flags]))
-
     with store.transaction() as setup:
-        setup.create(DAILY_ARRIVALS, first_deliveries.schema)
-    run_cycle(store, DAILY_ARRIVALS, first_deliveries, add_up)
+        setup.create(DAILY_ARRIVALS, _count_by_day(pack_keys(arrivals, "seq")).schema)
+    run_cycle(store, DAILY_ARRIVALS, arrivals, _add_arrivals)
     return store.snapshot().read(DAILY_ARRIVALS)
 
 
+def _raise_alerts(transaction: Transaction, orphans: DataFrame) -> None:
+    raised = written_since(transaction.read(ORPHAN_ALERTS), orphans)
+    transaction.append(ORPHAN_ALERTS, without_copies(orphans).join(raised, "seq", "left_anti"))
+
+
+def _add_arrivals(transaction: Transaction, arrivals: DataFrame) -> None:
+    uncounted = pack_keys(arrivals, "seq")
+    if COUNTED_ARRIVALS in transaction.tables:
+        uncounted = without_seen(uncounted, transaction.read(COUNTED_ARRIVALS))
+    more = _count_by_day(transaction.append(COUNTED_ARRIVALS, uncounted))
+    days = stack([transaction.read(DAILY_ARRIVALS), more]).groupBy("received_date")
+    sums = [F.sum(name).alias(name) for name in ("row_count", *FAULTS)]
+    transaction.replace(DAILY_ARRIVALS, days.agg(*sums))
+
+
+def _count_by_day(packed: DataFrame) -> DataFrame:
+    faulty = {name: F.when(F.col("fault") == name, key_count()).otherwise(0) for name in FAULTS}
+    counts = {"row_count": key_count(), **faulty}
+    return packed.groupBy("received_date").agg(
+        *[F.sum(counts[name]).alias(name) for name in counts]
+    )
+
+
 def stream_validate_hires(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Sort the staged rows that have landed into a typed table and a quarantine.
 

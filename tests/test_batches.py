@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from muster import jobs
 from muster.plans.batches import merging
 from muster.plans.batches.live_reports import quarterly_table
+from muster.plans.cleaning.validation import REPAIRED_HIRES
 from muster.schemas import HIRES
 from muster.store.tables import keep_by_year, open_tables, working_store
 from muster.store.versions import Store, Transaction
@@ -145,6 +146,14 @@ def test_the_stored_report_takes_in_what_other_jobs_wrote(spark, make_source, lo
     ]
 
 
+def test_repaired_hires_can_be_merged_as_they_were_saved(spark, make_source, location):
+    staged = [(5, 9, "1", "Ana", " 2021-02-01T00:00:00Z,", "1", "NA")]
+    jobs.repair_rejected_hires(spark, make_source(staged_hires=staged), location)
+    with Store(spark, location).transaction() as transaction:
+        merging.merge_batches(transaction, transaction.read(REPAIRED_HIRES))
+    assert rows(open_tables(spark, location).hires) == [hire(1, job_id=None)]
+
+
 def test_a_batch_may_have_a_thousand_rows_but_no_more(spark, make_source):
     batches = [sent(seq, hire(1), batch_id=1 if seq < 1000 else 2) for seq in [0, *range(2001)]]
     sizes = jobs.check_batch_sizes(spark, make_source(hire_batches=batches))

@@ -181,6 +181,12 @@ def test_the_forecast_carries_on_growth_and_season_and_ignores_stray_dates(spark
     assert [row[2] for row in found] == pytest.approx([0, 135, 0, 0, 0, 0, 0, 0])
 
 
+def test_a_department_that_stopped_hiring_is_not_forecast_to_go_on(spark, make_source):
+    hires = [hire(id, "2016-05-01" if id < 200 else "2017-05-01") for id in range(500)]
+    source = make_source(departments=[(1, "A")], hired_employees=hires)
+    assert sum(row[2] for row in rows(jobs.forecast_quarterly_hires(spark, source))) < 20
+
+
 def assert_sound_clusters(spark, source):
     axes = {id: axis for axis, (id, _) in enumerate(read_table(source, "jobs"))}
     counts = defaultdict(lambda: np.zeros(len(axes)))

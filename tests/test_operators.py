@@ -11,6 +11,7 @@ from muster.operators import near_duplicates
 from muster.operators.components import connected_components, link_by
 from muster.operators.merge import equals_stored, keep_last, upsert, with_stored
 from muster.operators.ordering import MAX_GROUP_ROWS_SETTING, OrderedGroups, hot_keys, number_rows
+from muster.operators.seen_keys import key_count, pack_keys, without_seen
 from muster.operators.unique_names import clashing_uploads, contested_claims
 from tests.support import assert_same_rows, frame_of, rows
 
@@ -81,6 +82,17 @@ def test_the_sample_finds_a_hot_key_and_only_that(spark):
     assert hot_keys(keys.where("key > 0"), "key") is None
 
 
+def test_packed_keys_count_each_unseen_key_once(spark):
+    earlier = [[-(2**63), -65, -1, 0, 63], [1, 62, 63, 200]]
+    later = [*range(-130, 130), 2**63 - 1, 2**63 - 1, 5, 5, 5]
+
+    def packed(keys):
+        return pack_keys(frame_of(spark, "key bigint", [(key,) for key in keys]), "key")
+
+    unseen = without_seen(packed(later), packed(earlier[0]).union(packed(earlier[1])))
+    assert rows(unseen.agg(F.sum(key_count()))) == [(len(set(later).difference(*earlier)),)]
+
+
 def test_a_group_is_linked_by_a_star_not_by_all_pairs(spark):
     links = link_by(spark.range(1000).withColumn("key", F.lit("same")), ["key"])
     assert_same_rows(rows(links), [(0, other) for other in range(1, 1000)])
