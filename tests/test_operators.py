@@ -152,7 +152,7 @@ def assert_refusals_match_a_walk(spark, stored, uploads):
 
 
 @pytest.mark.parametrize(
-    "limit", [100_000, 45, 6], ids=["one task", "some too large", "all too large"]
+    "limit", [100_000, 45, 6], ids=["one segment", "a few", "many"]
 )
 def test_refusals_equal_a_walk_through_all_uploads(spark, settings, limit):
     random = Random(11)
@@ -168,6 +168,14 @@ def test_refusals_equal_a_walk_through_all_uploads(spark, settings, limit):
         assert_refusals_match_a_walk(spark, [(0, "a0"), (1, "b0"), (99, "a1"), (98, "")], uploads)
 
 
+@pytest.mark.parametrize("first_name", ["free", "0"])
+def test_a_chain_in_which_each_upload_depends_on_the_one_before(spark, settings, first_name):
+    stored = [(id, str(id)) for id in range(2001)]
+    uploads = [(1, [(1, first_name)])] + [(id, [(id, str(id - 1))]) for id in range(2, 2001)]
+    with settings({MAX_GROUP_ROWS_SETTING: "1000"}):
+        assert_refusals_match_a_walk(spark, stored, uploads)
+
+
 @pytest.mark.parametrize("limit", [100_000, 2])
 @pytest.mark.parametrize("with_repair", [True, False])
 def test_a_table_with_shared_names_refuses_all_until_one_upload_mends_it(

@@ -31,6 +31,12 @@ def test_outcomes_equal_those_of_loading_one_by_one(spark, source):
     assert_same_rows(rows(jobs.upload_outcomes(spark, source)), load_one_by_one(source)[1])
 
 
+@pytest.mark.usefixtures("tiny_tasks")
+def test_outcomes_are_the_same_when_the_claims_exceed_a_task(spark, awkward_source):
+    expected = load_one_by_one(awkward_source)[1]
+    assert_same_rows(rows(jobs.upload_outcomes(spark, awkward_source)), expected)
+
+
 def test_replay_equals_loading_one_by_one_and_applies_no_upload_twice(spark, source, location):
     tables, outcomes = load_one_by_one(source)
     for _ in range(2):
