@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from muster.store.scratch import materialize
 
-# The rows of one spelling are matched in tiles of about this many, each in a task of its own.
+# The rows of one spelling are matched in tiles of about this many, spread over the tasks.
 TILE_ROWS = 256
 
 _SIDES = ("left", "right")
@@ -76,10 +76,12 @@ def _expand_to_rows(matches: DataFrame, spellings: DataFrame, copies: DataFrame)
         with_count = pairs.join(spellings.select("spelling", tiles).toDF(side, "tiles"), side)
         each_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
         pairs = with_count.withColumn(f"{side}_tile", each_tile).drop("tiles")
-    # A pair of tiles is a small row but much work, so the number of tasks cannot go by bytes.
-    pairs = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, *pairs.columns)
+    # A pair of tiles is a small row but much work. Going by bytes, Spark would use too few tasks.
+    tasks = pairs.sparkSession.sparkContext.defaultParallelism
     for side in _SIDES:
-        pairs = pairs.join(tiled.toDF(side, f"{side}_tile", f"{side}_id"), [side, f"{side}_tile"])
+        keys = [side, f"{side}_tile"]
+        ids = tiled.toDF(*keys, f"{side}_id").repartition(tasks, *keys).hint("merge")
+        pairs = pairs.repartition(tasks, *keys).join(ids, keys)
     left, right = F.col("left_id"), F.col("right_id")
     return pairs.where((F.col("distance") == 1) | (left < right)).select(
         F.least(left, right).alias("id_a"), F.greatest(left, right).alias("id_b"), "distance"

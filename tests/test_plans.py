@@ -85,6 +85,13 @@ def test_a_hot_key_is_split_when_a_summary_is_joined_back(spark, settings):
         assert "skew=true" in executed_plan(link_by(rows, ["key"]))
 
 
+def test_the_pairs_of_many_identical_hires_are_made_by_many_tasks(spark, make_source):
+    pairs = jobs.similar_hire_pairs(spark, make_source(hired_employees=map(hire, range(4000))))
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4000 * 3999 // 2
+    assert len(per_task) >= min(4, spark.sparkContext.defaultParallelism)
+
+
 def test_parsing_stays_in_compiled_code(spark, sample_source, capsys):
     classify_lines(read_input(spark, sample_source, "hire_lines"), HIRES).explain("codegen")
     uploads = read_input(spark, sample_source, "uploads")
