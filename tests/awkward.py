@@ -3,7 +3,7 @@
 from datetime import timedelta
 from random import Random
 
-from tests.support import at
+from tests.support import at, hire, sent
 
 BIG = 2**63 - 1
 
@@ -83,6 +83,24 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     }
 
 
+def hostile_tables(seed: int) -> dict[str, list[tuple]]:
+    """Awkward tables plus shared names, malformed lines, and the extremes of keys and dates."""
+    tables = awkward_tables(seed)
+    first_day, last_day = "0001-01-01", "9999-12-31 23:59:59"
+    more = {
+        "departments": [(99, "Alpha")],
+        "jobs": [(98, "Analyst")],
+        "hired_employees": [hire(9001, first_day), hire(9002, last_day), hire(9003, "1582-10-10")],
+        "hire_lines": [(BIG, '1,"a'), (-BIG - 1, '1,"a"b'), (9001, "1,,,,,6"), (9002, '3,"x\ny"')],
+        "uploads": [(BIG, *tables["uploads"][0][1:]), (-BIG - 1, *tables["uploads"][1][1:])],
+        "hire_batches": [
+            sent(BIG, hire(1, last_day), batch_id=BIG),
+            sent(-BIG - 1, hire(9004, first_day), batch_id=-BIG - 1, received="1500-02-03"),
+        ],
+    }
+    return {name: rows + more.get(name, []) for name, rows in tables.items()}
+
+
 def awkward_uploads(random: Random, count: int) -> list[tuple]:
     """Uploads that fight over a few ids and names, so most decisions depend on earlier ones."""
     uploads = []
