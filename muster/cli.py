@@ -5,6 +5,7 @@ import logging
 from argparse import ArgumentParser, BooleanOptionalAction
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -132,16 +133,24 @@ def _add_job_options(parser: ArgumentParser, job: Callable[..., DataFrame]) -> N
     parser.set_defaults(command=partial(_run, job))
     parser.add_argument("source", help="the folder with the job's inputs, or a store")
     for name, parameter in inspect.signature(job).parameters.items():
-        default = parameter.default
-        if default is parameter.empty:
-            continue
-        special = {bool: {"action": BooleanOptionalAction}, tuple: {"nargs": "+"}, type(None): {}}
-        kind = special.get(type(default), {"type": type(default)})
-        flag = f"--{name.replace('_', '-')}"
-        parser.add_argument(flag, default=default, help="default: %(default)s", **kind)
+        if parameter.default is not parameter.empty:
+            parser.add_argument(
+                f"--{name.replace('_', '-')}",
+                default=parameter.default,
+                help="default: %(default)s",
+                **_reading_of(parameter.annotation),
+            )
     _add_result_options(parser)
 
 
+def _reading_of(annotation: type) -> dict[str, object]:
+    """How to read an option that is a flag, a sequence, or a plain or optional value."""
+    if annotation is bool:
+        return {"action": BooleanOptionalAction}
+    nargs = "+" if get_origin(annotation) is Sequence else None
+    return {"type": next(iter(get_args(annotation)), annotation), "nargs": nargs}
+
+
 def _add_result_options(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")

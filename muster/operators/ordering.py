@@ -35,26 +35,29 @@ def number_rows(
     ``order`` must leave no ties, and the keys must not be null.
     """
     ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    return number_slices(ranged, name, F.spark_partition_id(), keys)
+    return number_slices(ranged.withColumn(_SLICE, F.spark_partition_id()), name, _SLICE, keys)
 
 
 def number_slices(
-    rows: DataFrame, name: str, slice_id: Column, keys: Sequence[str] = ()
+    rows: DataFrame, name: str, slice_column: str, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Number rows that already lie in order, without shuffling them.
 
-    ``slice_id`` names and orders runs of neighbouring rows, each within one partition.
+    ``slice_column`` names and orders runs of neighbouring rows, each within one partition. The
+    number takes its place.
     """
     group = list(keys) or ["_all"]
-    marks = {_SLICE: slice_id, _PLACE: F.monotonically_increasing_id(), "_all": F.lit(True)}
-    placed = materialize(rows.withColumns(marks))
+    marks = {_PLACE: F.monotonically_increasing_id(), "_all": F.lit(True)}
+    placed = materialize(rows.withColumns(marks).withColumnRenamed(slice_column, _SLICE))
     slices = placed.groupBy(*group, _SLICE).agg(
         F.count("*").alias("rows"), F.max(_PLACE).alias("last_place")
     )
+    # Even without keys, this window sees only one row per slice.
     rows_so_far = F.sum("rows").over(Window.partitionBy(*group).orderBy(_SLICE))
     offsets = slices.select(*group, _SLICE, (rows_so_far - F.col("last_place")).alias(_CARRY))
     numbered = placed.join(offsets, [*group, _SLICE])
-    return numbered.select(*rows.columns, (F.col(_PLACE) + F.col(_CARRY)).alias(name))
+    number = (F.col(_PLACE) + F.col(_CARRY)).alias(name)
+    return numbered.select(*rows.drop(slice_column).columns, number)
 
 
 def page_of(number: Column, size: int) -> Column:

@@ -114,11 +114,14 @@ def quarterly_hires_with_totals(
 
 
 def quarterly_hires_all_years(
-    spark: SparkSession, source: str, store: str | None = None
+    spark: SparkSession, source: str, store: str | None = None, only_year: int | None = None
 ) -> DataFrame:
-    """Backfill the quarterly report of every year into a table with one folder per year."""
+    """Save the quarterly report of every year as a table with one folder per year, and return it.
+
+    With ``only_year``, just that year is counted again and the other folders stay as they are.
+    """
     with working_store(spark, source, store).transaction() as transaction:
-        backfill_quarterly_report(transaction)
+        backfill_quarterly_report(transaction, only_year)
     return transaction.read(QUARTERLY_REPORT)
 
 

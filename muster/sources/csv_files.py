@@ -23,7 +23,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return spread_lone_file(spark.read.schema(LINES).parquet(path), path)
     records = _join_quoted_lines(read_lines(spark, path))
-    return records.withColumn("line", F.regexp_replace("line", r"(?:\r\n|\r|\n)\z", ""))
+    return records.withColumn("line", F.btrim("line", F.lit("\r\n")))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -35,7 +35,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path, lineSep="\n").select(
         block.alias("block"), F.explode(pieces).alias("line")
     )
-    return number_slices(lines, "line_no", F.col("block")).select("line_no", "line")
+    return number_slices(lines, "line_no", "block").select("line_no", "line")
 
 
 def split_cells(records: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -55,7 +55,8 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     spans = _quoted_spans(lines)
     if spans is None:
         return lines
-    members = spans.select("first", F.explode(F.sequence("first", "last")).alias("line_no"))
+    each_line = F.explode(F.sequence("first", "last")).alias("line_no")
+    members = materialize(spans.select("first", each_line))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     joined = lines.join(members, "line_no").groupBy("first").agg(in_order.alias("lines"))
     text = F.when(F.forall("lines.line", F.isnotnull), F.array_join("lines.line", ""))
@@ -88,4 +89,4 @@ def _quoted_spans(lines: DataFrame) -> DataFrame | None:
     turns = file.previous(turns, "forced", F.when(opens != closes, opens != flipped))
     inside = F.coalesce("forced", F.lit(False)) != flipped
     turns = file.previous(turns, "first", F.when(~inside & opens, F.col("line_no")))
-    return materialize(turns.where(inside & closes).select("first", F.col("line_no").alias("last")))
+    return turns.where(inside & closes).select("first", F.col("line_no").alias("last"))

@@ -5,6 +5,7 @@ which readers lay over the years, so a small correction costs a small write. Onc
 pending they are folded in, and only the years that they touch are rewritten.
 """
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ PENDING_HIRES = "pending_hires"
 MAX_PENDING_SHARE = 0.1
 MAX_PENDING_WRITES = 200
 
+_log = logging.getLogger(__name__)
+
 
 class HiringTables(NamedTuple):
     """Departments, jobs and hires from one state of a store."""
@@ -94,11 +97,11 @@ def working_store(spark: SparkSession, source: str, location: str | None = None)
     nothing is copied and ``source`` is never written to.
     """
     store = Store(spark, location or scratch_path(spark))
+    if location is None:
+        _log.info("no store was given, so all writes go to a trial store that is not kept")
     with store.transaction() as transaction:
         if not transaction.tables:
-            for name, table in Store(spark, source).snapshot().tables.items():
-                if name in {PENDING_HIRES, *(stored.name for stored in TABLES)}:
-                    transaction.tables[name] = table._replace(version=transaction.version)
+            transaction.adopt(Store(spark, source))
         create_tables(transaction)
     return store
 

@@ -88,6 +88,15 @@ class Transaction(Snapshot):
         """Declare an empty table, unless there is one of that name."""
         self.tables.setdefault(name, StoredTable(schema.jsonValue(), [], self.version))
 
+    def adopt(self, source: "Store") -> None:
+        """Take over the current tables of another store, by pointing at their files."""
+        if source.location != self.store.location and not source.files.exists(source.location):
+            raise FileNotFoundError(source.location)
+        state = source.snapshot()
+        for name, table in state.tables.items():
+            # They keep their relative ages, and all count as older than any write to this store.
+            self.tables[name] = table._replace(version=table.version - state.version)
+
     def drop(self, name: str) -> None:
         """Leave a table out of this and later versions."""
         del self.tables[name]
@@ -184,7 +193,7 @@ class Store:
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.location} changed during this write") from error
         written = [name for name, table in draft.tables.items() if table.version == draft.version]
-        _log.info("%s: version %d wrote %s", self.location, draft.version, ", ".join(written))
+        _log.info("%s: committed version %d, writing %s", self.location, draft.version, written)
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.location}/_manifests/{version:08d}.json"

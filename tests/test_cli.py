@@ -29,6 +29,14 @@ def test_load_then_report(spark, tmp_path, location, capsys):
     assert rows(spark.read.parquet(output)) == [("Beta", "Analyst", 0, 0, 0, 1)]
 
 
+def test_job_parameters_become_options(make_source, capsys):
+    source = make_source(staged_hires=[(1, 1, "1", "nobody", "03/04/2021", "1", "1")])
+    main(["run", "parse_free_form_dates", source, "--day-first"])
+    assert "dmy" in capsys.readouterr().out
+    main(["run", "clean_missing_values", source, "--tokens", "nobody", "?"])
+    assert "nobody" not in capsys.readouterr().out
+
+
 def test_a_refused_load_says_why_and_fails(tmp_path, location, capsys):
     assert load(location, deliver(tmp_path, jobs=b"id,job")) == REFUSED_EXIT_CODE
     assert "jobs: line 1 has no valid id" in capsys.readouterr().out

@@ -6,7 +6,7 @@ import pytest
 
 from muster import jobs
 from muster.plans.cleaning.dates import UNREADABLE_DATES
-from muster.plans.reports.quarterly import QUARTERLY_REPORT, backfill_quarterly_report
+from muster.plans.reports.quarterly import QUARTERLY_REPORT
 from muster.store.versions import Store
 from tests.support import assert_same_rows, hire, rows, run_statement, sent, tuples
 
@@ -42,12 +42,12 @@ def test_one_year_of_the_backfill_can_be_read_and_replaced_alone(spark, make_sou
     )
     jobs.quarterly_hires_all_years(spark, source, location)
     jobs.append_new_batches(spark, source, location)
-    with Store(spark, location).transaction() as transaction:
-        backfill_quarterly_report(transaction, 2021)
-    assert rows(transaction.read(QUARTERLY_REPORT, [2020])) == [
+    jobs.quarterly_hires_all_years(spark, source, location, only_year=2021)
+    snapshot = Store(spark, location).snapshot()
+    assert rows(snapshot.read(QUARTERLY_REPORT, [2020])) == [
         (2020, "Alpha", "Analyst", 1, 0, 0, 0)
     ]
-    assert rows(transaction.read(QUARTERLY_REPORT, [2021])) == [
+    assert rows(snapshot.read(QUARTERLY_REPORT, [2021])) == [
         (2021, "Alpha", "Analyst", 1, 0, 0, 1)
     ]
 

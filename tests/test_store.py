@@ -70,6 +70,21 @@ def test_setting_up_creates_only_absent_tables_and_never_writes_to_the_source(
     assert sorted(Path(source).rglob("*")) == before
 
 
+def test_a_mistyped_source_does_not_become_an_empty_store(spark, tmp_path, location):
+    with pytest.raises(FileNotFoundError):
+        working_store(spark, str(tmp_path / "typo"), location)
+    assert not Path(location).exists()
+
+
+def test_a_trial_store_sees_all_tables_of_its_source_and_leaves_it_alone(spark, location):
+    with Store(spark, location).transaction() as transaction:
+        transaction.replace("numbers", spark.range(2))
+    with working_store(spark, location).transaction() as trial:
+        trial.append("numbers", spark.range(3))
+    assert trial.read("numbers").count() == 5
+    assert dict(rows(jobs.table_census(spark, location)))["numbers"] == 2
+
+
 def test_small_upserts_rewrite_nothing_until_enough_are_pending(
     spark, make_source, location, monkeypatch
 ):
