@@ -37,7 +37,7 @@ def trim_date(cell: Column) -> Column:
 
 
 def in_year(time: Column, year: int) -> Column:
-    """Whether a time lies in a calendar year, as a range that reaches the Parquet scan."""
+    """Whether a time lies in a calendar year. A range needs no date arithmetic per row."""
     first = F.lit(f"{year:04d}-01-01 00:00:00").cast("timestamp_ntz")
     last = F.lit(f"{year:04d}-12-31 23:59:59.999999").cast("timestamp_ntz")
     return time.between(first, last)

@@ -45,4 +45,5 @@ def stream_input(
         folder, _, file_name = landing.rpartition("/")
         landing = f"{folder or '.'}/{{{file_name}}}"
     reader = spark.readStream.schema(INPUTS[name]).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(landing)
+    # By default, Spark passes over a file that is a week older than the newest one it has seen.
+    return reader.option("maxFileAge", "36500d").parquet(landing)

@@ -155,8 +155,13 @@ def compact(transaction: Transaction) -> None:
     """Fold in all pending hires, and gather each log that has grown by appends into one folder."""
     if PENDING_HIRES in transaction.tables:
         fold_pending_hires(transaction)
-    for name, table in list(transaction.tables.items()):
-        if sum(folder.year is None for folder in table.folders) > 1:
+    gather_logs(transaction, max_folders=1)
+
+
+def gather_logs(transaction: Transaction, max_folders: int) -> None:
+    """Rewrite each table that appends have spread over more than ``max_folders``."""
+    for name in transaction.tables.keys() - {PENDING_HIRES}:
+        if sum(folder.year is None for folder in transaction.folders(name)) > max_folders:
             transaction.replace(name, transaction.read(name))
 
 
