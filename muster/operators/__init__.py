@@ -1 +1 @@
-"""DataFrame operators that know nothing about hiring and stay parallel under skew."""
+"""Reusable DataFrame operators that stay parallel under skew."""

@@ -142,9 +142,8 @@ def _check_file(spark: SparkSession, table: Table, path: str) -> CheckedFile:
 def _classify_dimension(cells: DataFrame, table: Table) -> DataFrame:
     name = blank_if_missing(F.col(table.name_column)).alias(table.name_column)
     typed = with_columns_once(cells, typed=F.struct(parse_id(F.col("id")).alias("id"), name))
-    problem = F.when(all_missing(map(F.col, table.csv_fields)), EMPTY).when(
-        F.isnull("typed.id"), BAD_ID
-    )
+    is_empty = all_missing(map(F.col, table.csv_fields))
+    problem = F.when(is_empty, EMPTY).when(F.isnull("typed.id"), BAD_ID)
     return typed.withColumn("outcome", problem.otherwise(ACCEPTED))
 
 

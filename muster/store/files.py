@@ -1,9 +1,11 @@
 """The few file operations that the store needs, on any file system that Spark can reach."""
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,7 +13,7 @@ class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualify(self, path: str) -> str:
@@ -69,6 +71,9 @@ class FileSystem:
         finally:
             self._hadoop.delete(self._path(folder), True)
 
+    def _path(self, path: str) -> JavaObject:
+        return self._path_class(os.fspath(path))
+
     def _new_folder(self, parent: str) -> str:
         folder = f"{self.qualify(parent)}/muster-{uuid4().hex}"
         self._hadoop.mkdirs(self._path(folder))

@@ -87,9 +87,8 @@ def _add_arrivals(transaction: Transaction, arrivals: DataFrame) -> None:
 def _count_by_day(packed: DataFrame) -> DataFrame:
     faulty = {name: F.when(F.col("fault") == name, key_count()).otherwise(0) for name in FAULTS}
     counts = {"row_count": key_count(), **faulty}
-    return packed.groupBy("received_date").agg(
-        *[F.sum(counts[name]).alias(name) for name in counts]
-    )
+    sums = [F.sum(count).alias(name) for name, count in counts.items()]
+    return packed.groupBy("received_date").agg(*sums)
 
 
 def stream_validate_hires(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
