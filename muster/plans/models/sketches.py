@@ -67,9 +67,8 @@ def frequent_pairs(hires: DataFrame, min_share: float) -> DataFrame:
     Each task's partial counts already are a summary of one counter per pair, and they merge without
     error. A lossy sketch would be no smaller, so the estimate is the exact count.
     """
-    counts = hires.where(F.isnotnull("job_id")).groupBy(*PAIR).agg(
-        F.count("*").alias("approx_hires")
-    )
+    with_job = hires.where(F.isnotnull("job_id"))
+    counts = with_job.groupBy(*PAIR).agg(F.count("*").alias("approx_hires"))
     with_total = counts.withColumn("total_hires", counts.agg(F.sum("approx_hires")).scalar())
     return with_total.where(F.col("approx_hires") / F.col("total_hires") >= min_share)
 
