@@ -34,10 +34,12 @@ SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, by_pattern:
 
 # A label is a position in KINDS, or this one for no personal data.
 _OUTSIDE = len(KINDS)
+_EMAIL, _NAME = KINDS.index("email"), KINDS.index("name")
 
 _UPPER, _LOWER, _DIGIT, _SPACE, _JOINER, _ASSIGNS, _AT_SIGN, _OTHER = (2**bit for bit in range(8))
 _LENGTH_CLASSES = (2, 3, 4, 5, 7, 10, 14, 20, 28)
 _LEAST_LINKED_LENGTH = 3
+_LONGEST_DIGIT_GROUP = 6
 
 
 def fit_tagger(annotated: DataFrame, max_examples: int = 2_000) -> SkipChainField:
@@ -103,13 +105,15 @@ def _fit(examples: list[dict]) -> SkipChainField:
         for row, example in enumerate(examples)
         for span in example["spans"] or ()
     ]
-    labels = reading.token_labels(reading.placed(spans), _OUTSIDE)
-    return SkipChainField.fit(reading.graph, labels[reading.nodes], _OUTSIDE + 1)
+    labels, graph = reading.token_labels(reading.placed(spans), _OUTSIDE), reading.graph
+    truth = np.where(graph.fixed < 0, labels[reading.nodes], graph.fixed)
+    return SkipChainField.fit(graph, truth, _OUTSIDE + 1)
 
 
 def _find(texts: pa.Array, field: SkipChainField) -> pa.Array:
     reading = _Reading(texts)
-    added = reading.spans_of(field.marginals(reading.graph).argmax(axis=0))
+    chances = field.marginals(reading.graph)
+    added = reading.spans_of(np.where(chances.max(axis=0) > 0.5, chances.argmax(axis=0), _OUTSIDE))
     labels, starts, ends = np.hstack([reading.matches, added])
     order = np.lexsort((labels, starts))
     offsets = np.searchsorted(starts[order], reading.tokens.text_offsets)
@@ -144,6 +148,8 @@ class _Reading:
 
         marked = (self._inside & (_UPPER | _DIGIT)) | (np.roll(self._after, 1) & _ASSIGNS)
         self.nodes = np.flatnonzero((marked > 0) | (self._fixed >= 0))
+        self._announced = self._cues()
+        self._chains = self._chain_edges()
         self.graph = self._graph()
 
     def placed(self, spans: list[tuple[int, str, int, int]]) -> np.ndarray:
@@ -164,7 +170,7 @@ class _Reading:
     def spans_of(self, labels: np.ndarray) -> np.ndarray:
         """The spans that the labels of free nodes make; linked neighbours that agree form one."""
         labels = np.where(self.graph.fixed < 0, labels, _OUTSIDE)
-        earlier, later = np.hstack(self.graph.edges[:2])
+        earlier, later = np.hstack(self._chains)
         continues = np.zeros(len(labels) + 1, bool)
         continues[later] = labels[earlier] == labels[later]
         firsts, lasts = (labels != _OUTSIDE) & ~continues[:-1], (labels != _OUTSIDE) & ~continues[1:]
@@ -172,16 +178,10 @@ class _Reading:
         return np.stack([labels[firsts], starts, ends])
 
     def _graph(self) -> Graph:
-        """Nodes with three kinds of edges: over a space, over other punctuation, and skips."""
         nodes, tokens = self.nodes, self.tokens
-        here, following = nodes[:-1], nodes[1:]
-        adjacent = (following == here + 1) & (self._texts[here] == self._texts[following])
-        adjacent &= tokens.starts[following] - tokens.ends[here] == 1
-        chains = [np.flatnonzero(adjacent & (self._after[here] == gap)) for gap in (_SPACE, _JOINER)]
-
         in_text = self._words + mix(np.arange(len(tokens.counts)))[self._texts]
         skips, mentions = self._skip_edges(in_text[nodes])
-        shapes, cues = self._shapes(self._also_plain(in_text)), self._cues()
+        shapes, cues = self._shapes(self._also_plain(in_text)), self._announced
         templates = [cues, cues + 8 * shapes, *self._surroundings(shapes)]
         features = [mix(template, seed) for seed, template in enumerate(templates)]
 
@@ -189,8 +189,27 @@ class _Reading:
         # or the many unremarkable mentions of a name would outvote the one that announces it.
         values = np.tile((1 / mentions).astype(np.float32), (len(features), 1))
         values[:2] = cues > 0
-        edges = [*(np.stack([chain, chain + 1]) for chain in chains), skips]
-        return Graph(np.stack(features), values, self._fixed[nodes], edges)
+
+        # To the other mentions of its words, an address stands for its owner's name.
+        fixed = np.where(self._fixed[nodes] == _EMAIL, _NAME, self._fixed[nodes])
+        to_match = (fixed[skips] >= 0).any(axis=0)
+        edges = [*self._chains, skips[:, ~to_match], skips[:, to_match]]
+        return Graph(np.stack(features), values, fixed, edges)
+
+    def _chain_edges(self) -> list[np.ndarray]:
+        """Edges between free neighbours: spaced words, spaced groups of digits, and joined tokens."""
+        here, following, tokens = self.nodes[:-1], self.nodes[1:], self.tokens
+        pairs = np.stack([here, following])
+        adjacent = tokens.starts[following] - tokens.ends[here] == 1
+        adjacent &= (self._fixed[pairs] < 0).all(axis=0) & (self._announced[1:] == 0)
+        inside, spaced = self._inside[pairs], self._after[here] == _SPACE
+        short = tokens.ends[pairs] - tokens.starts[pairs] <= _LONGEST_DIGIT_GROUP
+        kinds = [
+            spaced & (inside & _DIGIT == 0).all(axis=0),
+            spaced & (short & (inside == _DIGIT)).all(axis=0),
+            self._after[here] == _JOINER,
+        ]
+        return [np.flatnonzero(adjacent & kind) + [[0], [1]] for kind in kinds]
 
     def _skip_edges(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Edges that join the mentions of each token, and how many mentions each node is one of.
@@ -212,7 +231,7 @@ class _Reading:
     def _in_mail_domain(self) -> np.ndarray:
         """Whether each node lies after the at sign of an address, where it names no person."""
         labels, starts, ends = self.matches
-        starts, ends = starts[labels == KINDS.index("email")], ends[labels == KINDS.index("email")]
+        starts, ends = starts[labels == _EMAIL], ends[labels == _EMAIL]
         at_signs = np.flatnonzero(self._classes == _AT_SIGN)
         domains = np.stack([np.ones_like(ends), at_signs[np.searchsorted(at_signs, starts)], ends])
         return self.token_labels(domains, 0)[self.nodes] > 0

@@ -1,18 +1,24 @@
 """A conditional random field with skip edges (Sutton and McCallum, 2004).
 
 Edges join neighbouring tokens and distant mentions of the same token, which makes loops. Marginals
-come from loopy belief propagation, both for labelling and for the gradient in training. An edge's
-potential is zero where its ends agree, so agreeing costs nothing however many mentions there are.
+come from loopy belief propagation, both for labelling and for the gradient in training.
+
+All edges of a kind share one potential, which rewards equal labels at both ends. It is the same for
+every label, so a token that is repeated a thousand times does not drift towards any of them.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from muster.llm.arrays import HashIndex, offsets_of
+from muster.llm.arrays import HashIndex
 
 _IMPOSSIBLE = -60.0
 _LEAST_FEATURE_USES = 8
+_STRONGEST_COUPLING = 12.0
+
+# The step size of Adam, and how fast its two moments follow the gradient.
+_LEARNING_RATE, _MEAN_RATE, _SQUARE_RATE = 0.3, 0.2, 0.1
 
 
 @dataclass(frozen=True)
@@ -32,34 +38,40 @@ class Graph:
 
 @dataclass(frozen=True)
 class SkipChainField:
-    """Label ``weights`` for the known ``features``, and label-by-label ``potentials`` per edge kind."""
+    """``weights`` per label for the known ``features``, and ``couplings`` per kind of edge."""
 
     features: HashIndex
     weights: np.ndarray
-    potentials: np.ndarray
+    couplings: np.ndarray
 
     @classmethod
     def fit(
-        cls, graph: Graph, labels: np.ndarray, n_labels: int, steps: int = 100, penalty: float = 0.02
+        cls,
+        graph: Graph,
+        labels: np.ndarray,
+        n_labels: int,
+        steps: int = 150,
+        penalty: float = 0.02,
     ) -> "SkipChainField":
-        """Maximise the likelihood of ``labels`` under a quadratic ``penalty``, with Adam."""
+        """Maximise the likelihood of ``labels`` under a quadratic ``penalty``."""
         hashes, uses = np.unique(graph.features, return_counts=True)
         features = HashIndex(hashes[uses >= _LEAST_FEATURE_USES])
         weights = np.zeros((n_labels, len(features) + 1), np.float32)
-        field = cls(features, weights, np.zeros((len(graph.edges), n_labels, n_labels), np.float32))
+        field = cls(features, weights, np.zeros(len(graph.edges), np.float32))
 
         # Messages are kept from step to step, so a few sweeps follow the changing parameters.
         propagation = _Propagation(field, graph)
-        parameters = field.weights, field.potentials
+        parameters = field.weights, field.couplings
         moments = [(np.zeros_like(one), np.zeros_like(one)) for one in parameters]
-        for step in range(1, steps + 1):
+        for step in range(steps):
             propagation.sweep(2)
             gradients = propagation.gradients(labels)
             for values, gradient, (mean, square) in zip(parameters, gradients, moments):
                 gradient -= penalty * values
-                mean += 0.2 * (gradient - mean)
-                square += 0.1 * (gradient**2 - square)
-                values += 0.3 * (1 - step / (steps + 1)) * mean / (np.sqrt(square) + 0.1)
+                mean += _MEAN_RATE * (gradient - mean)
+                square += _SQUARE_RATE * (gradient**2 - square)
+                values += _LEARNING_RATE * (1 - step / steps) * mean / (np.sqrt(square) + 0.1)
+            field.couplings.clip(0, _STRONGEST_COUPLING, out=field.couplings)
         return field
 
     def marginals(self, graph: Graph, sweeps: int = 16) -> np.ndarray:
@@ -81,8 +93,7 @@ class _Propagation:
         self._values = graph.values * (self._features >= 0)
         self._linked, ends = np.unique(np.hstack(graph.edges), return_inverse=True)
         self._senders = ends.reshape(2, -1)
-        bounds = offsets_of(np.array([edges.shape[1] for edges in graph.edges]))
-        self._kinds = [slice(start, stop) for start, stop in zip(bounds, bounds[1:])]
+        self._kinds = np.repeat(range(len(graph.edges)), [one.shape[1] for one in graph.edges])
         self._messages = np.zeros((len(field.weights), *self._senders.shape), np.float32)
         self.beliefs = np.zeros((len(field.weights), len(graph.fixed)), np.float32)
 
@@ -95,29 +106,27 @@ class _Propagation:
         self.beliefs[:, clamped] = _IMPOSSIBLE
         self.beliefs[fixed[clamped], clamped] = 0
 
-        own = self.beliefs.take(self._linked, axis=1)
+        own, gains = self.beliefs.take(self._linked, axis=1), self._gains()
         for _ in range(times):
-            cavities = self._cavities(own + self._received())
-            for kind, table in zip(self._kinds, np.exp(self._field.potentials)):
-                self._messages[:, 0, kind] = np.log(table.T @ cavities[:, 0, kind])
-                self._messages[:, 1, kind] = np.log(table @ cavities[:, 1, kind])
+            self._messages = np.log(1 + gains * self._cavities(own + self._received()))
         self.beliefs[:, self._linked] += self._received()
 
     def gradients(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Observed minus expected counts, for the weights and for the potentials."""
-        weights, potentials = self._field.weights, self._field.potentials
-        truth = np.eye(len(weights), dtype=np.float32)[:, labels]
-        features = self._features.ravel() % weights.shape[1]
-        by_feature = [
-            np.bincount(features, (self._values * errors).ravel(), weights.shape[1])
-            for errors in truth - _softmax(self.beliefs)
-        ]
-        cavities, by_kind = self._cavities(self.beliefs.take(self._linked, axis=1)), []
-        for kind, (a, b), table in zip(self._kinds, self._graph.edges, np.exp(potentials)):
-            earlier, later = cavities[:, 0, kind], cavities[:, 1, kind]
-            expected = table * (earlier / (earlier * (table @ later)).sum(axis=0) @ later.T)
-            by_kind.append((truth[:, a] @ truth[:, b].T - expected) * (1 - np.eye(len(table))))
-        return np.array(by_feature), np.array(by_kind)
+        """Observed minus expected counts, for the weights and for the couplings."""
+        n_labels, width = self._field.weights.shape
+        errors = np.eye(n_labels, dtype=np.float32)[:, labels] - _softmax(self.beliefs)
+        features = self._features.ravel() % width
+        by_feature = [np.bincount(features, (self._values * one).ravel(), width) for one in errors]
+
+        by_chance = self._cavities(self.beliefs.take(self._linked, axis=1)).prod(axis=1).sum(axis=0)
+        agreement = (1 + self._gains()) * by_chance / (1 + self._gains() * by_chance)
+        agreed = np.equal(*labels[self._linked[self._senders]])
+        by_kind = np.bincount(self._kinds, agreed - agreement, len(self._field.couplings))
+        return np.array(by_feature, float), by_kind.astype(float)
+
+    def _gains(self) -> np.ndarray:
+        """By how much each edge makes equal labels likelier than unequal ones."""
+        return np.expm1(self._field.couplings)[self._kinds]
 
     def _received(self) -> np.ndarray:
         receivers, count = self._senders[::-1].ravel(), len(self._linked)
