@@ -104,6 +104,7 @@ class _Language:
         for first in range(self.order - 1):
             bits = _filter_bits(ngrams[first : first + 2], self.pair_filter.shape[1])
             held = self.pair_filter[ngrams[first] % self.shards, bits >> 3] >> (bits & 7) & 1 > 0
+            held |= ngrams[first + 1] == _START
             outer = slice(-1, None) if first == self.order - 2 else slice(first + 1)
             blanked[outer] = np.where(held, blanked[outer], _BLANK)
         return blanked
