@@ -218,7 +218,8 @@ class _Stripper:
         if name in _BLOCKS:
             changes["home"] = outer.inner_home
         if name in _CONTAINERS and not outer.in_article:
-            changes["inner_home"] = hash((outer.inner_home, name, values.get("class")))
+            likeness = values.get("class", "" if name == "section" else position)
+            changes["inner_home"] = hash((outer.inner_home, name, likeness))
             if name == "article" or values.get("itemprop") == "articleBody":
                 changes.update(in_article=True, home=position, inner_home=position)
         if name == "a" and "href" in values:
