@@ -183,12 +183,12 @@ def _changes(found: Column, old_paragraphs: Column, width: Column) -> Column:
         return F.sort_array(F.filter(found, lambda one: one["count"] == sign)["digest"])
 
     removed, added = with_sign(1), with_sign(-1)
-    shared = F.try_divide(old_paragraphs - F.size(removed), old_paragraphs + F.size(added))
+    shared, either = old_paragraphs - F.size(removed), old_paragraphs + F.size(added)
     changes = F.struct(
         removed.alias("removed"),
         added.alias("added"),
         width.alias("width"),
-        F.coalesce(shared, F.lit(1.0)).alias("likeness"),
+        F.when(either == 0, 1.0).otherwise(shared / either).alias("likeness"),
     )
     return F.when(found.isNotNull(), changes)
 
