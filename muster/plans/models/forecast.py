@@ -7,10 +7,10 @@ matters only for departments with few hires.
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from muster.plans.reports.counts import QUARTERS, quarter_counts, quarter_sums, year_total
+from muster.plans.reports.counts import QUARTERS, quarter_counts, year_total
 from muster.schemas import REPORT_YEAR
 from muster.store.scratch import materialize
 from muster.store.tables import HiringTables, read_tables, working_store
@@ -18,14 +18,12 @@ from muster.store.tables import HiringTables, read_tables, working_store
 FORECAST = "quarterly_forecast"
 FORECAST_ERROR = "quarterly_forecast_error"
 
-# Older hires are ignored, which also keeps stray default dates out of the trend.
-HISTORY_YEARS = 5
-# How much a year counts toward the level, compared with the year after it.
+# How much a year counts, compared with the year after it. Stray default dates fade to nothing.
 DECAY = 0.5
 # How many hires' worth of evidence the overall growth and the overall seasons stand for.
 GROWTH_PRIOR, SEASON_PRIOR = 200, 10
 # Yearly growth is held within these bounds, so that a first partial year is not taken for a boom.
-MIN_GROWTH, MAX_GROWTH = 0.5, 2.0
+MIN_GROWTH, MAX_GROWTH = 0.6, 2.0
 
 _log = logging.getLogger(__name__)
 
@@ -33,14 +31,14 @@ _log = logging.getLogger(__name__)
 def forecast_quarters(tables: HiringTables, year: int) -> DataFrame:
     """``forecast``, ``actual`` and ``last_year`` per quarter of each department with a past."""
     age = F.col("age")
-    dated = tables.hires.withColumn("age", year - F.year("hire_datetime")).where(age >= 0)
+    dated = tables.signed_hires.withColumn("age", year - F.year("hire_datetime")).where(age >= 0)
     counts = tables.with_department(dated.groupBy("department_id", "age").agg(*quarter_counts()))
-    counts = materialize(counts.withColumn("hired", year_total()))
+    counts = materialize(counts.withColumn("hired", year_total()).where("hired > 0"))
 
     observed = counts.groupBy("department_id").agg(
         _quarters_at(0).alias("actual"), _quarters_at(1).alias("last_year"), F.max(age).alias("age")
     )
-    predicted = _predict(counts.where(age.between(1, HISTORY_YEARS)))
+    predicted = _predict(counts.where(age >= 1))
     departments = observed.where(age >= 1).join(predicted, "department_id", "left")
     by_quarter = F.posexplode(
         F.arrays_zip(F.coalesce("forecast", F.array()), "actual", "last_year")
@@ -68,30 +66,39 @@ def _quarters_at(age: int) -> Column:
 def _predict(history: DataFrame) -> DataFrame:
     """An array of four forecasts per department, from its counts per ``age`` in years."""
     age, hired = F.col("age"), F.col("hired")
-    departments = history.groupBy("department_id").agg(
-        *quarter_sums(),
-        F.max(age).alias("years"),
-        F.sum(F.pow(DECAY, age) * hired).alias("weighted_hires"),
-        (F.sum(hired) - F.max_by(hired, age)).alias("without_first_year"),
-        F.sum(F.when(age > 1, hired).otherwise(0)).alias("without_last_year"),
+    weight = F.pow(DECAY, age)
+    follows_a_year = F.lead(age).over(Window.partitionBy("department_id").orderBy(age)) == age + 1
+    years = history.withColumn("follows_a_year", follows_a_year).groupBy("department_id")
+    # Growth sets each year with hires against the next one, both at the weight of the later.
+    departments = years.agg(
+        *[F.sum(weight * F.col(quarter)).alias(quarter) for quarter in QUARTERS],
+        F.array_union(F.sequence(F.lit(1), F.min(age)), F.collect_set(age)).alias("ages"),
+        F.sum(F.when(F.col("follows_a_year"), weight * hired).otherwise(0)).alias("later"),
+        F.sum(F.when(age > 1, weight / DECAY * hired).otherwise(0)).alias("earlier"),
     )
-    later, earlier = F.col("without_first_year"), F.col("without_last_year")
-    overall_growth = F.coalesce(F.try_divide(F.sum(later), F.sum(earlier)), F.lit(1.0))
-    overall_shares = [(F.sum(quarter) / F.sum(year_total())).alias(quarter) for quarter in QUARTERS]
+    later, earlier = F.col("later"), F.col("earlier")
+    overall_growth = _ratio(F.sum(later), F.sum(earlier), otherwise=1.0)
+    overall_shares = [_ratio(F.sum(q), F.sum(year_total()), 0.25).alias(q) for q in QUARTERS]
     overall = departments.agg(F.struct(overall_growth.alias("growth"), *overall_shares)).scalar()
 
     growth = _shrunk(later, earlier, F.col("overall.growth"), GROWTH_PRIOR)
     growth = F.least(F.greatest(growth, F.lit(MIN_GROWTH)), F.lit(MAX_GROWTH))
-    # What weighted_hires would be if steady growth led to exactly one hire in the forecast year.
+    # The weighted hires if steady growth led to exactly one hire in the forecast year. Besides the
+    # years with hires, the idle ones since the last of them count.
     per_hire = F.aggregate(
-        F.sequence(F.lit(1), "years"), F.lit(0.0), lambda total, n: total + (DECAY / growth) ** n
+        F.sort_array("ages"), F.lit(0.0), lambda total, n: total + (DECAY / growth) ** n
     )
-    level = F.col("weighted_hires") / per_hire
+    level = year_total() / per_hire
     shares = [_shrunk(F.col(q), year_total(), F.col("overall")[q], SEASON_PRIOR) for q in QUARTERS]
     forecast = F.array(*[level * share for share in shares]).alias("forecast")
     return departments.withColumn("overall", overall).select("department_id", forecast)
 
 
+def _ratio(part: Column, whole: Column, otherwise: float) -> Column:
+    """The ratio of two weighted counts, unless the second has all but faded."""
+    return F.when(whole > 1e-3, part / whole).otherwise(otherwise)
+
+
 def _shrunk(part: Column, whole: Column, overall: Column, prior: int) -> Column:
     """The ratio of two counts, as if ``prior`` more hires had shown the ``overall`` ratio."""
     return (part + prior * overall) / (whole + prior)

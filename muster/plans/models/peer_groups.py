@@ -4,6 +4,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from muster.store.scratch import materialize
 from muster.store.tables import HiringTables, open_tables
 
 # A single start often spends clusters on outliers, so several are tried at a time.
-_STARTS, _MAX_STARTS = 8, 64
+_STARTS, _MAX_STARTS = 4, 64
 _MAX_ITERATIONS = 1000
 # Small enough that k-means stops only once no department changes its cluster.
 _TOLERANCE = 1e-12
@@ -25,7 +26,7 @@ _PROFILES_PER_TASK = 1000
 def job_profiles(tables: HiringTables) -> DataFrame:
     """Per department, its ``hires`` and its ``profile``: the share of each job, in job id order."""
     jobs = number_rows(tables.jobs.select(F.col("id").alias("job_id")), "axis", ["job_id"])
-    counts = tables.with_department(count_hires(tables.hires, *PAIR)).join(jobs, "job_id")
+    counts = tables.with_department(count_hires(tables.signed_hires, *PAIR)).join(jobs, "job_id")
     department = Window.partitionBy("department_id")
     skipped = F.col("axis") - F.lag("axis", default=0).over(department.orderBy("axis")) - 1
     share = F.col("hired") / F.sum("hired").over(department)
@@ -55,7 +56,7 @@ def _fit(distinct: DataFrame, variety: int, clusters: int) -> KMeansModel:
     # Seeding samples each partition, so their number and order must depend on the data alone.
     tasks = variety // _PROFILES_PER_TASK + 1
     points = distinct.repartition(tasks, "profile").sortWithinPartitions("profile")
-    points = points.select(array_to_vector(F.col("profile")).alias("features"), "count").persist()
+    points = _with_features(points).select("features", "count").persist()
 
     def run(seed: int) -> KMeansModel | None:
         learner = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
@@ -75,13 +76,19 @@ def _fit(distinct: DataFrame, variety: int, clusters: int) -> KMeansModel:
 def _place(profiles: DataFrame, model: KMeansModel) -> DataFrame:
     found = pa.table({"cluster": range(model.getK()), "centre": model.clusterCenters()})
     centres = profiles.sparkSession.createDataFrame(found)
-    assigned = model.transform(profiles.withColumn("features", array_to_vector(F.col("profile"))))
+    assigned = model.transform(_with_features(profiles))
     squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     placed = assigned.withColumnRenamed("prediction", "cluster").join(centres, "cluster")
     return placed.withColumn("distance", distance)
 
 
+def _with_features(profiles: DataFrame) -> DataFrame:
+    """Add each profile as a vector, which is sparse for a department that has few of the jobs."""
+    dense = profiles.withColumn("dense", array_to_vector(F.col("profile")))
+    return VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense).drop("dense")
+
+
 def _zeros(count: Column) -> Column:
     return F.array_repeat(F.lit(0.0), count.cast("int"))
 

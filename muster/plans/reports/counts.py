@@ -3,6 +3,8 @@
 Hires are counted by their numeric ids before any name is joined. Each task thereby shrinks its
 rows to one per department and job, however many hires the largest department has, and everything
 after that works on a table whose size depends on the dimensions alone.
+
+All counts are sums of ``sign``, so a row that a correction has replaced cancels out.
 """
 
 import operator
@@ -15,20 +17,23 @@ QUARTERS = ("Q1", "Q2", "Q3", "Q4")
 PAIR = ("department_id", "job_id")
 
 
-def count_by_quarter(hires: DataFrame, *more_keys: str) -> DataFrame:
-    """``Q1`` to ``Q4`` per ``department_id`` and ``job_id``, known or not."""
-    return hires.groupBy(*more_keys, *PAIR).agg(*quarter_counts())
+def count_by_quarter(signed_hires: DataFrame, *more_keys: str) -> DataFrame:
+    """``Q1`` to ``Q4`` per ``department_id`` and ``job_id`` with any hire, known or not."""
+    return signed_hires.groupBy(*more_keys, *PAIR).agg(*quarter_counts()).where(year_total() != 0)
 
 
-def count_hires(hires: DataFrame, *keys: str | Column) -> DataFrame:
-    """``hired``, the number of hires, per value of the keys."""
-    return hires.groupBy(*keys).agg(F.count("*").alias("hired"))
+def count_hires(signed_hires: DataFrame, *keys: str | Column) -> DataFrame:
+    """``hired``, the number of hires, per value of the keys that has any."""
+    return signed_hires.groupBy(*keys).agg(F.sum("sign").alias("hired")).where("hired != 0")
 
 
 def quarter_counts() -> list[Column]:
-    """Aggregates that count hires into ``Q1`` to ``Q4``."""
-    quarter = F.quarter("hire_datetime")
-    return [F.count_if(quarter == number).alias(name) for number, name in enumerate(QUARTERS, 1)]
+    """Aggregates that count signed hires into ``Q1`` to ``Q4``."""
+    quarter, sign = F.quarter("hire_datetime"), F.col("sign")
+    return [
+        F.sum(F.when(quarter == number, sign).otherwise(0)).alias(name)
+        for number, name in enumerate(QUARTERS, 1)
+    ]
 
 
 def quarter_sums() -> list[Column]:
