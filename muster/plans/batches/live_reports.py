@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from muster.functions.timestamps import in_year
 from muster.operators.merge import stack
-from muster.plans.batches.rows import plan_merge
+from muster.plans.batches.rows import mark_merged, plan_merge
 from muster.plans.reports.above_average import above_average, department_totals
 from muster.plans.reports.counts import PAIR, QUARTERS, count_by_quarter, quarter_sums, year_total
 from muster.plans.reports.quarterly import NAMES, quarterly_report
@@ -23,10 +23,11 @@ from muster.store.scratch import materialize
 from muster.store.tables import (
     HiringTables,
     hires_version,
-    read_hires,
+    read_signed_hires,
     read_tables,
-    upsert_hires,
+    signed_changes,
     working_store,
+    write_upsert,
 )
 from muster.store.versions import Snapshot, Transaction
 
@@ -59,22 +60,20 @@ def ensure_reports(transaction: Transaction, year: int) -> None:
 def merge_with_reports(transaction: Transaction, batches: DataFrame, year: int) -> None:
     """Merge batches into the hires, and move a year's stored counts and reports along with them."""
     tables, counts = read_tables(transaction, year), _current_counts(transaction, year)
-    merge = materialize(plan_merge(batches, read_hires(transaction)))
+    merge = materialize(plan_merge(batches, transaction))
 
     def update_reports() -> None:
         transaction.replace(counts_table(year), move_counts(counts, merge, year))
         _write_reports(transaction, tables, year)
 
-    side_by_side(merge.sparkSession, [partial(upsert_hires, transaction, merge), update_reports])
+    writes = [partial(write, transaction, merge) for write in (write_upsert, mark_merged)]
+    side_by_side(merge.sparkSession, [*writes, update_reports])
 
 
 def move_counts(counts: DataFrame, merge: DataFrame, year: int) -> DataFrame:
     """A year's counts after each row of a planned merge has left its old cell for its new one."""
-    of_year = in_year(F.col("hire_datetime"), year)
-    entering = count_by_quarter(merge.where(of_year))
-    leaving = count_by_quarter(merge.select("stored.*").where(of_year))
-    losses = leaving.withColumns({quarter: -F.col(quarter) for quarter in QUARTERS})
-    moved = stack([counts, entering, losses]).groupBy(*PAIR).agg(*quarter_sums())
+    changes = count_by_quarter(signed_changes(merge).where(in_year(F.col("hire_datetime"), year)))
+    moved = stack([counts, changes]).groupBy(*PAIR).agg(*quarter_sums())
     return moved.where(year_total() > 0)
 
 
@@ -94,7 +93,7 @@ def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _current_counts(snapshot: Snapshot, year: int) -> DataFrame:
     if _is_older(snapshot, counts_table(year), hires_version(snapshot)):
-        return count_by_quarter(read_hires(snapshot, year))
+        return count_by_quarter(read_signed_hires(snapshot, year))
     return snapshot.read(counts_table(year))
 
 

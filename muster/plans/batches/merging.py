@@ -1,22 +1,33 @@
 """Writing batches of typed hires to the store."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.operators.merge import equals_stored, keep_first, stack, with_stored
 from muster.plans.batches.checks import batch_sizes, reconcile
-from muster.plans.batches.rows import is_complete, plan_merge, winning_rows, written_since
+from muster.plans.batches.rows import (
+    is_complete,
+    mark_merged,
+    plan_merge,
+    winning_rows,
+    written_since,
+)
 from muster.schemas import HIRE_COLUMNS, HIRE_REQUIRED, HIRE_VALUES
+from muster.session import side_by_side
 from muster.sources.inputs import read_input
 from muster.store.scratch import materialize
 from muster.store.tables import (
-    add_pending_hires,
+    PENDING_HIRES,
     append_hires,
     fold_pending_hires,
+    hire_years,
     keep_by_year,
     read_hires,
-    upsert_hires,
+    signed_changes,
     working_store,
+    write_upsert,
 )
 from muster.store.versions import Transaction
 
@@ -37,9 +48,9 @@ def set_incomplete_rows_aside(transaction: Transaction, batches: DataFrame) -> N
     transaction.append_missing(INCOMPLETE_ROWS, batches.where(~is_complete()).distinct(), ["seq"])
 
 
-def merge_batches(transaction: Transaction, batches: DataFrame) -> DataFrame:
-    """Upsert the winning row of each id, and return the rows that were written."""
-    return upsert_hires(transaction, winning_rows(batches, read_hires(transaction)))
+def merge_batches(transaction: Transaction, batches: DataFrame) -> None:
+    """Upsert the winning row of each id."""
+    mark_merged(transaction, write_upsert(transaction, plan_merge(batches, transaction)))
 
 
 def verify_written(transaction: Transaction, rows: DataFrame) -> None:
@@ -67,7 +78,10 @@ def commit_whole_batches(transaction: Transaction, batches: DataFrame) -> None:
 
 
 def append_batches(transaction: Transaction, batches: DataFrame) -> DataFrame:
-    """Append the batches made only of complete rows with new ids, and log the others."""
+    """Append the batches made only of complete rows with new ids, and log the others.
+
+    The log keeps the batches of earlier runs; one that is sent again is judged anew.
+    """
     first_of_id = keep_first(batches.where(F.isnotnull("id")).drop("received_at"), ["id"], "seq")
     paired = with_stored(first_of_id, read_hires(transaction).select("id", "seq"), ["id"])
     unstored, written_by_earlier_run = F.isnull("stored"), F.col("stored.seq") == F.col("seq")
@@ -75,9 +89,14 @@ def append_batches(transaction: Transaction, batches: DataFrame) -> DataFrame:
     new_counts = new_rows.groupBy("batch_id").agg(F.count("*").alias("new_rows"))
     sizes = batch_sizes(batches).join(new_counts, "batch_id", "left").fillna(0, ["new_rows"])
     mixed = sizes.where(F.col("new_rows") < F.col("row_count")).drop("copies")
+    if UNAPPENDED_BATCHES in transaction.tables:
+        logged = transaction.read(UNAPPENDED_BATCHES)
+        mixed = stack([mixed, logged.join(sizes.select("batch_id"), "batch_id", "left_anti")])
     left_over = transaction.replace(UNAPPENDED_BATCHES, mixed)
     to_append = new_rows.where(unstored).join(left_over, "batch_id", "left_anti")
-    return append_hires(transaction, to_append)
+    appended = append_hires(transaction, to_append)
+    mark_merged(transaction, appended)
+    return appended
 
 
 def change_feed(merge: DataFrame) -> DataFrame:
@@ -92,13 +111,14 @@ def change_feed(merge: DataFrame) -> DataFrame:
 def rewrite_years(transaction: Transaction, batches: DataFrame) -> DataFrame:
     """Merge batches by rewriting just the years that change, and account for every year."""
     before = read_hires(transaction)
-    merge = materialize(plan_merge(batches, before).withColumn("same", equals_stored(HIRE_VALUES)))
-    changes = merge.where(~F.col("same"))
-    add_pending_hires(transaction, changes)
-    fold_pending_hires(transaction)
+    merge = materialize(plan_merge(batches, transaction))
+    # A repeat changes no year, but it is marked too, to ward off older rows that come late.
+    mark_merged(transaction, merge)
+    changes = merge.where(~equals_stored(HIRE_VALUES))
+    if years := hire_years(signed_changes(changes)):
+        transaction.append(PENDING_HIRES, signed_changes(changes))
+        fold_pending_hires(transaction, years)
     after = read_hires(transaction)
-    # A repeat changes no year, but its seq must be kept to ward off older rows that come late.
-    add_pending_hires(transaction, merge.where("same"))
 
     year, old_year = F.year("hire_datetime"), F.year("stored.hire_datetime")
     arrival = F.when(F.isnull("stored"), "inserted").when(year == old_year, "updated")
@@ -122,12 +142,15 @@ def upsert_hire_batches(spark: SparkSession, source: str, store: str | None = No
     """Apply all batches to the hires, and return the table afterwards.
 
     Of an id's complete rows, the one with the greatest ``seq`` replaces the whole hire or adds it.
-    Incomplete rows are set aside. Nothing is committed until the written table has been checked.
+    Incomplete rows are set aside. Nothing is committed until the written table has been read back
+    and compared with the winning rows of the input.
     """
     batches = read_input(spark, source, "hire_batches")
     with working_store(spark, source, store).transaction() as transaction:
-        set_incomplete_rows_aside(transaction, batches)
-        verify_written(transaction, merge_batches(transaction, batches))
+        winners = winning_rows(batches, transaction)
+        steps = set_incomplete_rows_aside, merge_batches
+        side_by_side(spark, [partial(step, transaction, batches) for step in steps])
+        verify_written(transaction, winners)
     return read_hires(transaction).select(*HIRE_COLUMNS)
 
 
@@ -157,7 +180,7 @@ def append_new_batches(spark: SparkSession, source: str, store: str | None = Non
 def upsert_change_feed(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Write a table of the hires that merging the batches inserts or changes, before and after."""
     with working_store(spark, source, store).transaction() as transaction:
-        merge = plan_merge(read_input(spark, source, "hire_batches"), read_hires(transaction))
+        merge = plan_merge(read_input(spark, source, "hire_batches"), transaction)
         return transaction.replace(HIRE_CHANGES, change_feed(merge))
 
 

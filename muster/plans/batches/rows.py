@@ -6,8 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from muster.operators.merge import keep_last, with_stored
+from muster.operators.merge import keep_last
 from muster.schemas import HIRES, HIRE_REQUIRED
+from muster.store.tables import plan_upsert
+from muster.store.versions import Snapshot, Transaction
+
+# The id and seq of every batch row that was merged. Loads, folds and reports leave it alone.
+MERGED_ROWS = "merged_rows"
 
 
 def is_complete() -> Column:
@@ -28,25 +33,25 @@ def written_since(table: DataFrame, rows: DataFrame) -> DataFrame:
     return table.where(F.col("seq") >= rows.agg(F.min("seq")).scalar())
 
 
-def winning_rows(batches: DataFrame, hires: DataFrame) -> DataFrame:
+def winning_rows(batches: DataFrame, snapshot: Snapshot) -> DataFrame:
     """The rows that a merge writes: for each id, the complete row with the greatest ``seq``.
 
     A row is left out if the same or a later one has been merged before, so batches can come late,
     out of order or twice.
     """
-    merged = written_since(hires, batches).select("id", "seq").toDF("merged_id", "merged_seq")
+    last_sent = keep_last(batches.where(is_complete()).select(HIRES.schema.names), ["id"], "seq")
+    if MERGED_ROWS not in snapshot.tables:
+        return last_sent
+    merged = written_since(snapshot.read(MERGED_ROWS), batches).toDF("merged_id", "merged_seq")
     is_overtaken = (F.col("id") == F.col("merged_id")) & (F.col("seq") <= F.col("merged_seq"))
-    return _last_sent(batches).join(merged, is_overtaken, "left_anti")
+    return last_sent.join(merged, is_overtaken, "left_anti")
 
 
-def plan_merge(batches: DataFrame, hires: DataFrame) -> DataFrame:
+def plan_merge(batches: DataFrame, snapshot: Snapshot) -> DataFrame:
     """The ``winning_rows``, each with the ``stored`` hire that it replaces, if any."""
-    latest = _last_sent(batches)
-    # For a small batch, Spark broadcasts these ids and the hires are scanned without a shuffle.
-    concerned = hires.join(latest.select("id"), "id", "left_semi")
-    paired = with_stored(latest, concerned, ["id"])
-    return paired.where(F.isnull("stored.seq") | (F.col("seq") > F.col("stored.seq")))
+    return plan_upsert(snapshot, winning_rows(batches, snapshot))
 
 
-def _last_sent(batches: DataFrame) -> DataFrame:
-    return keep_last(batches.where(is_complete()).select(HIRES.schema.names), ["id"], "seq")
+def mark_merged(transaction: Transaction, rows: DataFrame) -> None:
+    """Note that batch rows have taken effect, so that no copy or earlier row of their ids will."""
+    transaction.append(MERGED_ROWS, rows.select("id", "seq"))

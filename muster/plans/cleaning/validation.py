@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from muster.functions.cells import MISSING_TOKENS, all_missing, blank_if_missing, is_missing
 from muster.functions.numbers import parse_id
 from muster.functions.timestamps import parse_strict_time, trim_date
+from muster.operators.merge import keep_last
 from muster.operators.projection import with_columns_once
 from muster.schemas import HIRE_CELLS, HIRE_COLUMNS, HIRE_IDS, HIRE_REQUIRED
-from muster.sources.inputs import read_input, read_text_input
-from muster.store.tables import working_store
+from muster.sources.inputs import read_input
+from muster.store.tables import upsert_hires, working_store
 
 STAGED_QUARANTINE = "staged_quarantine"
 REPAIRED_HIRES = "repaired_hires"
@@ -95,25 +96,29 @@ def clean_missing_values(
 
 def accept_hires(spark: SparkSession, source: str) -> DataFrame:
     """The staged rows that have a strict time and three valid ids, as typed hires."""
-    return accepted(classify_hires(read_text_input(spark, source, "staged_hires")), "row_no")
+    return accepted(classify_hires(read_input(spark, source, "staged_hires")), "row_no")
 
 
 def quarantine_hires(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
     """Write the staged rows that a load would skip to a quarantine table, each with its reason."""
-    classified = classify_hires(read_text_input(spark, source, "staged_hires"))
+    classified = classify_hires(read_input(spark, source, "staged_hires"))
     skipped = rejected(classified, "row_no", "file_id")
     with working_store(spark, source, store).transaction() as transaction:
         transaction.append_missing(STAGED_QUARANTINE, skipped, ["row_no", "file_id"])
     return transaction.read(STAGED_QUARANTINE)
 
 
-def repair_rejected_hires(spark: SparkSession, source: str, store: str | None = None) -> DataFrame:
+def repair_rejected_hires(
+    spark: SparkSession, source: str, store: str | None = None, apply: bool = False
+) -> DataFrame:
     """Give rejected rows a second chance if all that is wrong is an untidy date or a missing job.
 
-    The rows are saved as batches that ``merge_batches`` takes as they are: one per staged file,
-    with the row number as ``seq``. ``date_trimmed`` and ``job_missing`` tell what was forgiven.
+    The rows are saved as a table; ``date_trimmed`` and ``job_missing`` tell what was forgiven. With
+    ``apply``, the last one of each id is also upserted as a load would, which bars no batch row.
     """
     repaired = repair_hires(read_input(spark, source, "staged_hires"), "row_no", "file_id")
-    batches = repaired.withColumn("seq", F.col("row_no")).withColumnRenamed("file_id", "batch_id")
     with working_store(spark, source, store).transaction() as transaction:
-        return transaction.replace(REPAIRED_HIRES, batches).drop("seq", "batch_id")
+        saved = transaction.replace(REPAIRED_HIRES, repaired)
+        if apply:
+            upsert_hires(transaction, keep_last(saved, ["id"], "row_no"))
+    return saved.drop("file_id")

@@ -36,7 +36,7 @@ def allocate(tables: HiringTables, iterations: int) -> DataFrame:
 
 def _observed_pairs(tables: HiringTables) -> DataFrame:
     """The known pairs, each with the half-known hires of its department and of its job."""
-    counts = tables.with_names(count_hires(tables.hires, *PAIR), "left")
+    counts = tables.with_names(count_hires(tables.signed_hires, *PAIR), "left")
     for key, other_side in [("department_id", "job"), ("job_id", "department")]:
         orphans = F.sum(F.when(F.isnull(other_side), F.col("hired")).otherwise(0))
         counts = counts.withColumn(f"{key}_orphans", orphans.over(Window.partitionBy(key)))

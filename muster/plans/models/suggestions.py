@@ -21,9 +21,9 @@ _SUGGESTION = ("suggested_department_id", "confidence")
 _log = logging.getLogger(__name__)
 
 
-def train_model(hires: DataFrame) -> DataFrame:
+def train_model(signed_hires: DataFrame) -> DataFrame:
     """A suggestion per ``job_id``, null included, and one row that ``is_fallback``."""
-    pairs = count_hires(hires, *PAIR).withColumn("is_fallback", F.lit(False))
+    pairs = count_hires(signed_hires, *PAIR).withColumn("is_fallback", F.lit(False))
     overall = pairs.groupBy("department_id").agg(F.sum("hired").alias("hired"))
     counts = stack([pairs, overall.withColumn("is_fallback", F.lit(True))])
     return counts.groupBy("is_fallback", "job_id").agg(
@@ -65,7 +65,8 @@ def suggest_departments(
         tables = read_tables(transaction)
         hires = tables.with_department(tables.hires, "left")
         is_known, is_past = F.isnotnull("department"), F.year("hire_datetime") < held_out_from
-        model = transaction.replace(DEPARTMENT_MODEL, train_model(hires.where(is_known & is_past)))
+        past = tables.with_department(tables.signed_hires).where(is_past)
+        model = transaction.replace(DEPARTMENT_MODEL, train_model(past))
         others = hires.where(~(is_known & is_past)).withColumn("held_out", is_known)
         suggested = apply_model(model, others)
         held_out = suggested.where("held_out")

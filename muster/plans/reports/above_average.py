@@ -26,8 +26,8 @@ def name_departments(tables: HiringTables, counts: DataFrame, how: str = "inner"
 def department_counts(tables: HiringTables, known_jobs_only: bool = False) -> DataFrame:
     """``id``, ``department`` and ``hired`` for each known department with a hire."""
     if not known_jobs_only:
-        return name_departments(tables, count_hires(tables.hires, "department_id"))
-    pairs = tables.with_job(count_hires(tables.hires, *PAIR))
+        return name_departments(tables, count_hires(tables.signed_hires, "department_id"))
+    pairs = tables.with_job(count_hires(tables.signed_hires, *PAIR))
     return name_departments(
         tables, pairs.groupBy("department_id").agg(F.sum("hired").alias("hired"))
     )
@@ -46,7 +46,7 @@ def above_average(counts: DataFrame) -> DataFrame:
 
 def with_mean_and_share(tables: HiringTables) -> DataFrame:
     """Every department, also one without hires, next to the mean and its share of all hires."""
-    hired = count_hires(tables.hires, "department_id")
+    hired = count_hires(tables.signed_hires, "department_id")
     counts = name_departments(tables, hired, "right").fillna(0, ["hired"])
     overall = _overall(
         counts, F.struct(_mean_if_any("hired").alias("mean"), F.sum("hired").alias("sum"))
@@ -58,7 +58,7 @@ def with_mean_and_share(tables: HiringTables) -> DataFrame:
 
 def apply_average_rules(tables: HiringTables) -> DataFrame:
     """Every department with its standing under each of the three readings of "above the mean"."""
-    pairs = tables.with_job(count_hires(tables.hires, *PAIR), "left")
+    pairs = tables.with_job(count_hires(tables.signed_hires, *PAIR), "left")
     totals = pairs.groupBy("department_id").agg(
         F.sum("hired").alias("hired"),
         F.sum(F.when(F.isnotnull("job"), F.col("hired"))).alias("hired_known_job"),
@@ -82,7 +82,7 @@ def apply_average_rules(tables: HiringTables) -> DataFrame:
 def yearly_streaks(tables: HiringTables) -> DataFrame:
     """The departments above each year's mean, and for how many years in a row they have been."""
     year = F.year("hire_datetime").alias("hire_year")
-    counts = name_departments(tables, count_hires(tables.hires, "department_id", year))
+    counts = name_departments(tables, count_hires(tables.signed_hires, "department_id", year))
     with_mean = counts.withColumn(
         "mean_hired", F.avg("hired").over(Window.partitionBy("hire_year"))
     )

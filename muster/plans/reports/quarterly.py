@@ -47,7 +47,7 @@ def quarters_as_rows(tables: HiringTables) -> DataFrame:
     quarter = F.coalesce(
         *[F.when(month.isin(*months), name) for name, months in MONTHS_OF_QUARTER.items()]
     )
-    counts = tables.with_names(count_hires(tables.hires, *PAIR, quarter.alias("quarter")))
+    counts = tables.with_names(count_hires(tables.signed_hires, *PAIR, quarter.alias("quarter")))
     return counts.groupBy(*NAMES, "quarter").agg(F.sum("hired").alias("hired"))
 
 
@@ -60,7 +60,7 @@ def pivot_quarters(rows: DataFrame) -> DataFrame:
 def rank_jobs(tables: HiringTables, top: int) -> DataFrame:
     """The ``top`` jobs of each department by hires, with their share of its hires."""
     department = Window.partitionBy("department_id")
-    ranked = tables.with_names(count_hires(tables.hires, *PAIR)).select(
+    ranked = tables.with_names(count_hires(tables.signed_hires, *PAIR)).select(
         "department_id",
         "department",
         F.row_number().over(department.orderBy(F.desc("hired"), "job_id")).alias("position"),
@@ -75,7 +75,7 @@ def rank_jobs(tables: HiringTables, top: int) -> DataFrame:
 def backfill_quarterly_report(transaction: Transaction, year: int | None = None) -> None:
     """Write the report table, one folder per year. With ``year``, only that one is replaced."""
     tables = read_tables(transaction, year)
-    hires = tables.hires.withColumn("hire_year", F.year("hire_datetime"))
+    hires = tables.signed_hires.withColumn("hire_year", F.year("hire_datetime"))
     report = quarterly_report(tables, count_by_quarter(hires, "hire_year"), "hire_year")
     only = None if year is None else [year]
     transaction.replace_years(QUARTERLY_REPORT, report, F.col("hire_year"), only)
@@ -88,7 +88,7 @@ def quarterly_hires(spark: SparkSession, source: str, year: int = REPORT_YEAR) -
     any are left out. Rows are sorted by the two names, by code point.
     """
     tables = open_tables(spark, source, year)
-    return quarterly_report(tables, count_by_quarter(tables.hires)).orderBy(*NAMES)
+    return quarterly_report(tables, count_by_quarter(tables.signed_hires)).orderBy(*NAMES)
 
 
 def hires_by_quarter(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -110,7 +110,7 @@ def quarterly_hires_with_totals(
     ``hired`` adds up a row's four quarters.
     """
     tables = open_tables(spark, source, year)
-    return add_totals(quarterly_report(tables, count_by_quarter(tables.hires)))
+    return add_totals(quarterly_report(tables, count_by_quarter(tables.signed_hires)))
 
 
 def quarterly_hires_all_years(

@@ -13,7 +13,7 @@ from muster.store.tables import HiringTables, open_tables
 def growth_by_quarter(tables: HiringTables) -> DataFrame:
     """One row per department and quarter, from its first hire to its last, without gaps."""
     quarter_no = (F.year("hire_datetime") * 4 + F.quarter("hire_datetime") - 1).alias("counted")
-    counts = tables.with_department(count_hires(tables.hires, "department_id", quarter_no))
+    counts = tables.with_department(count_hires(tables.signed_hires, "department_id", quarter_no))
     next_counted = F.lead("counted").over(Window.partitionBy("department_id").orderBy("counted"))
     spans = counts.withColumn("until", F.coalesce(next_counted - 1, "counted"))
     quarters = spans.withColumn("quarter_no", F.explode(F.sequence("counted", "until"))).withColumn(
@@ -39,7 +39,7 @@ def growth_by_quarter(tables: HiringTables) -> DataFrame:
 def hiring_spikes(tables: HiringTables, days: int, factor: int, min_hires: int) -> DataFrame:
     """Days with ``min_hires`` or more, and over ``factor`` times the mean of the last ``days``."""
     day = F.col("hire_datetime").cast("date").alias("hire_date")
-    counts = tables.with_department(count_hires(tables.hires, "department_id", day))
+    counts = tables.with_department(count_hires(tables.signed_hires, "department_id", day))
     timeline = Window.partitionBy("department_id").orderBy(F.unix_date("hire_date"))
     before = F.zeroifnull(F.sum("hired").over(timeline.rangeBetween(-days, -1)))
     hired = F.col("hired")

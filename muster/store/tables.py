@@ -1,18 +1,20 @@
 """Reading and writing the three hiring tables of a store.
 
 Hires are kept in one folder per hire year. An upsert first lands in a side table of pending rows,
-which readers lay over the years, so a small correction costs a small write. Once enough rows are
-pending they are folded in, and only the years that they touch are rewritten.
+so a small correction costs a small write. There each new row has the sign +1, and the row that it
+replaces the sign -1. A report adds up signs over both tables and never matches rows by id. Once
+enough rows are pending, they are folded into the years that they concern.
 """
 
 import logging
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.timestamps import in_year
-from muster.operators.merge import keep_last, upsert
+from muster.operators.merge import stack, with_stored
 from muster.schemas import DEPARTMENTS, HIRES, HIRE_COLUMNS, JOBS, TABLES
 from muster.store.scratch import scratch_path
 from muster.store.versions import Snapshot, Store, Transaction
@@ -27,11 +29,15 @@ _log = logging.getLogger(__name__)
 
 
 class HiringTables(NamedTuple):
-    """Departments, jobs and hires from one state of a store."""
+    """Departments, jobs and hires from one state of a store.
+
+    ``signed_hires`` is for counting: over any group of its rows, ``sign`` adds up to the hires.
+    """
 
     departments: DataFrame
     jobs: DataFrame
     hires: DataFrame
+    signed_hires: DataFrame
 
     def with_department(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the ``department`` name to rows that have a ``department_id``."""
@@ -54,19 +60,23 @@ def open_tables(spark: SparkSession, location: str, year: int | None = None) ->
 
 def read_tables(snapshot: Snapshot, year: int | None = None) -> HiringTables:
     """The tables of a snapshot, with the hires of one year or of all."""
+    folded, pending = _folded_and_pending(snapshot, year)
     return HiringTables(
         snapshot.read(DEPARTMENTS.name),
         snapshot.read(JOBS.name),
-        read_hires(snapshot, year).select(*HIRE_COLUMNS),
+        _current(snapshot, folded, pending).select(*HIRE_COLUMNS),
+        _signed(folded, pending),
     )
 
 
 def read_hires(snapshot: Snapshot, year: int | None = None) -> DataFrame:
     """The current row of every hire, with the ``seq`` and ``batch_id`` that wrote it."""
-    hires = snapshot.read(HIRES.name, None if year is None else [year])
-    if PENDING_HIRES in snapshot.tables:
-        hires = upsert(hires, _pending(snapshot), ["id"])
-    return hires if year is None else hires.where(in_year(F.col("hire_datetime"), year))
+    return _current(snapshot, *_folded_and_pending(snapshot, year))
+
+
+def read_signed_hires(snapshot: Snapshot, year: int | None = None) -> DataFrame:
+    """Rows whose ``sign`` adds up to the current hires. Reading them takes no join."""
+    return _signed(*_folded_and_pending(snapshot, year))
 
 
 def read_all(snapshot: Snapshot) -> dict[str, DataFrame]:
@@ -111,33 +121,59 @@ def append_hires(transaction: Transaction, rows: DataFrame) -> DataFrame:
     return transaction.append(HIRES.name, rows.to(HIRES.schema), F.year("hire_datetime"))
 
 
+def plan_upsert(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
+    """Hires, one row per id, each with the ``stored`` hire that it would replace, if any."""
+    rows = rows.to(HIRES.schema)
+    # For few rows, Spark broadcasts these ids and the hires are scanned without a shuffle.
+    concerned = read_hires(snapshot).join(rows.select("id"), "id", "left_semi")
+    return with_stored(rows, concerned, ["id"])
+
+
+def signed_changes(planned: DataFrame) -> DataFrame:
+    """The new rows of a planned upsert with ``sign`` 1, and those that they replace with -1."""
+    both = F.posexplode(F.array(F.struct(*HIRES.schema.names), "stored")).alias("replaced", "row")
+    rows = planned.select(both).where(F.isnotnull("row"))
+    return rows.select("row.*", (1 - 2 * F.col("replaced")).alias("sign"))
+
+
 def upsert_hires(transaction: Transaction, rows: DataFrame) -> DataFrame:
     """Insert or overwrite hires, given one row per id, and read those rows back."""
-    written = add_pending_hires(transaction, rows)
+    return write_upsert(transaction, plan_upsert(transaction, rows))
+
+
+def write_upsert(transaction: Transaction, planned: DataFrame) -> DataFrame:
+    """Carry out a ``plan_upsert`` of the transaction's present state; read the new rows back."""
+    written = transaction.append(PENDING_HIRES, signed_changes(planned))
     pending = transaction.folders(PENDING_HIRES)
     allowance = MAX_PENDING_SHARE * sum(folder.size for folder in transaction.folders(HIRES.name))
     if len(pending) > MAX_PENDING_WRITES or sum(folder.size for folder in pending) > allowance:
         fold_pending_hires(transaction)
-    return written
+    return written.where("sign > 0").drop("sign")
 
 
-def add_pending_hires(transaction: Transaction, rows: DataFrame) -> DataFrame:
-    """Lay hires, one row per id, over the stored years without rewriting any of them."""
-    write_no = F.lit(len(transaction.folders(PENDING_HIRES)))
-    numbered = rows.to(HIRES.schema).withColumn("write_no", write_no)
-    return transaction.append(PENDING_HIRES, numbered).drop("write_no")
+def hire_years(rows: DataFrame) -> set[int]:
+    """The calendar years in which some hires lie."""
+    return set(rows.agg(F.collect_set(F.year("hire_datetime"))).first()[0])
 
 
-def fold_pending_hires(transaction: Transaction) -> None:
-    """Rewrite the years that pending hires enter or leave; all years if not yet kept by year."""
-    pending, years = _pending(transaction), None
-    if is_kept_by_year(transaction):
-        replaced = transaction.read(HIRES.name).join(pending, "id", "left_semi")
-        touched = pending.unionByName(replaced).select(F.year("hire_datetime")).distinct()
-        years = {year for (year,) in touched.collect()}
-    merged = upsert(transaction.read(HIRES.name, years), pending, ["id"])
-    transaction.replace_years(HIRES.name, merged, F.year("hire_datetime"), only=years)
-    transaction.drop(PENDING_HIRES)
+def fold_pending_hires(transaction: Transaction, years: Collection[int] | None = None) -> None:
+    """Rewrite the years that pending hires enter or leave, or only the given ``years``.
+
+    Hires that are not yet kept by year are rewritten whole.
+    """
+    year, pending, left = F.year("hire_datetime"), transaction.read(PENDING_HIRES), None
+    if not is_kept_by_year(transaction):
+        years = None
+    elif years is None:
+        years = hire_years(pending)
+    elif not (outside := pending.where(~year.isin(*years))).isEmpty():
+        pending, left = pending.where(year.isin(*years)), _netted(outside)
+    merged = _current(transaction, transaction.read(HIRES.name, years), pending)
+    transaction.replace_years(HIRES.name, merged, year, only=years)
+    if left is None:
+        transaction.drop(PENDING_HIRES)
+    else:
+        transaction.replace(PENDING_HIRES, left)
 
 
 def is_kept_by_year(snapshot: Snapshot) -> bool:
@@ -165,8 +201,31 @@ def gather_logs(transaction: Transaction, max_folders: int) -> None:
             transaction.replace(name, transaction.read(name))
 
 
-def _pending(snapshot: Snapshot) -> DataFrame:
-    pending = snapshot.read(PENDING_HIRES)
+def _folded_and_pending(snapshot: Snapshot, year: int | None) -> tuple[DataFrame, DataFrame | None]:
+    def of_year(rows: DataFrame) -> DataFrame:
+        return rows if year is None else rows.where(in_year(F.col("hire_datetime"), year))
+
+    folded = of_year(snapshot.read(HIRES.name, None if year is None else [year]))
+    if PENDING_HIRES not in snapshot.tables:
+        return folded, None
+    return folded, of_year(snapshot.read(PENDING_HIRES))
+
+
+def _signed(folded: DataFrame, pending: DataFrame | None) -> DataFrame:
+    signed = folded.withColumn("sign", F.lit(1))
+    return signed if pending is None else signed.unionByName(pending)
+
+
+def _current(snapshot: Snapshot, folded: DataFrame, pending: DataFrame | None) -> DataFrame:
+    if pending is None:
+        return folded
     if len(snapshot.folders(PENDING_HIRES)) > 1:
-        pending = keep_last(pending, ["id"], "write_no")
-    return pending.drop("write_no")
+        pending = _netted(pending)
+    staying = folded.join(pending.where("sign < 0").select("id"), "id", "left_anti")
+    return stack([staying, pending.where("sign > 0").drop("sign")])
+
+
+def _netted(pending: DataFrame) -> DataFrame:
+    """Cancel each row that one write added and a later one replaced."""
+    sums = pending.groupBy(*HIRES.schema.names).agg(F.sum("sign").cast("int").alias("sign"))
+    return sums.where("sign != 0")

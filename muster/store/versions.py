@@ -43,7 +43,6 @@ class StoredTable(NamedTuple):
     schema: dict
     folders: list[Folder]
     version: int
-    file_format: str = "parquet"
 
 
 class Snapshot:
@@ -57,6 +56,10 @@ class Snapshot:
         self.tables = tables
         self.progress = progress
 
+    def frozen(self) -> "Snapshot":
+        """The present state, which later writes of a transaction leave as it is."""
+        return Snapshot(self.store, self.version, dict(self.tables), dict(self.progress))
+
     def folders(self, name: str) -> list[Folder]:
         """The folders of a table; none if the table is absent."""
         return self.tables[name].folders if name in self.tables else []
@@ -78,7 +81,7 @@ class Snapshot:
         if not folders:
             columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return spark.range(0).select(*columns).limit(0)
-        return spark.read.load([folder.path for folder in folders], table.file_format, schema)
+        return spark.read.schema(schema).parquet(*[folder.path for folder in folders])
 
 
 class Transaction(Snapshot):
@@ -101,9 +104,9 @@ class Transaction(Snapshot):
         """Leave a table out of this and later versions."""
         del self.tables[name]
 
-    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and read them back."""
-        return self._write(name, rows, kept=[], file_format=file_format)
+        return self._write(name, rows, kept=[])
 
     def replace_years(
         self, name: str, rows: DataFrame, year: Column, only: Collection[int] | None = None
@@ -121,31 +124,27 @@ class Transaction(Snapshot):
     def append_missing(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the rows whose keys the table lacks, so that a rerun adds nothing twice."""
         if name in self.tables:
-            rows = rows.join(self.read(name), list(keys), "left_anti").select(rows.columns)
+            held = self.read(name).select(F.struct(*keys).alias("_held"))
+            rows = rows.join(held, F.struct(*keys) == F.col("_held"), "left_anti")
         return self.append(name, rows)
 
     def _write(
-        self,
-        name: str,
-        rows: DataFrame,
-        kept: list[Folder],
-        year: Column | None = None,
-        file_format: str = "parquet",
+        self, name: str, rows: DataFrame, kept: list[Folder], year: Column | None = None
     ) -> DataFrame:
         files = self.store.files
         path = f"{self.store.location}/{name}/{self.version:08d}-{uuid4().hex[:12]}"
         if year is None:
-            rows.write.save(path, file_format)
+            rows.write.parquet(path)
             written = [Folder(path, files.size(path))]
         else:
-            rows.withColumn(_YEAR, year).write.save(path, file_format, partitionBy=_YEAR)
+            rows.withColumn(_YEAR, year).write.parquet(path, partitionBy=_YEAR)
             written = [
                 Folder(f"{path}/{child}", files.size(f"{path}/{child}"), int(child.split("=")[1]))
                 for child in files.names(path)
                 if child.startswith(f"{_YEAR}=")
             ]
         schema = rows.schema.jsonValue()
-        self.tables[name] = StoredTable(schema, kept + written, self.version, file_format)
+        self.tables[name] = StoredTable(schema, kept + written, self.version)
         return self._scan(name, written)
 
 

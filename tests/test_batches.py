@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from muster import jobs
 from muster.plans.batches import merging
 from muster.plans.batches.live_reports import quarterly_table
-from muster.plans.cleaning.validation import REPAIRED_HIRES
 from muster.schemas import HIRES
-from muster.store.tables import keep_by_year, open_tables, working_store
+from muster.store import tables
+from muster.store.tables import PENDING_HIRES, keep_by_year, open_tables, working_store
 from muster.store.versions import Store, Transaction
 from tests.support import Stop, assert_same_rows, hire, numbered, rows, sent, stop
 
@@ -71,6 +71,30 @@ def test_a_table_that_reads_back_wrong_is_not_committed(spark, make_source, loca
     assert rows(open_tables(spark, location).hires) == [hire(1)]
 
 
+@pytest.mark.parametrize("pending_share", [0, 1000], ids=["folded", "pending"])
+@pytest.mark.parametrize("fault", ["dropped", "changed"])
+def test_a_fault_in_the_first_write_is_noticed(
+    spark, make_source, location, monkeypatch, pending_share, fault
+):
+    source = make_source(
+        hired_employees=[hire(1)], hire_batches=[sent(1, hire(2)), sent(2, hire(3))]
+    )
+    append = Transaction.append
+
+    def spoil(transaction, name, written):
+        if name == PENDING_HIRES and fault == "dropped":
+            written = written.where("id != 2")
+        elif name == PENDING_HIRES:
+            written = written.withColumn("name", F.expr("if(id = 2, '?', name)"))
+        return append(transaction, name, written)
+
+    monkeypatch.setattr(tables, "MAX_PENDING_SHARE", pending_share)
+    monkeypatch.setattr(Transaction, "append", spoil)
+    with pytest.raises(merging.ReconciliationError):
+        jobs.upsert_hire_batches(spark, source, location)
+    assert rows(open_tables(spark, location).hires) == [hire(1)]
+
+
 def test_a_rolled_back_batch_is_logged_with_its_cause(spark, make_source, location):
     batches = [
         sent(1, hire(1), batch_id=1),
@@ -98,6 +122,11 @@ def test_appending_adds_whole_new_batches_once(spark, make_source, location):
     assert rows(table(spark, location, merging.UNAPPENDED_BATCHES)) == [(2, 2, 1)]
     assert_same_rows(rows(open_tables(spark, location, 2021).hires), [hire(1), hire(2)])
 
+    jobs.append_new_batches(spark, make_source(hire_batches=[sent(4, hire(2), 3)]), location)
+    assert sorted(
+        rows(table(spark, location, merging.UNAPPENDED_BATCHES))
+    ) == [(2, 2, 1), (3, 1, 0)]
+
 
 def test_only_changed_years_are_rewritten_and_in_one_commit(spark, make_source, location):
     stored = [hire(1, "2018-01-01"), hire(2, "2019-01-01"), hire(3, "2020-01-01")]
@@ -118,6 +147,26 @@ def test_only_changed_years_are_rewritten_and_in_one_commit(spark, make_source,
     assert {folder.year for folder in new - old} == {2021}
     assert after.version == before.version + 1
 
+    assert not jobs.rewrite_changed_years(spark, source, location).where("rewritten").count()
+    assert set(store.snapshot().folders(HIRES.name)) == new
+
+
+def test_rewriting_a_year_leaves_what_is_pending_for_others(
+    spark, make_source, location, monkeypatch
+):
+    monkeypatch.setattr(tables, "MAX_PENDING_SHARE", 1000)
+    stored = [hire(1, "2018-01-01"), hire(2, "2019-01-01"), hire(3, "2019-01-01")]
+    final = [hire(1, "2018-02-02"), hire(2, "2020-01-01"), hire(3, "2019-03-03")]
+    feed = [sent(1, final[0]), sent(2, final[1])]
+    jobs.rewrite_changed_years(spark, make_source(hired_employees=stored), location)
+    jobs.upsert_hire_batches(spark, make_source(hire_batches=feed), location)
+    before = set(Store(spark, location).snapshot().folders(HIRES.name))
+
+    jobs.rewrite_changed_years(spark, make_source(hire_batches=[sent(3, final[2])]), location)
+    after = set(Store(spark, location).snapshot().folders(HIRES.name))
+    assert {folder.year for folder in before ^ after} == {2019}
+    assert_same_rows(rows(open_tables(spark, location).hires), final)
+
 
 def test_the_stored_report_drops_emptied_pairs_and_a_rerun_keeps_it(spark, make_source, location):
     batches = [sent(1, hire(1, "2021-05-01", department_id=2))]
@@ -146,12 +195,27 @@ def test_the_stored_report_takes_in_what_other_jobs_wrote(spark, make_source, lo
     ]
 
 
-def test_repaired_hires_can_be_merged_as_they_were_saved(spark, make_source, location):
-    staged = [(5, 9, "1", "Ana", " 2021-02-01T00:00:00Z,", "1", "NA")]
-    jobs.repair_rejected_hires(spark, make_source(staged_hires=staged), location)
-    with Store(spark, location).transaction() as transaction:
-        merging.merge_batches(transaction, transaction.read(REPAIRED_HIRES))
+def test_a_repaired_hire_bars_no_later_batch_row(spark, make_source, location):
+    staged = [(5000, 9, "1", "Ana", " 2021-02-01T00:00:00Z,", "1", "NA")]
+    jobs.repair_rejected_hires(spark, make_source(staged_hires=staged), location, apply=True)
     assert rows(open_tables(spark, location).hires) == [hire(1, job_id=None)]
+    corrected = jobs.upsert_hire_batches(
+        spark, make_source(hire_batches=[sent(7, hire(1))]), location
+    )
+    assert rows(corrected) == [hire(1)]
+
+
+@pytest.mark.parametrize("job", [jobs.upsert_hire_batches, jobs.append_new_batches])
+def test_a_redelivered_batch_row_does_not_undo_a_csv_correction(spark, make_source, location, job):
+    source = make_source(
+        hire_batches=[sent(1, hire(1))],
+        department_lines=numbered("1,Alpha"),
+        job_lines=numbered("1,Analyst"),
+        hire_lines=numbered("1,Corrected,2021-02-01T00:00:00Z,1,1"),
+    )
+    job(spark, source, location)
+    jobs.load_csv_delivery(spark, source, location)
+    assert rows(jobs.upsert_hire_batches(spark, source, location)) == [hire(1, name="Corrected")]
 
 
 def test_a_batch_may_have_a_thousand_rows_but_no_more(spark, make_source):

@@ -4,6 +4,7 @@ import pytest
 
 from muster.cli import REFUSED_EXIT_CODE, main
 from muster.plans.batches.merging import INCOMPLETE_ROWS
+from muster.plans.batches.rows import MERGED_ROWS
 from muster.store.tables import open_tables
 from muster.store.versions import Store
 from tests.support import assert_same_rows, hire, rows, sent, write_table
@@ -52,6 +53,6 @@ def test_following_sets_up_the_store_and_compacting_keeps_its_rows(
     main(["compact", location])
     main(["folders", location])
     listed = [line.split("\t")[0] for line in capsys.readouterr().out.splitlines()]
-    assert listed == ["hired_employees", INCOMPLETE_ROWS]
+    assert listed == ["hired_employees", INCOMPLETE_ROWS, MERGED_ROWS]
     assert_same_rows(rows(open_tables(spark, location).hires), [hire(1), hire(2)])
     assert Store(spark, location).snapshot().read(INCOMPLETE_ROWS).count() == 2

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs hold up on large data."""
 
 import re
+from itertools import starmap
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,9 +14,9 @@ from muster.plans.loading.records import classify_lines
 from muster.schemas import HIRES
 from muster.sources.inputs import read_input
 from muster.sources.uploads import read_uploaded_cells
-from muster.store.tables import read_hires
+from muster.store.tables import PENDING_HIRES, working_store
 from muster.store.versions import Store
-from tests.support import executed_plan, hire, sent
+from tests.support import assert_same_rows, executed_plan, hire, read_table, rows, sent
 
 # The JVM leaves methods with more bytecode than this to its interpreter.
 JIT_LIMIT = 8000
@@ -62,11 +63,31 @@ def test_nothing_is_broadcast_beyond_the_size_limit(spark, sample_source, settin
 
 def test_a_small_batch_is_merged_without_shuffling_the_hires(spark, sample_source, make_source):
     batches = read_input(spark, make_source(hire_batches=[sent(1, hire(1))]), "hire_batches")
-    plan = executed_plan(plan_merge(batches, read_hires(Store(spark, sample_source).snapshot())))
+    plan = executed_plan(plan_merge(batches, Store(spark, sample_source).snapshot()))
     above_the_scan = plan[: plan.index(hire_scans(plan)[0])]
     assert above_the_scan.rindex("BroadcastHashJoin") > above_the_scan.rindex("Exchange")
 
 
+@pytest.mark.parametrize("report", [jobs.quarterly_hires, jobs.departments_above_average])
+def test_reports_take_in_pending_corrections_without_matching_ids(
+    spark, sample_source, make_source, location, settings, report
+):
+    hires = read_table(sample_source, "hired_employees")
+    corrected = [hire(row[0], department_id=7, job_id=hires[0][4]) for row in hires[:40]]
+    store = working_store(spark, sample_source, location)
+    for feed in (enumerate(hires[20:60]), enumerate(corrected, 100)):
+        jobs.upsert_hire_batches(spark, make_source(hire_batches=starmap(sent, feed)), location)
+    assert len(store.snapshot().folders(PENDING_HIRES)) == 2
+
+    names = {name: read_table(sample_source, name) for name in ("departments", "jobs")}
+    folded = make_source(**names, hired_employees=corrected + hires[40:])
+    with settings(NO_BROADCAST):
+        result = report(spark, location)
+        plan = executed_plan(result)
+    assert "LeftAnti" not in plan and not any("<id:" in scan for scan in hire_scans(plan))
+    assert_same_rows(result.collect(), rows(report(spark, folded)))
+
+
 def test_the_audit_sample_is_cut_down_before_the_shuffle(spark, sample_source):
     plan = executed_plan(jobs.sample_hires_for_audit(spark, sample_source))
     assert re.search(r"WindowGroupLimit .* 25, Partial", plan)
