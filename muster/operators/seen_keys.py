@@ -8,26 +8,42 @@ two sets is just their rows together.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from muster.store.scratch import materialize
+
 
 def pack_keys(rows: DataFrame, key: str) -> DataFrame:
     """The set of ``key`` for each distinct combination of the other columns."""
     others = [name for name in rows.columns if name != key]
-    place = F.col(key).bitwiseAND(63).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
     words = rows.groupBy(*others, F.shiftright(key, 6).alias("word"))
-    return words.agg(F.bit_or(bit).alias("bits"))
+    return words.agg(F.bit_or(_bit(key)).alias("bits"))
 
 
 def without_seen(packed: DataFrame, seen: DataFrame) -> DataFrame:
     """Take the keys in ``seen`` out of packed sets."""
-    # Keys mostly rise, so this bound lets the scan skip nearly all that has been seen.
-    recent = seen.where(F.col("word") >= packed.agg(F.min("word")).scalar())
-    known = recent.groupBy("word").agg(F.bit_or("bits").alias("known"))
     unseen = F.col("bits").bitwiseAND(F.bitwise_not(F.zeroifnull("known")))
-    rest = packed.join(known, "word", "left").withColumn("bits", unseen)
+    rest = packed.join(_known(seen, packed), "word", "left").withColumn("bits", unseen)
     return rest.where(F.col("bits") != 0).select(packed.columns)
 
 
+def with_seen_flag(rows: DataFrame, key: str, seen: DataFrame) -> DataFrame:
+    """Add ``seen``: whether each row's ``key`` is in a packed set."""
+    placed = rows.withColumn("word", F.shiftright(key, 6))
+    paired = placed.join(materialize(_known(seen, placed)), "word", "left")
+    is_seen = F.zeroifnull("known").bitwiseAND(_bit(key)) != 0
+    return paired.select(*rows.columns, is_seen.alias("seen"))
+
+
 def key_count() -> Column:
     """The number of keys in one row of a packed set."""
     return F.bit_count("bits").cast("bigint")
+
+
+def _bit(key: str) -> Column:
+    place = F.col(key).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
+def _known(seen: DataFrame, rows: DataFrame) -> DataFrame:
+    # Keys mostly rise, so this bound lets the scan skip nearly all that has been seen.
+    recent = seen.where(F.col("word") >= rows.agg(F.min("word")).scalar())
+    return recent.groupBy("word").agg(F.bit_or("bits").alias("known"))

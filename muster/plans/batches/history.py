@@ -1,4 +1,10 @@
-"""The history that upserts overwrite, from the stored hires and batches not yet merged."""
+"""The history that upserts overwrite.
+
+A hire goes through states: the batch rows sent for it, and the rows that were found in the store.
+A found row comes after the last batch row that had been merged for its id, so the history is the
+same whether it is taken before or after a merge. The store keeps all states that it was ever shown,
+so a later feed extends the history, and a late row takes its place in the middle.
+"""
 
 from collections.abc import Sequence
 
@@ -6,36 +12,63 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from muster.functions.timestamps import in_year
-from muster.operators.merge import keep_last, stack
+from muster.operators.merge import keep_first, keep_last, stack
 from muster.operators.ordering import OrderedGroups, hot_keys
-from muster.plans.batches.rows import is_complete, without_copies
+from muster.plans.batches.rows import MERGED_ROWS, is_complete, without_copies
 from muster.plans.reports.above_average import name_departments
 from muster.schemas import HIRE_COLUMNS, HIRE_VALUES, REPORT_YEAR
 from muster.sources.inputs import read_input
-from muster.store.tables import HiringTables, open_tables, read_hires, working_store
+from muster.store.tables import read_hires, read_tables, working_store
+from muster.store.versions import Snapshot, Store
 
 HIRE_HISTORY = "hire_history"
+SENT_ROWS = "hire_history_sent_rows"
+
+# Where a state stands: its seq, and for a found row the number of the run that found it.
+_PLACE = ("seq", "found_in")
+
+
+def sent_rows(snapshot: Snapshot, batches: DataFrame) -> DataFrame:
+    """Some batch rows, together with all that the history has taken in before."""
+    if SENT_ROWS not in snapshot.tables:
+        return batches
+    return stack([batches, snapshot.read(SENT_ROWS)])
+
+
+def found_rows(snapshot: Snapshot) -> DataFrame:
+    """The stored hires, and those that the history found earlier, each with its place."""
+    hires = read_hires(snapshot)
+    if MERGED_ROWS in snapshot.tables:
+        marks = snapshot.read(MERGED_ROWS).groupBy("id").agg(F.max("seq").alias("seq"))
+        hires = hires.drop("seq").join(marks, "id", "left")
+    found = [hires.withColumn("found_in", F.lit(1).cast("bigint"))]
+    if HIRE_HISTORY in snapshot.tables:
+        earlier = snapshot.read(HIRE_HISTORY).where(F.isnotnull("found_in"))
+        following = F.zeroifnull(earlier.agg(F.max("found_in")).scalar()) + 1
+        found = [hires.withColumn("found_in", following), earlier]
+    return stack(rows.select(*HIRE_COLUMNS, *_PLACE) for rows in found)
 
 
-def version_history(hires: DataFrame, batches: DataFrame) -> DataFrame:
+def version_history(found: DataFrame, batches: DataFrame) -> DataFrame:
     """Every distinct state that each hire went through, numbered, with the time it was in force."""
-    by_id, rows = _line_up(hires, batches, HIRE_VALUES, "received_at")
+    by_id, rows = _line_up(found, batches, HIRE_VALUES, "received_at")
     values = F.struct(*HIRE_VALUES)
     rows = by_id.previous(rows, "before", values).where(~values.eqNullSafe(F.col("before")))
     rows = by_id.sum_before(rows.drop("before"), "earlier", F.lit(1))
-    rows = by_id.following(rows, "valid_to", F.col("received_at"))
+    rows = by_id.following(rows, "next", F.struct("received_at"))
     return rows.select(
         *HIRE_COLUMNS,
         (F.col("earlier") + 1).alias("version"),
         F.col("received_at").alias("valid_from"),
-        "valid_to",
-        F.isnull("valid_to").alias("is_current"),
+        F.col("next.received_at").alias("valid_to"),
+        F.isnull("next").alias("is_current"),
+        *_PLACE,
     )
 
 
-def department_moves(hires: DataFrame, batches: DataFrame) -> DataFrame:
+def department_moves(found: DataFrame, batches: DataFrame) -> DataFrame:
     """Per ordered pair of departments, the number of ``moves`` and of distinct ``hires`` moved."""
-    by_id, rows = _line_up(hires, batches, ["department_id"])
+    by_id, rows = _line_up(found, batches, ["department_id"])
     steps = by_id.previous(rows, "from_department_id", F.col("department_id"))
     return (
         steps.where(F.col("from_department_id") != F.col("department_id"))
@@ -45,12 +78,13 @@ def department_moves(hires: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def _line_up(
-    hires: DataFrame, batches: DataFrame, values: Sequence[str], *batch_columns: str
+    found: DataFrame, batches: DataFrame, values: Sequence[str], *batch_columns: str
 ) -> tuple[OrderedGroups, DataFrame]:
-    """Each id's stored row, whose ``seq`` is null, followed by its complete batch rows."""
+    """Each id's found rows and complete batch rows, to be taken in order of ``place``."""
     sent = batches.where(is_complete()).select("id", "seq", *values, *batch_columns)
-    by_id = OrderedGroups("id", "seq", hot_keys(batches, "id"))
-    return by_id, by_id.arrange(stack([without_copies(sent), hires.select("id", *values)]))
+    states = stack([without_copies(sent), found.select("id", *values, *_PLACE)])
+    by_id = OrderedGroups("id", "place", hot_keys(batches, "id"))
+    return by_id, by_id.arrange(states.withColumn("place", F.struct(*_PLACE)))
 
 
 def month_end_counts(hires: DataFrame, batches: DataFrame, year: int) -> DataFrame:
@@ -82,7 +116,7 @@ def _monthly_gains(hires: DataFrame, batches: DataFrame, year: int) -> DataFrame
     """The net ``gain`` per department and ``month``. Stored hires are the gain of a null month."""
     counted_in = F.when(in_year(F.col("hire_datetime"), year), F.col("department_id")).alias("now")
     sent = batches.where(is_complete()).select("id", "month", "seq", counted_in)
-    stored = hires.select("id", counted_in).dropna()
+    stored = hires.select("id", "seq", counted_in).dropna("all", subset=["seq", "now"])
     # From here on an id has at most one row per month, so even a hot id makes a small window.
     monthly = stack([keep_last(sent, ["id", "month"], "seq"), stored])
     earlier = Window.partitionBy("id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
@@ -96,9 +130,15 @@ def _monthly_gains(hires: DataFrame, batches: DataFrame, year: int) -> DataFrame
     return gains.dropna(subset="department_id")
 
 
-def restated_reports(tables: HiringTables, batches: DataFrame, year: int) -> DataFrame:
+def restated_reports(snapshot: Snapshot, batches: DataFrame, year: int) -> DataFrame:
     """Each known department's hires at each month's end, and whether that was above the mean."""
-    counts = name_departments(tables, month_end_counts(tables.hires, batches, year))
+    sent, start = sent_rows(snapshot, batches), found_rows(snapshot)
+    if HIRE_HISTORY in snapshot.tables:
+        start = keep_first(start, ["id"], "found_in")
+    if MERGED_ROWS in snapshot.tables:
+        # What stems from one of these batch rows counts from the month of that row.
+        start = start.join(sent.select("id", "seq"), ["id", "seq"], "left_anti")
+    counts = name_departments(read_tables(snapshot), month_end_counts(start, sent, year))
     above = F.col("hired") > F.avg("hired").over(Window.partitionBy("as_of_month"))
     return counts.select("as_of_month", "id", "department", "hired", above.alias("above_average"))
 
@@ -108,10 +148,13 @@ def hire_version_history(spark: SparkSession, source: str, store: str | None = N
 
     The stored row, if any, is ``version`` 1. A later state is valid from its arrival to that of the
     next. A row equal to the one before it makes no version, but a return to older values does.
+    Each run adds its batches to those of earlier runs. A row that a load wrote has no arrival.
     """
     batches = read_input(spark, source, "hire_batches")
     with working_store(spark, source, store).transaction() as transaction:
-        return transaction.replace(HIRE_HISTORY, version_history(read_hires(transaction), batches))
+        transaction.append_missing(SENT_ROWS, batches.where(is_complete()), ["seq"])
+        history = version_history(found_rows(transaction), transaction.read(SENT_ROWS))
+        return transaction.replace(HIRE_HISTORY, history).drop(*_PLACE)
 
 
 def department_reassignments(
@@ -123,7 +166,8 @@ def department_reassignments(
     ``hires`` the distinct ids that made it.
     """
     batches = read_input(spark, source, "hire_batches")
-    return department_moves(open_tables(spark, store or source).hires, batches)
+    snapshot = Store(spark, store or source).snapshot()
+    return department_moves(found_rows(snapshot), sent_rows(snapshot, batches))
 
 
 def report_as_of_month_ends(
@@ -135,4 +179,4 @@ def report_as_of_month_ends(
     whether they put it ``above_average``. This shows how long a year's figures keep moving.
     """
     batches = read_input(spark, source, "hire_batches")
-    return restated_reports(open_tables(spark, store or source, year), batches, year)
+    return restated_reports(Store(spark, store or source).snapshot(), batches, year)

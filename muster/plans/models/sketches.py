@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions.timestamps import seconds_between
+from muster.operators.merge import stack
+from muster.operators.seen_keys import pack_keys, with_seen_flag
 from muster.plans.batches.rows import is_complete, without_copies
 from muster.plans.reports.counts import PAIR
 from muster.sources.inputs import read_input
 from muster.store.tables import open_tables, working_store
+from muster.store.versions import Transaction
 
 DAILY_ID_SKETCHES = "daily_id_sketches"
+SKETCHED_ROWS = "sketched_rows"
 
 # HyperLogLog with 2^14 registers: at most 16 kB a day, and a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -28,6 +32,18 @@ def daily_id_sketches(batches: DataFrame) -> DataFrame:
     )
 
 
+def extend_sketches(transaction: Transaction, batches: DataFrame) -> DataFrame:
+    """Add the rows whose ``seq`` no earlier run has seen to the stored sketches; return those."""
+    earlier = []
+    if SKETCHED_ROWS in transaction.tables:
+        batches = with_seen_flag(batches, "seq", transaction.read(SKETCHED_ROWS)).where("NOT seen")
+        earlier = [transaction.read(DAILY_ID_SKETCHES)]
+    transaction.append(SKETCHED_ROWS, pack_keys(batches.select("seq"), "seq"))
+    days = stack([*earlier, daily_id_sketches(batches)]).groupBy("day")
+    sums = F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
+    return transaction.replace(DAILY_ID_SKETCHES, days.agg(*sums))
+
+
 def ids_touched_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
     """``row_count`` and ``approx_ids`` for any range of days, from the daily sketches alone."""
     return _merge_sketches(sketches.where(F.col("day").between(first, last)))
@@ -77,10 +93,11 @@ def approx_ids_touched(spark: SparkSession, source: str, store: str | None = Non
     """Gauge the churn of the batches: approximate distinct ids by day, by month and overall.
 
     The daily sketches are stored, and ``ids_touched_between`` answers any other range from them.
+    Each run adds to the sketches of earlier runs, and a rerun adds nothing.
     """
-    sketches = daily_id_sketches(read_input(spark, source, "hire_batches"))
+    batches = read_input(spark, source, "hire_batches")
     with working_store(spark, source, store).transaction() as transaction:
-        return ids_touched_by_period(transaction.replace(DAILY_ID_SKETCHES, sketches))
+        return ids_touched_by_period(extend_sketches(transaction, batches))
 
 
 def approx_reporting_lag(spark: SparkSession, source: str) -> DataFrame:
