@@ -8,6 +8,8 @@ a short record from one that is too wide. Loads must refuse such files, hence th
 Every repetition is possessive, so matching takes linear time and constant stack on any length.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,21 @@ def is_malformed(record: Column, width: int) -> Column:
     return ~record.rlike(rf"\A{_record(_FIELD_OF_RECORD, width)}\z")
 
 
+def has_broken_quotes(record: Column) -> Column:
+    """Whether a record of any width has an open quote or text after a closing quote."""
+    return ~record.rlike(rf"\A{_FIELD_OF_RECORD}(?:,{_FIELD_OF_RECORD})*+\z")
+
+
+def join_fields(cells: Sequence[Column]) -> Column:
+    """The record that reads back as these cells; null gives an empty field."""
+
+    def field(cell: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(cell.rlike(r'[",\r\n]'), quoted).otherwise(F.coalesce(cell, F.lit("")))
+
+    return F.concat_ws(",", *map(field, cells))
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a well-formed record, still in their quotes."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD_OF_RECORD}),"))

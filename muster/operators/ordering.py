@@ -55,6 +55,8 @@ def number_slices(
     # Even without keys, this window sees only one row per slice.
     rows_so_far = F.sum("rows").over(Window.partitionBy(*group).orderBy(_SLICE))
     offsets = slices.select(*group, _SLICE, (rows_so_far - F.col("last_place")).alias(_CARRY))
+    # Without keys there is one offset per slice. With keys, Spark decides by their written size.
+    offsets = materialize(offsets) if keys else F.broadcast(offsets)
     numbered = placed.join(offsets, [*group, _SLICE])
     number = (F.col(_PLACE) + F.col(_CARRY)).alias(name)
     return numbered.select(*rows.drop(slice_column).columns, number)
@@ -121,6 +123,12 @@ class OrderedGroups:
             rows, name, nearby, F.sum(value), carry, F.col(name) + F.zeroifnull(_CARRY)
         )
 
+    def greatest_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add ``name``: the greatest ``value`` among the group's earlier rows."""
+        nearby = F.max(value).over(_earlier(self._in_slice))
+        carry = F.max(_CARRY).over(_earlier(self._across_slices))
+        return self._add(rows, name, nearby, F.max(value), carry, F.greatest(name, _CARRY))
+
     @property
     def _in_slice(self) -> WindowSpec:
         return Window.partitionBy(self.key, _SLICE).orderBy(self.order)

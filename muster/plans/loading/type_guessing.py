@@ -18,7 +18,7 @@ from muster.functions.guessed_types import as_integer, as_stored_text, cell_kind
 from muster.operators.projection import with_columns_once
 from muster.plans.cleaning.validation import ACCEPTED, classify_hires
 from muster.schemas import HIRES, HIRE_CELLS, HIRE_IDS
-from muster.sources.inputs import read_text_input
+from muster.sources.inputs import read_input
 from muster.sources.uploads import read_uploaded_cells
 from muster.store.scratch import materialize
 
@@ -111,5 +111,5 @@ def legacy_loader_parity(spark: SparkSession, source: str) -> DataFrame:
     Run it before switching over from such a loader. Each readable hires file is taken by itself.
     """
     return guessing_differences(
-        read_uploaded_cells(read_text_input(spark, source, "uploads"), HIRES)
+        read_uploaded_cells(read_input(spark, source, "uploads"), HIRES)
     )

@@ -1,17 +1,20 @@
 """Large headerless CSV files, read in parallel and in order."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions import csv
 from muster.operators.ordering import OrderedGroups, hot_keys, number_slices
 from muster.operators.projection import with_columns_once
 from muster.schemas import LINES
-from muster.sources.inputs import spread_lone_file
+from muster.store.files import FileSystem
 from muster.store.scratch import materialize
 
+_SNIFFED_BYTES = 2**18
+
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file as ``line_no`` and ``line``: one row per record or blank line.
@@ -21,21 +24,18 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     where the bytes are not UTF-8.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return spread_lone_file(spark.read.schema(LINES).parquet(path), path)
-    records = _join_quoted_lines(read_lines(spark, path))
+        return spark.read.schema(LINES).parquet(path)
+    lines = read_lines(spark, path)
+    if _quoted_spans(lines) is None:
+        return lines
+    # Within quotes it matters which line end was sent, and the first reading has dropped them.
+    records = _join_quoted_lines(_read_lines_with_ends(spark, path))
     return records.withColumn("line", F.btrim("line", F.lit("\r\n")))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a text file or folder of parts, numbered from 1, each with its line end."""
-    text = F.when(F.is_valid_utf8("value"), F.concat("value", F.lit("\n")))
-    after_lone_cr = r"(?<=\r)(?!\n)"
-    pieces = F.when(text.contains("\r"), F.split(text, after_lone_cr)).otherwise(F.array(text))
-    block = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    lines = spark.read.text(path, lineSep="\n").select(
-        block.alias("block"), F.explode(pieces).alias("line")
-    )
-    return number_slices(lines, "line_no", "block").select("line_no", "line")
+    """The lines of a text file or folder of parts, numbered from 1. LF, CRLF and CR all end one."""
+    return _numbered(spark.read.text(path), F.try_validate_utf8("value"))
 
 
 def split_cells(records: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -50,6 +50,26 @@ def split_cells(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     return split.withColumns({**cells, "malformed": F.isnull("_fields")}).drop("line", "_fields")
 
 
+def _numbered(text: DataFrame, line: Column) -> DataFrame:
+    block = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    lines = text.select(block.alias("block"), line.alias("line"))
+    return number_slices(lines, "line_no", "block").select("line_no", "line")
+
+
+def _read_lines_with_ends(spark: SparkSession, path: str) -> DataFrame:
+    """Lines that add up to the whole text. Files are split at the line end that they mostly use."""
+    first = unquote(min(spark.read.text(path).inputFiles()))
+    start = FileSystem(spark, path).read_start(first, _SNIFFED_BYTES)
+    if start.count(b"\r") > 2 * start.count(b"\n"):
+        # The LF of a CRLF then stays at the start of the next line.
+        usual, other, after_other = "\r", "\n", r"(?s)(?<=.\n)"
+    else:
+        usual, other, after_other = "\n", "\r", r"(?<=\r)(?!\n)"
+    text = F.concat(F.try_validate_utf8("value"), F.lit(usual))
+    pieces = F.when(text.contains(other), F.split(text, after_other)).otherwise(F.array(text))
+    return _numbered(spark.read.text(path, lineSep=usual), F.explode(pieces))
+
+
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """Merge the lines of each record whose quoted fields hold line breaks."""
     spans = _quoted_spans(lines)
@@ -65,20 +85,23 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
 
 
 def _quoted_spans(lines: DataFrame) -> DataFrame | None:
-    """The ``first`` and ``last`` line of each record that spans lines; None if no line opens one.
+    """The ``first`` and ``last`` line of each record that spans lines; None if there is none.
 
     Whether a line starts inside quotes depends on all lines before it. But each line by itself
     either keeps that state, flips it, or forces it to a value, so the state follows from the last
     forcing line and the number of flips since. Lines that keep it, nearly all, are left out.
+
+    Two stray quotes may lie any number of lines apart. Their own lines show that they make no
+    record, so nothing between them is gathered, and the first is left as an unclosed quote.
     """
-    line = F.col("line")
+    line = F.ltrim("line", F.lit("\n"))
     effects = with_columns_once(
         lines.where(line.contains('"')),
         opens=csv.ends_in_quotes(line),
         closes=~csv.ends_in_quotes(F.concat(F.lit('"'), line)),
     )
     opens, closes = F.col("opens"), F.col("closes")
-    turns = effects.where(opens | closes).select("line_no", opens, closes, F.lit(0).alias("file"))
+    turns = effects.where(opens | closes).withColumns({"line": line, "file": F.lit(0)})
     turns = materialize(turns)
     if turns.where(opens).isEmpty():
         return None
@@ -88,5 +111,8 @@ def _quoted_spans(lines: DataFrame) -> DataFrame | None:
     flipped = F.col("flips") % 2 == 1
     turns = file.previous(turns, "forced", F.when(opens != closes, opens != flipped))
     inside = F.coalesce("forced", F.lit(False)) != flipped
-    turns = file.previous(turns, "first", F.when(~inside & opens, F.col("line_no")))
-    return turns.where(inside & closes).select("first", F.col("line_no").alias("last"))
+    turns = file.previous(turns, "first", F.when(~inside & opens, F.struct("line_no", "line")))
+    ends = F.concat("first.line", F.rtrim("line", F.lit("\r\n")))
+    spans = turns.where(inside & closes & ~csv.has_broken_quotes(ends))
+    spans = materialize(spans.select("first.line_no", "line_no").toDF("first", "last"))
+    return None if spans.isEmpty() else spans

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from muster.schemas import INPUTS
 from muster.store.files import FileSystem
 
-# A lone Parquet file of this size is worth parsing in parallel, but is often a single row group.
-_LONE_FILE_BYTES = range(4 * 2**20, 64 * 2**20)
+# By default, a stream passes over a file that is a week older than the newest one it has seen.
+NO_AGE_LIMIT = "36500d"
 
 
 def input_path(source: str, name: str) -> str:
@@ -19,20 +19,6 @@ def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(input_path(source, name))
 
 
-def read_text_input(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Like ``read_input``, for a job that goes on to parse every row."""
-    return spread_lone_file(read_input(spark, source, name), input_path(source, name))
-
-
-def spread_lone_file(rows: DataFrame, path: str) -> DataFrame:
-    """Share out the rows of a mid-sized file that only one task could read; leave all else be."""
-    spark = rows.sparkSession
-    files = FileSystem(spark, path)
-    if files.is_file(path) and files.size(path) in _LONE_FILE_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
-    return rows
-
-
 def stream_input(
     spark: SparkSession, landing: str, name: str, max_batch_bytes: int = 256 * 2**30
 ) -> DataFrame:
@@ -45,5 +31,4 @@ def stream_input(
         folder, _, file_name = landing.rpartition("/")
         landing = f"{folder or '.'}/{{{file_name}}}"
     reader = spark.readStream.schema(INPUTS[name]).option("maxBytesPerTrigger", max_batch_bytes)
-    # By default, Spark passes over a file that is a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(landing)
+    return reader.option("maxFileAge", NO_AGE_LIMIT).parquet(landing)

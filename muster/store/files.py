@@ -13,6 +13,7 @@ class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -44,6 +45,39 @@ class FileSystem:
         finally:
             stream.close()
 
+    def read_lines(self, path: str, skip: int) -> list[str]:
+        """The lines of a UTF-8 file after the first ``skip``, which never reach Python."""
+        stream = self._hadoop.open(self._path(path))
+        try:
+            lines = getattr(self._jvm, "org.apache.commons.io.IOUtils").readLines(stream, "UTF-8")
+        finally:
+            stream.close()
+        return [lines.get(number) for number in range(skip, lines.size())]
+
+    def read_start(self, path: str, size: int) -> bytes:
+        """Up to ``size`` bytes from the start of a file, unpacked if it is compressed."""
+        factory = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = factory(self._hadoop.getConf()).getCodec(self._path(path))
+        stream = self._hadoop.open(self._path(path))
+        try:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
+        finally:
+            stream.close()
+
+    def replace(self, source: str, target: str) -> None:
+        """Give a file another name, in one step also where an earlier file has that name."""
+        context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(
+            self._hadoop.getUri(), self._hadoop.getConf()
+        )
+        rename = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context.rename(self._path(self.qualify(source)), self._path(self.qualify(target)), options)
+
+    def empty(self, path: str) -> None:
+        """Make a file's content empty."""
+        self._hadoop.create(self._path(path), True).close()
+
     def create_text(self, path: str, text: str) -> None:
         """Make a small file appear whole, or raise ``FileExistsError`` if the path is taken."""
         draft = self._path(f"{path}.{uuid4().hex}.draft")

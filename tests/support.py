@@ -97,6 +97,21 @@ def executed_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().executedPlan().toString()
 
 
+def shuffled_records(frame) -> int:
+    """The rows that all shuffles of a frame's own plan write."""
+    frame.collect()
+    nodes, total = [frame._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        if name == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            nodes.append(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        nodes += [children.apply(number) for number in range(children.size())]
+    return total
+
+
 @contextmanager
 def session_settings(spark, changes):
     before = {key: spark.conf.get(key, None) for key in changes}

@@ -4,6 +4,7 @@ import gzip
 from itertools import product
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from muster.schemas import DEPARTMENTS
 from muster.sources.csv_files import read_records, split_cells
 from muster.sources.uploads import file_status, read_uploaded_cells
 from tests import one_by_one
-from tests.support import at, frame_of, rows
+from tests.support import at, frame_of, rows, shuffled_records
 
 
 def cells_of_file(spark, path) -> list[tuple]:
@@ -85,6 +86,23 @@ def test_an_unclosed_quote_does_not_swallow_the_file(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("first_line", ["0,plain\n", '0,"two\rlines"\r'])
+def test_a_file_with_carriage_returns_is_read_by_many_tasks(spark, settings, tmp_path, first_line):
+    (tmp_path / "file.csv").write_bytes((first_line + "1,name\r" * 5000).encode())
+    with settings({"spark.sql.files.maxPartitionBytes": "4096"}):
+        records = read_records(spark, str(tmp_path / "file.csv"))
+    sizes = [pq.read_metadata(file).num_rows for file in records.inputFiles()]
+    assert records.count() == 5001 and max(sizes) < 700
+
+
+def test_stray_quotes_gather_and_shuffle_no_lines(spark, settings, tmp_path):
+    (tmp_path / "file.csv").write_text('0,"open\n' + "1,name\n" * 5000 + '2,"Pa, Jr."\n')
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_records(read_records(spark, str(tmp_path / "file.csv"))) < 10
+    cells = cells_of_file(spark, tmp_path / "file.csv")
+    assert cells == [(None, None, True), *[("1", "name", False)] * 5000, ("2", "Pa, Jr.", False)]
+
+
 def test_a_folder_is_read_in_name_order_and_bad_bytes_are_marked(spark, tmp_path):
     (tmp_path / "part-1.csv").write_bytes(b"1,a\n\n")
     (tmp_path / "part-2.csv.gz").write_bytes(gzip.compress(b"2,\xff\n3,longer than the first"))

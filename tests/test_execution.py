@@ -1,16 +1,13 @@
 """How work is spread, and what happens when part of it is lost or fails."""
 
-from random import Random
 from threading import Barrier
 
 import pytest
-from pyspark.sql import functions as F
 
 from muster import jobs
 from muster.session import side_by_side
-from muster.sources.inputs import read_text_input
 from muster.store.scratch import scratch_path, scratch_scope
-from tests.support import Stop, assert_same_rows, at, rows, stop
+from tests.support import Stop, assert_same_rows, stop
 
 
 def test_steps_run_at_once_and_return_in_order(spark):
@@ -40,16 +37,6 @@ def test_steps_share_the_scratch_scope_of_their_caller(spark):
     assert folder() == outside
 
 
-@pytest.mark.parametrize(("file_bytes", "is_spread"), [(10, False), (50_000, True)])
-def test_only_a_sizeable_lone_file_is_spread_for_parsing(spark, make_source, file_bytes, is_spread):
-    random = Random(0)
-    uploads = [(n, at("2023-01-01"), None, None, random.randbytes(file_bytes)) for n in range(100)]
-    read = read_text_input(spark, make_source(uploads=uploads), "uploads")
-    tasks = read.select(F.spark_partition_id()).distinct().count()
-    assert (tasks > 1) == (is_spread and spark.sparkContext.defaultParallelism > 1)
-    assert sorted(rows(read)) == uploads
-
-
 @pytest.mark.usefixtures("tiny_tasks")
 @pytest.mark.parametrize(
     "job", [jobs.department_rosters, jobs.department_reassignments, jobs.similar_hire_pairs]
