@@ -14,9 +14,10 @@ from muster.plans.reports.quarterly import NAMES, quarterly_report
 from muster.schemas import REPORT_YEAR
 from muster.session import side_by_side
 from muster.sources.csv_files import read_lines
+from muster.store.editions import publish
 from muster.store.scratch import materialize
 from muster.store.tables import HiringTables, open_tables, read_tables, working_store
-from muster.store.versions import Snapshot, Transaction
+from muster.store.versions import Snapshot, Store
 
 REPORT_NAMES = ("quarterly", "above_average")
 
@@ -30,36 +31,38 @@ class Report(NamedTuple):
 
 def both_reports(tables: HiringTables, known_jobs_only: bool) -> dict[str, Report]:
     """The two reports by name. ``known_jobs_only`` applies to the above-average one."""
-    counts = materialize(count_by_quarter(tables.hires))
+    counts = materialize(count_by_quarter(tables.signed_hires))
     totals = department_totals(tables, tables.with_job(counts) if known_jobs_only else counts)
     quarterly = Report(quarterly_report(tables, counts), [F.asc(name) for name in NAMES])
     return dict(zip(REPORT_NAMES, [quarterly, Report(above_average(totals), most_hires_first())]))
 
 
-def json_table(report: str, year: int) -> str:
-    """The name under which the store lists the folder of a published report."""
-    return f"{report}_{year}_json"
+def json_folder(store: Store, report: str, year: int) -> str:
+    """Where other systems find the current edition of a report."""
+    return f"{store.location}/{report}_{year}_json"
 
 
-def write_json_reports(transaction: Transaction, year: int) -> None:
-    """Write each served report as JSON Lines, in order, in place of its earlier edition."""
-    reports = both_reports(read_tables(transaction, year), known_jobs_only=False)
-    writes = [
-        partial(transaction.replace, json_table(name, year), rows.orderBy(order), "json")
-        for name, (rows, order) in reports.items()
-    ]
-    side_by_side(transaction.store.spark, writes)
+def write_json_reports(snapshot: Snapshot, year: int) -> dict[str, DataFrame]:
+    """Write each served report as JSON Lines, in order, over its earlier edition; read it back."""
+    store = snapshot.store
+
+    def write(name: str, report: Report) -> DataFrame:
+        folder = json_folder(store, name, year)
+        publish(report.rows.orderBy(report.order), folder, "json", "json")
+        return store.spark.read.json(folder, report.rows.schema)
+
+    reports = both_reports(read_tables(snapshot, year), known_jobs_only=False)
+    writes = [partial(write, name, report) for name, report in reports.items()]
+    return dict(zip(reports, side_by_side(store.spark, writes)))
 
 
-def read_json_records(snapshot: Snapshot, report: str, year: int) -> DataFrame:
+def read_json_records(store: Store, report: str, year: int) -> DataFrame:
     """The lines of a published report as another system would see them, numbered from 1."""
-    (folder,) = snapshot.folders(json_table(report, year))
-    record = F.btrim("line", F.lit("\n"))
-    return read_lines(snapshot.store.spark, folder.path).select(
+    return read_lines(store.spark, json_folder(store, report, year)).select(
         F.lit(report).alias("report"),
         F.col("line_no").alias("position"),
-        F.from_json(record, "department string")["department"].alias("department"),
-        record.alias("record"),
+        F.from_json("line", "department string")["department"].alias("department"),
+        F.col("line").alias("record"),
     )
 
 
@@ -81,7 +84,7 @@ def publish_reports_json(
     spark: SparkSession, source: str, store: str | None = None, year: int = REPORT_YEAR
 ) -> DataFrame:
     """Publish both served reports as JSON Lines, and return the records as they were written."""
-    with working_store(spark, source, store).transaction() as transaction:
-        write_json_reports(transaction, year)
-    reads = [partial(read_json_records, transaction, name, year) for name in REPORT_NAMES]
+    target = working_store(spark, source, store)
+    write_json_reports(target.snapshot(), year)
+    reads = [partial(read_json_records, target, name, year) for name in REPORT_NAMES]
     return stack(side_by_side(spark, reads))

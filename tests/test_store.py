@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from muster import jobs
 from muster.schemas import HIRES, HIRE_COLUMNS
 from muster.store import tables
+from muster.store.editions import publish
 from muster.store.scratch import materialize, shared_folder
 from muster.store.tables import PENDING_HIRES, keep_by_year, read_hires, upsert_hires, working_store
 from muster.store.versions import ConcurrentWriteError, Store
@@ -111,6 +112,14 @@ def test_small_upserts_rewrite_nothing_until_enough_are_pending(
     assert all("year=2021" in file for file in read_hires(store.snapshot(), 2021).inputFiles())
 
 
+def test_a_shorter_edition_replaces_a_longer_one_and_spares_other_files(spark, tmp_path):
+    (tmp_path / "_notes").write_text("kept")
+    for size in (5, 2):
+        publish(spark.range(0, size, numPartitions=size), str(tmp_path), "json", "json")
+    assert sorted(rows(spark.read.json(str(tmp_path)))) == [(0,), (1,)]
+    assert (tmp_path / "_notes").read_text() == "kept"
+
+
 def session_with(master, folder):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})
