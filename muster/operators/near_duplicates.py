@@ -42,21 +42,26 @@ def pairs_within_one_edit(rows: DataFrame) -> DataFrame:
     return _expand_to_rows(matches, matched, members.join(matched, ["block", "text"]))
 
 
-def _close_spellings(spellings: DataFrame) -> DataFrame:
-    """Pairs ``left`` < ``right`` of distinct spellings at ``distance`` 1."""
+def _variants(spellings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keys ``rest`` of ``left`` and ``right`` spellings. Two that are one edit apart share one."""
     text, at = F.col("text"), F.col("at")
-    # Deleting the position just past the end leaves the text whole; that variant has no place.
-    cuts = spellings.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
-    variants = cuts.select(
-        "spelling",
-        F.xxhash64("block", F.overlay(text, F.lit(""), at, 1)).alias("rest"),
-        F.when(at <= F.length(text), at).alias("at"),
-    )
+    cuts = spellings.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(text))))
+    rest = F.overlay(text, F.lit(""), at, 1)
+    # All deletions within a run of one character are alike, so only its last one is kept.
+    ends_run = F.substr(text, at, F.lit(1)) != F.substr(text, at + 1, F.lit(1))
+    replaced = cuts.select("spelling", F.xxhash64("block", at, rest))
+    shortened = cuts.where(ends_run).select("spelling", F.xxhash64("block", rest))
+    whole = spellings.select("spelling", F.xxhash64("block", text))
     # Spark's size estimate ignores that rows were multiplied, so it must not pick a broadcast.
-    one, other = (variants.toDF(side, "rest", f"{side}_at").hint("merge") for side in _SIDES)
-    same_place = F.coalesce(F.col("left_at") == F.col("right_at"), F.lit(True))
-    met = one.join(other, "rest").where((F.col("left") < F.col("right")) & same_place)
-    candidates = met.select(*_SIDES).distinct()
+    one = replaced.union(shortened).toDF("left", "rest").hint("merge")
+    return one, replaced.union(whole).toDF("right", "rest").hint("merge")
+
+
+def _close_spellings(spellings: DataFrame) -> DataFrame:
+    """Pairs ``left`` < ``right`` of distinct spellings at ``distance`` 1."""
+    one, other = _variants(spellings)
+    met = one.join(other, "rest").where(F.col("left") != F.col("right"))
+    candidates = met.select(F.least(*_SIDES), F.greatest(*_SIDES)).toDF(*_SIDES).distinct()
     texts = spellings.select("spelling", "block", "text")
     for side in _SIDES:
         candidates = candidates.join(texts.toDF(side, f"{side}_block", f"{side}_text"), side)

@@ -135,6 +135,14 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     assert_same_rows(rows(near_duplicates.pairs_within_one_edit(frame)), expected)
 
 
+def test_a_long_run_of_one_letter_meets_only_once_per_letter(spark):
+    spellings = [(1, 0, "z" * 2000), (2, 0, "z" * 2001), (3, 0, "z" * 1000 + "y" + "z" * 999)]
+    one, other = near_duplicates._variants(
+        frame_of(spark, "spelling int, block int, text string", spellings)
+    )
+    assert one.join(other, "rest").count() < 3 * 2000 + 10
+
+
 def assert_refusals_match_a_walk(spark, stored, uploads):
     names, expected = dict(stored), []
     for upload_id, records in sorted(uploads):
