@@ -17,7 +17,7 @@ from muster.schemas import HIRE_COLUMNS
 from muster.sources.inputs import input_path, stream_input
 from muster.store.tables import read_tables, working_store
 from muster.store.versions import Store, Transaction
-from muster.streaming.feeds import drain, run_cycle
+from muster.streaming.feeds import drain, run_cycle, sink_path
 
 ACCEPTED_HIRES = "accepted_hires"
 QUARANTINED_HIRES = "quarantined_hires"
@@ -32,13 +32,15 @@ BACKDATED_AFTER_DAYS = 30
 def validate_landed_hires(store: Store, landing: str) -> list[DataFrame]:
     """Sort newly landed staged rows into a typed table and a quarantine, and return those two."""
     classified = classify_hires(stream_input(store.spark, landing, "staged_hires"))
-    return drain(
-        store,
-        {
-            ACCEPTED_HIRES: accepted(classified, "row_no"),
-            QUARANTINED_HIRES: rejected(classified, "row_no", "file_id"),
-        },
-    )
+    streams = {
+        ACCEPTED_HIRES: accepted(classified, "row_no"),
+        QUARANTINED_HIRES: rejected(classified, "row_no", "file_id"),
+    }
+    drain(store, streams)
+    return [
+        store.spark.read.schema(rows.schema).parquet(sink_path(store, name))
+        for name, rows in streams.items()
+    ]
 
 
 def alert_on_landed_orphans(store: Store, landing: str) -> DataFrame:
