@@ -20,6 +20,7 @@ from muster.streaming.feeds import follow
 
 FEEDS = {
     "uploads": loading.load_landed_uploads,
+    "files": loading.load_landed_csv_files,
     "hires": loading.merge_landed_batches,
     "reports": loading.report_on_landed_batches,
     "validation": monitoring.validate_landed_hires,

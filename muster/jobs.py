@@ -39,8 +39,9 @@ from muster.plans.cleaning.validation import (
 )
 from muster.plans.loading.delivery import initial_migration, load_and_report, load_csv_delivery
 from muster.plans.loading.dimensions import upsert_dimensions
+from muster.plans.loading.export import export_csv_delivery
 from muster.plans.loading.records import delivery_dry_run, scan_hire_csv
-from muster.plans.loading.replay import replay_uploads, upload_outcomes
+from muster.plans.loading.replay import replay_uploads, upload_audit_trail, upload_outcomes
 from muster.plans.loading.type_guessing import legacy_loader_parity
 from muster.plans.loading.upload_checks import (
     check_dimension_ids,
@@ -101,84 +102,4 @@ from muster.streaming.monitoring import (
     stream_validate_hires,
 )
 
-__all__ = [
-    "accept_hires",
-    "allocate_orphan_hires",
-    "append_new_batches",
-    "approx_ids_touched",
-    "approx_reporting_lag",
-    "check_batch_sizes",
-    "check_dimension_ids",
-    "check_upload_files",
-    "clean_missing_values",
-    "cluster_departments",
-    "coerce_timestamps",
-    "column_rule_violations",
-    "commit_batches_atomically",
-    "compare_average_rules",
-    "delivery_dry_run",
-    "department_reassignments",
-    "department_rosters",
-    "departments_above_average",
-    "departments_above_average_by_year",
-    "departments_above_average_known_job",
-    "dimension_name_clashes",
-    "distinct_date_values",
-    "duplicate_hire_ids",
-    "enrich_hires",
-    "file_quality_summary",
-    "forecast_quarterly_hires",
-    "frequent_department_jobs",
-    "hire_version_history",
-    "hires_by_quarter",
-    "hires_per_department",
-    "initial_migration",
-    "job_rosters",
-    "keep_last_in_batch",
-    "legacy_loader_parity",
-    "link_hire_identities",
-    "load_and_report",
-    "load_csv_delivery",
-    "mean_department_hires",
-    "normalize_date_columns",
-    "orphan_hires",
-    "parse_free_form_dates",
-    "profile_staged_columns",
-    "publish_reports_json",
-    "quarantine_hires",
-    "quarterly_hires",
-    "quarterly_hires_all_years",
-    "quarterly_hires_pivot",
-    "quarterly_hires_with_totals",
-    "quarterly_hiring_growth",
-    "reconcile_batches",
-    "refresh_quarterly_report",
-    "repair_rejected_hires",
-    "repeated_uploads",
-    "replay_uploads",
-    "report_as_of_month_ends",
-    "report_coverage",
-    "resolve_orphans",
-    "rewrite_changed_years",
-    "run_offline_reports",
-    "sample_hires_for_audit",
-    "scan_hire_csv",
-    "scan_upload_files",
-    "similar_hire_pairs",
-    "split_into_batches",
-    "stream_daily_arrivals",
-    "stream_departments_above_average",
-    "stream_load_uploads",
-    "stream_orphan_alerts",
-    "stream_quarterly_hires",
-    "stream_upsert_hires",
-    "stream_validate_hires",
-    "suggest_departments",
-    "table_census",
-    "top_jobs_per_department",
-    "unusual_hiring_days",
-    "upload_outcomes",
-    "upsert_change_feed",
-    "upsert_dimensions",
-    "upsert_hire_batches",
-]
+__all__ = sorted(name for name, value in globals().items() if callable(value))

@@ -76,14 +76,16 @@ def typed_hire(record):
 
 
 class Tables:
-    """The three tables as dictionaries by id."""
+    """The three tables as dictionaries by id, and the records that the last upload ``applied``."""
 
     def __init__(self, departments, jobs, hires):
         self.names = {"department": dict(departments), "job": dict(jobs)}
         self.hires = {row[0]: row for row in hires}
+        self.applied = []
 
     def load(self, *files):
         """Apply one upload; return its status and the numbers of hires written and skipped."""
+        self.applied = []
         statuses, records = zip(*map(read_file, files, WIDTHS))
         if set(statuses) != {"ok"}:
             return "missing_file" if "missing" in statuses else "unreadable_file", 0, 0
@@ -94,6 +96,14 @@ class Tables:
             if len(set(merged.values())) < len(merged):
                 return f"{kind}_name_clash", 0, 0
             self.names[kind] = merged
+            for number, record in enumerate(file_records, 1):
+                for id, name in filled([record]):
+                    self.applied.append(
+                        (f"{kind}s", number, (parse_id(id), name, None, None, None))
+                    )
+        for number, record in enumerate(records[2], 1):
+            for row in filter(None, map(typed_hire, filled([record]))):
+                self.applied.append(("hired_employees", number, row))
         typed = [typed_hire(record) for record in filled(records[2])]
         written = {row[0]: row for row in typed if row}
         self.hires |= written

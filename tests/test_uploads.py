@@ -42,7 +42,7 @@ def test_replay_equals_loading_one_by_one_and_applies_no_upload_twice(spark, sou
     for _ in range(2):
         assert_same_rows(rows(jobs.replay_uploads(spark, source, location)), tables.rows())
         snapshot = Store(spark, location).snapshot()
-        assert_same_rows(rows(snapshot.read(UPLOAD_LOG).drop("file_status")), outcomes)
+        assert_same_rows(rows(snapshot.read(UPLOAD_LOG).drop("file_status", "late")), outcomes)
         assert dict(rows(snapshot.read(UPLOAD_QUARANTINE).groupBy("upload_id").count())) == {
             upload_id: skipped for upload_id, _, _, skipped in outcomes if skipped
         }
