@@ -59,7 +59,9 @@ class CountMin:
     shard_cells: int
 
     @classmethod
-    def sized_for(cls, spark: SparkSession, text_bytes: int, depth: int, ceiling: int) -> "CountMin":
+    def sized_for(
+        cls, spark: SparkSession, text_bytes: int, depth: int, ceiling: int
+    ) -> "CountMin":
         """A sketch with a counter per byte in each row, which is about six for every word."""
         per_core = ceil(depth * text_bytes / spark.sparkContext.defaultParallelism)
         shard_cells = min(per_core, _SHARD_CELLS_PER_BLOCK_BYTE * block_bytes(spark))
@@ -71,7 +73,7 @@ class CountMin:
         return ceil(self.depth * self.width / self.shard_cells)
 
     def totals(self, blocks: DataFrame, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-        """Sketch the keys of all blocks and merge. A block's rows of the result feed ``estimate``."""
+        """Sketch the keys of all blocks and merge. Each block's rows then feed ``estimate``."""
 
         def sketch(block: pa.Table) -> pa.Table:
             return self._sparse_sketch(block["block"][0], keys_of(block))
@@ -80,7 +82,9 @@ class CountMin:
             return self._merge(shard)
 
         address = "block bigint, shard bigint"
-        parts = blocks.groupBy("block").applyInArrow(sketch, f"{address}, gaps binary, counts binary")
+        parts = blocks.groupBy("block").applyInArrow(
+            sketch, f"{address}, gaps binary, counts binary"
+        )
         return parts.groupBy("shard").applyInArrow(merge, f"{address}, counts binary")
 
     def estimate(self, keys: np.ndarray, totals: pa.Table) -> np.ndarray:

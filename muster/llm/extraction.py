@@ -137,7 +137,9 @@ def _main_text(html: str, window: int, surge_share: float) -> str:
 
     main = max(stretches, key=strength)
     main_place, main_peak = lines[main.start].place, max(sums[main])
-    continued = [n for n, one in enumerate(stretches) if lines[one.start].place.home == main_place.home]
+    continued = [
+        n for n, one in enumerate(stretches) if lines[one.start].place.home == main_place.home
+    ]
     first, last = continued[0], continued[-1]
     if first and _is_headline_of(lines[stretches[first - 1]], lines[stretches[first]]):
         first -= 1
@@ -171,7 +173,7 @@ class _Stripper:
         self._tags = 0
 
     def lines_of(self, html: str) -> list[_Line]:
-        position = int(html.startswith("﻿"))
+        position = int(html.startswith("\N{BYTE ORDER MARK}"))
         while tag := _MARKUP.search(html, position):
             self._add_text(html[position : tag.start()])
             position, name = tag.end(), (tag["name"] or "").lower()
@@ -188,7 +190,9 @@ class _Stripper:
         self._end_line()
         for one in self._furniture:
             one.hidden = not one.spared or bool(one.outer and one.outer.hidden)
-        return [one for one in self._lines if not (one.place.furniture and one.place.furniture.hidden)]
+        return [
+            one for one in self._lines if not (one.place.furniture and one.place.furniture.hidden)
+        ]
 
     def _add_text(self, source: str) -> None:
         if source:
@@ -197,7 +201,9 @@ class _Stripper:
     def _end_line(self) -> None:
         if filled := [place for text, place in self._parts if not text.isspace()]:
             # Furniture within a line, such as a button, gives way to the text around it.
-            outermost = min(filled, key=lambda place: place.furniture is not self._open[-1].furniture)
+            outermost = min(
+                filled, key=lambda place: place.furniture is not self._open[-1].furniture
+            )
             parts = [part for part in self._parts if part[1].furniture is outermost.furniture]
             counted = (text for text, place in parts if place.in_headline or not place.in_link)
             text = " ".join("".join(text for text, _ in parts).split())

@@ -26,7 +26,7 @@ _SIGNED_DIGESTS = "array<struct<digest: bigint, count: int>>"
 
 
 def paragraph_digests(text: Column) -> Column:
-    """The distinct 64-bit digests of a text's paragraphs, which are its lines that are not empty."""
+    """The distinct 64-bit digests of a text's paragraphs: its lines that are not empty."""
     paragraphs = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\r\n]+"), "")
     return F.array_distinct(F.transform(paragraphs, lambda paragraph: F.xxhash64(paragraph)))
 
@@ -109,7 +109,9 @@ def _negated(counted: Column) -> Column:
 
 def _cell(number: Column, count: Column, digest: Column, checksum: Column) -> Column:
     return F.struct(
-        number.alias("cell"), count.alias("count"), digest.alias("digest"), checksum.alias("checksum")
+        number.alias("cell"), count.alias("count"), digest.alias("digest"), checksum.alias(
+            "checksum"
+        )
     )
 
 
@@ -118,7 +120,9 @@ def _entries(signed: Column, width: Column) -> Column:
 
     def entries_of(one: Column) -> Column:
         digest = one["digest"]
-        cells = (F.pmod(F.xxhash64(digest, F.lit(row)), width) + width * row for row in range(_ROWS))
+        cells = (
+            F.pmod(F.xxhash64(digest, F.lit(row)), width) + width * row for row in range(_ROWS)
+        )
         return F.array(*(_cell(cell, one["count"], digest, F.xxhash64(digest)) for cell in cells))
 
     return F.flatten(F.transform(signed, entries_of))

@@ -37,7 +37,7 @@ def toxicity_model(docs: DataFrame, source: str) -> ToxicityModel:
 
 
 def standard_mix(docs: DataFrame) -> Mix:
-    """As many words as there are, from sources that weigh 1, 2 and 3 in turn, with prose preferred."""
+    """As many words as there are, from sources that weigh 1, 2 and 3 in turn, prose first."""
     return plan_mix(docs, cycling_weights([1, 2, 3]), prose_share(F.col("text")), max_epochs=3)
 
 
@@ -55,10 +55,11 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
 def token_digests(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     docs = read_table(spark, source, "documents")
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return encode_texts(docs, standard_tokenizer(tokenizer_dir), round_trip=True).select(
         "doc_id",
         "n_tokens",
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -89,7 +90,7 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
-    """How much of each document lies in repeated passages of 35 words, with a digest of the rest."""
+    """How much of each document lies in repeated runs of 35 words, with a digest of the rest."""
     cut = remove_repeated_passages(read_table(spark, source, "documents"), window=35)
     spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
@@ -99,7 +100,9 @@ def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
     """The personal data in each document: counts and a digest of pattern matches, and all spans."""
 
     def listed(spans: Column) -> Column:
-        written = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        written = F.transform(
+            spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])
+        )
         return F.array_join(written, ",")
 
     def count(kind: str) -> Column:

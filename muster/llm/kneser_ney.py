@@ -1,6 +1,6 @@
 """The arithmetic of interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-N-grams are the columns of a matrix of word ids, with the predicted word in the last row. All n-grams
+N-grams are the columns of a matrix of word ids, with the predicted word in the last row. Those
 that share the word before it form a closed set: their continuation counts and the totals of their
 contexts follow from that set alone, for every order above the first.
 """
@@ -62,7 +62,7 @@ def unigram_probabilities(continuations: np.ndarray) -> np.ndarray:
 
 
 class HigherOrders:
-    """Orders 2 and up for a closed set of n-grams; ``discounts`` has a row for each, highest first."""
+    """Orders 2 and up for a closed set of n-grams, given their ``discounts``, highest first."""
 
     def __init__(self, ngrams: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
         self._orders = []

@@ -94,9 +94,11 @@ class Mix:
         self._docs, self._key, self._sized, self._plan = docs, key, sized, plan
 
     def account(self) -> DataFrame:
-        """Per input row: its ``size``, its source's size and target, ``copies`` and words ``taken``."""
+        """Each row's ``size``, its source's size and target, its ``copies`` and words ``taken``."""
         planned = self._with_copies(self._sized).withColumn("taken", F.expr("copies * size"))
-        return planned.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+        return planned.select(
+            "doc_id", "size", "source_size", "target", "taken", "copies", "source"
+        )
 
     def documents(self) -> DataFrame:
         """The input rows with all their columns, each as often as the mix takes it."""

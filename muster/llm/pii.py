@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from muster.llm.arrays import HashIndex, mix, owners, ranges, run_offsets, to_lists
 from muster.llm.pii_examples import invented_examples
-from muster.llm.pii_patterns import CUES, KINDS, TELLTALE_PATTERN, passes_luhn, pattern_spans
+from muster.llm.pii_patterns import (
+    CARD_LENGTHS,
+    CUES,
+    KINDS,
+    TELLTALE_PATTERN,
+    passes_luhn,
+    pattern_spans,
+)
 from muster.llm.skip_chain import Graph, SkipChainField
 from muster.llm.text import (
     fold,
@@ -43,7 +50,7 @@ _LONGEST_DIGIT_GROUP = 6
 
 
 def fit_tagger(annotated: DataFrame, max_examples: int = 2_000) -> SkipChainField:
-    """Train on up to ``max_examples`` rows of ``text`` and ``spans``, as ``find_personal_data`` gives."""
+    """Train on up to ``max_examples`` rows of ``text`` and its annotated ``spans``."""
     rows = annotated.select(whole_text("text").alias("text"), "spans")
     return _fit(rows.orderBy(F.xxhash64("text", "spans")).limit(max_examples).toArrow().to_pylist())
 
@@ -65,7 +72,9 @@ def find_personal_data(docs: DataFrame, tagger: SkipChainField | None = None) ->
     an empty table stays empty. Other columns are kept.
     """
     field = tagger or default_tagger()
-    return with_text_columns(docs, "text", f"spans {SPANS_TYPE}", lambda texts: [_find(texts, field)])
+    return with_text_columns(
+        docs, "text", f"spans {SPANS_TYPE}", lambda texts: [_find(texts, field)]
+    )
 
 
 def redact_personal_data(docs: DataFrame, tagger: SkipChainField | None = None) -> DataFrame:
@@ -173,7 +182,8 @@ class _Reading:
         earlier, later = np.hstack(self._chains)
         continues = np.zeros(len(labels) + 1, bool)
         continues[later] = labels[earlier] == labels[later]
-        firsts, lasts = (labels != _OUTSIDE) & ~continues[:-1], (labels != _OUTSIDE) & ~continues[1:]
+        personal = labels != _OUTSIDE
+        firsts, lasts = personal & ~continues[:-1], personal & ~continues[1:]
         starts, ends = self.tokens.starts[self.nodes[firsts]], self.tokens.ends[self.nodes[lasts]]
         return np.stack([labels[firsts], starts, ends])
 
@@ -197,7 +207,7 @@ class _Reading:
         return Graph(np.stack(features), values, fixed, edges)
 
     def _chain_edges(self) -> list[np.ndarray]:
-        """Edges between free neighbours: spaced words, spaced groups of digits, and joined tokens."""
+        """Edges between free neighbours: spaced words, spaced digits, and joined tokens."""
         here, following, tokens = self.nodes[:-1], self.nodes[1:], self.tokens
         pairs = np.stack([here, following])
         adjacent = tokens.starts[following] - tokens.ends[here] == 1
@@ -244,11 +254,13 @@ class _Reading:
         return seen[numbers]
 
     def _shapes(self, also_plain: np.ndarray) -> np.ndarray:
-        """The classes of character in each node, and whether it is a card number or a plain word."""
+        """Each node's classes of character, and whether it is a card number or also plain."""
         starts, ends = self.tokens.starts[self.nodes], self.tokens.ends[self.nodes]
         inside, is_card = self._inside[self.nodes], np.zeros(len(self.nodes), bool)
-        for node in np.flatnonzero((inside == _DIGIT) & (ends - starts >= 14) & (ends - starts <= 19)):
-            is_card[node] = passes_luhn("".join(map(chr, self.tokens.units[starts[node] : ends[node]])))
+        lengths = ends - starts
+        for node in np.flatnonzero((inside == _DIGIT) & np.isin(lengths, CARD_LENGTHS)):
+            digits = self.tokens.units[starts[node] : ends[node]]
+            is_card[node] = passes_luhn("".join(map(chr, digits)))
         return inside + 256 * is_card + 512 * also_plain
 
     def _cues(self) -> np.ndarray:
@@ -266,7 +278,8 @@ class _Reading:
     def _surroundings(self, shapes: np.ndarray) -> list[np.ndarray]:
         nodes, tokens = self.nodes, self.tokens
         starts, ends, texts = tokens.starts[nodes], tokens.ends[nodes], self._texts[nodes]
-        has_previous, has_next = nodes > tokens.offsets[texts], nodes + 1 < tokens.offsets[texts + 1]
+        has_previous = nodes > tokens.offsets[texts]
+        has_next = nodes + 1 < tokens.offsets[texts + 1]
         lengths = np.searchsorted(_LENGTH_CLASSES, ends - starts, "right")
         return [
             np.zeros(len(nodes), int),

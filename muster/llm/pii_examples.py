@@ -12,7 +12,8 @@ from muster.llm.pii_patterns import CUES, passes_luhn
 # A phrase is a list of pieces of text, each with its kind or None.
 _Phrase = list[tuple[str, str | None]]
 
-_GAPS = (" ",) * 8 + (", ", ". ", "\n", ".\n", "; ", ": ", " (", ") ", ' "', '" ', " - ", "! ", " | ")
+_PUNCTUATION = (", ", ". ", "\n", ".\n", "; ", ": ", " (", ") ", ' "', '" ', " - ", "! ", " | ")
+_GAPS = (" ",) * 8 + _PUNCTUATION
 
 
 def invented_examples(count: int = 400, seed: int = 0) -> list[dict]:
@@ -108,7 +109,9 @@ class _Writer(Random):
         return [(self.choice([cue, cue.capitalize()]), None), (value, kind)]
 
     def _address(self, local: str) -> _Phrase:
-        return [(f"{local}{self.choice(['', '.' + self._digits(2)])}@{self._word()}.example", "email")]
+        return [
+            (f"{local}{self.choice(['', '.' + self._digits(2)])}@{self._word()}.example", "email")
+        ]
 
     def _filler(self) -> str:
         return "".join(self._word() + self.choice(_GAPS) for _ in range(self.randint(1, 2)))
@@ -121,7 +124,9 @@ class _Writer(Random):
         return "".join(syllables)[: self.randint(3, 12)]
 
     def _code(self) -> str:
-        alphabet = self.choice([digits + "abcdef", ascii_letters + digits, ascii_uppercase + digits])
+        alphabet = self.choice(
+            [digits + "abcdef", ascii_letters + digits, ascii_uppercase + digits]
+        )
         return self._string(alphabet, self.choice([8, 12, 16, 20, 24, 32, 40, 64]))
 
     def _number(self, length: int, valid: bool) -> str:

@@ -1,10 +1,11 @@
-"""The kinds of personal data, the patterns that prove four of them, and phrases that announce them."""
+"""The kinds of personal data, patterns that prove some, and phrases that announce them."""
 
 from collections.abc import Iterator
 
 import regex
 
 KINDS = ("email", "ip", "card", "phone", "name", "secret")
+CARD_LENGTHS, PHONE_LENGTHS = range(14, 20), range(10, 16)
 
 _LABELLED = (" ", ": ", ":", ". ", " no. ", " #")
 _ASSIGNED = tuple(sign + quote for sign in ("=", " = ", ": ", '": ') for quote in ("", '"', "'"))
@@ -48,11 +49,11 @@ def _is_address(match: str) -> bool:
 
 
 def _is_card(match: str) -> bool:
-    return 14 <= len(digits := _digits(match)) <= 19 and passes_luhn(digits)
+    return len(digits := _digits(match)) in CARD_LENGTHS and passes_luhn(digits)
 
 
 def _is_phone(match: str) -> bool:
-    return 10 <= len(_digits(match)) <= 15
+    return len(_digits(match)) in PHONE_LENGTHS
 
 
 # Where a leading run leads to no match, no later start within it does. Skipping it keeps the search
@@ -69,6 +70,6 @@ TELLTALE_PATTERN = "[0-9@]"
 
 
 def pattern_spans(text: str) -> Iterator[tuple[str, int, int]]:
-    """Kind, start and end of the leftmost non-overlapping matches of each kind that pass its check."""
+    """Kind, start and end of each kind's leftmost non-overlapping matches that pass its check."""
     for kind, (pattern, check) in _PATTERNS.items():
         yield from ((kind, *match.span()) for match in pattern.finditer(text) if check(match[0]))

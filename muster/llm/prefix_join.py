@@ -55,7 +55,9 @@ class _Sets:
 
     def __init__(self, tile: pa.Table):
         data, byte_offsets = from_binary(tile["tokens"])
-        tokens, ranks, holders = np.unique(data.view(np.int64), return_inverse=True, return_counts=True)
+        tokens, ranks, holders = np.unique(
+            data.view(np.int64), return_inverse=True, return_counts=True
+        )
         shared = holders[ranks] > 1
         self._tokens, self._ranks = tokens[holders > 1], (np.cumsum(holders > 1) - 1)[ranks[shared]]
         self.owners = owners(byte_offsets // 8)[shared]
@@ -81,11 +83,13 @@ class _Sets:
         before = np.where(opens_set, -1 - holders, self._ranks[entries - 1])
         order = np.lexsort((before, self._ranks[entries]))
         entries = entries[order]
-        lists, runs = run_offsets(self._ranks[entries]), run_offsets(self._ranks[entries], before[order])
+        lists = run_offsets(self._ranks[entries])
+        runs = run_offsets(self._ranks[entries], before[order])
         firsts = np.repeat(runs[1:], np.diff(runs))
         counts = np.repeat(lists[1:], np.diff(lists)) - firsts
         for some in slices_within(counts, _WORDS_AT_ONCE // (self._bits.shape[1] + 16)):
-            yield np.repeat(entries[some], counts[some]), entries[ranges(firsts[some], counts[some])]
+            partners = entries[ranges(firsts[some], counts[some])]
+            yield np.repeat(entries[some], counts[some]), partners
 
     def similar(
         self, left: np.ndarray, right: np.ndarray, threshold: Fraction

@@ -56,13 +56,15 @@ def top_inner_products(
     ends of the 64-bit range. If either frame is empty, so is the result.
     """
     candidates = _usable(vectors)
-    shard_count = max(ceil(vectors.count() / block_rows), vectors.sparkSession.sparkContext.defaultParallelism)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    shard_count = max(ceil(vectors.count() / block_rows), cores)
     by_length = [F.desc("length"), F.col("vec_id")]
     ranged = candidates.repartitionByRange(shard_count, *by_length)
     sharded = materialize(ranged.withColumn("shard", F.spark_partition_id()))
 
     longest = sharded.orderBy(*by_length).limit(min(_BUCKET_ROWS, block_rows)).toArrow()
-    shards = sharded.groupBy("shard").agg(F.max("length").alias("length")).toArrow().sort_by("shard")
+    lengths = sharded.groupBy("shard").agg(F.max("length").alias("length"))
+    shards = lengths.toArrow().sort_by("shard")
 
     def with_floors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_with_floors(batch, longest, shards, k) for batch in batches)
@@ -154,10 +156,14 @@ class _Best:
     def table(self) -> pa.Table:
         held = np.nonzero(self._filled)
         query_ids = self.queries.ids[held[0]]
-        return pa.table({"query_id": query_ids, "vec_id": self._ids[held], "score": self._scores[held]})
+        return pa.table(
+            {"query_id": query_ids, "vec_id": self._ids[held], "score": self._scores[held]}
+        )
 
 
-def _search(queries: pa.Table | pa.RecordBatch, floors: np.ndarray, shard: pa.Table, k: int) -> _Best:
+def _search(
+    queries: pa.Table | pa.RecordBatch, floors: np.ndarray, shard: pa.Table, k: int
+) -> _Best:
     width = max(np.diff(from_lists(rows["vector"])[1]).max(initial=1) for rows in (queries, shard))
     best, vectors = _Best(_Vectors.of(queries, width), floors, k), _Vectors.of(shard, width)
     for bucket in _buckets(vectors[np.lexsort((vectors.ids, -vectors.lengths))]):
@@ -201,7 +207,7 @@ def _verify_all(best: _Best, queries: np.ndarray, bucket: _Vectors) -> None:
 def _prune_by_coordinates(
     best: _Best, queries: np.ndarray, cosines: np.ndarray, bucket: _Vectors
 ) -> np.ndarray:
-    """Serve the queries whose largest coordinates leave few candidates, and return which they are."""
+    """Serve the queries whose largest coordinates leave few candidates, and return them."""
     directions = bucket.directions()
     # The sorted lists of all coordinates lie end to end, four apart, for one binary search.
     listed = (directions + 4 * np.arange(directions.shape[1])).ravel()

@@ -42,7 +42,8 @@ from muster.llm.text import (
 )
 from muster.store.scratch import materialize
 
-_SCORES = "score double, predicted int, evidence array<struct<doc_id: bigint, toxic: int, cosine: double>>"
+_EVIDENCE = "array<struct<doc_id: bigint, toxic: int, cosine: double>>"
+_SCORES = f"score double, predicted int, evidence {_EVIDENCE}"
 
 _SIGNATURE_LENGTH = 8
 _LEAST_TERMS = 16
@@ -151,7 +152,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows that ``score_toxicity`` does not predict to be toxic, with their columns unchanged."""
+    """The rows that ``score_toxicity`` does not predict to be toxic, as they are."""
     scored = score_toxicity(docs.select(F.struct("*").alias("row"), "text"), model)
     return scored.where(F.col("predicted") == 0).select("row.*")
 
@@ -194,7 +195,9 @@ def _choose_terms(examples: DataFrame, max_terms: int) -> Vectorizer:
         + _log_likelihood(toxic - F.col("toxic"), total - F.col("total"))
         - _log_likelihood(F.lit(toxic), F.lit(total))
     )
-    telling = terms.where(F.col("toxic") * total > F.col("total") * toxic).withColumn("ratio", ratio)
+    telling = terms.where(
+        F.col("toxic") * total > F.col("total") * toxic
+    ).withColumn("ratio", ratio)
     best = telling.orderBy(F.desc("ratio"), "term").limit(max_terms).toArrow()
     significant = int((best["ratio"].to_numpy() >= 2 * log(terms.count() + 1)).sum())
     best = best[: max(significant, _LEAST_TERMS)]
@@ -210,7 +213,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             terms, numbers = np.unique(hashes.view(np.int64), return_inverse=True)
             uses = np.sort(numbers * len(offsets) + owners(offsets))
             numbers, rows = np.divmod(uses[run_offsets(uses)[:-1]], len(offsets))
-            toxic = np.bincount(numbers[batch["toxic"][chunk].to_numpy()[rows] == 1], None, len(terms))
+            labels = batch["toxic"][chunk].to_numpy()
+            toxic = np.bincount(numbers[labels[rows] == 1], minlength=len(terms))
             yield pa.record_batch({"term": terms, "toxic": toxic, "total": np.bincount(numbers)})
 
 
@@ -227,13 +231,15 @@ def _index_order(vectors: SparseVectors, most_alike: int) -> np.ndarray:
     Ties go to earlier rows, so of identical vectors only the first ``most_alike`` can be found.
     """
     identity = row_sums(mix(vectors.weights.view(np.uint64) ^ mix(vectors.terms)), vectors.offsets)
-    leading = np.where(np.diff(vectors.offsets), np.append(vectors.terms, 0)[vectors.offsets[:-1]], 0)
+    leading = np.where(
+        np.diff(vectors.offsets), np.append(vectors.terms, 0)[vectors.offsets[:-1]], 0
+    )
     order = np.lexsort((identity, leading))
     return order[ranges(0, np.diff(run_offsets(identity[order]))) < most_alike]
 
 
 def _platt(log_odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and bias of a logistic calibration, drawn slightly towards leaving votes as they are."""
+    """Slope and bias of a logistic calibration, drawn slightly towards the plain votes."""
     inputs, neutral = np.column_stack([log_odds, np.ones(len(labels))]), np.array([1.0, 0.0])
 
     def loss(line: np.ndarray) -> float:
@@ -245,7 +251,7 @@ def _platt(log_odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
         chances = _sigmoid(inputs @ line)
         curvature = (inputs.T * chances * (1 - chances)) @ inputs + np.eye(2)
         step = np.linalg.solve(curvature, inputs.T @ (labels - chances) - (line - neutral))
-        line = min((line + step / 4**halvings for halvings in range(6)), key=loss)
+        line = min((line + step / 4**cuts for cuts in range(6)), key=loss)
     return float(line[0]), float(line[1])
 
 
