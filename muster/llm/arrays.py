@@ -83,6 +83,10 @@ class HashIndex:
     def __len__(self) -> int:
         return len(self._keys) - 1
 
+    def __reduce__(self) -> tuple:
+        """Only the keys are sent to tasks; the slots are several times as large and quick to fill."""
+        return HashIndex, (self._keys[:-1],)
+
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Each key's position among those that the table was built from, or -1."""
         slots = self._home(keys)

@@ -67,10 +67,10 @@ _REQUESTS = (
 
 @dataclass(frozen=True)
 class _Language:
-    """What every task knows of one language's model. The last three parts follow the counting."""
+    """The bounded parts of one language's model. A task is sent only those that it needs."""
 
     order: int
-    vocabulary: HashIndex
+    vocabulary: HashIndex | None
     shard_shares: np.ndarray
     unigrams: np.ndarray | None = None
     discounts: np.ndarray | None = None
@@ -176,8 +176,12 @@ def perplexities(docs: DataFrame, models: LanguageModels) -> DataFrame:
         for lang, chunk in _chunks_by_language(batches):
             yield from _requests(lang, languages[lang], replicas[lang], chunk)
 
+    smoothing = {
+        lang: replace(one, vocabulary=None, pair_filter=None) for lang, one in languages.items()
+    }
+
     def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-        return _costs(languages[shard["lang"][0].as_py()], requests, shard)
+        return _costs(smoothing[shard["lang"][0].as_py()], requests, shard)
 
     marks = {"variant": F.hash("text"), "origin": F.spark_partition_id()}
     requests = known.withColumns(marks).mapInArrow(ask, _REQUESTS)
