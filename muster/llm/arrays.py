@@ -84,7 +84,7 @@ class HashIndex:
         return len(self._keys) - 1
 
     def __reduce__(self) -> tuple:
-        """Only the keys are sent to tasks; the slots are several times as large and quick to fill."""
+        """Only the keys are sent to tasks; the slots are far larger and quick to fill."""
         return HashIndex, (self._keys[:-1],)
 
     def find(self, keys: np.ndarray) -> np.ndarray:

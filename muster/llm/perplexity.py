@@ -1,7 +1,7 @@
 """Document quality as perplexity under Kneser-Ney models of trusted text, one per language.
 
 The counts of orders 2 and up stay in a table that is sharded by the word before the predicted one.
-To score a corpus, its n-grams are joined with those shards, and their costs are summed per document.
+The n-grams of a corpus are joined with those shards, and their costs are summed per document.
 Only the vocabulary, its unigram probabilities and a bit filter of fixed size go to every task.
 
 A row per n-gram would shuffle many times the corpus. So n-grams travel as compressed blocks of word
@@ -55,13 +55,16 @@ _UNITS_PER_BIT = 2**24
 # Quantiles are exact for costs per word that are rounded up to this part of a bit.
 _STEPS_PER_BIT = 1024
 
+_Rows = pa.Table | pa.RecordBatch
+
 _SHARDS = (
     "lang string, shard int, counts binary, pair_filter binary, tallies array<bigint>,"
     " words array<struct<word: bigint, continuations: bigint>>"
 )
 _COSTS = "doc_id: bigint, variant: int, copies: bigint, predictions: bigint, cost: bigint"
 _REQUESTS = (
-    f"lang string, shard int, replica int, ngrams binary, lengths binary, docs array<struct<{_COSTS}>>"
+    "lang string, shard int, replica int, ngrams binary, lengths binary,"
+    f" docs array<struct<{_COSTS}>>"
 )
 
 
@@ -239,7 +242,7 @@ def _chunks_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str
             yield from ((lang, rows[chunk]) for chunk in chunk_slices(rows["text"]))
 
 
-def _by_language(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[str, pa.Table | pa.RecordBatch]]:
+def _by_language(rows: _Rows) -> Iterator[tuple[str, _Rows]]:
     """The rows of each language, in their present order."""
     numbers = pc.index_in(rows["lang"], rows["lang"].unique()).to_numpy()
     order = np.argsort(numbers, kind="stable")
@@ -255,7 +258,9 @@ def _vocabularies(
         for lang, rows in _chunks_by_language(batches):
             hashes = split_words(rows["text"]).hashes().view(np.int64)
             words, uses = np.unique(hashes, return_counts=True)
-            yield pa.record_batch({"lang": pa.repeat(lang, len(words)), "word": words, "uses": uses})
+            yield pa.record_batch(
+                {"lang": pa.repeat(lang, len(words)), "word": words, "uses": uses}
+            )
 
     parts = sample.mapInArrow(count, "lang string, word bigint, uses bigint")
     words = parts.groupBy("lang", "word").agg(F.sum("uses").alias("uses"))
@@ -264,8 +269,9 @@ def _vocabularies(
     for lang, rows in _by_language(frequent):
         uses = rows["uses"].to_numpy()
         shards = ceil(uses.sum() / shard_words)
-        shares = np.bincount((np.arange(len(uses)) + _FIRST_WORD) % shards, uses, shards) / uses.sum()
-        languages[lang] = _Language(order, HashIndex(rows["word"].to_numpy().view(np.uint64)), shares)
+        shares = np.bincount((np.arange(len(uses)) + _FIRST_WORD) % shards, uses, shards)
+        vocabulary = HashIndex(rows["word"].to_numpy().view(np.uint64))
+        languages[lang] = _Language(order, vocabulary, shares / uses.sum())
     return languages
 
 
@@ -309,7 +315,8 @@ def _smoothed(languages: Mapping[str, _Language], shards: DataFrame) -> dict[str
         language = languages[lang]
         continuations = np.zeros(len(language.vocabulary) + _FIRST_WORD, np.int64)
         if lang in totals:
-            continuations[totals[lang]["word"].to_numpy()] = totals[lang]["continuations"].to_numpy()
+            _, ids, counts = totals[lang].columns
+            continuations[ids.to_numpy()] = counts.to_numpy()
         tallies = from_lists(own["tallies"])[0].reshape(len(own), -1, 4).sum(axis=0)
         smoothed[lang] = replace(
             language,
@@ -376,7 +383,7 @@ def _filter_bits(pairs: np.ndarray, filter_bytes: int) -> np.ndarray:
 
 
 def _pack(matrix: np.ndarray) -> bytes:
-    """Compress rows of 32-bit numbers. Bytes of like significance lie together, as most are zero."""
+    """Compress rows of 32-bit numbers. Bytes of like rank lie together, as most are zero."""
     planes = np.ascontiguousarray(matrix, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
     return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
