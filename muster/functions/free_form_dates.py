@@ -32,6 +32,7 @@ _SEPARATORS = r"[\s,./'-]+|(?<=[0-9])(?=[a-z])|(?<=[a-z])(?=[0-9])"
 def split_date_text(cell: Column) -> Column:
     """A struct of ``clock``, the time of day as written, and ``words``, the parts of the date."""
     text = F.lower(F.btrim(cell, F.lit(" \t\r\n,")))
+    text = F.regexp_replace(text, rf"\A{_WEEKDAY}[\s,.]+", "")
     text = F.regexp_replace(text, _COMPACT_CLOCK, "$1 $2:$3:$4")
     text = F.regexp_replace(text, _COMPACT_DATE, "$1-$2-$3")
     date = F.regexp_replace(F.array_join(F.split(text, _CLOCK, 2), " "), _FILLER, " ")
@@ -43,7 +44,8 @@ def date_readings(parts: Column, day_first: bool = False) -> Column:
     """Each ``layout`` under which split text is a real date, with that ``time``; likeliest first.
 
     Month-first is preferred to day-first unless ``day_first`` is set, and both to a leading
-    two-digit year. A date needs all of year, month and day. Zones shift nothing.
+    two-digit year. That reading never rescues an impossible day, as in ``30-Feb-19``. A date needs
+    all of year, month and day. Zones shift nothing.
     """
     common = ["dmy", "mdy"] if day_first else ["mdy", "dmy"]
     layouts = F.array(*map(F.lit, [*common, "ymd"]))
@@ -57,7 +59,13 @@ def date_readings(parts: Column, day_first: bool = False) -> Column:
         time = F.concat(text, F.lit(" "), _time_of_day(parts["clock"])).try_cast("timestamp_ntz")
         return F.struct(layout.alias("layout"), F.when(is_date, time).alias("time"))
 
-    return F.filter(F.transform(layouts, reading), lambda found: found["time"].isNotNull())
+    def unless_rescued(real: Column) -> Column:
+        could_be_day = F.get(parts["words"], 0).rlike(r"\A(?:0[1-9]|[12][0-9]|3[01])\z")
+        rescued = could_be_day & (F.get(real, 0)["layout"] == "ymd")
+        return F.when(rescued, F.array()).otherwise(real)
+
+    real = F.filter(F.transform(layouts, reading), lambda found: found["time"].isNotNull())
+    return F.transform(F.array(real), unless_rescued)[0]
 
 
 def _year(word: Column) -> Column:

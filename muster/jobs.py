@@ -29,6 +29,7 @@ from muster.plans.cleaning.dates import (
     distinct_date_values,
     normalize_date_columns,
     parse_free_form_dates,
+    parse_written_dates,
 )
 from muster.plans.cleaning.profiling import file_quality_summary, profile_staged_columns
 from muster.plans.cleaning.validation import (

@@ -104,3 +104,8 @@ def parse_free_form_dates(spark: SparkSession, source: str, day_first: bool = Fa
     """
     staged = read_input(spark, source, "staged_hires").select("row_no", "datetime")
     return read_free_form_dates(staged, "datetime", day_first)
+
+
+def parse_written_dates(spark: SparkSession, source: str, day_first: bool = False) -> DataFrame:
+    """Read the hand-written hire dates by the rules of ``parse_free_form_dates``."""
+    return read_free_form_dates(read_input(spark, source, "written_dates"), "datetime", day_first)

@@ -66,5 +66,6 @@ INPUTS = {
         upload_id=_ID, received_at=_TIME, **{table.upload_column: _BYTES for table in TABLES}
     ),
     "staged_hires": _schema(row_no=_ID, file_id=_ID, **dict.fromkeys(HIRE_CELLS, _TEXT)),
+    "written_dates": _schema(row_no=_ID, datetime=_TEXT),
     "hire_batches": _schema(seq=_ID, batch_id=_ID, received_at=_TIME, **_HIRE),
 }

@@ -1,18 +1,21 @@
 """Reading ids, times, names and free-form dates from text."""
 
+from contextlib import suppress
+
 import pytest
 from dateutil import parser as lenient_parser
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from muster import jobs
 from muster.functions.cells import blank_if_missing
 from muster.functions.names import tidy_name
 from muster.functions.numbers import parse_id
 from muster.functions.timestamps import parse_iso_like_time, parse_strict_time, seconds_between
 from muster.plans.cleaning.dates import read_free_form_dates
 from tests import one_by_one
-from tests.support import at, frame_of, rows
+from tests.support import at, frame_of, read_table, rows
 
 few_large_examples = settings(max_examples=5, deadline=None, derandomize=True, database=None)
 
@@ -151,6 +154,16 @@ def test_free_form_dates_agree_with_a_lenient_parser(spark):
     assert found == {cell: lenient_parser.parse(cell, ignoretz=True) for cell in cells}
 
 
+def test_written_dates_are_read_wherever_a_lenient_parser_reads_one(spark, sample_source):
+    found = rows(jobs.parse_written_dates(spark, sample_source))
+    assert len(found) == len(read_table(sample_source, "written_dates"))
+    for _, text, time, *_ in found:
+        with suppress(lenient_parser.ParserError):
+            # That parser takes the century of a two-digit year from today's date.
+            expected = lenient_parser.parse(text or "", ignoretz=True)
+            assert time and f"{time:%y-%m-%d %T.%f}" == f"{expected:%y-%m-%d %T.%f}", text
+
+
 @pytest.mark.parametrize(
     ("day_first", "reading"),
     [
@@ -177,6 +190,8 @@ def test_text_without_a_whole_real_date_is_not_read(spark):
         "March 2021",
         "30/02/2021",
         "13/13/2021",
+        "30-Feb-19",
+        "31.04.18 11:15 am",
         "1/2/2021 25:00",
         "12:30",
     ]
