@@ -45,6 +45,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A class such as "has-comments" describes an element's surroundings, not the element.
+_MODIFIER = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -78,6 +80,7 @@ class _Furniture:
 
     outer: "_Furniture | None"
     certain: bool
+    position: int = 0
     spared: bool = False
     hidden: bool = True
 
@@ -201,9 +204,7 @@ class _Stripper:
     def _end_line(self) -> None:
         if filled := [place for text, place in self._parts if not text.isspace()]:
             # Furniture within a line, such as a button, gives way to the text around it.
-            outermost = min(
-                filled, key=lambda place: place.furniture is not self._open[-1].furniture
-            )
+            outermost = min(filled, key=lambda one: one.furniture.position if one.furniture else 0)
             parts = [part for part in self._parts if part[1].furniture is outermost.furniture]
             counted = (text for text, place in parts if place.in_headline or not place.in_link)
             text = " ".join("".join(text for text, _ in parts).split())
@@ -234,6 +235,7 @@ class _Stripper:
             changes["in_headline"] = name == "h1"
             self._spare(outer.furniture, surely=name == "main")
         elif furniture := _furniture_of(name, values, outer):
+            furniture.position = position
             self._furniture.append(furniture)
             changes["furniture"] = furniture
         self._open.append(replace(outer, **changes))
@@ -262,7 +264,8 @@ def _furniture_of(name: str, attributes: dict[str, str], outer: _Place) -> _Furn
         # An article's own header counts as part of it if it holds the headline.
         return _Furniture(outer.furniture, hidden or not (name == "header" and outer.in_article))
     labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
-    named = any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(labels))
+    words = _NAME_WORD.findall(_MODIFIER.sub("", labels))
+    named = any(word.lower() in _FURNITURE_WORDS for word in words)
     # An article within an article is a reader's comment.
     if named or name == "form" or (name == "article" and outer.in_article):
         return _Furniture(outer.furniture, certain=False)

@@ -42,9 +42,13 @@ CASES = {
         f"{TEXT}\n{FIRST}{LAST.strip()}",
     ),
     "wrappers that look like furniture": (
-        f"<body class='menu-open'><form><div class='with-sidebar'>{BODY}</div></form></body>",
+        f"<body class='menu-open'><form><div class='sidebar-layout'>{BODY}</div></form></body>",
         TEXT,
     ),
+    "classes about the surroundings": (
+        "<article class='has-comments tag-social'><p>One <button>Share<p>Two</article>",
+        "One\nTwo",
+    ),
     "headline outside the article": (
         f"<main><h1>Title</h1><article><p>{FIRST}</p></article></main>",
         f"Title\n{FIRST.strip()}",
