@@ -18,8 +18,9 @@ PAIR = ("department_id", "job_id")
 
 
 def count_by_quarter(signed_hires: DataFrame, *more_keys: str) -> DataFrame:
-    """``Q1`` to ``Q4`` per ``department_id`` and ``job_id`` with any hire, known or not."""
-    return signed_hires.groupBy(*more_keys, *PAIR).agg(*quarter_counts()).where(year_total() != 0)
+    """``Q1`` to ``Q4`` per ``department_id`` and ``job_id``, known or not, unless all are 0."""
+    counts = signed_hires.groupBy(*more_keys, *PAIR).agg(*quarter_counts())
+    return counts.where(F.greatest(*map(F.abs, QUARTERS)) > 0)
 
 
 def count_hires(signed_hires: DataFrame, *keys: str | Column) -> DataFrame:
