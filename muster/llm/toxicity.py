@@ -176,7 +176,8 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
         return [to_lists(least.ravel().view(np.int64), offsets_of(filled * _SIGNATURE_LENGTH))]
 
     signed = with_text_columns(sample, "text", "signature array<bigint>", signatures)
-    hashes = signed.select("doc_id", "toxic", F.explode("signature").alias("hash"))
+    # Before a plain explode Spark would test for empty arrays, in a second Python worker per task.
+    hashes = signed.select("doc_id", "toxic", F.explode_outer("signature").alias("hash"))
     seen = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("toxic", "hash"))
     repeats = hashes.withColumn("seen", seen).where("seen").groupBy("doc_id").count()
     copies = materialize(repeats.where(F.col("count") > _SIGNATURE_LENGTH / 2).select("doc_id"))
