@@ -14,7 +14,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.llm.arrays import (
@@ -178,10 +178,9 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
     signed = with_text_columns(sample, "text", "signature array<bigint>", signatures)
     # Before a plain explode Spark would test for empty arrays, in a second Python worker per task.
     hashes = signed.select("doc_id", "toxic", F.explode_outer("signature").alias("hash"))
-    seen = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("toxic", "hash"))
-    repeats = hashes.withColumn("seen", seen).where("seen").groupBy("doc_id").count()
-    copies = materialize(repeats.where(F.col("count") > _SIGNATURE_LENGTH / 2).select("doc_id"))
-    return sample.join(F.broadcast(copies), "doc_id", "left_anti")
+    firsts = hashes.groupBy("toxic", "hash").agg(F.min("doc_id").alias("doc_id"))
+    novel = firsts.groupBy("doc_id").count().where(F.col("count") >= _SIGNATURE_LENGTH / 2)
+    return sample.join(F.broadcast(materialize(novel.select("doc_id"))), "doc_id", "left_semi")
 
 
 def _choose_terms(examples: DataFrame, max_terms: int) -> Vectorizer:
