@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
 Toxic words are a small part of a text, so over all words the nearest example would be the one on
-the same topic. The vector space therefore has a dimension for each term that is significantly more
+the same topic. The vector space therefore has a dimension for each term that is markedly more
 common in toxic examples, and one for all terms together, which lets the cosine see their density.
 
 Spark counts terms over a bounded sample of examples. The index of that sample goes to every task,
@@ -47,6 +47,9 @@ _SCORES = f"score double, predicted int, evidence {_EVIDENCE}"
 
 _SIGNATURE_LENGTH = 8
 _LEAST_TERMS = 16
+# A term must be this many times as common in toxic examples. In a large sample, even the slight
+# leanings of everyday words are significant.
+_LEAST_LIFT = 3
 
 # A vote weighs cosine / (distance + softening); the share of toxic examples casts a small one too.
 _SOFTENING = 0.1
@@ -195,9 +198,9 @@ def _choose_terms(examples: DataFrame, max_terms: int) -> Vectorizer:
         + _log_likelihood(toxic - F.col("toxic"), total - F.col("total"))
         - _log_likelihood(F.lit(toxic), F.lit(total))
     )
-    telling = terms.where(
-        F.col("toxic") * total > F.col("total") * toxic
-    ).withColumn("ratio", ratio)
+    in_toxic, in_clean = F.col("toxic"), F.col("total") - F.col("toxic")
+    marked = in_toxic * (total - toxic) > _LEAST_LIFT * in_clean * toxic
+    telling = terms.where(marked).withColumn("ratio", ratio)
     best = telling.orderBy(F.desc("ratio"), "term").limit(max_terms).toArrow()
     significant = int((best["ratio"].to_numpy() >= 2 * log(terms.count() + 1)).sum())
     best = best[: max(significant, _LEAST_TERMS)]
