@@ -12,7 +12,7 @@ from muster.llm.jaccard import drop_near_duplicates
 from muster.llm.jobs import read_table, standard_mix, standard_tokenizer, toxicity_model
 from muster.llm.pii import redact_personal_data
 from muster.llm.toxicity import drop_toxic
-from muster.store.scratch import materialize
+from muster.store.scratch import scratch_path, scratch_scope
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,5 +54,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's documents. Each result is written to the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result = scratch_path(spark)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
