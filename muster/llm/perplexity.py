@@ -16,7 +16,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muster.llm.arrays import (
@@ -216,11 +216,9 @@ def judge_quality(docs: DataFrame, models: LanguageModels, quantile: float = 0.9
     """
     step = F.ceil(F.log2("perplexity") * _STEPS_PER_BIT)
     scored = materialize(perplexities(docs, models).withColumn("step", step))
-    steps = scored.where(F.col("step").isNotNull()).groupBy("lang", "step").count()
-    language = Window.partitionBy("lang")
-    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    reached = steps.withColumn("share", share).where(F.col("share") >= quantile)
-    limits = materialize(reached.groupBy("lang").agg(F.min("step").alias("limit")))
+    # Each task counts its rows per step, and only those few counts are merged.
+    limit = F.expr(f"percentile_disc({float(quantile)}) WITHIN GROUP (ORDER BY step)")
+    limits = materialize(scored.groupBy("lang").agg(limit.alias("limit")))
     return scored.join(limits, "lang", "left").select(
         "doc_id",
         "lang",
