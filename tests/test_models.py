@@ -181,6 +181,13 @@ def test_the_forecast_carries_on_growth_and_season_and_ignores_stray_dates(spark
     assert [row[2] for row in found] == pytest.approx([0, 135, 0, 0, 0, 0, 0, 0])
 
 
+def test_the_forecast_learns_from_years_long_past(spark, make_source):
+    hires = [hire(id, "2014-05-01") for id in range(500)]
+    source = make_source(departments=[(1, "A")], hired_employees=hires)
+    forecast = [row[2] for row in sorted(rows(jobs.forecast_quarterly_hires(spark, source)))]
+    assert 0 < forecast[1] == sum(forecast) < 100
+
+
 def test_a_department_that_stopped_hiring_is_not_forecast_to_go_on(spark, make_source):
     hires = [hire(id, "2016-05-01" if id < 200 else "2017-05-01") for id in range(500)]
     source = make_source(departments=[(1, "A")], hired_employees=hires)
