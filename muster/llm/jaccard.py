@@ -3,18 +3,21 @@
 1. A sharded sketch counts n-grams over the whole corpus, which orders every set rare first. Most
    prefixes hold only n-grams that occur once, and those documents are done.
 2. Equal sets collapse into one, however many copies there are.
-3. The remaining sets are joined on their prefix n-grams. N-grams that lie in the same longest prefix
+3. The remaining sets are joined on their prefix n-grams. Those that lie in the same longest prefix
    form a group, so a set travels once per group and not once per n-gram or partner.
-4. A large group is cut into chunks, and each pair of chunks is a tile for one task. A tile reports
-   a spanning forest and counts of links, never the pairs.
+4. In a large group, the sets that are very close to one of them form a ball. Jaccard distance is a
+   metric, so the pairs within a ball need no look, and a mass of near copies takes linear time.
+5. A large group is cut into chunks, and each pair of chunks that may hold a new link is a tile for
+   one task. A tile reports a spanning forest and counts of links, never the pairs.
 """
 
 from fractions import Fraction
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.llm.arrays import (
@@ -28,14 +31,14 @@ from muster.llm.arrays import (
     to_lists,
 )
 from muster.llm.count_min import CountMin, block_bytes, deal_blocks, row_hash
-from muster.llm.prefix_join import join_tile
+from muster.llm.prefix_join import close_to_centre, join_tile, least_overlap
 from muster.llm.text import shingles, split_words
 from muster.operators.components import connected_components
 from muster.store.scratch import materialize
 
 _SETS = (
     "node bigint, doc_id bigint, row_hash bigint, size bigint, digest binary,"
-    " prefix array<bigint>, tokens binary"
+    " prefix array<bigint>, lead bigint, tokens binary"
 )
 
 # A token is an n-gram's class of rarity, four to each doubling of its count, and then its hash.
@@ -44,10 +47,12 @@ _HIGHEST_COUNT = 2**16 - 1
 
 # In sizing chunks, a small set counts as this many tokens, which bounds the pairs of a tile.
 _LEAST_TOKENS = 256
+# Fewer sets than this are not worth spreading over several tasks.
+_LEAST_CHUNK_SETS = 64
 
 
 def similar_groups(docs: DataFrame, ngram: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Link documents whose sets of ``ngram`` words have a Jaccard similarity of ``threshold`` or more.
+    """Link documents whose sets of ``ngram`` words reach a Jaccard similarity of ``threshold``.
 
     Reads ``doc_id`` and ``text`` and ignores other columns. Words are compared with A to Z in lower
     case, and a text with fewer words is one n-gram. Returns one row per input row: ``doc_id``,
@@ -58,7 +63,7 @@ def similar_groups(docs: DataFrame, ngram: int = 5, threshold: float = 0.8) -> D
     null id is carried through and never names a component that has another. An empty table gives
     no rows.
     """
-    return _grouped_rows(docs, ngram, threshold).select(
+    return _grouped_rows(docs, ngram, threshold, count_links=True).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("first.doc_id", "doc_id").alias("component_id"),
@@ -74,7 +79,7 @@ def drop_near_duplicates(
     That is the row with the smallest id, or one of them if it is repeated. The keys of the other
     rows are broadcast if they are at most ``max_broadcast_rows``, and are shuffled otherwise.
     """
-    grouped = _grouped_rows(docs, ngram, threshold).where(F.col("n_links") > 0)
+    grouped = _grouped_rows(docs, ngram, threshold, count_links=False).where(F.isnotnull("first"))
     stays = F.expr("doc_id <=> first.doc_id AND row_hash = first.row_hash").alias("stays")
     counted = grouped.groupBy(F.struct("doc_id", "row_hash").alias("key"), stays).count()
     verdicts = materialize(counted.where("NOT stays OR count > 1").drop("count"))
@@ -82,29 +87,35 @@ def drop_near_duplicates(
 
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), row_hash().alias("row_hash"))
     keyed = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    judged = keyed.join(F.broadcast(verdicts) if total <= max_broadcast_rows else verdicts, "key", "left")
+    if total <= max_broadcast_rows:
+        verdicts = F.broadcast(verdicts)
+    judged = keyed.join(verdicts, "key", "left")
     kept = judged.where(F.col("stays").isNull())
     if repeated:
         kept = kept.unionByName(judged.where("stays").dropDuplicates(["key"]))
     return kept.select("row.*")
 
 
-def _grouped_rows(docs: DataFrame, ngram: int, threshold: float) -> DataFrame:
-    """Each row's set ``size``, and for linked rows ``n_links`` and their component's ``first`` row."""
+def _grouped_rows(docs: DataFrame, ngram: int, threshold: float, count_links: bool) -> DataFrame:
+    """Each row's set ``size``; if it may have links, their number and its ``first`` relative.
+
+    Without ``count_links``, balls are twice as wide: each set need only link with the centre.
+    """
     if ngram < 1 or not 0 < threshold <= 1:
         raise ValueError("n-grams need a word, and the threshold must be above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(10**6)
     sets = materialize(_ordered_sets(docs, ngram, exact))
 
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_hash"))
-    classes = sets.where(F.col("size") > 0).groupBy("digest").agg(
+    with_words = sets.where(F.col("size") > 0)
+    classes = with_words.groupBy("digest").agg(
         F.min("node").alias("node"),
         F.count("*").alias("copies"),
         first.alias("first"),
         F.max(F.size("prefix")).alias("prefix"),
     )
     classes = materialize(classes.where("copies > 1 OR prefix > 0").drop("prefix"))
-    forest = materialize(_link(sets, classes, exact))
+    forest = materialize(_link(sets, classes, exact, (1 + exact) / 2 if count_links else exact))
 
     edges = forest.where("node != root").select(F.col("root").alias("a"), F.col("node").alias("b"))
     components = connected_components(edges).withColumnRenamed("id", "node")
@@ -121,7 +132,8 @@ def _grouped_rows(docs: DataFrame, ngram: int, threshold: float) -> DataFrame:
     )
     firsts = materialize(members.groupBy("component").agg(F.min("first").alias("first")))
     labels = materialize(members.drop("first").join(firsts, "component").drop("component"))
-    return sets.select("doc_id", "row_hash", "size", "digest").join(labels, "digest", "left")
+    grouped = sets.select("doc_id", "row_hash", "size", "digest").join(labels, "digest", "left")
+    return grouped if count_links else grouped.drop("n_links")
 
 
 def _ordered_sets(docs: DataFrame, ngram: int, threshold: Fraction) -> DataFrame:
@@ -146,7 +158,11 @@ def _distinct_ngrams(block: pa.Table, ngram: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _describe(
-    block: pa.Table, hashes: np.ndarray, offsets: np.ndarray, counts: np.ndarray, threshold: Fraction
+    block: pa.Table,
+    hashes: np.ndarray,
+    offsets: np.ndarray,
+    counts: np.ndarray,
+    threshold: Fraction,
 ) -> pa.Table:
     """A row per document. A set's tokens come along only if it may have a partner, once a block."""
     sizes, shared = np.diff(offsets), counts > 1
@@ -158,6 +174,8 @@ def _describe(
     shared_sizes = row_sums(shared, offsets)
     least_overlaps = -(-sizes * threshold.numerator // threshold.denominator)
     prefixes = np.clip(shared_sizes - least_overlaps + 1, 0, shared_sizes) * first_in_block
+    # The smaller set of a similar pair meets the other within this leading part of its prefix.
+    leads = shared_sizes - least_overlap(sizes, sizes, threshold) + 1
 
     chosen = np.flatnonzero(shared & np.repeat(prefixes > 0, sizes))
     rarity = np.searchsorted(2 ** (np.arange(1, 64) / 4), counts[chosen])
@@ -172,37 +190,102 @@ def _describe(
             "size": sizes,
             "digest": to_binary(digests.ravel(), 2 * np.arange(len(block) + 1)),
             "prefix": to_lists(tokens[ranges(token_offsets[:-1], prefixes)], offsets_of(prefixes)),
+            "lead": leads,
             "tokens": to_binary(tokens, token_offsets),
         }
     )
 
 
-def _link(sets: DataFrame, classes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Join one set of each class on its prefix tokens, and run ``join_tile`` on what meets."""
-    prefixes = sets.where(F.size("prefix") > 0).select("node", "size", "prefix")
+def _link(
+    sets: DataFrame, classes: DataFrame, threshold: Fraction, ball_threshold: Fraction
+) -> DataFrame:
+    """Rows of a ``node``, a ``root`` that it is connected with, and some of its ``links``."""
+    candidates = sets.where(F.size("prefix") > 0)
+    routes = materialize(_routes(candidates, classes))
+    tokens = candidates.select("node", "tokens")
+    groups = routes.groupBy("group").agg(_chunks(sets.sparkSession), F.count("*").alias("sets"))
+    large = materialize(groups.where("chunks > 1"))
+    balls = materialize(_balls(routes.join(large, "group"), tokens, ball_threshold))
+
+    totals = materialize(balls.groupBy("ball").agg(F.sum("copies").alias("total")))
+    within_balls = balls.join(totals, "ball").selectExpr("node", "ball", "total - copies")
+    tiles = _tiles(routes.join(balls.drop("copies"), "node", "left"), tokens, large)
+    joined = tiles.groupBy("group", "low", "high").applyInArrow(
+        lambda tile: join_tile(tile, threshold), "node bigint, root bigint, links bigint"
+    )
+    return joined.union(within_balls)
+
+
+def _routes(candidates: DataFrame, classes: DataFrame) -> DataFrame:
+    """A row for each class and group of prefix tokens that it ``joins`` on with any other."""
     length = F.least(F.size("prefix"), F.lit(2**15 - 1)).cast("long")
     label = F.shiftleft(length, 48) + F.shiftrightunsigned(F.xxhash64("node"), 16)
-    distinct = prefixes.join(classes.select("node"), "node", "left_semi").withColumn("group", label)
-    postings = distinct.select("node", "group", F.explode("prefix").alias("token"))
-
-    lists = postings.groupBy("token").agg(F.max("group").alias("group"), F.count("*").alias("sets"))
-    groups = materialize(lists.where(F.col("sets") > 1).drop("sets"))
-    joins = postings.drop("group").join(groups, "token").groupBy("node", "group")
-    routes = joins.agg(F.collect_list("token").alias("joins"))
-    routes = materialize(routes.join(prefixes.drop("prefix"), "node"))
-
-    chunk_tokens = max(block_bytes(sets.sparkSession) // 16, _LEAST_TOKENS)
-    chunks = F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_TOKENS))) / chunk_tokens)
-    cuts = routes.groupBy("group").agg(F.least(chunks, F.count("*")).alias("chunks"))
-    routes = routes.join(materialize(cuts.where("chunks > 1")), "group", "left").fillna({"chunks": 1})
-
-    tiles = (
-        routes.join(classes.select("node", "copies"), "node")
-        .join(sets.where(F.size("prefix") > 0).select("node", "tokens"), "node")
-        .withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
+    labelled = candidates.select("node", "size", "prefix", "lead", label.alias("label"))
+    distinct = labelled.join(classes.select("node", "copies"), "node")
+    postings = distinct.select("*", F.posexplode("prefix").alias("place", "token"))
+
+    leads = F.bool_or(F.col("place") < F.col("lead")).alias("leads")
+    lists = postings.groupBy("token").agg(
+        F.max("label").alias("group"), F.count("*").alias("sets"), leads
     )
-    return tiles.groupBy("group", "low", "high").applyInArrow(
-        lambda tile: join_tile(tile, threshold), "node bigint, root bigint, links bigint"
+    groups = materialize(lists.where("sets > 1 AND leads").select("token", "group"))
+    is_centre = (F.col("label") == F.col("group")).alias("is_centre")
+    joined = postings.join(groups, "token").groupBy("node", "size", "copies", "group", is_centre)
+    return joined.agg(F.collect_list("token").alias("joins"), leads)
+
+
+def _balls(routes: DataFrame, tokens: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``node`` that is close to a group's centre, with that of the largest as its ``ball``."""
+    every_chunk = F.sequence(F.lit(0), F.col("chunks") - 1)
+    own_chunk = F.array(F.pmod(F.xxhash64("node"), "chunks"))
+    chunk = F.explode(F.when(F.col("is_centre"), every_chunk).otherwise(own_chunk))
+    dealt = routes.drop("joins").join(tokens, "node").withColumn("chunk", chunk)
+
+    def close(members: pa.Table) -> pa.Table:
+        return close_to_centre(members, threshold).select(["node", "copies", "sets", "ball"])
+
+    schema = "node bigint, copies bigint, sets bigint, ball bigint"
+    found = dealt.groupBy("group", "chunk").applyInArrow(close, schema)
+    largest = F.max(F.struct("sets", "ball"))["ball"]
+    return found.groupBy("node", "copies").agg(largest.alias("ball"))
+
+
+def _tiles(routes: DataFrame, tokens: DataFrame, large: DataFrame) -> DataFrame:
+    """Each set once for every tile ``low``, ``high`` that its ``chunk`` of a group is part of.
+
+    The sets of one ball need not meet, and neither do sets that join only beyond their leads, as
+    pages of one template do. The chunks of the fullest such circle are numbered last, and make no
+    tiles with each other.
+    """
+    routes = routes.withColumn("circle", F.coalesce("ball", F.when(~F.col("leads"), -1)))
+    in_large = routes.join(large.select("group"), "group")
+    sizes = in_large.dropna(subset="circle").groupBy("group", "circle").count()
+    most = F.max(F.struct("count", "circle"))["circle"]
+    fullest = sizes.groupBy("group").agg(most.alias("fullest"))
+    inside = F.coalesce(F.col("circle") == F.col("fullest"), F.lit(False))
+    parts = in_large.join(materialize(fullest), "group", "left").withColumn("inside", inside)
+    counted = parts.groupBy("group", "fullest", "inside").agg(_chunks(routes.sparkSession))
+    cuts = counted.groupBy("group", "fullest").agg(
+        F.sum("chunks").alias("chunks"), F.expr("sum(if(inside, 0, chunks))").alias("outer")
+    )
+
+    cut = routes.join(materialize(cuts), "group", "left").fillna(1, ["chunks", "outer"])
+    chunks, outer, spread = F.col("chunks"), F.col("outer"), F.xxhash64("node")
+    chunk = F.when(inside, outer + F.pmod(spread, chunks - outer)).otherwise(F.pmod(spread, outer))
+    partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(chunks) - 1)
+    placed = cut.where(outer > 0).join(tokens, "node").withColumn("chunk", chunk)
+    return placed.withColumn("other", F.explode(partners)).select(
+        *("group", "node", "copies", "size", "tokens", "joins", "chunk"),
+        F.coalesce("ball", -1 - F.col("node")).alias("ball"),
+        F.least("chunk", "other").alias("low"),
+        F.greatest("chunk", "other").alias("high"),
     )
+
+
+def _chunks(spark: SparkSession) -> Column:
+    """Into how many ``chunks`` to cut sets: so that a tile fits a task and all tasks get one."""
+    sets, chunk_tokens = F.count("*"), max(block_bytes(spark) // 16, _LEAST_TOKENS)
+    to_fit = F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_TOKENS))) / chunk_tokens)
+    tile_per_task = isqrt(2 * int(spark.conf.get("spark.sql.shuffle.partitions"))) + 1
+    to_share = F.least(F.ceil(sets / _LEAST_CHUNK_SETS), F.lit(tile_per_task))
+    return F.least(F.greatest(to_fit, to_share), sets).alias("chunks")

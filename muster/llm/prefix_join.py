@@ -12,10 +12,12 @@ import numpy as np
 import pyarrow as pa
 
 from muster.llm.arrays import (
+    HashIndex,
     from_binary,
     from_lists,
     owners,
     ranges,
+    row_sums,
     run_offsets,
     slices_within,
 )
@@ -31,16 +33,17 @@ def join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
 
     A row of the tile is a distinct set: its ``node`` number, its ``copies`` in the corpus, its
     ``size``, its sorted ``tokens`` that other sets may have, and the prefix tokens that it
-    ``joins`` on here. A tile whose ``low`` and ``high`` chunk differ links only sets of different
-    ``chunk``. The result has each ``node``, the ``root`` that links connect it with in this tile,
-    and the number of documents that it ``links`` to.
+    ``joins`` on here. Sets of one ``ball`` are not paired, nor are those of one ``chunk`` in a tile
+    whose ``low`` and ``high`` chunk differ. The result has each ``node``, the ``root`` that links
+    connect it with in this tile, and the number of documents that it ``links`` to.
     """
     sets, copies = _Sets(tile), tile["copies"].to_numpy()
-    chunks, across = tile["chunk"].to_numpy(), tile["low"][0] != tile["high"][0]
+    apart_in = ["ball", "chunk"] if tile["low"][0] != tile["high"][0] else ["ball"]
+    sides = [tile[name].to_numpy()[sets.owners] for name in apart_in]
     roots, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
     for left, right in sets.meetings():
-        if across:
-            apart = chunks[sets.owners[left]] != chunks[sets.owners[right]]
+        for side in sides:
+            apart = side[left] != side[right]
             left, right = left[apart], right[apart]
         a, b = sets.similar(left, right, threshold)
         np.add.at(links, a, copies[b])
@@ -50,6 +53,25 @@ def join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"node": nodes[linked], "root": nodes[roots[linked]], "links": links[linked]})
 
 
+def close_to_centre(members: pa.Table, threshold: Fraction) -> pa.Table:
+    """The sets that reach ``threshold`` with the one that ``is_centre``, and it as ``ball``."""
+    data, byte_offsets = from_binary(members["tokens"])
+    tokens, offsets, sizes = data.view(np.uint64), byte_offsets // 8, members["size"].to_numpy()
+    nodes = members["node"].to_numpy()
+    centre = np.where(members["is_centre"].to_numpy(), nodes, -1).argmax()
+    in_centre = HashIndex(tokens[offsets[centre] : offsets[centre + 1]]).find(tokens) >= 0
+    overlaps = row_sums(in_centre, offsets)
+    overlaps[centre] = sizes[centre]
+    close = members.filter(overlaps >= least_overlap(sizes, sizes[centre], threshold))
+    return close.append_column("ball", pa.repeat(nodes[centre], len(close)))
+
+
+def least_overlap(sizes: np.ndarray, other_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """How many tokens sets of these sizes must share to reach a Jaccard similarity."""
+    above, below = threshold.numerator, threshold.denominator
+    return -(-above * (sizes + other_sizes) // (above + below))
+
+
 class _Sets:
     """The tokens that at least two sets of a tile have, as entries of a set and a token's rank."""
 
@@ -95,9 +117,8 @@ class _Sets:
         self, left: np.ndarray, right: np.ndarray, threshold: Fraction
     ) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of sets that first meet at these entries and reach the threshold."""
-        above, below = threshold.numerator, threshold.denominator
         a, b = self.owners[left], self.owners[right]
-        needed = -(-above * (self._sizes[a] + self._sizes[b]) // (above + below))
+        needed = least_overlap(self._sizes[a], self._sizes[b], threshold)
         by_length = np.minimum(self._sizes[a], self._sizes[b]) >= needed
         by_position = np.minimum(self._ends[a] - left, self._ends[b] - right) >= needed
         alive = np.flatnonzero(by_length & by_position)

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from muster.llm import jobs
+from muster.llm import jaccard, jobs
 from muster.llm.jaccard import drop_near_duplicates, similar_groups
 from tests.llm.corpora import ODD_ROWS, as_rows, documents, prose, stated_result
 from tests.support import assert_same_rows, rows
@@ -69,6 +69,27 @@ def test_groups_cut_into_tiles_lose_and_double_no_link(spark, corpus, ngram, thr
     )
 
 
+@pytest.mark.parametrize("kind", ["close copies", "pages of one template"])
+def test_a_hot_group_is_settled_without_pairing_its_members(spark, monkeypatch, kind):
+    tile_rows, tiles = [], jaccard._tiles
+
+    def counted(*frames):
+        tile_rows.append(tiles(*frames).count())
+        return tiles(*frames)
+
+    monkeypatch.setattr(jaccard, "_tiles", counted)
+    words = prose(Random(1), 400)
+    if kind == "close copies":
+        texts = [[*words[: n % 400], f"edit{n}", *words[n % 400 + 1 :]] for n in range(3000)]
+        expected = [(0, 2999)]
+    else:
+        texts = [words, *(words + [f"own{n}.{k}" for k in range(35)] for n in range(2999))]
+        expected = [(0, 1), (0, 2999)]
+    groups = similar_groups(documents(spark, as_rows(map(" ".join, texts))), 3, 0.9)
+    assert sorted(rows(groups.select("component_id", "n_links").distinct())) == expected
+    assert tile_rows[0] < 3100
+
+
 def test_a_pair_exactly_at_the_threshold_links_also_in_very_long_texts(spark):
     words = [f"w{n}" for n in range(100_002)]
     table = as_rows(" ".join(some) for some in (words, words[:90_002], words[10_001:]))
