@@ -109,9 +109,10 @@ def _negated(counted: Column) -> Column:
 
 def _cell(number: Column, count: Column, digest: Column, checksum: Column) -> Column:
     return F.struct(
-        number.alias("cell"), count.alias("count"), digest.alias("digest"), checksum.alias(
-            "checksum"
-        )
+        number.alias("cell"),
+        count.alias("count"),
+        digest.alias("digest"),
+        checksum.alias("checksum"),
     )
 
 
