@@ -13,7 +13,7 @@ from muster.store.versions import Store
 from tests.support import assert_same_rows, at, hire, numbered, rows, sent, write_source
 
 LONGEST = "\U0001f600" * 255
-TIME = "2021-02-01T00:00:00Z"
+TIME, PLAIN_TIME = "2021-02-01T00:00:00Z", "2021-02-01 00:00:00"
 
 ANA, BO = hire(1), hire(2, "2021-07-01", name="Bo", job_id=None)
 CY, DI = hire(3, "2020-01-01", name="Cy"), hire(4, name="Di", department_id=9, job_id=9)
@@ -44,7 +44,7 @@ TABLES = {
         (2, at("2023-01-02"), b"4,Alpha", None, b"same"),
     ],
     "department_lines": numbered("1,Alpha"),
-    "job_lines": numbered("3,Clerk"),
+    "job_lines": numbered("9,Clerk"),
     "hire_lines": numbered(f"7,Gu,{TIME},1,1\n \nbroken"),
 }
 
@@ -103,6 +103,66 @@ EXPECTED = {
     "split_into_batches": [(1, f"7,Gu,{TIME},1,1", 1, 1), (3, "broken", 1, 2)],
     "repeated_uploads": [(2, 1, 1, False)],
     "check_dimension_ids": [(1, "jobs", 1, "id", "job"), (1, "jobs", 3, "x", "")],
+    "accept_hires": [(1, *hire(7, name="Gu")), (2, *hire(7, name="Gu"))],
+    "repair_rejected_hires": [(3, *hire(8, name="Ha"), True, False)],
+    "clean_missing_values": [
+        (1, "7", "Gu", TIME, "1", "1"),
+        (2, "7.0", "Gu", TIME, "1", "1"),
+        (3, "8", "Ha", f" {TIME},", "1", "1"),
+        (4, "x", "", TIME, "1", ""),
+    ],
+    "normalize_date_columns": [
+        (1, "7", "Gu", PLAIN_TIME, "1", "1"),
+        (2, "7.0", "Gu", PLAIN_TIME, "1", "1"),
+        (3, "8", "Ha", PLAIN_TIME, "1", "1"),
+        (4, "x", None, PLAIN_TIME, "1", "NA"),
+        (5, None, "NA", None, "", None),
+    ],
+    "coerce_timestamps": [
+        *[(row_no, at(PLAIN_TIME), 2021, 1, 2) for row_no in (1, 2, 4)],
+        *[(row_no, None, None, None, None) for row_no in (3, 5)],
+    ],
+    "profile_staged_columns": [
+        ("id", 1, 4, 3, 0, 3, "7", 1),
+        ("name", 2, 2, 0, 0, 2, "Gu", 2),
+        ("datetime", 1, 2, 0, 3, 22, TIME, 3),
+        ("department_id", 1, 1, 4, 0, 1, "1", 4),
+        ("job_id", 2, 1, 3, 0, 1, "1", 3),
+    ],
+    "check_upload_files": [
+        (1, "departments", "ok", 1, True),
+        (1, "jobs", "ok", 3, True),
+        (1, "hired_employees", "ok", 1, True),
+        (2, "departments", "ok", 1, False),
+        (2, "jobs", "missing", None, False),
+        (2, "hired_employees", "ok", 1, False),
+    ],
+    "scan_upload_files": [(upload_id, 1, "same", *[None] * 4) for upload_id in (1, 2)],
+    "scan_hire_csv": [(1, "7", "Gu", TIME, "1", "1", False), (3, "broken", *[None] * 4, False)],
+    "delivery_dry_run": [
+        (1, "insert", 7, None),
+        (2, "blank", None, None),
+        (3, "rejected", None, None),
+    ],
+    "resolve_orphans": [("departments", 9, 1, 1, None), ("jobs", 9, 2, 2, "Clerk")],
+    "quarterly_hires_all_years": [(year, "Alpha", "Analyst", 1, 0, 0, 0) for year in (2020, 2021)],
+    "departments_above_average_by_year": [(2021, 1, "Alpha", 2, 1.5, 1)],
+    "compare_average_rules": [
+        (1, "Alpha", 2, 1, True, False, True, False),
+        (2, "", 1, 0, False, False, False, True),
+        (3, "Idle", 0, 0, False, False, False, True),
+    ],
+    "quarterly_hiring_growth": [
+        (1, 2020, 1, 1, 1, None, None),
+        (1, 2020, 2, 0, 1, -1.0, None),
+        (1, 2020, 3, 0, 1, None, None),
+        (1, 2020, 4, 0, 1, None, None),
+        (1, 2021, 1, 1, 2, None, 0.0),
+        (1, 2021, 2, 0, 2, -1.0, None),
+        (1, 2021, 3, 1, 3, None, None),
+        (2, 2021, 1, 1, 1, None, None),
+    ],
+    "allocate_orphan_hires": [(1, 1, 1, 2.0)],
 }
 
 WRITERS = """
