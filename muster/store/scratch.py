@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from muster.store.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A local property belongs to one thread and to the threads that it starts.
 _SCOPE_PROPERTY = "muster.scratchScope"
@@ -47,6 +48,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle output of each of the block's actions as soon as it ends.
+
+    Otherwise that output stays until a garbage collection, and a chain of ``materialize`` needs
+    disk for all its steps at once. The setting belongs to the session, so other threads see it too.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may name none."""
     context = spark.sparkContext
