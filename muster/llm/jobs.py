@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from muster.llm.bpe import Tokenizer, encode_texts
 from muster.llm.extraction import extract_main_text
 from muster.llm.jaccard import similar_groups
+from muster.llm.language_models import fit_language_models
 from muster.llm.mixing import Mix, cycling_weights, plan_mix, prose_share
-from muster.llm.perplexity import fit_language_models, judge_quality
+from muster.llm.perplexity import judge_quality
 from muster.llm.pii import find_personal_data
 from muster.llm.substrings import remove_repeated_passages
 from muster.llm.top_k import quantize, top_inner_products

@@ -1,85 +1,107 @@
 """The arithmetic of interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
 N-grams are the columns of a matrix of word ids, with the predicted word in the last row. Those
-that share the word before it form a closed set: their continuation counts and the totals of their
-contexts follow from that set alone, for every order above the first.
+that share the ``k`` words before it form a closed set: their continuation counts and the totals of
+their contexts follow from that set alone, for every order above ``k``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 import numpy as np
 
 from muster.llm.arrays import HashIndex, mix
 
+# Distinct n-grams of one order, and their counts.
+Counted = tuple[np.ndarray, np.ndarray]
+
+TALLY_LENGTH = 6
+
 # The discounts of counts 0, 1, 2 and 3 or more where too little text gives no estimate.
 _FALLBACK_DISCOUNTS = np.array([0.0, 0.5, 1.0, 1.5])
 
 
 def ngram_keys(ngrams: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each n-gram."""
-    keys = np.zeros(ngrams.shape[1], np.uint64)
-    for words in ngrams:
-        keys = mix(keys + words)
+    keys = mix(ngrams[0])
+    for words in ngrams[1:]:
+        keys = _extended(keys, words)
     return keys
 
 
-def adjusted_counts(
-    ngrams: np.ndarray, counts: np.ndarray | None = None
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The distinct n-grams of each order from the highest down to 1, with their counts.
+def distinct(ngrams: np.ndarray, counts: np.ndarray | None = None) -> Counted:
+    """Add up the counts of equal n-grams. The result's order does not depend on the input's."""
+    keys, groups = np.unique(ngram_keys(ngrams), return_inverse=True)
+    examples = np.empty(len(keys), np.int64)
+    examples[groups] = np.arange(len(groups))
+    return ngrams.take(examples, axis=1), np.bincount(groups, counts).astype(np.int64)
+
 
-    The highest order counts occurrences. A lower one counts the distinct words seen before it.
+def adjusted_counts(ngrams: np.ndarray, counts: np.ndarray, lowest: int) -> list[Counted]:
+    """The n-grams of each order from the given one down to ``lowest``.
+
+    The given order keeps its counts. A lower one counts the distinct words seen before it.
     """
-    while len(ngrams):
-        keys, groups = np.unique(ngram_keys(ngrams), return_inverse=True)
-        examples = np.empty(len(keys), np.int64)
-        examples[groups] = np.arange(len(groups))
-        ngrams = ngrams[:, examples]
-        yield ngrams, np.bincount(groups, counts).astype(np.int64)
-        ngrams, counts = ngrams[1:], None
+    orders = [distinct(ngrams, counts)]
+    for _ in range(len(ngrams) - lowest):
+        orders.append(distinct(orders[-1][0][1:]))
+    return orders
 
 
 def tally(counts: np.ndarray) -> np.ndarray:
-    """How many of the counts are 1, 2, 3 and 4."""
-    return np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
+    """How many of the counts are 1, 2, 3, 4 and more, and their sum. Tallies of shards add up."""
+    return np.append(np.bincount(np.minimum(counts, 5), minlength=6)[1:], counts.sum())
 
 
-def discounts_from(tallied: np.ndarray) -> np.ndarray:
-    """What is taken off a count of 0, 1, 2, and 3 or more, given the ``tally`` of a whole order."""
-    if not tallied.all():
-        return _FALLBACK_DISCOUNTS
-    counts, y = np.arange(1, 4), tallied[0] / (tallied[0] + 2 * tallied[1])
-    discounts = counts - (counts + 1) * y * tallied[1:] / tallied[:-1]
-    return np.append(0.0, discounts) if (discounts > 0).all() else _FALLBACK_DISCOUNTS
+class Smoothing:
+    """What all shards of a model share, given the ``tally`` of each whole order from 1 up."""
+
+    def __init__(self, tallies: np.ndarray):
+        self._discounts = [_discounts_from(tallied[:4]) for tallied in tallies]
+        words, self._continuations = tallies[0, :-1], tallies[0, -1]
+        # What is taken off the known words is shared equally by them and the unknown word.
+        self._equal_share = self.taken(1, np.arange(1, 6)) @ words / (words.sum() + 1)
 
+    def taken(self, order: int, counts: np.ndarray) -> np.ndarray:
+        """The discount of each count of an order."""
+        return self._discounts[order - 1][np.minimum(counts, 3)]
 
-def unigram_probabilities(continuations: np.ndarray) -> np.ndarray:
-    """The lowest order, interpolated with equal chances for all words."""
-    if not continuations.any():
-        return np.full(len(continuations), 1 / len(continuations))
-    taken = discounts_from(tally(continuations))[np.minimum(continuations, 3)]
-    return (continuations - taken + taken.mean()) / continuations.sum()
+    def word_chances(self, counts: np.ndarray) -> np.ndarray:
+        """The probabilities of words with these continuation counts; an unknown word has none."""
+        return (counts - self.taken(1, counts) + self._equal_share) / self._continuations
 
 
 class HigherOrders:
-    """Orders 2 and up for a closed set of n-grams, given their ``discounts``, highest first."""
+    """The ``adjusted_counts`` of a closed set of n-grams, as tables of probabilities."""
 
-    def __init__(self, ngrams: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        self._orders = []
-        for discount, (ngrams, counts) in zip(discounts, adjusted_counts(ngrams, counts)):
+    def __init__(self, orders: Sequence[Counted], smoothing: Smoothing):
+        self._tables = []
+        for ngrams, counts in reversed(orders):
             contexts, members = np.unique(ngram_keys(ngrams[:-1]), return_inverse=True)
-            taken, totals = discount[np.minimum(counts, 3)], np.bincount(members, counts)
+            taken, totals = smoothing.taken(len(ngrams), counts), np.bincount(members, counts)
             # The appended values serve n-grams and contexts that were never seen.
             shares = np.append((counts - taken) / totals[members], 0.0)
             leftovers = np.append(np.bincount(members, taken) / totals, 1.0)
-            tables = HashIndex(ngram_keys(ngrams)), shares, HashIndex(contexts), leftovers
-            self._orders.insert(0, tables)
+            seen = HashIndex(ngram_keys(ngrams))
+            self._tables.append((len(ngrams), seen, shares, HashIndex(contexts), leftovers))
 
-    def probabilities(self, ngrams: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
-        """The chance of each n-gram's last word after the others, given its chance by itself."""
-        chances = unigrams
-        for order, (seen, shares, contexts, leftovers) in enumerate(self._orders, 2):
+    def probabilities(self, ngrams: np.ndarray, below: np.ndarray) -> np.ndarray:
+        """The chance of each n-gram's last word, given its chance under the orders ``below``."""
+        chances = below
+        for order, seen, shares, contexts, leftovers in self._tables:
             context = ngram_keys(ngrams[-order:-1])
-            own = shares[seen.find(mix(context + ngrams[-1]))]
+            own = shares[seen.find(_extended(context, ngrams[-1]))]
             chances = own + leftovers[contexts.find(context)] * chances
         return chances
+
+
+def _extended(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(keys + words.view(np.uint64))
+
+
+def _discounts_from(tallied: np.ndarray) -> np.ndarray:
+    """What is taken off a count of 0, 1, 2, and 3 or more, given how many counts are 1 to 4."""
+    if not tallied.all():
+        return _FALLBACK_DISCOUNTS
+    counts, y = np.arange(1, 4), tallied[0] / (tallied[0] + 2 * tallied[1])
+    discounts = counts - (counts + 1) * y * tallied[1:] / tallied[:-1]
+    return np.append(0.0, discounts) if (discounts > 0).all() else _FALLBACK_DISCOUNTS

@@ -1,203 +1,69 @@
 """Document quality as perplexity under Kneser-Ney models of trusted text, one per language.
 
-The counts of orders 2 and up stay in a table that is sharded by the word before the predicted one.
-The n-grams of a corpus are joined with those shards, and their costs are summed per document.
-Only the vocabulary, its unigram probabilities and a bit filter of fixed size go to every task.
-
-A row per n-gram would shuffle many times the corpus. So n-grams travel as compressed blocks of word
-ids, with those words blanked that the filter shows cannot match. A shard in great demand is copied
-to as many tasks as it needs.
+The n-grams of a corpus are joined with the shards of the models, and their costs are summed per
+document. A row per n-gram would shuffle many times the corpus, so they travel as blocks of word
+ids. A shard in great demand is copied to as many tasks as it needs.
 """
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, replace
-from math import ceil
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from muster.llm.arrays import (
-    HashIndex,
-    from_binary,
-    from_lists,
-    offsets_of,
-    ranges,
-    row_sums,
-    run_offsets,
-    to_lists,
-)
-from muster.llm.examples import labelled_sample
-from muster.llm.kneser_ney import (
-    HigherOrders,
-    adjusted_counts,
-    discounts_from,
-    ngram_keys,
-    tally,
-    unigram_probabilities,
+from muster.llm.arrays import offsets_of, owners, row_sums, run_offsets, to_lists
+from muster.llm.language_models import (
+    SHARD_KEY,
+    LanguageModels,
+    Shard,
+    chunks_by_language,
+    shard_of,
+    typed_documents,
 )
-from muster.llm.text import chunk_slices, split_words, whole_text
-from muster.store.scratch import materialize
-
-# Ids below those of the vocabulary, which follow in falling order of frequency.
-_BLANK, _START, _END, _UNKNOWN, _FIRST_WORD = range(5)
+from muster.llm.ngram_shards import BOUNDARY, Band, Deal, read_ngrams, unpack
+from muster.llm.text import chunk_slices
+from muster.operators.merge import stack
+from muster.store.scratch import materialize, shuffles_released
 
-_FILTER_BYTES = 8 * 2**20
-
-# A task scores this many bytes of text for each trusted word in the shard that it loads.
+# A task scores this many bytes of n-grams for each trusted word in the shard that it loads.
 _SCORED_BYTES_PER_SHARD_WORD = 48
 
+# The share of rows from which the demand for each shard is estimated. It only spreads the work.
+_DEMAND_SAMPLE = 1 / 16
+
 # Costs are whole numbers of these parts of a bit, so their sums are the same in any order.
 _UNITS_PER_BIT = 2**24
 
 # Quantiles are exact for costs per word that are rounded up to this part of a bit.
 _STEPS_PER_BIT = 1024
 
-_Rows = pa.Table | pa.RecordBatch
-
-_SHARDS = (
-    "lang string, shard int, counts binary, pair_filter binary, tallies array<bigint>,"
-    " words array<struct<word: bigint, continuations: bigint>>"
-)
-_COSTS = "doc_id: bigint, variant: int, copies: bigint, predictions: bigint, cost: bigint"
 _REQUESTS = (
-    "lang string, shard int, replica int, ngrams binary, lengths binary,"
-    f" docs array<struct<{_COSTS}>>"
+    "lang string, band bigint, shard bigint, origin int, ngrams binary,"
+    " docs array<struct<doc_id: bigint, variant: int, length: bigint>>"
 )
+_COSTS = "doc_id bigint, variant int, lang string, copies bigint, predictions bigint, cost bigint"
 
 
-@dataclass(frozen=True)
-class _Language:
-    """The bounded parts of one language's model. A task is sent only those that it needs."""
-
-    order: int
-    vocabulary: HashIndex | None
-    shard_shares: np.ndarray
-    unigrams: np.ndarray | None = None
-    discounts: np.ndarray | None = None
-    pair_filter: np.ndarray | None = None
-
-    @property
-    def shards(self) -> int:
-        return len(self.shard_shares)
-
-    def ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that predicts each word and the end of each text, and the offsets per text."""
-        words = split_words(texts)
-        firsts = offsets_of(words.counts + self.order)[:-1] + self.order - 1
-        stream = np.full(len(words.starts) + len(texts) * self.order, _START, np.uint32)
-        stream[ranges(firsts, words.counts)] = self.vocabulary.find(words.hashes()) + _FIRST_WORD
-        stream[firsts + words.counts] = _END
-        predicted = ranges(firsts, words.counts + 1)
-        ngrams = np.stack([stream[predicted - back] for back in reversed(range(self.order))])
-        return ngrams, offsets_of(words.counts + 1)
-
-    def by_shard(self, ngrams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each shard with the positions of its n-grams. One after an unknown word has no shard."""
-        shards = np.where(ngrams[-2] == _UNKNOWN, self.shards, ngrams[-2] % self.shards)
-        order = np.argsort(shards.astype(np.min_scalar_type(self.shards)), kind="stable")
-        bounds = offsets_of(np.bincount(shards, minlength=self.shards))
-        return ((shard, order[bounds[shard] : bounds[shard + 1]]) for shard in range(self.shards))
-
-    def blanked(self, ngrams: np.ndarray) -> np.ndarray:
-        """Blank the outer words beyond any pair that the trusted text surely lacks."""
-        blanked = ngrams.copy()
-        for first in range(self.order - 1):
-            bits = _filter_bits(ngrams[first : first + 2], self.pair_filter.shape[1])
-            held = self.pair_filter[ngrams[first] % self.shards, bits >> 3] >> (bits & 7) & 1 > 0
-            held |= ngrams[first + 1] == _START
-            outer = slice(-1, None) if first == self.order - 2 else slice(first + 1)
-            blanked[outer] = np.where(held, blanked[outer], _BLANK)
-        return blanked
-
-
-@dataclass(frozen=True)
-class LanguageModels:
-    """The bounded parts of each language's model, and the table of all count shards."""
-
-    languages: Mapping[str, _Language]
-    counts: DataFrame
-    shard_words: int
-
-
-def fit_language_models(
-    docs: DataFrame,
-    trusted: DataFrame,
-    order: int = 3,
-    max_examples: int = 10_000,
-    max_vocabulary: int = 1_000_000,
-    shard_words: int = 500_000,
-) -> LanguageModels:
-    """Train on the ``text`` of up to ``max_examples`` documents whose ``doc_id`` is in ``trusted``.
-
-    Each ``lang`` gets its own model, with null and empty as one language. Words keep their case and
-    punctuation. Those beyond the ``max_vocabulary`` most frequent are unknown, and an unknown word
-    gets only the share that smoothing gives to every word. A shard holds the n-grams of about
-    ``shard_words`` trusted words.
-    """
-    if order < 2:
-        raise ValueError("Kneser-Ney smoothing needs an order of at least 2")
-    sample = labelled_sample(_typed(docs), trusted.select("doc_id"), max_examples)
-    languages = _vocabularies(sample, order, max_vocabulary, shard_words)
-    filter_bytes = ceil(_FILTER_BYTES / max(sum(one.shards for one in languages.values()), 16))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, rows in _chunks_by_language(batches):
-            if lang in languages:
-                yield _partial_counts(lang, languages[lang], rows["text"])
-
-    parts = sample.mapInArrow(count, "lang string, shard int, counts binary")
-    shards = parts.groupBy("lang", "shard").applyInArrow(
-        lambda shard: _merge_counts(shard, order, filter_bytes), _SHARDS
-    )
-    shards = materialize(shards)
-    counts = shards.select("lang", "shard", "counts")
-    return LanguageModels(_smoothed(languages, shards), counts, shard_words)
-
-
-def perplexities(docs: DataFrame, models: LanguageModels) -> DataFrame:
+def perplexities(docs: DataFrame, models: LanguageModels, turns: int = 4) -> DataFrame:
     """``doc_id``, ``lang``, ``n_words`` and the ``perplexity`` of each row's whole ``text``.
 
     The end of a text is predicted like a word, so a null or empty text has a perplexity too. It is
     null, like ``n_words``, only in a language without trusted words. A null language comes back as
     empty. Null ids are carried through, repeated rows stay repeated, an empty table gives no rows,
     and other columns are ignored.
+
+    The shards are joined in ``turns``, each of which reads the corpus anew. More turns take more
+    time and less disk, as only one turn's n-grams are kept at once. The result is the same.
     """
-    languages, rows = models.languages, _typed(docs)
-    modelled = F.col("lang").isin(list(languages))
+    if turns < 1:
+        raise ValueError("scoring takes at least one turn")
+    rows, modelled = typed_documents(docs), F.col("lang").isin(list(models.layouts))
     known = rows.where(modelled)
-    sizes = dict(known.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect())
-    task_bytes = models.shard_words * _SCORED_BYTES_PER_SHARD_WORD
-    replicas = {
-        lang: (languages[lang].shard_shares * size // task_bytes + 1).astype(int).tolist()
-        for lang, size in sizes.items()
-    }
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, chunk in _chunks_by_language(batches):
-            yield from _requests(lang, languages[lang], replicas[lang], chunk)
-
-    smoothing = {
-        lang: replace(one, vocabulary=None, pair_filter=None) for lang, one in languages.items()
-    }
-
-    def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-        return _costs(smoothing[shard["lang"][0].as_py()], requests, shard)
-
-    marks = {"variant": F.hash("text"), "origin": F.spark_partition_id()}
-    requests = known.withColumns(marks).mapInArrow(ask, _REQUESTS)
-    demand = [(lang, *wanted) for lang, counts in replicas.items() for wanted in enumerate(counts)]
-    demand = docs.sparkSession.createDataFrame(demand, "lang string, shard int, replicas int")
-    counts = models.counts.join(demand, ["lang", "shard"])
-    counts = counts.withColumn("replica", F.explode(F.sequence(F.lit(0), F.col("replicas") - 1)))
-    task = ["lang", "shard", "replica"]
-    joined = requests.groupBy(task).cogroup(counts.groupBy(task))
-    costs = joined.applyInArrow(answer, f"struct<{_COSTS}, lang: string>")
-
-    sums = (F.sum(name).alias(name) for name in ("copies", "predictions", "cost"))
-    scored = costs.groupBy("doc_id", "lang", "variant").agg(*sums).select(
+    with shuffles_released(docs.sparkSession):
+        replicas = materialize(_replicas(known, models))
+        costs = [materialize(_costs(known, models, replicas, turn, turns)) for turn in range(turns)]
+    scored = _summed(stack(costs)).select(
         "doc_id",
         "lang",
         F.expr("predictions DIV copies - 1").alias("n_words"),
@@ -208,14 +74,16 @@ def perplexities(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return scored.drop("copy").unionByName(others, allowMissingColumns=True)
 
 
-def judge_quality(docs: DataFrame, models: LanguageModels, quantile: float = 0.9) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, models: LanguageModels, quantile: float = 0.9, turns: int = 4
+) -> DataFrame:
     """``perplexities`` with the ``threshold`` of each row's language, and whether to ``keep`` it.
 
     The threshold is the ``quantile`` of all the language's perplexities, rounded up by less than a
     thousandth. Rows at or below it are kept, ties included, and so are rows that have no model.
     """
     step = F.ceil(F.log2("perplexity") * _STEPS_PER_BIT)
-    scored = materialize(perplexities(docs, models).withColumn("step", step))
+    scored = materialize(perplexities(docs, models, turns).withColumn("step", step))
     # Each task counts its rows per step, and only those few counts are merged.
     limit = F.expr(f"percentile_disc({float(quantile)}) WITHIN GROUP (ORDER BY step)")
     limits = materialize(scored.groupBy("lang").agg(limit.alias("limit")))
@@ -229,165 +97,94 @@ def judge_quality(docs: DataFrame, models: LanguageModels, quantile: float = 0.9
     )
 
 
-def _typed(docs: DataFrame) -> DataFrame:
-    texts = (whole_text(name).alias(name) for name in ("lang", "text"))
-    return docs.select(F.col("doc_id").cast("long"), *texts)
-
-
-def _chunks_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    for batch in batches:
-        for lang, rows in _by_language(batch):
-            yield from ((lang, rows[chunk]) for chunk in chunk_slices(rows["text"]))
-
-
-def _by_language(rows: _Rows) -> Iterator[tuple[str, _Rows]]:
-    """The rows of each language, in their present order."""
-    numbers = pc.index_in(rows["lang"], rows["lang"].unique()).to_numpy()
-    order = np.argsort(numbers, kind="stable")
-    bounds = run_offsets(numbers[order])
-    for start, stop in zip(bounds, bounds[1:]):
-        yield rows["lang"][order[start]].as_py(), rows.take(order[start:stop])
-
-
-def _vocabularies(
-    sample: DataFrame, order: int, max_vocabulary: int, shard_words: int
-) -> dict[str, _Language]:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, rows in _chunks_by_language(batches):
-            hashes = split_words(rows["text"]).hashes().view(np.int64)
-            words, uses = np.unique(hashes, return_counts=True)
-            yield pa.record_batch(
-                {"lang": pa.repeat(lang, len(words)), "word": words, "uses": uses}
-            )
-
-    parts = sample.mapInArrow(count, "lang string, word bigint, uses bigint")
-    words = parts.groupBy("lang", "word").agg(F.sum("uses").alias("uses"))
-    frequent = words.orderBy(F.desc("uses"), "word", "lang").limit(max_vocabulary).toArrow()
-    languages = {}
-    for lang, rows in _by_language(frequent):
-        uses = rows["uses"].to_numpy()
-        shards = ceil(uses.sum() / shard_words)
-        shares = np.bincount((np.arange(len(uses)) + _FIRST_WORD) % shards, uses, shards)
-        vocabulary = HashIndex(rows["word"].to_numpy().view(np.uint64))
-        languages[lang] = _Language(order, vocabulary, shares / uses.sum())
-    return languages
-
-
-def _partial_counts(lang: str, language: _Language, texts: pa.Array) -> pa.RecordBatch:
-    ngrams, _ = language.ngrams(texts)
-    ngrams, counts = next(adjusted_counts(ngrams[:, ngrams[-1] != _UNKNOWN]))
-    counted = np.vstack([ngrams, counts])
-    blocks = [_pack(counted[:, own]) for _, own in language.by_shard(ngrams)]
-    shards = np.arange(len(blocks), dtype=np.int32)
-    return pa.record_batch({"lang": [lang] * len(blocks), "shard": shards, "counts": blocks})
-
-
-def _merge_counts(parts: pa.Table, order: int, filter_bytes: int) -> pa.Table:
-    """One row with a shard's counts, and its part of what the whole language's smoothing needs."""
-    counted = np.hstack([_unpack(block, order + 1) for block in parts["counts"]])
-    *higher, (words, continuations) = adjusted_counts(counted[:-1], counted[-1])
-    held = np.zeros(8 * filter_bytes, bool)
-    held[_filter_bits(higher[-1][0], filter_bytes)] = True
-    fields = [words[0].astype(np.int64), continuations]
-    words = pa.StructArray.from_arrays(fields, ["word", "continuations"])
-    return pa.table(
-        {
-            "lang": parts["lang"][:1],
-            "shard": parts["shard"][:1],
-            "counts": [_pack(np.vstack(higher[0]))],
-            "pair_filter": [np.packbits(held, bitorder="little").tobytes()],
-            "tallies": [np.concatenate([tally(counts) for _, counts in higher])],
-            "words": to_lists(words, np.array([0, len(words)])),
-        }
-    )
+def _requests(docs: DataFrame, models: LanguageModels, turn: int = 0, turns: int = 1) -> DataFrame:
+    """For each chunk of documents and shard of this turn, a row with the n-grams that it holds."""
+    short_ids, layouts = models.short_ids, models.layouts
 
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, rows in chunks_by_language(batches):
+            layout = layouts[lang]
+            ngrams, offsets = read_ngrams(rows["text"], short_ids[lang], layout.order)
+            texts = owners(offsets)
+            for band in (Band.WHOLE, Band.LONGER, Band.PAIRS):
+                deal = layout.deal(band, ngrams, turn, turns)
+                if count := len(deal.shards):
+                    yield pa.record_batch(
+                        {
+                            "lang": pa.repeat(lang, count),
+                            "band": pa.repeat(band.value, count),
+                            "shard": deal.shards,
+                            "origin": pa.repeat(rows["origin"][0], count),
+                            "ngrams": deal.packed(ngrams[-layout.highest(band) :]),
+                            "docs": _runs_of_documents(rows, texts[deal.positions], deal),
+                        }
+                    )
 
-def _smoothed(languages: Mapping[str, _Language], shards: DataFrame) -> dict[str, _Language]:
-    """Complete each language with its unigram probabilities, discounts and filter."""
-    words = shards.select("lang", F.inline("words")).groupBy("lang", "word")
-    totals = words.agg(F.sum("continuations").alias("continuations")).toArrow()
-    totals = dict(_by_language(totals))
-    summaries = shards.select("lang", "shard", "pair_filter", "tallies").toArrow().sort_by("shard")
-    smoothed = {}
-    for lang, own in _by_language(summaries):
-        language = languages[lang]
-        continuations = np.zeros(len(language.vocabulary) + _FIRST_WORD, np.int64)
-        if lang in totals:
-            _, ids, counts = totals[lang].columns
-            continuations[ids.to_numpy()] = counts.to_numpy()
-        tallies = from_lists(own["tallies"])[0].reshape(len(own), -1, 4).sum(axis=0)
-        smoothed[lang] = replace(
-            language,
-            unigrams=np.append(np.ones(_END), unigram_probabilities(continuations[_END:])),
-            discounts=np.array([discounts_from(tallied) for tallied in tallies]),
-            pair_filter=from_binary(own["pair_filter"])[0].reshape(len(own), -1),
-        )
-    return smoothed
-
-
-def _requests(
-    lang: str, language: _Language, replicas: list[int], rows: pa.RecordBatch
-) -> Iterator[pa.RecordBatch]:
-    """A row per shard with the n-grams of some documents. The first carries their unigram costs."""
-    ngrams, offsets = language.ngrams(rows["text"])
-    totals = {
-        "copies": np.ones(len(rows), np.int64),
-        "predictions": np.diff(offsets),
-        "cost": row_sums(_cost_of(language.unigrams[ngrams[-1]]), offsets),
-    }
-    blanked = language.blanked(ngrams)
-    blanked[-2] //= language.shards
-    for shard, own in language.by_shard(ngrams):
-        lengths = np.diff(np.searchsorted(own, offsets))
-        involved = (lengths > 0) | (shard == 0)
-        carried = {name: values * (shard == 0) for name, values in totals.items()}
-        docs = pa.record_batch({"doc_id": rows["doc_id"], "variant": rows["variant"], **carried})
-        docs = docs.filter(involved).to_struct_array()
-        yield pa.record_batch(
-            {
-                "lang": [lang],
-                "shard": np.int32([shard]),
-                "replica": np.int32([rows["origin"][0].as_py() % replicas[shard]]),
-                "ngrams": [_pack(blanked[:, own])],
-                "lengths": [_pack(lengths[None, involved])],
-                "docs": to_lists(docs, np.array([0, len(docs)])),
-            }
-        )
-
-
-def _costs(language: _Language, requests: pa.Table, shard: pa.Table) -> pa.Table:
-    """The documents of the requests, with what this shard's orders change in their costs."""
-    counted = _unpack(shard["counts"][0], language.order + 1)
-    model = HigherOrders(counted[:-1], counted[-1], language.discounts)
-    changes = [np.zeros(0, np.int64)]
-    for block, lengths in zip(requests["ngrams"], requests["lengths"]):
-        ngrams = _unpack(block, language.order)
-        ngrams[-2] = ngrams[-2] * language.shards + shard["shard"][0].as_py()
-        alone = language.unigrams[ngrams[-1]]
-        change = _cost_of(model.probabilities(ngrams, alone) / alone)
-        changes.append(row_sums(change, offsets_of(_unpack(lengths, 1)[0])))
-    docs = pa.Table.from_struct_array(requests["docs"].combine_chunks().flatten())
-    costs = docs["cost"].to_numpy() + np.concatenate(changes)
-    docs = docs.drop_columns("cost").append_column("cost", pa.array(costs))
-    return docs.append_column("lang", pa.repeat(shard["lang"][0], len(docs)))
+    marks = {"variant": F.hash("text"), "origin": F.spark_partition_id()}
+    return docs.withColumns(marks).mapInArrow(ask, _REQUESTS)
+
+
+def _runs_of_documents(rows: pa.RecordBatch, texts: np.ndarray, deal: Deal) -> pa.Array:
+    """Per shard, the documents that its n-grams come from, and how many come from each."""
+    runs = run_offsets(texts, owners(deal.offsets))
+    docs = rows.select(["doc_id", "variant"]).take(texts[runs[:-1]])
+    docs = docs.append_column("length", pa.array(np.diff(runs)))
+    return to_lists(docs.to_struct_array(), np.searchsorted(runs, deal.offsets))
 
 
-def _cost_of(chances: np.ndarray) -> np.ndarray:
-    return np.rint(np.log2(chances) * -_UNITS_PER_BIT).astype(np.int64)
+def _replicas(docs: DataFrame, models: LanguageModels) -> DataFrame:
+    """The shards that are in too great demand for one task, and how many ``replicas`` they need."""
+    sampled_bytes_per_task = models.shard_words * _SCORED_BYTES_PER_SHARD_WORD * _DEMAND_SAMPLE
+    needed = F.ceil(F.sum(F.octet_length("ngrams")) / sampled_bytes_per_task).alias("replicas")
+    requests = _requests(docs.sample(_DEMAND_SAMPLE, seed=0), models)
+    return requests.groupBy(SHARD_KEY).agg(needed).where("replicas > 1")
 
 
-def _filter_bits(pairs: np.ndarray, filter_bytes: int) -> np.ndarray:
-    return (ngram_keys(pairs) % (8 * filter_bytes)).view(np.int64)
+def _costs(
+    docs: DataFrame, models: LanguageModels, replicas: DataFrame, turn: int, turns: int
+) -> DataFrame:
+    """What the shards of this turn add to the cost of each document."""
+    layouts, smoothing = models.layouts, models.smoothing
 
+    def answer(asked: pa.Table, rows: pa.Table) -> pa.Table:
+        if not len(asked):
+            return pa.table({})
+        lang, band, _ = shard_of(asked)
+        shard = Shard(rows, band, layouts[lang], smoothing[lang])
+        chunks = (asked[chunk] for chunk in chunk_slices(asked["ngrams"]))
+        return pa.concat_tables(_score(one, shard, layouts[lang].highest(band)) for one in chunks)
 
-def _pack(matrix: np.ndarray) -> bytes:
-    """Compress rows of 32-bit numbers. Bytes of like rank lie together, as most are zero."""
-    planes = np.ascontiguousarray(matrix, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+    def by_task(rows: DataFrame, replica: Column) -> GroupedData:
+        counted = rows.join(replicas, SHARD_KEY, "left").fillna(1, ["replicas"])
+        return counted.withColumn("replica", replica).groupBy(*SHARD_KEY, "replica")
 
+    one_replica = F.col("origin") % F.col("replicas")
+    every_replica = F.explode(F.sequence(F.lit(0), F.col("replicas") - 1))
+    requests = by_task(_requests(docs, models, turn, turns), one_replica)
+    shards = by_task(models.shards.where(F.col("shard") % turns == turn), every_replica)
+    return _summed(requests.cogroup(shards).applyInArrow(answer, _COSTS))
 
-def _unpack(block: pa.Scalar, rows: int) -> np.ndarray:
-    data = block.as_py()
-    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
-    numbers = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4")
-    return numbers.reshape(rows, -1)
+
+def _score(requests: pa.Table, shard: Shard, order: int) -> pa.Table:
+    lang, band, _ = shard_of(requests)
+    ngrams, _ = unpack(requests["ngrams"], order)
+    docs = pa.Table.from_struct_array(requests["docs"].combine_chunks().flatten())
+    offsets = offsets_of(docs["length"].to_numpy())
+    costs = np.rint(np.log2(shard.factors(ngrams)) * -_UNITS_PER_BIT).astype(np.int64)
+    # An n-gram after a frequent word visits two shards, and is counted in that of its pair.
+    counted = band is not Band.LONGER
+    return pa.table(
+        {
+            "doc_id": docs["doc_id"],
+            "variant": docs["variant"],
+            "lang": pa.repeat(lang, len(docs)),
+            "copies": row_sums(ngrams[-2] == BOUNDARY, offsets),
+            "predictions": np.diff(offsets) * counted,
+            "cost": row_sums(costs, offsets),
+        }
+    )
+
+
+def _summed(costs: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("copies", "predictions", "cost"))
+    return costs.groupBy("doc_id", "lang", "variant").agg(*sums)
