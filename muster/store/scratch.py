@@ -48,6 +48,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def join_side(rows: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """``materialize`` narrow rows for a join, which broadcasts them if they count few enough."""
+    written = materialize(rows)
+    return written.hint("broadcast") if written.count() <= max_broadcast_rows else written
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle output of each of the block's actions as soon as it ends.

@@ -6,8 +6,15 @@ import pytest
 
 from muster import jobs
 from muster.session import side_by_side
-from muster.store.scratch import scratch_path, scratch_scope
-from tests.support import Stop, assert_same_rows, stop
+from muster.store.scratch import (
+    SHUFFLE_CLEANUP_SETTING,
+    join_side,
+    materialize,
+    scratch_path,
+    scratch_scope,
+    shuffles_released,
+)
+from tests.support import Stop, assert_same_rows, executed_plan, rows, stop
 
 
 def test_steps_run_at_once_and_return_in_order(spark):
@@ -37,6 +44,23 @@ def test_steps_share_the_scratch_scope_of_their_caller(spark):
     assert folder() == outside
 
 
+@pytest.mark.parametrize(("limit", "broadcast"), [(5, True), (4, False)])
+def test_a_join_side_is_broadcast_only_up_to_its_limit(spark, settings, limit, broadcast):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = spark.range(100).join(join_side(spark.range(5), limit), "id", "left_semi")
+        assert ("BroadcastHashJoin" in executed_plan(joined)) == broadcast
+        assert len(rows(joined)) == 5
+
+
+def test_written_rows_outlast_their_released_shuffle_and_the_setting_is_restored(spark):
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    with pytest.raises(Stop), shuffles_released(spark):
+        written = materialize(spark.range(6).selectExpr("id % 2 AS odd").groupBy("odd").count())
+        stop()
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == before
+    assert_same_rows(rows(written), [(0, 3), (1, 3)])
+
+
 @pytest.mark.usefixtures("tiny_tasks")
 @pytest.mark.parametrize(
     "job", [jobs.department_rosters, jobs.department_reassignments, jobs.similar_hire_pairs]
