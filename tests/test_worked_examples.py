@@ -1,5 +1,6 @@
 """Small cases whose results were worked out by hand. People and broken cells are made up."""
 
+from datetime import date
 from functools import partial
 
 import pytest
@@ -183,6 +184,43 @@ def test_job_returns_the_rows_worked_out_by_hand(spark, worked_source, job):
     assert_same_rows(rows(getattr(jobs, job)(spark, worked_source)), EXPECTED[job])
 
 
+def test_a_day_is_unusual_only_above_four_times_the_mean_of_the_28_days_before(spark, make_source):
+    intakes = [
+        (1, "2021-01-01", 35),
+        (1, "2021-01-29", 5),  # Exactly four times 35 / 28.
+        (1, "2021-01-30", 5),  # The first intake is 29 days ago.
+        (2, "2021-01-30", 4),
+        (9, "2021-01-30", 50),
+    ]
+    days = [(day, department) for department, day, hired in intakes for _ in range(hired)]
+    hires = [hire(id, day, department, job_id=None) for id, (day, department) in enumerate(days)]
+    source = make_source(departments=TABLES["departments"], hired_employees=hires)
+    assert_same_rows(
+        rows(jobs.unusual_hiring_days(spark, source)),
+        [(1, date(2021, 1, 1), 35, 0.0), (1, date(2021, 1, 30), 5, 5 / 28)],
+    )
+
+
+def test_ids_are_linked_through_superseded_versions_but_not_by_empty_names(spark, make_source):
+    stored = [
+        hire(1, name="Ana Gil"),
+        hire(2, name=" ANA \t gil"),
+        hire(3, "2021-03-01", name="Bo"),
+        hire(4, name="Ána Gil"),
+        hire(5, "2021-02-02", name="Ana Gil"),
+        hire(6, name=""),
+        hire(7, name=" "),
+    ]
+    batches = [
+        sent(1, hire(2, "2021-03-01", name="bo")),
+        sent(2, hire(2, name="Cy")),
+        sent(3, hire(8, name="Ana Gil", department_id=None)),
+    ]
+    source = make_source(hired_employees=stored, hire_batches=batches)
+    linked = jobs.link_hire_identities(spark, source)
+    assert_same_rows(rows(linked), [(1, 1, 3), (2, 1, 3), (3, 1, 3)])
+
+
 def test_a_second_run_leaves_every_table_of_a_kept_store_as_it_was(spark, worked_source, tmp_path):
     def run_twice(job):
         store, states = Store(spark, tmp_path / job), []
