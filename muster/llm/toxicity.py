@@ -3,6 +3,7 @@
 Toxic words are a small part of a text, so over all words the nearest example would be the one on
 the same topic. The vector space therefore has a dimension for each term that is markedly more
 common in toxic examples, and one for all terms together, which lets the cosine see their density.
+Terms are words and their stems, so an insult is known also in a form that no example has.
 
 Spark counts terms over a bounded sample of examples. The index of that sample goes to every task,
 and scoring a corpus is one pass without a shuffle.
@@ -45,6 +46,7 @@ from muster.store.scratch import materialize
 _EVIDENCE = "array<struct<doc_id: bigint, toxic: int, cosine: double>>"
 _SCORES = f"score double, predicted int, evidence {_EVIDENCE}"
 
+_STEM_LENGTH = 5
 _SIGNATURE_LENGTH = 8
 _LEAST_TERMS = 16
 # A term must be this many times as common in toxic examples. In a large sample, even the slight
@@ -161,8 +163,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and offsets of each text's folded words, a long one followed by its stem."""
     tokens = split_terms(texts)
-    return hash_spans(fold(tokens.units), tokens.starts, tokens.ends), tokens.offsets
+    has_stem = tokens.ends - tokens.starts > _STEM_LENGTH
+    starts, ends = (np.repeat(edges, has_stem + 1) for edges in (tokens.starts, tokens.ends))
+    places = offsets_of(has_stem + 1)
+    stems = places[:-1][has_stem] + 1
+    ends[stems] = starts[stems] + _STEM_LENGTH
+    return hash_spans(fold(tokens.units), starts, ends), places[tokens.offsets]
 
 
 def _without_near_copies(sample: DataFrame) -> DataFrame:

@@ -81,6 +81,12 @@ def test_an_insult_at_the_end_of_a_very_long_text_is_seen(model):
     assert model.score(pa.array([long_text]))[1].tolist() == [1]
 
 
+def test_an_insult_is_known_by_its_stem_in_forms_that_no_example_has(model):
+    clean = text(Random(2), toxic=False)
+    texts = pa.array([clean, f"{clean} blorping Gnarfs snutzed"])
+    assert model.score(texts)[1].tolist() == [0, 1]
+
+
 def test_filtering_keeps_odd_rows_and_clashing_columns(spark, corpus, model):
     docs = documents(spark, corpus[300:305] + ODD_ROWS, clashing=["score", "predicted", "row"])
     expected = [(*row, "extra", "extra", "extra") for row in corpus[301:305] + ODD_ROWS]
