@@ -29,7 +29,13 @@ from muster.llm.kneser_ney import (
 from muster.llm.ngram_shards import Band, Layout, pack, read_ngrams, unpack
 from muster.llm.text import chunk_slices, split_words, whole_text
 from muster.operators.merge import stack
-from muster.store.scratch import materialize, shuffles_released
+from muster.store.scratch import (
+    join_side,
+    materialize,
+    scratch_path,
+    scratch_scope,
+    shuffles_released,
+)
 
 SHARD_KEY = ["lang", "band", "shard"]
 
@@ -103,13 +109,16 @@ def fit_language_models(
     """
     if order < 2:
         raise ValueError("Kneser-Ney smoothing needs an order of at least 2")
-    with shuffles_released(docs.sparkSession):
-        ids = materialize(trusted.select("doc_id").distinct())
+    spark = docs.sparkSession
+    path = scratch_path(spark)
+    with scratch_scope(spark), shuffles_released(spark):
+        ids = join_side(trusted.select("doc_id").distinct())
         texts = typed_documents(docs).join(ids, "doc_id", "left_semi").drop("doc_id")
         short_ids, layouts = _lay_out(texts, order, shard_words, max_short_ids)
         counted = _count_down(texts, short_ids, layouts)
         smoothing = _smoothing(counted, order)
-        shards = _answer_up(counted.drop("tallies"), layouts, smoothing)
+        _answer_up(counted.drop("tallies"), layouts, smoothing).write.parquet(path)
+    shards = spark.read.schema(_ROWS).parquet(path)
     return LanguageModels(short_ids, layouts, smoothing, shards, shard_words)
 
 

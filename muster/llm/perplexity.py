@@ -24,7 +24,7 @@ from muster.llm.language_models import (
 from muster.llm.ngram_shards import BOUNDARY, Band, Deal, read_ngrams, unpack
 from muster.llm.text import chunk_slices
 from muster.operators.merge import stack
-from muster.store.scratch import materialize, shuffles_released
+from muster.store.scratch import join_side, materialize, shuffles_released
 
 # A task scores this many bytes of n-grams for each trusted word in the shard that it loads.
 _SCORED_BYTES_PER_SHARD_WORD = 48
@@ -61,7 +61,7 @@ def perplexities(docs: DataFrame, models: LanguageModels, turns: int = 4) -> Dat
     rows, modelled = typed_documents(docs), F.col("lang").isin(list(models.layouts))
     known = rows.where(modelled)
     with shuffles_released(docs.sparkSession):
-        replicas = materialize(_replicas(known, models))
+        replicas = join_side(_replicas(known, models))
         costs = [materialize(_costs(known, models, replicas, turn, turns)) for turn in range(turns)]
     scored = _summed(stack(costs)).select(
         "doc_id",
