@@ -27,7 +27,7 @@ from muster.llm.kneser_ney import (
     tally,
 )
 from muster.llm.ngram_shards import Band, Layout, pack, read_ngrams, unpack
-from muster.llm.text import chunk_slices, split_words, whole_text
+from muster.llm.text import CHUNK_BYTES, chunk_slices, split_words, whole_text
 from muster.operators.merge import stack
 from muster.store.scratch import (
     join_side,
@@ -128,11 +128,13 @@ def typed_documents(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), *texts)
 
 
-def chunks_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """Chunks of whole rows of one ``lang`` each."""
+def chunks_by_language(
+    batches: Iterator[pa.RecordBatch], size: int = CHUNK_BYTES
+) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Chunks of whole rows of one ``lang`` each, with about ``size`` bytes of text."""
     for batch in batches:
         for lang, positions in _by_language(batch["lang"]):
-            for chunk in chunk_slices(batch["text"].take(positions)):
+            for chunk in chunk_slices(batch["text"].take(positions), size):
                 yield lang, batch.take(positions[chunk])
 
 

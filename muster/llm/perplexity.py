@@ -1,8 +1,10 @@
 """Document quality as perplexity under Kneser-Ney models of trusted text, one per language.
 
 The n-grams of a corpus are joined with the shards of the models, and their costs are summed per
-document. A row per n-gram would shuffle many times the corpus, so they travel as blocks of word
-ids. A shard in great demand is copied to as many tasks as it needs.
+document. A row per n-gram would shuffle many times the corpus, so a block of documents sends each
+shard one row of packed word ids and gets one row of packed costs back. On that way a document is
+known only by its place in the block; its id travels once, in the block's roster. A shard in great
+demand is copied to as many tasks as it needs.
 """
 
 from collections.abc import Iterator
@@ -11,8 +13,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-
-from muster.llm.arrays import offsets_of, owners, row_sums, run_offsets, to_lists
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from muster.llm.arrays import (
+    from_binary,
+    offsets_of,
+    owners,
+    row_sums,
+    run_offsets,
+    to_binary,
+    to_lists,
+)
+from muster.llm.count_min import block_bytes
 from muster.llm.language_models import (
     SHARD_KEY,
     LanguageModels,
@@ -21,14 +33,17 @@ from muster.llm.language_models import (
     shard_of,
     typed_documents,
 )
-from muster.llm.ngram_shards import BOUNDARY, Band, Deal, read_ngrams, unpack
-from muster.llm.text import chunk_slices
+from muster.llm.ngram_shards import Band, Deal, pack, read_ngrams, unpack
+from muster.llm.text import CHUNK_BYTES, chunk_slices
 from muster.operators.merge import stack
 from muster.store.scratch import join_side, materialize, shuffles_released
 
 # A task scores this many bytes of n-grams for each trusted word in the shard that it loads.
 _SCORED_BYTES_PER_SHARD_WORD = 48
 
+# Blocks grow by this much text for each shard, so that the rows which they send stay large.
+_BLOCK_BYTES_PER_SHARD = 2**13
+
 # The share of rows from which the demand for each shard is estimated. It only spreads the work.
 _DEMAND_SAMPLE = 1 / 16
 
@@ -38,11 +53,20 @@ _UNITS_PER_BIT = 2**24
 # Quantiles are exact for costs per word that are rounded up to this part of a bit.
 _STEPS_PER_BIT = 1024
 
-_REQUESTS = (
-    "lang string, band bigint, shard bigint, origin int, ngrams binary,"
-    " docs array<struct<doc_id: bigint, variant: int, length: bigint>>"
-)
-_COSTS = "doc_id bigint, variant int, lang string, copies bigint, predictions bigint, cost bigint"
+# Rosters pass through the join in the one band that has no shards to score with.
+_ROSTER_BAND = Band.WORDS
+
+_ROSTER = pa.list_(pa.struct({"doc_id": pa.int64(), "variant": pa.int64(), "n_words": pa.int64()}))
+_CARRIED = {
+    "lang": pa.string(),
+    "origin": pa.int32(),
+    "block": pa.int64(),
+    "roster": _ROSTER,
+    "runs": pa.binary(),
+}
+_REQUESTS = pa.schema({**_CARRIED, "band": pa.int64(), "shard": pa.int64(), "ngrams": pa.binary()})
+_ANSWERS = pa.schema({**_CARRIED, "costs": pa.binary()})
+_COSTS = "doc_id bigint, variant bigint, n_words bigint, lang string, cost bigint"
 
 
 def perplexities(docs: DataFrame, models: LanguageModels, turns: int = 4) -> DataFrame:
@@ -63,11 +87,15 @@ def perplexities(docs: DataFrame, models: LanguageModels, turns: int = 4) -> Dat
     with shuffles_released(docs.sparkSession):
         replicas = join_side(_replicas(known, models))
         costs = [materialize(_costs(known, models, replicas, turn, turns)) for turn in range(turns)]
-    scored = _summed(stack(costs)).select(
+    # Rows that are equal in id and text are summed together, and each occurs once in every turn.
+    totals = stack(costs).groupBy("doc_id", "lang", "variant", "n_words")
+    copies = F.expr(f"count(*) DIV {turns}").alias("copies")
+    bits = F.expr("cost DIV copies") / (F.col("n_words") + 1) / _UNITS_PER_BIT
+    scored = totals.agg(F.sum("cost").alias("cost"), copies).select(
         "doc_id",
         "lang",
-        F.expr("predictions DIV copies - 1").alias("n_words"),
-        F.pow(2.0, F.col("cost") / F.col("predictions") / _UNITS_PER_BIT).alias("perplexity"),
+        "n_words",
+        F.pow(2.0, bits).alias("perplexity"),
         F.explode(F.sequence(F.lit(1), "copies")).alias("copy"),
     )
     others = rows.where(~modelled).select("doc_id", "lang")
@@ -98,38 +126,55 @@ def judge_quality(
 
 
 def _requests(docs: DataFrame, models: LanguageModels, turn: int = 0, turns: int = 1) -> DataFrame:
-    """For each chunk of documents and shard of this turn, a row with the n-grams that it holds."""
+    """Each block's roster, and for each shard of this turn a row with the n-grams that it holds."""
     short_ids, layouts = models.short_ids, models.layouts
+    shards = max((sum(layout.shards.values()) for layout in layouts.values()), default=0)
+    size = min(max(shards * _BLOCK_BYTES_PER_SHARD, CHUNK_BYTES), block_bytes(docs.sparkSession))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, rows in chunks_by_language(batches):
-            layout = layouts[lang]
+        for block, (lang, rows) in enumerate(chunks_by_language(batches, size)):
+            layout, origin = layouts[lang], rows["origin"][0].as_py()
+            sender = {"lang": lang, "origin": origin, "block": block}
             ngrams, offsets = read_ngrams(rows["text"], short_ids[lang], layout.order)
-            texts = owners(offsets)
+            yield _addressed(sender, _ROSTER_BAND, [origin], roster=_roster(rows, offsets))
+            places = owners(offsets)
             for band in (Band.WHOLE, Band.LONGER, Band.PAIRS):
                 deal = layout.deal(band, ngrams, turn, turns)
-                if count := len(deal.shards):
-                    yield pa.record_batch(
-                        {
-                            "lang": pa.repeat(lang, count),
-                            "band": pa.repeat(band.value, count),
-                            "shard": deal.shards,
-                            "origin": pa.repeat(rows["origin"][0], count),
-                            "ngrams": deal.packed(ngrams[-layout.highest(band) :]),
-                            "docs": _runs_of_documents(rows, texts[deal.positions], deal),
-                        }
-                    )
-
-    marks = {"variant": F.hash("text"), "origin": F.spark_partition_id()}
-    return docs.withColumns(marks).mapInArrow(ask, _REQUESTS)
-
-
-def _runs_of_documents(rows: pa.RecordBatch, texts: np.ndarray, deal: Deal) -> pa.Array:
-    """Per shard, the documents that its n-grams come from, and how many come from each."""
-    runs = run_offsets(texts, owners(deal.offsets))
-    docs = rows.select(["doc_id", "variant"]).take(texts[runs[:-1]])
-    docs = docs.append_column("length", pa.array(np.diff(runs)))
-    return to_lists(docs.to_struct_array(), np.searchsorted(runs, deal.offsets))
+                if len(deal.shards):
+                    packed = deal.packed(ngrams[-layout.highest(band) :])
+                    runs = _runs(places[deal.positions], deal)
+                    yield _addressed(sender, band, deal.shards, ngrams=packed, runs=runs)
+
+    # Sorted, so that a task which runs again after a loss cuts and numbers the same blocks.
+    marked = docs.withColumn("variant", F.xxhash64("text"))
+    in_order = marked.sortWithinPartitions("lang", "doc_id", "variant")
+    numbered = in_order.withColumn("origin", F.spark_partition_id())
+    return numbered.mapInArrow(ask, from_arrow_schema(_REQUESTS))
+
+
+def _addressed(
+    sender: dict[str, str | int], band: Band, shards: list[int] | np.ndarray, **content: pa.Array
+) -> pa.RecordBatch:
+    """A block's rows for some shards of a band. Columns without ``content`` are null."""
+    shared = {**sender, "band": band.value}
+    columns = {
+        field.name: pa.repeat(pa.scalar(shared.get(field.name), field.type), len(shards))
+        for field in _REQUESTS
+    }
+    return pa.record_batch({**columns, "shard": shards, **content}, _REQUESTS)
+
+
+def _roster(rows: pa.RecordBatch, offsets: np.ndarray) -> pa.Array:
+    """The list of a block's documents, given the offsets of their n-grams."""
+    words = pa.array(np.diff(offsets) - 1)
+    docs = rows.select(["doc_id", "variant"]).append_column("n_words", words)
+    return to_lists(docs.to_struct_array(), np.array([0, len(docs)]))
+
+
+def _runs(places: np.ndarray, deal: Deal) -> pa.Array:
+    """Per shard, the places of the documents that its n-grams come from, and how many from each."""
+    runs = run_offsets(places, owners(deal.offsets))
+    return pack(np.stack([places[runs[:-1]], np.diff(runs)]), np.searchsorted(runs, deal.offsets))
 
 
 def _replicas(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -150,6 +195,8 @@ def _costs(
         if not len(asked):
             return pa.table({})
         lang, band, _ = shard_of(asked)
+        if band is _ROSTER_BAND:
+            return _answered(asked, pa.nulls(len(asked), pa.binary()))
         shard = Shard(rows, band, layouts[lang], smoothing[lang])
         chunks = (asked[chunk] for chunk in chunk_slices(asked["ngrams"]))
         return pa.concat_tables(_score(one, shard, layouts[lang].highest(band)) for one in chunks)
@@ -162,29 +209,28 @@ def _costs(
     every_replica = F.explode(F.sequence(F.lit(0), F.col("replicas") - 1))
     requests = by_task(_requests(docs, models, turn, turns), one_replica)
     shards = by_task(models.shards.where(F.col("shard") % turns == turn), every_replica)
-    return _summed(requests.cogroup(shards).applyInArrow(answer, _COSTS))
+    answers = requests.cogroup(shards).applyInArrow(answer, from_arrow_schema(_ANSWERS))
+    return answers.groupBy("origin", "block").applyInArrow(_block_costs, _COSTS)
 
 
 def _score(requests: pa.Table, shard: Shard, order: int) -> pa.Table:
-    lang, band, _ = shard_of(requests)
+    """Answer each request with the cost of each of its runs."""
     ngrams, _ = unpack(requests["ngrams"], order)
-    docs = pa.Table.from_struct_array(requests["docs"].combine_chunks().flatten())
-    offsets = offsets_of(docs["length"].to_numpy())
+    (_, lengths), offsets = unpack(requests["runs"], 2)
     costs = np.rint(np.log2(shard.factors(ngrams)) * -_UNITS_PER_BIT).astype(np.int64)
-    # An n-gram after a frequent word visits two shards, and is counted in that of its pair.
-    counted = band is not Band.LONGER
-    return pa.table(
-        {
-            "doc_id": docs["doc_id"],
-            "variant": docs["variant"],
-            "lang": pa.repeat(lang, len(docs)),
-            "copies": row_sums(ngrams[-2] == BOUNDARY, offsets),
-            "predictions": np.diff(offsets) * counted,
-            "cost": row_sums(costs, offsets),
-        }
-    )
+    return _answered(requests, to_binary(row_sums(costs, offsets_of(lengths)), offsets))
+
+
+def _answered(requests: pa.Table, costs: pa.Array) -> pa.Table:
+    return requests.select(list(_CARRIED)).append_column("costs", costs)
 
 
-def _summed(costs: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("copies", "predictions", "cost"))
-    return costs.groupBy("doc_id", "lang", "variant").agg(*sums)
+def _block_costs(answers: pa.Table) -> pa.Table:
+    """A row for each document on one block's roster, with the sum of what the shards answered."""
+    docs = pa.Table.from_struct_array(answers["roster"].combine_chunks().flatten())
+    (places, _), _ = unpack(answers["runs"].drop_null(), 2)
+    costs, _ = from_binary(answers["costs"].drop_null())
+    totals = np.zeros(len(docs), np.int64)
+    np.add.at(totals, places, costs.view(np.int64))
+    lang = pa.repeat(answers["lang"][0], len(docs))
+    return docs.append_column("lang", lang).append_column("cost", pa.array(totals))
