@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muster.llm.arrays import HashIndex, from_binary, run_offsets, to_binary
+from muster.llm.count_min import block_bytes
 from muster.llm.kneser_ney import (
     TALLY_LENGTH,
     Counted,
@@ -27,7 +28,7 @@ from muster.llm.kneser_ney import (
     tally,
 )
 from muster.llm.ngram_shards import Band, Layout, pack, read_ngrams, unpack
-from muster.llm.text import CHUNK_BYTES, chunk_slices, split_words, whole_text
+from muster.llm.text import CHUNK_BYTES, batches_within, chunk_slices, split_words, whole_text
 from muster.operators.merge import stack
 from muster.store.scratch import (
     join_side,
@@ -111,7 +112,7 @@ def fit_language_models(
         raise ValueError("Kneser-Ney smoothing needs an order of at least 2")
     spark = docs.sparkSession
     path = scratch_path(spark)
-    with scratch_scope(spark), shuffles_released(spark):
+    with scratch_scope(spark), shuffles_released(spark), batches_within(spark, block_bytes(spark)):
         ids = join_side(trusted.select("doc_id").distinct())
         texts = typed_documents(docs).join(ids, "doc_id", "left_semi").drop("doc_id")
         short_ids, layouts = _lay_out(texts, order, shard_words, max_short_ids)

@@ -34,7 +34,7 @@ from muster.llm.language_models import (
     typed_documents,
 )
 from muster.llm.ngram_shards import Band, Deal, pack, read_ngrams, unpack
-from muster.llm.text import CHUNK_BYTES, chunk_slices
+from muster.llm.text import CHUNK_BYTES, batches_within, chunk_slices
 from muster.operators.merge import stack
 from muster.store.scratch import join_side, materialize, shuffles_released
 
@@ -83,8 +83,8 @@ def perplexities(docs: DataFrame, models: LanguageModels, turns: int = 4) -> Dat
     if turns < 1:
         raise ValueError("scoring takes at least one turn")
     rows, modelled = typed_documents(docs), F.col("lang").isin(list(models.layouts))
-    known = rows.where(modelled)
-    with shuffles_released(docs.sparkSession):
+    known, spark = rows.where(modelled), docs.sparkSession
+    with shuffles_released(spark), batches_within(spark, block_bytes(spark)):
         replicas = join_side(_replicas(known, models))
         costs = [materialize(_costs(known, models, replicas, turn, turns)) for turn in range(turns)]
     # Rows that are equal in id and text are summed together, and each occurs once in every turn.

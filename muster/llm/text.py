@@ -2,13 +2,14 @@
 
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Texts are worked on in chunks of this size, which bounds the temporary arrays of a task.
 CHUNK_BYTES = 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
@@ -125,6 +128,21 @@ def chunk_slices(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return slices_within(pc.binary_length(texts).to_numpy() + 1, size)
 
 
+@contextmanager
+def batches_within(spark: SparkSession, size: int) -> Iterator[None]:
+    """Have the actions inside send rows to Python in batches of about ``size`` bytes.
+
+    A task holds several copies of a batch outside the Java heap. The setting belongs to the
+    session, so other threads see it too.
+    """
+    before = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, before)
+
+
 def with_text_columns(
     rows: DataFrame,
     column: str,
