@@ -53,9 +53,6 @@ _UNITS_PER_BIT = 2**24
 # Quantiles are exact for costs per word that are rounded up to this part of a bit.
 _STEPS_PER_BIT = 1024
 
-# Rosters pass through the join in the one band that has no shards to score with.
-_ROSTER_BAND = Band.WORDS
-
 _ROSTER = pa.list_(pa.struct({"doc_id": pa.int64(), "variant": pa.int64(), "n_words": pa.int64()}))
 _CARRIED = {
     "lang": pa.string(),
@@ -87,9 +84,10 @@ def perplexities(docs: DataFrame, models: LanguageModels, turns: int = 4) -> Dat
     with shuffles_released(spark), batches_within(spark, block_bytes(spark)):
         replicas = join_side(_replicas(known, models))
         costs = [materialize(_costs(known, models, replicas, turn, turns)) for turn in range(turns)]
-    # Rows that are equal in id and text are summed together, and each occurs once in every turn.
+    # Rows equal in id and text are summed together. A turn that scores one of them lists them all.
     totals = stack(costs).groupBy("doc_id", "lang", "variant", "n_words")
-    copies = F.expr(f"count(*) DIV {turns}").alias("copies")
+    listed = (F.count_if(F.col("turn") == turn) for turn in range(turns))
+    copies = F.array_max(F.array(*listed)).alias("copies")
     bits = F.expr("cost DIV copies") / (F.col("n_words") + 1) / _UNITS_PER_BIT
     scored = totals.agg(F.sum("cost").alias("cost"), copies).select(
         "doc_id",
@@ -126,7 +124,10 @@ def judge_quality(
 
 
 def _requests(docs: DataFrame, models: LanguageModels, turn: int = 0, turns: int = 1) -> DataFrame:
-    """Each block's roster, and for each shard of this turn a row with the n-grams that it holds."""
+    """For each block of documents and shard of this turn, a row with the n-grams that it holds.
+
+    One of a block's rows also carries its ``roster``; blocks differ in which shard gets that row.
+    """
     short_ids, layouts = models.short_ids, models.layouts
     shards = max((sum(layout.shards.values()) for layout in layouts.values()), default=0)
     size = min(max(shards * _BLOCK_BYTES_PER_SHARD, CHUNK_BYTES), block_bytes(docs.sparkSession))
@@ -136,14 +137,19 @@ def _requests(docs: DataFrame, models: LanguageModels, turn: int = 0, turns: int
             layout, origin = layouts[lang], rows["origin"][0].as_py()
             sender = {"lang": lang, "origin": origin, "block": block}
             ngrams, offsets = read_ngrams(rows["text"], short_ids[lang], layout.order)
-            yield _addressed(sender, _ROSTER_BAND, [origin], roster=_roster(rows, offsets))
-            places = owners(offsets)
+            places, unsent = owners(offsets), _roster(rows, offsets)
             for band in (Band.WHOLE, Band.LONGER, Band.PAIRS):
                 deal = layout.deal(band, ngrams, turn, turns)
-                if len(deal.shards):
-                    packed = deal.packed(ngrams[-layout.highest(band) :])
-                    runs = _runs(places[deal.positions], deal)
-                    yield _addressed(sender, band, deal.shards, ngrams=packed, runs=runs)
+                if count := len(deal.shards):
+                    carries = np.arange(count) == (origin + block) % count
+                    yield _addressed(
+                        {**sender, "band": band.value},
+                        deal.shards,
+                        roster=to_lists(unsent, offsets_of(carries * len(unsent))),
+                        ngrams=deal.packed(ngrams[-layout.highest(band) :]),
+                        runs=_runs(places[deal.positions], deal),
+                    )
+                    unsent = unsent[:0]
 
     # Sorted, so that a task which runs again after a loss cuts and numbers the same blocks.
     marked = docs.withColumn("variant", F.xxhash64("text"))
@@ -153,22 +159,17 @@ def _requests(docs: DataFrame, models: LanguageModels, turn: int = 0, turns: int
 
 
 def _addressed(
-    sender: dict[str, str | int], band: Band, shards: list[int] | np.ndarray, **content: pa.Array
+    shared: dict[str, str | int], shards: np.ndarray, **content: pa.Array
 ) -> pa.RecordBatch:
-    """A block's rows for some shards of a band. Columns without ``content`` are null."""
-    shared = {**sender, "band": band.value}
-    columns = {
-        field.name: pa.repeat(pa.scalar(shared.get(field.name), field.type), len(shards))
-        for field in _REQUESTS
-    }
-    return pa.record_batch({**columns, "shard": shards, **content}, _REQUESTS)
+    """A request for each of the ``shards``, with its own ``content`` and the ``shared`` values."""
+    repeated = {name: pa.repeat(value, len(shards)) for name, value in shared.items()}
+    return pa.record_batch({**repeated, "shard": shards, **content}, _REQUESTS)
 
 
 def _roster(rows: pa.RecordBatch, offsets: np.ndarray) -> pa.Array:
-    """The list of a block's documents, given the offsets of their n-grams."""
+    """A block's documents, given the offsets of their n-grams."""
     words = pa.array(np.diff(offsets) - 1)
-    docs = rows.select(["doc_id", "variant"]).append_column("n_words", words)
-    return to_lists(docs.to_struct_array(), np.array([0, len(docs)]))
+    return rows.select(["doc_id", "variant"]).append_column("n_words", words).to_struct_array()
 
 
 def _runs(places: np.ndarray, deal: Deal) -> pa.Array:
@@ -195,8 +196,6 @@ def _costs(
         if not len(asked):
             return pa.table({})
         lang, band, _ = shard_of(asked)
-        if band is _ROSTER_BAND:
-            return _answered(asked, pa.nulls(len(asked), pa.binary()))
         shard = Shard(rows, band, layouts[lang], smoothing[lang])
         chunks = (asked[chunk] for chunk in chunk_slices(asked["ngrams"]))
         return pa.concat_tables(_score(one, shard, layouts[lang].highest(band)) for one in chunks)
@@ -210,7 +209,8 @@ def _costs(
     requests = by_task(_requests(docs, models, turn, turns), one_replica)
     shards = by_task(models.shards.where(F.col("shard") % turns == turn), every_replica)
     answers = requests.cogroup(shards).applyInArrow(answer, from_arrow_schema(_ANSWERS))
-    return answers.groupBy("origin", "block").applyInArrow(_block_costs, _COSTS)
+    costs = answers.groupBy("origin", "block").applyInArrow(_block_costs, _COSTS)
+    return costs.withColumn("turn", F.lit(turn))
 
 
 def _score(requests: pa.Table, shard: Shard, order: int) -> pa.Table:
