@@ -6,7 +6,7 @@ on their one-character deletions. Only texts that are all but equal meet in that
 grows with the input and the answer, not with the square of a block's size.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.store.scratch import materialize
@@ -14,6 +14,9 @@ from muster.store.scratch import materialize
 # The rows of one spelling are matched in tiles of about this many, spread over the tasks.
 TILE_ROWS = 256
 
+# Texts are hashed in pieces of this length, so that a deletion rehashes one piece and not all.
+_PIECE_LENGTH = 256
+
 _SIDES = ("left", "right")
 
 
@@ -42,16 +45,54 @@ def pairs_within_one_edit(rows: DataFrame) -> DataFrame:
     return _expand_to_rows(matches, matched, members.join(matched, ["block", "text"]))
 
 
+def _piece_hash(piece: Column, number: Column) -> Column:
+    return F.when(piece != "", F.xxhash64(piece, number)).otherwise(0)
+
+
+def _xor(hashes: Column) -> Column:
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, one: total.bitwiseXOR(one))
+
+
+def _deletions(spellings: DataFrame) -> DataFrame:
+    """For each character of ``pieces``, its ``place``, the hash of the ``rest``, and ``ends_run``.
+
+    A text's hash is the XOR of the ``hashes`` of its pieces. A deletion leaves the pieces before it
+    as they are and shifts those after it by one character, wherever in its own piece it lies.
+    """
+    pieces, number, wide, at = (F.col(name) for name in ("pieces", "number", "wide", "at"))
+
+    def with_next_character(piece: Column, place: Column) -> Column:
+        return F.concat_ws("", piece, F.left(F.get(pieces, place + 1), F.lit(1)))
+
+    def shifted_hash(piece: Column, place: Column) -> Column:
+        return _piece_hash(F.substr(with_next_character(piece, place), F.lit(2)), place)
+
+    by_piece = spellings.withColumn("shifted", F.transform(pieces, shifted_hash)).select(
+        "*", F.posexplode_outer(F.transform(pieces, with_next_character)).alias("number", "wide")
+    )
+    around = F.concat(F.slice("hashes", 1, number), F.slice("shifted", number + 2, F.size(pieces)))
+    positions = F.sequence(F.lit(1), F.least(F.length(wide), F.lit(_PIECE_LENGTH)))
+    cuts = by_piece.withColumn("around", _xor(around)).withColumn("at", F.explode(positions))
+    own = _piece_hash(F.overlay(wide, F.lit(""), at, 1), number)
+    return cuts.select(
+        "spelling",
+        "block",
+        (number * _PIECE_LENGTH + at).alias("place"),
+        own.bitwiseXOR(F.col("around")).alias("rest"),
+        (F.substr(wide, at, F.lit(1)) != F.substr(wide, at + 1, F.lit(1))).alias("ends_run"),
+    )
+
+
 def _variants(spellings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Keys ``rest`` of ``left`` and ``right`` spellings. Two that are one edit apart share one."""
-    text, at = F.col("text"), F.col("at")
-    cuts = spellings.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(text))))
-    rest = F.overlay(text, F.lit(""), at, 1)
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PIECE_LENGTH}}}"), 0)
+    in_pieces = spellings.withColumn("pieces", pieces)
+    hashed = in_pieces.withColumn("hashes", F.transform("pieces", _piece_hash))
+    cuts = _deletions(hashed)
+    replaced = cuts.select("spelling", F.xxhash64("block", "place", "rest"))
     # All deletions within a run of one character are alike, so only its last one is kept.
-    ends_run = F.substr(text, at, F.lit(1)) != F.substr(text, at + 1, F.lit(1))
-    replaced = cuts.select("spelling", F.xxhash64("block", at, rest))
-    shortened = cuts.where(ends_run).select("spelling", F.xxhash64("block", rest))
-    whole = spellings.select("spelling", F.xxhash64("block", text))
+    shortened = cuts.where("ends_run").select("spelling", F.xxhash64("block", "rest"))
+    whole = hashed.select("spelling", F.xxhash64("block", _xor(F.col("hashes"))))
     # Spark's size estimate ignores that rows were multiplied, so it must not pick a broadcast.
     one = replaced.union(shortened).toDF("left", "rest").hint("merge")
     return one, replaced.union(whole).toDF("right", "rest").hint("merge")

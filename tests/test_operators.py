@@ -143,6 +143,32 @@ def test_a_long_run_of_one_letter_meets_only_once_per_letter(spark):
     assert one.join(other, "rest").count() < 3 * 2000 + 10
 
 
+def test_edits_are_found_at_every_place_of_texts_hashed_in_several_pieces(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_PIECE_LENGTH", 3)
+    text = "abb\n\N{GRINNING FACE}ccc\N{LATIN SMALL LETTER E WITH ACUTE}d"
+    edits = {
+        text[:at] + added + text[at + removed :]
+        for at in range(len(text) + 1)
+        for added in ("", "x")
+        for removed in (0, 1)
+    }
+    table = [(number, 0, edit) for number, edit in enumerate(sorted(edits))]
+    expected = [
+        (a, b, 1) for a, _, x in table for b, _, y in table if a < b and edit_distance(x, y) == 1
+    ]
+    frame = frame_of(spark, "id bigint, block int, text string", table)
+    assert_same_rows(rows(near_duplicates.pairs_within_one_edit(frame)), expected)
+
+
+def test_texts_of_a_hundred_thousand_characters_meet_on_their_deletions(spark):
+    text = "".join(Random(3).choices("abcdefgh", k=100_000))
+    spellings = [(1, 0, text), (2, 0, text[:51_200] + text[51_201:]), (3, 0, "xy" + text[2:])]
+    one, other = near_duplicates._variants(
+        frame_of(spark, "spelling int, block int, text string", spellings)
+    )
+    assert rows(one.join(other, "rest").where("left != right").drop("rest")) == [(1, 2)]
+
+
 def assert_refusals_match_a_walk(spark, stored, uploads):
     names, expected = dict(stored), []
     for upload_id, records in sorted(uploads):
