@@ -1,13 +1,17 @@
-"""Exact nearest neighbours of sparse vectors from a block-max index (Ding and Suel, 2011)."""
+"""Exact nearest neighbours of sparse vectors from an inverted index, ranked by block maxima."""
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from muster.llm.arrays import offsets_of, owners, ranges, run_offsets, slices_within
+from muster.llm.arrays import offsets_of, owners, ranges, slices_within
 
-# The postings that one step of a search may touch, which bounds its temporary arrays.
-_POSTINGS_AT_ONCE = 2**20
+# The scores and postings that one step of a search may touch, which bounds its temporary arrays.
+_SCORES_AT_ONCE = 2**22
+_POSTINGS_AT_ONCE = 2**18
+
+# From this share of the vectors on, a term costs less as a matrix row than as a posting list.
+_DENSE_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -29,22 +33,33 @@ class SparseVectors:
 
 
 class BlockMaxIndex:
-    """An inverted index whose posting lists are cut into runs, one per block of vectors.
+    """An inverted index of all terms: matrix rows for common ones, posting lists for the rest.
 
-    The largest weight of each run bounds what its term can add to any score in the block. A query
-    visits blocks from the highest bound down and stops when none can reach its k-th best score.
+    A query is first scored against all vectors in single precision. The k-th largest of the block
+    maxima is a floor for its k-th best score, and the vectors that can reach it within the rounding
+    error are scored again in double precision. So no result depends on the other queries.
     """
 
     def __init__(self, vectors: SparseVectors, n_terms: int, block_size: int = 64):
-        self._block_size, self._blocks = block_size, len(vectors) // block_size + 1
-        order = np.argsort(vectors.terms, kind="stable")
-        blocks, self._slots = np.divmod(owners(vectors.offsets)[order], block_size)
-        self._weights = vectors.weights[order]
-        keys = vectors.terms[order].astype(np.int64) * self._blocks + blocks
-        self._run_offsets = run_offsets(keys)
-        self._run_keys = keys[self._run_offsets[:-1]]
-        self._run_maxima = np.maximum.reduceat(self._weights, self._run_offsets[:-1])
-        self._term_runs = np.searchsorted(self._run_keys, np.arange(n_terms + 1) * self._blocks)
+        self._block_size, width = block_size, (len(vectors) // block_size + 1) * block_size
+        uses = np.bincount(vectors.terms, minlength=n_terms)
+        common = uses > _DENSE_SHARE * width
+        self._lines = np.where(common, np.cumsum(common) - 1, -1).astype(np.int32)
+        self._matrix = np.zeros((common.sum(), width), np.float32)
+        self._offsets = offsets_of(uses * ~common)
+        self._rows = np.empty(self._offsets[-1], np.min_scalar_type(width))
+        self._weights = np.empty(self._offsets[-1], np.float32)
+
+        free = self._offsets[:-1].copy()
+        for some in slices_within(np.diff(vectors.offsets), _POSTINGS_AT_ONCE):
+            part = vectors.take(some)
+            rows, dense = owners(part.offsets) + some.start, common[part.terms]
+            self._matrix[self._lines[part.terms[dense]], rows[dense]] = part.weights[dense]
+            order = np.flatnonzero(~dense)[np.argsort(part.terms[~dense], kind="stable")]
+            terms, counts = np.unique(part.terms[order], return_counts=True)
+            places = ranges(free[terms], counts)
+            self._rows[places], self._weights[places] = rows[order], part.weights[order]
+            free[terms] += counts
 
     def nearest(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Per query, the rows and inner products of the ``k`` best vectors, ties to earlier rows.
@@ -52,48 +67,37 @@ class BlockMaxIndex:
         Where fewer vectors share a term with the query, the rest is row -1 with product 0.
         """
         rows, products = np.full((len(queries), k), -1), np.zeros((len(queries), k))
-        costs = (np.diff(queries.offsets) + 1) * max(self._blocks, self._block_size)
-        for some in slices_within(costs, _POSTINGS_AT_ONCE):
+        for some in slices_within(np.full(len(queries), max(self._matrix.shape)), _SCORES_AT_ONCE):
             self._search(queries.take(some), rows[some], products[some])
         return rows, products
 
     def _search(self, queries: SparseVectors, rows: np.ndarray, products: np.ndarray) -> None:
-        bounds, active = self._bounds(queries), np.arange(len(queries))
-        for turn in np.argsort(-bounds, axis=1).T:
-            bound = bounds[active, turn[active]]
-            active = active[(bound > 0) & (bound >= products[active, -1])]
-            if not len(active):
-                return
-            in_block = turn[active, None] * self._block_size + np.arange(self._block_size)
-            candidates = np.hstack([rows[active], in_block])
-            scores = np.hstack([products[active], self._score(queries.take(active), turn[active])])
-            best = np.lexsort((candidates, -scores))[:, : rows.shape[1]]
-            rows[active] = np.take_along_axis(candidates, best, axis=1)
-            products[active] = np.take_along_axis(scores, best, axis=1)
-
-    def _bounds(self, queries: SparseVectors) -> np.ndarray:
-        """The most that each query can score in each block.
-
-        Bounds and scores add up their terms in the same order, so rounding cannot cross them.
-        """
-        counts = np.diff(self._term_runs)[queries.terms]
-        runs = ranges(self._term_runs[queries.terms], counts)
-        blocks = self._run_keys[runs] % self._blocks
-        return _accumulate(queries, counts, blocks, self._run_maxima[runs], self._blocks)
-
-    def _score(self, queries: SparseVectors, blocks: np.ndarray) -> np.ndarray:
-        """Each query's products with all vectors of its own one of ``blocks``."""
-        keys = queries.terms.astype(np.int64) * self._blocks + blocks[owners(queries.offsets)]
-        first, end = self._run_offsets[np.searchsorted(self._run_keys, [keys, keys + 1])]
-        postings = ranges(first, end - first)
-        slots, weights = self._slots[postings], self._weights[postings]
-        return _accumulate(queries, end - first, slots, weights, self._block_size)
-
-
-def _accumulate(
-    queries: SparseVectors, counts: np.ndarray, columns: np.ndarray, weights: np.ndarray, width: int
-) -> np.ndarray:
-    """Sum per query and column the products of each query term with its ``counts`` weights."""
-    cells = np.repeat(owners(queries.offsets) * width, counts) + columns
-    products = np.repeat(queries.weights, counts) * weights
-    return np.bincount(cells, products, len(queries) * width).reshape(len(queries), width)
+        lines, k = self._lines[queries.terms], rows.shape[1]
+        dense = np.zeros((len(queries), len(self._matrix) + 1), np.float32)
+        dense[owners(queries.offsets), lines] = queries.weights
+        for query, rough in enumerate(dense[:, :-1] @ self._matrix):
+            own = slice(*queries.offsets[query : query + 2])
+            weights, common = queries.weights[own].astype(float), lines[own] >= 0
+            listed = self._listed_products(queries.terms[own], weights)
+            found = self._candidates(listed + rough, k, common.sum())
+            parts = self._matrix[np.ix_(lines[own][common], found)] * weights[common, None]
+            scores = listed[found] + parts.sum(axis=0)
+            best = np.argsort(-scores, kind="stable")[:k]
+            rows[query, : len(best)], products[query, : len(best)] = found[best], scores[best]
+
+    def _listed_products(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the posting lists of one query's terms add to its product with each vector."""
+        starts, sums = self._offsets[terms], np.zeros(self._matrix.shape[1])
+        counts = self._offsets[terms + 1] - starts
+        for some in slices_within(counts, _POSTINGS_AT_ONCE):
+            postings = ranges(starts[some], counts[some])
+            parts = np.repeat(weights[some], counts[some])
+            parts *= self._weights.take(postings)
+            sums += np.bincount(self._rows.take(postings), parts, len(sums))
+        return sums
+
+    def _candidates(self, scores: np.ndarray, k: int, roundings: int) -> np.ndarray:
+        """The rows that may be among the ``k`` best, given how often their scores were rounded."""
+        maxima = np.maximum.reduceat(scores, np.arange(0, len(scores), self._block_size))
+        floor = np.partition(maxima, -k)[-k] if len(maxima) >= k else 0
+        return np.flatnonzero(scores > floor * (1 - 2 * (roundings + 1) * np.finfo(np.float32).eps))

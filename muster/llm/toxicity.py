@@ -1,16 +1,19 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
-Toxic words are a small part of a text, so over all words the nearest example would be the one on
-the same topic. The vector space therefore has a dimension for each term that is markedly more
-common in toxic examples, and one for all terms together, which lets the cosine see their density.
+Toxic words are a small part of a text, so by plain TF-IDF the nearest example would be the one on
+the same topic. Every term of the examples has a dimension, and weighs the more, the better it tells
+toxic examples from clean ones. A dimension for all terms lets the cosine see their density.
 Terms are words and their stems, so an insult is known also in a form that no example has.
 
-Spark counts terms over a bounded sample of examples. The index of that sample goes to every task,
-and scoring a corpus is one pass without a shuffle.
+Spark counts terms over a bounded sample of examples. Their packed counts go to every task, which
+indexes them, and scoring a corpus is one pass without a shuffle.
 """
 
+import pickle
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from math import log
 
 import numpy as np
@@ -21,13 +24,13 @@ from pyspark.sql import functions as F
 from muster.llm.arrays import (
     HashIndex,
     from_lists,
+    from_varints,
     mix,
     offsets_of,
     owners,
-    ranges,
-    row_sums,
     run_offsets,
     to_lists,
+    to_varints,
 )
 from muster.llm.block_max import BlockMaxIndex, SparseVectors
 from muster.llm.examples import labelled_sample
@@ -48,10 +51,11 @@ _SCORES = f"score double, predicted int, evidence {_EVIDENCE}"
 
 _STEM_LENGTH = 5
 _SIGNATURE_LENGTH = 8
-_LEAST_TERMS = 16
-# A term must be this many times as common in toxic examples. In a large sample, even the slight
-# leanings of everyday words are significant.
-_LEAST_LIFT = 3
+_UNPACKED_AT_ONCE = 2**17
+
+# A term's emphasis grows with this power of its significance. Many terms lean towards the toxic
+# examples by chance, and together they must not drown the few insults of a text.
+_EMPHASIS_POWER = 3
 
 # A vote weighs cosine / (distance + softening); the share of toxic examples casts a small one too.
 _SOFTENING = 0.1
@@ -60,13 +64,41 @@ _PRIOR_WEIGHT = 0.1
 
 @dataclass(frozen=True)
 class Vectorizer:
-    """Unit TF-IDF vectors with logarithmic term frequency. The last dimension is all terms."""
+    """Unit TF-IDF vectors with logarithmic term frequency. The last dimension is all terms.
+
+    A text's plain weights are scaled to be as long together as that dimension. To that, each term
+    adds its plain weight times its ``emphasis``, which lies between 0 and 1.
+    """
 
     vocabulary: HashIndex
     idf: np.ndarray
+    emphasis: np.ndarray
 
     def vectors(self, texts: pa.Array) -> SparseVectors:
         """The vector of each text; a text without terms has an empty one."""
+        return self._weighted(*self._counts(texts))
+
+    def packed(self, texts: pa.Array) -> list[pa.Array]:
+        """Each text in a few bytes a term: the gaps between its terms, and their counts."""
+        terms, counts, offsets = self._counts(texts)
+        gaps, firsts = np.diff(terms, prepend=0), offsets[:-1][np.diff(offsets) > 0]
+        gaps[firsts] = terms[firsts]
+        return [to_varints(values, offsets) for values in (gaps, counts)]
+
+    def unpacked(self, gaps: pa.ChunkedArray, counts: pa.ChunkedArray) -> SparseVectors:
+        """The vectors of ``packed`` texts."""
+        parts = [(np.zeros(0, np.int32), np.zeros(0, np.float32), np.zeros(0, int))]
+        for chunk in chunk_slices(gaps, _UNPACKED_AT_ONCE):
+            steps, offsets = from_varints(gaps[chunk])
+            sums, lengths = offsets_of(steps), np.diff(offsets)
+            terms = sums[1:] - np.repeat(sums[offsets[:-1]], lengths)
+            vectors = self._weighted(terms, from_varints(counts[chunk])[0], offsets)
+            parts.append((vectors.terms, vectors.weights, lengths))
+        terms, weights, lengths = map(np.concatenate, zip(*parts))
+        return SparseVectors(terms, weights, offsets_of(lengths))
+
+    def _counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The dimensions of each text in rising order, their counts, and the offsets of both."""
         hashes, offsets = _terms(texts)
         found, width = self.vocabulary.find(hashes), len(self.idf)
         hits = np.flatnonzero(found >= 0)
@@ -76,29 +108,56 @@ class Vectorizer:
         order = keys.argsort()
         rows, terms = np.divmod(keys[order], width)
         counts = np.concatenate([counts, np.diff(offsets)[filled]])[order]
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
-        return SparseVectors(terms, weights, np.searchsorted(rows, np.arange(len(texts) + 1)))
+        return terms, counts, np.searchsorted(rows, np.arange(len(texts) + 1))
+
+    def _weighted(
+        self, terms: np.ndarray, counts: np.ndarray, offsets: np.ndarray
+    ) -> SparseVectors:
+        rows, lasts = owners(offsets), np.repeat(offsets[1:] - 1, np.diff(offsets))
+        plain, single = (1 + np.log(counts)) * self.idf[terms], terms < len(self.vocabulary)
+        lengths = _lengths(rows, plain * single)
+        scales = np.divide(plain[lasts], lengths, out=np.ones(len(terms)), where=single)
+        weights = plain * (scales + self.emphasis[terms])
+        weights /= _lengths(rows, weights)
+        return SparseVectors(terms.astype(np.int32), weights.astype(np.float32), offsets)
 
 
 class ToxicityModel:
-    """An index of labelled examples, with votes calibrated on each example's own neighbours."""
+    """An index of labelled examples, whose votes can be calibrated."""
 
     def __init__(self, vectorizer: Vectorizer, examples: pa.Table, neighbours: int):
         self.vectorizer, self._neighbours = vectorizer, neighbours
-        terms, offsets = from_lists(examples["terms"])
-        vectors = SparseVectors(terms, from_lists(examples["weights"])[0], offsets)
-        labels = examples["toxic"].to_numpy()
-        self._prior = (labels.sum() + 1) / (len(labels) + 3)
-
-        indexed = _index_order(vectors, neighbours + 1)
-        self._ids, self._labels = examples["doc_id"].to_numpy()[indexed], labels[indexed]
-        self._index = BlockMaxIndex(vectors.take(indexed), len(vectorizer.idf))
-
-        rows, cosines = self._index.nearest(vectors, neighbours + 1)
-        itself = np.append(indexed, -1)[rows] == np.arange(len(vectors))[:, None]
+        self._packed = examples["gaps"], examples["counts"]
+        self._ids, self._labels = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy()
+        self._prior = (self._labels.sum() + 1) / (len(self._labels) + 3)
+        self._slope, self._bias = 1.0, 0.0
+
+    def __getstate__(self) -> bytes:
+        """The index is not sent to tasks; it is many times as large as the packed examples."""
+        state = {name: value for name, value in vars(self).items() if name != "_index"}
+        return zlib.compress(pickle.dumps(state), level=1)
+
+    def __setstate__(self, state: bytes) -> None:
+        vars(self).update(pickle.loads(zlib.decompress(state)))
+
+    @cached_property
+    def _index(self) -> BlockMaxIndex:
+        return BlockMaxIndex(self.vectorizer.unpacked(*self._packed), len(self.vectorizer.idf))
+
+    def calibrate(self, examples: DataFrame) -> None:
+        """Fit the scores to how the other examples vote on each of the indexed ``examples``."""
+
+        def search(texts: pa.Array) -> list[pa.Array]:
+            found = self._index.nearest(self.vectorizer.vectors(texts), count)
+            return [to_lists(values.ravel(), np.arange(len(texts) + 1) * count) for values in found]
+
+        count, schema = self._neighbours + 1, "found array<bigint>, cosines array<double>"
+        searched = with_text_columns(examples, "text", schema, search)
+        table = searched.select("doc_id", "found", "cosines").toArrow().sort_by("doc_id")
+        rows, cosines = (from_lists(column)[0].reshape(-1, count) for column in table.columns[1:])
+        itself = rows == np.arange(len(rows))[:, None]
         itself[:, -1] |= ~itself.any(axis=1)
-        self._slope, self._bias = _platt(self._log_odds(rows, cosines * ~itself), labels)
+        self._slope, self._bias = _platt(self._log_odds(rows, cosines * ~itself), self._labels)
 
     def score(self, texts: pa.Array) -> list[pa.Array | np.ndarray]:
         """The score, the predicted label and the nearest examples of each text."""
@@ -122,26 +181,21 @@ def fit_toxicity(
     labels: DataFrame,
     neighbours: int = 10,
     max_examples: int = 20_000,
-    max_terms: int = 2_000,
 ) -> ToxicityModel:
     """Learn from the ``text`` of up to ``max_examples`` documents that have a ``toxic`` label.
 
     Both frames are keyed by ``doc_id``; null ids and labels teach nothing, and an id with both
-    labels is toxic. The model holds at most ``max_examples`` vectors over ``max_terms`` terms. With
+    labels is toxic. The model holds at most ``max_examples`` vectors, over all their terms. With
     no examples at all, every text scores 1/3.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("int").alias("toxic"))
     examples = _without_near_copies(labelled_sample(texts, known.dropna(), max_examples))
-    vectorizer = _choose_terms(examples, max_terms)
-
-    def vectorize(chunk: pa.Array) -> list[pa.Array]:
-        vectors = vectorizer.vectors(chunk)
-        return [to_lists(values, vectors.offsets) for values in (vectors.terms, vectors.weights)]
-
-    schema = "terms array<bigint>, weights array<double>"
-    vectors = with_text_columns(examples, "text", schema, vectorize).drop("text")
-    return ToxicityModel(vectorizer, vectors.toArrow().sort_by("doc_id"), neighbours)
+    vectorizer = _weigh_terms(examples)
+    packed = with_text_columns(examples, "text", "gaps binary, counts binary", vectorizer.packed)
+    model = ToxicityModel(vectorizer, packed.drop("text").toArrow().sort_by("doc_id"), neighbours)
+    model.calibrate(examples)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -194,26 +248,31 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(materialize(novel.select("doc_id"))), "doc_id", "left_semi")
 
 
-def _choose_terms(examples: DataFrame, max_terms: int) -> Vectorizer:
-    """Keep the terms whose likelihood ratio passes the risk inflation criterion, 2 ln(terms)."""
+def _weigh_terms(examples: DataFrame) -> Vectorizer:
+    """Emphasise each term by how far it leans towards the toxic examples, and how surely.
+
+    A leaning counts in full once its likelihood ratio reaches the risk inflation criterion,
+    2 ln(terms). A term without emphasis keeps its plain weight.
+    """
     toxic, total = examples.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
     parts = examples.mapInArrow(_count_terms, "term bigint, toxic bigint, total bigint")
     sums = (F.sum(name).alias(name) for name in ("toxic", "total"))
-    terms = materialize(parts.groupBy("term").agg(*sums))
-
     ratio = 2 * (
         _log_likelihood(F.col("toxic"), F.col("total"))
         + _log_likelihood(toxic - F.col("toxic"), total - F.col("total"))
         - _log_likelihood(F.lit(toxic), F.lit(total))
     )
-    in_toxic, in_clean = F.col("toxic"), F.col("total") - F.col("toxic")
-    marked = in_toxic * (total - toxic) > _LEAST_LIFT * in_clean * toxic
-    telling = terms.where(marked).withColumn("ratio", ratio)
-    best = telling.orderBy(F.desc("ratio"), "term").limit(max_terms).toArrow()
-    significant = int((best["ratio"].to_numpy() >= 2 * log(terms.count() + 1)).sum())
-    best = best[: max(significant, _LEAST_TERMS)]
-    idf = 1 + np.log((total + 1) / (np.append(best["total"].to_numpy(), total) + 1))
-    return Vectorizer(HashIndex(best["term"].to_numpy().view(np.uint64)), idf)
+    table = parts.groupBy("term").agg(*sums).withColumn("ratio", ratio).toArrow()
+    # Common terms come first, which makes the gaps between the terms of a text small.
+    table = table.sort_by([("total", "descending"), ("toxic", "descending"), ("term", "ascending")])
+    terms, in_toxic, in_all, ratios = (column.to_numpy() for column in table.columns)
+
+    base_rate = toxic / (total + 1)
+    leaning = np.maximum(in_toxic / in_all - base_rate, 0) / (1 - base_rate)
+    significance = np.clip(ratios / (2 * log(len(terms) + 1)), 0, 1)
+    emphasis = np.append(leaning * significance**_EMPHASIS_POWER, 0)
+    idf = 1 + np.log((total + 1) / (np.append(in_all, total) + 1))
+    return Vectorizer(HashIndex(terms.view(np.uint64)), np.float32(idf), np.float32(emphasis))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,17 +295,9 @@ def _log_likelihood(hits: Column, trials: Column) -> Column:
     return x_log_x(hits) + x_log_x(trials - hits) - x_log_x(trials)
 
 
-def _index_order(vectors: SparseVectors, most_alike: int) -> np.ndarray:
-    """The rows to index, ordered by their most telling term so that blocks have tight bounds.
-
-    Ties go to earlier rows, so of identical vectors only the first ``most_alike`` can be found.
-    """
-    identity = row_sums(mix(vectors.weights.view(np.uint64) ^ mix(vectors.terms)), vectors.offsets)
-    leading = np.where(
-        np.diff(vectors.offsets), np.append(vectors.terms, 0)[vectors.offsets[:-1]], 0
-    )
-    order = np.lexsort((identity, leading))
-    return order[ranges(0, np.diff(run_offsets(identity[order]))) < most_alike]
+def _lengths(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each weight, the Euclidean length of its row."""
+    return np.sqrt(np.bincount(rows, weights**2))[rows]
 
 
 def _platt(log_odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

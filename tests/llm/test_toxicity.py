@@ -102,6 +102,33 @@ def test_many_near_copies_do_not_make_their_other_words_toxic(spark, corpus):
     assert model.score(pa.array([rare, f"{rare} blorp twerb"]))[1].tolist() == [0, 1]
 
 
+def test_a_copy_of_a_toxic_example_in_a_small_language_is_dropped(spark):
+    # Both languages are made up for the test. Each insult of the small one is in one example only.
+    random, common = Random(3), [f"{letter}lurg" for letter in "abcdefghijklmnopqrst"]
+    large = [prose(random, 80) + random.sample(common, 5 * (n % 5 == 0)) for n in range(300)]
+    small = [
+        [f"z{word[1:]}" for word in prose(random, 60)] + [f"q{n}x", f"q{n}y"] * (n % 5 == 0)
+        for n in range(15)
+    ]
+    table = as_rows(" ".join(words) for words in large + small[:10])
+    labels = frame_of(spark, LABELS, [(n, int(n % 5 == 0)) for n in range(310)])
+    model = fit_toxicity(documents(spark, table), labels)
+
+    toxic, clean = [small[0], small[5], small[5][2:]], small[1:5] + small[11:]
+    copies = as_rows((" ".join(words) for words in toxic + clean), first_id=1000)
+    assert_same_rows(rows(drop_toxic(documents(spark, copies), model)), copies[3:])
+    nearest, second, *_ = model.score(pa.array([copies[0][1]]))[2][0].as_py()
+    assert nearest == {"doc_id": 300, "toxic": 1, "cosine": pytest.approx(1)}
+    assert second["cosine"] < 0.9
+
+
+def test_every_example_is_its_own_nearest_whatever_else_is_in_the_batch(corpus, model):
+    texts = pa.array([row[1] for row in corpus[:300]])
+    evidence = model.score(texts)[2].to_pylist()
+    assert [found[0]["doc_id"] for found in evidence] == list(range(300))
+    assert [model.score(texts[n : n + 1])[2][0].as_py() for n in range(300)] == evidence
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), frame_of(spark, LABELS, []))
     scored = score_toxicity(documents(spark, ODD_ROWS), model)
