@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-from muster.llm.arrays import offsets_of, owners, ranges, slices_within
+from muster.llm.arrays import offsets_of, owners, ranges, slices_within, to_binary
 
 # The scores and postings that one step of a search may touch, which bounds its temporary arrays.
-_SCORES_AT_ONCE = 2**22
+_SCORES_AT_ONCE = 2**23
 _POSTINGS_AT_ONCE = 2**18
 
 # From this share of the vectors on, a term costs less as a matrix row than as a posting list.
@@ -46,11 +47,10 @@ class BlockMaxIndex:
         common = uses > _DENSE_SHARE * width
         self._lines = np.where(common, np.cumsum(common) - 1, -1).astype(np.int32)
         self._matrix = np.zeros((common.sum(), width), np.float32)
-        self._offsets = offsets_of(uses * ~common)
-        self._rows = np.empty(self._offsets[-1], np.min_scalar_type(width))
-        self._weights = np.empty(self._offsets[-1], np.float32)
-
-        free = self._offsets[:-1].copy()
+        self._counts = (uses * ~common).astype(np.int32)
+        offsets = offsets_of(self._counts)
+        listed = np.empty(offsets[-1], np.min_scalar_type(width))
+        weights, free = np.empty(offsets[-1], np.float32), offsets[:-1].copy()
         for some in slices_within(np.diff(vectors.offsets), _POSTINGS_AT_ONCE):
             part = vectors.take(some)
             rows, dense = owners(part.offsets) + some.start, common[part.terms]
@@ -58,9 +58,13 @@ class BlockMaxIndex:
             order = np.flatnonzero(~dense)[np.argsort(part.terms[~dense], kind="stable")]
             terms, counts = np.unique(part.terms[order], return_counts=True)
             places = ranges(free[terms], counts)
-            self._rows[places], self._weights[places] = rows[order], part.weights[order]
+            listed[places], weights[places] = rows[order], part.weights[order]
             free[terms] += counts
 
+        # Arrow copies a binary as a whole, where NumPy would gather posting by posting.
+        self._rows, self._weights = to_binary(listed, offsets), to_binary(weights, offsets)
+        self._row_type = listed.dtype
+
     def nearest(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Per query, the rows and inner products of the ``k`` best vectors, ties to earlier rows.
 
@@ -87,13 +91,12 @@ class BlockMaxIndex:
 
     def _listed_products(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """What the posting lists of one query's terms add to its product with each vector."""
-        starts, sums = self._offsets[terms], np.zeros(self._matrix.shape[1])
-        counts = self._offsets[terms + 1] - starts
+        counts, sums = self._counts[terms], np.zeros(self._matrix.shape[1])
         for some in slices_within(counts, _POSTINGS_AT_ONCE):
-            postings = ranges(starts[some], counts[some])
-            parts = np.repeat(weights[some], counts[some])
-            parts *= self._weights.take(postings)
-            sums += np.bincount(self._rows.take(postings), parts, len(sums))
+            parts, chosen = np.repeat(weights[some], counts[some]), pa.array(terms[some])
+            parts *= np.frombuffer(self._weights.take(chosen).buffers()[2], np.float32, len(parts))
+            rows = np.frombuffer(self._rows.take(chosen).buffers()[2], self._row_type, len(parts))
+            np.add.at(sums, rows, parts)
         return sums
 
     def _candidates(self, scores: np.ndarray, k: int, roundings: int) -> np.ndarray:

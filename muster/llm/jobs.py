@@ -119,7 +119,10 @@ def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's perplexity under models of good documents; a language's worst tenth fails."""
-    docs = read_table(spark, source, "documents")
-    trusted = read_table(spark, source, "labels").where(F.col("quality") == 1)
-    return judge_quality(docs, fit_language_models(docs, trusted), quantile=0.9)
+    """Each document's perplexity under models of good documents, and whether to keep it.
+
+    A language's worst documents fail, in the share that its labels give for bad ones.
+    """
+    docs, labels = (read_table(spark, source, name) for name in ("documents", "labels"))
+    models = fit_language_models(docs, labels.where(F.col("quality") == 1))
+    return judge_quality(docs, models, labels=labels)

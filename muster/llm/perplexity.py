@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -101,18 +101,35 @@ def perplexities(docs: DataFrame, models: LanguageModels, turns: int = 4) -> Dat
 
 
 def judge_quality(
-    docs: DataFrame, models: LanguageModels, quantile: float = 0.9, turns: int = 4
+    docs: DataFrame,
+    models: LanguageModels,
+    quantile: float = 0.9,
+    turns: int = 4,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """``perplexities`` with the ``threshold`` of each row's language, and whether to ``keep`` it.
 
     The threshold is the ``quantile`` of all the language's perplexities, rounded up by less than a
     thousandth. Rows at or below it are kept, ties included, and so are rows that have no model.
+
+    With ``labels`` of ``doc_id`` and ``quality``, a language's quantile is instead the share of its
+    labelled rows that have quality 1. Null ids and labels do not count, an id with both labels is
+    good, and a language without labelled rows keeps ``quantile``.
     """
+    if not 0 <= quantile <= 1:
+        raise ValueError("a quantile lies between 0 and 1")
     step = F.ceil(F.log2("perplexity") * _STEPS_PER_BIT)
     scored = materialize(perplexities(docs, models, turns).withColumn("step", step))
     # Each task counts its rows per step, and only those few counts are merged.
-    limit = F.expr(f"percentile_disc({float(quantile)}) WITHIN GROUP (ORDER BY step)")
-    limits = materialize(scored.groupBy("lang").agg(limit.alias("limit")))
+    counts = scored.dropna(subset="step").groupBy("lang", "step").count()
+    wanted = F.lit(float(quantile))
+    if labels is not None:
+        counts = counts.join(_good_shares(scored, labels), "lang", "left")
+        wanted = F.coalesce("good_share", wanted)
+    language = Window.partitionBy("lang")
+    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
+    reached = counts.withColumn("share", share).where(F.col("share") >= wanted)
+    limits = materialize(reached.groupBy("lang").agg(F.min("step").alias("limit")))
     return scored.join(limits, "lang", "left").select(
         "doc_id",
         "lang",
@@ -123,6 +140,13 @@ def judge_quality(
     )
 
 
+def _good_shares(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each language, the ``good_share`` of its labelled rows."""
+    good = F.max((F.col("quality") == 1).cast("int")).alias("good")
+    known = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(good)
+    return rows.join(known, "doc_id").groupBy("lang").agg(F.avg("good").alias("good_share"))
+
+
 def _requests(docs: DataFrame, models: LanguageModels, turn: int = 0, turns: int = 1) -> DataFrame:
     """For each block of documents and shard of this turn, a row with the n-grams that it holds.
 

@@ -5,8 +5,10 @@ tokens keep those labels. The field labels the rest. Its skip edges join the men
 throughout a document, whatever their case and accents, so a name that is announced once or spelled
 in an address is also found where nothing else points to it.
 
-Only tokens with a capital or a digit, or after a colon or an equals sign, can take a label. Plain
-words are fixed as no personal data and enter the graph as features of their neighbours.
+A token can take a label if it has a capital or a digit, follows a colon, an equals sign or a cue,
+or repeats in any case a part of what a cue announces in its document. Other plain words, and
+function words such as "the", are fixed as no personal data and enter the graph as features of their
+neighbours.
 """
 
 from functools import cache
@@ -22,6 +24,8 @@ from muster.llm.pii_examples import invented_examples
 from muster.llm.pii_patterns import (
     CARD_LENGTHS,
     CUES,
+    FIRM_CUES,
+    FUNCTION_WORDS,
     KINDS,
     TELLTALE_PATTERN,
     passes_luhn,
@@ -44,10 +48,14 @@ _OUTSIDE = len(KINDS)
 _EMAIL, _NAME = KINDS.index("email"), KINDS.index("name")
 
 _UPPER, _LOWER, _DIGIT, _SPACE, _JOINER, _ASSIGNS, _AT_SIGN, _OTHER = (2**bit for bit in range(8))
+_CASELESS = 2**8
 _LENGTH_CLASSES = (2, 3, 4, 5, 7, 10, 14, 20, 28)
 _LEAST_LINKED_LENGTH = 3
 _LONGEST_DIGIT_GROUP = 6
 
+# This is added to the number of a cue that is firm.
+_FIRM = 8
+
 
 def fit_tagger(annotated: DataFrame, max_examples: int = 2_000) -> SkipChainField:
     """Train on up to ``max_examples`` rows of ``text`` and its annotated ``spans``."""
@@ -146,7 +154,7 @@ class _Reading:
         self._words = hash_spans(self._folded, tokens.starts, tokens.ends)
 
         # The classes of character in each token, and in the gap after it.
-        self._classes = map_characters(tokens.units, _character_class, np.uint8)
+        self._classes = map_characters(tokens.units, _character_class, np.uint16)
         edges = np.column_stack([tokens.starts, tokens.ends]).ravel()
         self._inside, self._after = np.bitwise_or.reduceat(self._classes, edges).reshape(-1, 2).T
 
@@ -155,9 +163,12 @@ class _Reading:
         self.matches = self.placed(matches)
         self._fixed = self.token_labels(self.matches, -1)
 
+        self._in_text = self._words + mix(np.arange(len(tokens.counts)))[self._texts]
+        self._function_words = HashIndex(_phrase_hashes(FUNCTION_WORDS)).find(self._words) >= 0
+        cues = self._cues()
         marked = (self._inside & (_UPPER | _DIGIT)) | (np.roll(self._after, 1) & _ASSIGNS)
-        self.nodes = np.flatnonzero((marked > 0) | (self._fixed >= 0))
-        self._announced = self._cues()
+        self.nodes = np.flatnonzero((marked > 0) | (self._fixed >= 0) | self._cued_mentions(cues))
+        self._announced = cues[self.nodes]
         self._chains = self._chain_edges()
         self.graph = self._graph()
 
@@ -188,11 +199,10 @@ class _Reading:
         return np.stack([labels[firsts], starts, ends])
 
     def _graph(self) -> Graph:
-        nodes, tokens = self.nodes, self.tokens
-        in_text = self._words + mix(np.arange(len(tokens.counts)))[self._texts]
-        skips, mentions = self._skip_edges(in_text[nodes])
-        shapes, cues = self._shapes(self._also_plain(in_text)), self._announced
-        templates = [cues, cues + 8 * shapes, *self._surroundings(shapes)]
+        nodes = self.nodes
+        skips, mentions = self._skip_edges(self._in_text[nodes])
+        shapes, cues = self._shapes(self._also_plain(self._in_text)), self._announced
+        templates = [cues % _FIRM, cues + 2 * _FIRM * shapes, *self._surroundings(shapes)]
         features = [mix(template, seed) for seed, template in enumerate(templates)]
 
         # A cue counts in full at every mention. All else is averaged over the mentions of a token,
@@ -228,8 +238,7 @@ class _Reading:
         mention, and any two are a logarithmic number of edges apart.
         """
         nodes = self.nodes
-        lengths = (self.tokens.ends - self.tokens.starts)[nodes] - (self._inside[nodes] == _DIGIT)
-        linked = np.flatnonzero((lengths >= _LEAST_LINKED_LENGTH) & ~self._in_mail_domain())
+        linked = np.flatnonzero(self._linkable(nodes) & ~self._in_mail_domain())
         linked = linked[np.argsort(keys[linked], kind="stable")]
         counts = np.diff(run_offsets(keys[linked]))
         numbers = ranges(0, counts)
@@ -238,6 +247,11 @@ class _Reading:
         mentions[linked] = np.repeat(counts, counts)
         return np.stack([linked[later - (numbers & -numbers)[later]], linked[later]]), mentions
 
+    def _linkable(self, some: np.ndarray) -> np.ndarray:
+        """Whether tokens are long enough that an equal one is likely to mean the same."""
+        lengths, inside = self.tokens.ends[some] - self.tokens.starts[some], self._inside[some]
+        return lengths - (inside == _DIGIT) + (inside == _CASELESS) >= _LEAST_LINKED_LENGTH
+
     def _in_mail_domain(self) -> np.ndarray:
         """Whether each node lies after the at sign of an address, where it names no person."""
         labels, starts, ends = self.matches
@@ -251,7 +265,7 @@ class _Reading:
         keys, numbers = np.unique(in_text[self.nodes], return_inverse=True)
         seen = np.zeros(len(keys) + 1, bool)
         seen[HashIndex(keys).find(np.delete(in_text, self.nodes))] = True
-        return seen[numbers]
+        return seen[numbers] | self._function_words[self.nodes]
 
     def _shapes(self, also_plain: np.ndarray) -> np.ndarray:
         """Each node's classes of character, and whether it is a card number or also plain."""
@@ -261,19 +275,44 @@ class _Reading:
         for node in np.flatnonzero((inside == _DIGIT) & np.isin(lengths, CARD_LENGTHS)):
             digits = self.tokens.units[starts[node] : ends[node]]
             is_card[node] = passes_luhn("".join(map(chr, digits)))
-        return inside + 256 * is_card + 512 * also_plain
+        return inside + 512 * is_card + 1024 * also_plain
 
     def _cues(self) -> np.ndarray:
-        """One more than the label that the one or two tokens before each node announce, or 0."""
-        kinds, phrases = zip(*((kind, cue) for kind, cues in CUES.items() for cue in cues))
-        known = split_terms(pa.array(phrases))
-        bounds = known.text_offsets[:-1], known.text_offsets[1:] - 1
-        index = HashIndex(hash_spans(fold(known.units), *bounds))
-        labels = np.array([*(KINDS.index(kind) + 1 for kind in kinds), 0])
-        starts, first_in_text = self.tokens.starts, self.tokens.offsets[self._texts[self.nodes]]
-        leads = (starts[np.maximum(self.nodes - back, first_in_text)] for back in (1, 2))
-        found = [index.find(hash_spans(self._folded, lead, starts[self.nodes])) for lead in leads]
-        return labels[np.stack(found)].max(axis=0)
+        """One more than the label that the up to three tokens before each token announce, or 0."""
+        numbers = {
+            cue: KINDS.index(kind) + 1 + _FIRM * (cue in FIRM_CUES.get(kind, ()))
+            for kind, cues in CUES.items()
+            for cue in cues
+        }
+        known = split_terms(pa.array(list(numbers)))
+        words = hash_spans(fold(known.units), known.starts, known.ends)
+        last_words = HashIndex(np.unique(words[known.offsets[1:] - 1]))
+        after = np.flatnonzero(last_words.find(self._words[:-1]) >= 0) + 1
+
+        index = HashIndex(_phrase_hashes(list(numbers)))
+        starts, first_in_text = self.tokens.starts, self.tokens.offsets[self._texts[after]]
+        leads = (starts[np.maximum(after - back, first_in_text)] for back in (1, 2, 3))
+        found = [index.find(hash_spans(self._folded, lead, starts[after])) for lead in leads]
+        cues = np.zeros(len(starts), int)
+        cues[after] = np.array([*numbers.values(), 0])[np.stack(found)].max(axis=0)
+        return cues
+
+    def _cued_mentions(self, cues: np.ndarray) -> np.ndarray:
+        """Whether each token is part of what a cue announces, or repeats such a part in its text.
+
+        That runs on over capitalised neighbours, and from plain words over hyphens and underscores.
+        """
+        tokens, marked = self.tokens, self._inside & (_UPPER | _DIGIT) > 0
+        joined = np.isin(tokens.units[tokens.ends[:-1]], [ord("-"), ord("_")]) & ~marked[:-1]
+        capitalised = marked[1:] & (self._after[:-1] & (_SPACE | _JOINER) > 0)
+        begins = cues > 0
+        begins[1:] |= (tokens.starts[1:] - tokens.ends[:-1] > 1) | ~(joined | capitalised)
+        in_run = cues[np.maximum.accumulate(np.arange(len(cues)) * begins)] > 0
+        mentions = in_run & ~self._function_words
+        announced = HashIndex(np.unique(self._in_text[mentions]))
+        repeats = np.flatnonzero(announced.find(self._in_text) >= 0)
+        mentions[repeats[self._linkable(repeats)]] = True
+        return mentions
 
     def _surroundings(self, shapes: np.ndarray) -> list[np.ndarray]:
         nodes, tokens = self.nodes, self.tokens
@@ -292,7 +331,14 @@ class _Reading:
         ]
 
 
+def _phrase_hashes(phrases: list[str]) -> np.ndarray:
+    known = split_terms(pa.array(phrases))
+    return hash_spans(fold(known.units), known.text_offsets[:-1], known.text_offsets[1:] - 1)
+
+
 def _character_class(character: str) -> int:
+    if character.isalpha() and not (character.isupper() or character.islower()):
+        return _CASELESS
     if character.isalnum():
         return _DIGIT if character.isdecimal() else _UPPER if character.isupper() else _LOWER
     marks = {" ": _SPACE, "-.'_": _JOINER, ":=": _ASSIGNS, "@": _AT_SIGN}

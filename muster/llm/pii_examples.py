@@ -7,7 +7,7 @@ announce personal data, and how far repeated mentions agree. That carries over t
 from random import Random
 from string import ascii_letters, ascii_uppercase, digits
 
-from muster.llm.pii_patterns import CUES, passes_luhn
+from muster.llm.pii_patterns import CUES, FIRM_CUES, FUNCTION_WORDS, LOOSE_CUES, passes_luhn
 
 # A phrase is a list of pieces of text, each with its kind or None.
 _Phrase = list[tuple[str, str | None]]
@@ -15,6 +15,11 @@ _Phrase = list[tuple[str, str | None]]
 _PUNCTUATION = (", ", ". ", "\n", ".\n", "; ", ": ", " (", ") ", ' "', '" ', " - ", "! ", " | ")
 _GAPS = (" ",) * 8 + _PUNCTUATION
 
+# Stretches of the Hebrew, Arabic, Devanagari and Han scripts, which have no case.
+_CASELESS_ALPHABETS = [
+    "".join(map(chr, range(first, first + 20))) for first in (0x5D0, 0x627, 0x92F, 0x4E00)
+]
+
 
 def invented_examples(count: int = 400, seed: int = 0) -> list[dict]:
     """Rows of ``text`` and ``spans``, each span with ``kind``, ``start`` and ``end``."""
@@ -27,6 +32,8 @@ class _Writer(Random):
         topics = (self._person, self._mailbox, self._phone, self._card, self._secret)
         decoys = (self._place, self._common_word, self._figure, self._figure)
         chosen = [*self.choices(topics, k=self.randint(1, 3)), *self.choices(decoys, k=4)]
+        chosen += [self.choice([self._plain_person, self._plain_secret, self._caseless_person])]
+        chosen += [self.choice([self._cued_word, self._function_word, self._caseless_words])]
         phrases = [phrase for topic in chosen for phrase in topic()]
         self.shuffle(phrases)
         text, spans = "", []
@@ -43,9 +50,19 @@ class _Writer(Random):
     def _person(self) -> list[_Phrase]:
         first, last = self._word().title(), self._word().title()
         name = self.choice([first, f"{first} {last}", f"{first} {last}", f"{first}-{last}"])
-        mentions = self.choices([name, name.upper(), *name.split()], k=self._repeats())
+        forms = [name, name.upper(), *name.split(), name.lower(), self.choice(name.lower().split())]
+        mentions = self.choices(forms, k=self._repeats())
         return [self._announced("name", name), *([(one, "name")] for one in mentions)]
 
+    def _plain_person(self) -> list[_Phrase]:
+        name = self.choice([self._word(), self._word(), f"{self._word()}-{self._word()}"])
+        mentions = self.choices([name, name, name.title()], k=self._repeats())
+        return [self._announced("name", name, FIRM_CUES), *([(one, "name")] for one in mentions)]
+
+    def _caseless_person(self) -> list[_Phrase]:
+        name = self._caseless_word()
+        return [self._announced("name", name), *[[(name, "name")]] * self._repeats()]
+
     def _mailbox(self) -> list[_Phrase]:
         parts = [self._word() for _ in range(self.randint(1, 2))]
         names = [" ".join(parts).title(), *(part.title() for part in parts)]
@@ -84,6 +101,23 @@ class _Writer(Random):
         value = self.choice([self._code(), self._code(), self._word() + self._digits(2)])
         return [self._announced("secret", value), *[[(value, "secret")]] * self.randint(0, 2)]
 
+    def _plain_secret(self) -> list[_Phrase]:
+        value = self.choice("-_").join(self._word() for _ in range(self.choice([1, 1, 2, 3])))
+        repeats = [[(value, "secret")]] * self.randint(0, 2)
+        return [self._announced("secret", value, FIRM_CUES), *repeats]
+
+    def _cued_word(self) -> list[_Phrase]:
+        cue, word = self.choice(LOOSE_CUES[self.choice([*LOOSE_CUES, "name"])]), self._word()
+        return [[(cue + word, None)], *[[(word, None)]] * self._repeats()]
+
+    def _function_word(self) -> list[_Phrase]:
+        cue = self.choice(CUES[self.choice(list(FIRM_CUES))])
+        return [[(cue + self.choice(FUNCTION_WORDS), None)]]
+
+    def _caseless_words(self) -> list[_Phrase]:
+        cue = self.choice([": ", ": ", self.choice(CUES["card"] + CUES["phone"])])
+        return [[(f"{self._caseless_word()} {cue}{self._caseless_word()}", None)]]
+
     def _place(self) -> list[_Phrase]:
         words = self.choice("  -").join(self._word() for _ in range(self.randint(1, 3)))
         words = self.choice([words, words, words.replace(" ", "") * 2])
@@ -104,8 +138,8 @@ class _Writer(Random):
         lead = [*neighbour, (" ", None)] if neighbour else []
         return [[*lead, (figure, None)], *[[(figure, None)]] * self.randint(0, 2)]
 
-    def _announced(self, kind: str, value: str) -> _Phrase:
-        cue = self.choice(CUES[kind])
+    def _announced(self, kind: str, value: str, cues: dict[str, list[str]] = CUES) -> _Phrase:
+        cue = self.choice(cues[kind])
         return [(self.choice([cue, cue.capitalize()]), None), (value, kind)]
 
     def _address(self, local: str) -> _Phrase:
@@ -123,6 +157,9 @@ class _Writer(Random):
         syllables = (self.choice("bcdfghklmnprstvz") + self.choice("aeiou") for _ in range(6))
         return "".join(syllables)[: self.randint(3, 12)]
 
+    def _caseless_word(self) -> str:
+        return self._string(self.choice(_CASELESS_ALPHABETS), self.randint(2, 8))
+
     def _code(self) -> str:
         alphabet = self.choice(
             [digits + "abcdef", ascii_letters + digits, ascii_uppercase + digits]

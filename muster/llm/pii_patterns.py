@@ -15,23 +15,42 @@ def _phrases(words: str, endings: tuple[str, ...]) -> list[str]:
     return [word + ending for word in words.split(", ") for ending in endings]
 
 
-# Up to two words that often come right before each kind, in lower case and without accents.
-CUES = {
+# Phrases after which even a word in lower case is taken for personal data.
+FIRM_CUES = {
+    "name": [
+        *_phrases("dr, mme, mr, mrs, prof, sra", (" ", ". ")),
+        *_phrases("her name is, his name is, my name is", (" ",)),
+        *_phrases("m'appelle, me llamo, mein name ist", (" ",)),
+        *_phrases("author, name, nom, nombre", (": ",)),
+    ],
+    "secret": _phrases(
+        "api_key, apikey, passwd, password, pwd, secret, secret_key, token", _ASSIGNED
+    ),
+}
+
+# Phrases that ordinary words follow too, as in "hello world" or "5 ms later".
+LOOSE_CUES = {
     "card": _phrases("card, carte, karte, mastercard, tarjeta, visa", _LABELLED),
     "phone": _phrases("call, fax, mobile, phone, tel, telefon, telefono, telephone", _LABELLED),
     "name": [
-        *_phrases("dr, mme, mr, mrs, ms, prof, sr, sra", (" ", ". ")),
+        *_phrases("ms, sr", (" ", ". ")),
         *_phrases("dear, frau, hello, herr, madame, monsieur, senor, senora", (" ",)),
-        *_phrases("m'appelle, me llamo, name is, name ist, signed by, written by", (" ",)),
-        *_phrases("author, name, nom, nombre", (": ",)),
+        *_phrases("name is, name ist, signed by, written by", (" ",)),
         *_phrases("regards, sincerely", (", ", ",\n")),
     ],
-    "secret": [
-        *_phrases("api_key, apikey, passwd, password, pwd, secret, secret_key, token", _ASSIGNED),
-        "bearer ",
-    ],
+    "secret": ["bearer "],
 }
 
+# Up to three words that often come right before each kind, in lower case and without accents.
+CUES = {kind: FIRM_CUES.get(kind, []) + cues for kind, cues in LOOSE_CUES.items()}
+
+# These name nobody, whatever they follow. "Written by The Times" must not cost a text every "the".
+FUNCTION_WORDS = (
+    "a all also and are but for from has have in is it not of on or our that the their there this "
+    "to was were what which with you your aber auch das dem der die ein eine ist mit nicht und von "
+    "avec dans de des est et la le les pas pour que qui un une con del el es las los no por una"
+).split()
+
 
 def passes_luhn(digits: str) -> bool:
     """Whether ASCII digits end in a correct Luhn check digit."""
