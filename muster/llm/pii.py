@@ -5,8 +5,8 @@ tokens keep those labels. The field labels the rest. Its skip edges join the men
 throughout a document, whatever their case and accents, so a name that is announced once or spelled
 in an address is also found where nothing else points to it.
 
-A token can take a label if it has a capital or a digit, follows a colon, an equals sign or a cue,
-or repeats in any case a part of what a cue announces in its document. Other plain words, and
+A token can take a label if it has a capital or a digit, follows a colon or an equals sign, is part
+of what a cue announces, or repeats such a part in any case in its document. Other plain words, and
 function words such as "the", are fixed as no personal data and enter the graph as features of their
 neighbours.
 """
@@ -25,6 +25,7 @@ from muster.llm.pii_patterns import (
     CARD_LENGTHS,
     CUES,
     FIRM_CUES,
+    FULL_NAME_CUES,
     FUNCTION_WORDS,
     KINDS,
     TELLTALE_PATTERN,
@@ -53,8 +54,8 @@ _LENGTH_CLASSES = (2, 3, 4, 5, 7, 10, 14, 20, 28)
 _LEAST_LINKED_LENGTH = 3
 _LONGEST_DIGIT_GROUP = 6
 
-# This is added to the number of a cue that is firm.
-_FIRM = 8
+# These are added to the number of a cue that is firm, and of one that announces a full name.
+_FIRM, _FULL_NAME = 8, 16
 
 
 def fit_tagger(annotated: DataFrame, max_examples: int = 2_000) -> SkipChainField:
@@ -166,9 +167,11 @@ class _Reading:
         self._in_text = self._words + mix(np.arange(len(tokens.counts)))[self._texts]
         self._function_words = HashIndex(_phrase_hashes(FUNCTION_WORDS)).find(self._words) >= 0
         cues = self._cues()
+        runs = self._cued_runs(cues)
         marked = (self._inside & (_UPPER | _DIGIT)) | (np.roll(self._after, 1) & _ASSIGNS)
-        self.nodes = np.flatnonzero((marked > 0) | (self._fixed >= 0) | self._cued_mentions(cues))
-        self._announced = cues[self.nodes]
+        self.nodes = np.flatnonzero((marked > 0) | (self._fixed >= 0) | self._cued_mentions(runs))
+        self._announced = cues[self.nodes] % _FULL_NAME
+        self._continued = np.where(self._announced > 0, 0, runs[self.nodes] % _FIRM)
         self._chains = self._chain_edges()
         self.graph = self._graph()
 
@@ -202,13 +205,15 @@ class _Reading:
         nodes = self.nodes
         skips, mentions = self._skip_edges(self._in_text[nodes])
         shapes, cues = self._shapes(self._also_plain(self._in_text)), self._announced
-        templates = [cues % _FIRM, cues + 2 * _FIRM * shapes, *self._surroundings(shapes)]
+        announced = [cues % _FIRM, cues + 2 * _FIRM * shapes]
+        continued = [self._continued, self._continued + _FIRM * shapes]
+        templates = [*announced, *continued, *self._surroundings(shapes)]
         features = [mix(template, seed) for seed, template in enumerate(templates)]
 
         # A cue counts in full at every mention. All else is averaged over the mentions of a token,
         # or the many unremarkable mentions of a name would outvote the one that announces it.
         values = np.tile((1 / mentions).astype(np.float32), (len(features), 1))
-        values[:2] = cues > 0
+        values[:2], values[2:4] = cues > 0, self._continued > 0
 
         # To the other mentions of its words, an address stands for its owner's name.
         fixed = np.where(self._fixed[nodes] == _EMAIL, _NAME, self._fixed[nodes])
@@ -284,6 +289,7 @@ class _Reading:
             for kind, cues in CUES.items()
             for cue in cues
         }
+        numbers |= {cue: numbers[cue] + _FULL_NAME for cue in FULL_NAME_CUES}
         known = split_terms(pa.array(list(numbers)))
         words = hash_spans(fold(known.units), known.starts, known.ends)
         last_words = HashIndex(np.unique(words[known.offsets[1:] - 1]))
@@ -297,18 +303,26 @@ class _Reading:
         cues[after] = np.array([*numbers.values(), 0])[np.stack(found)].max(axis=0)
         return cues
 
-    def _cued_mentions(self, cues: np.ndarray) -> np.ndarray:
-        """Whether each token is part of what a cue announces, or repeats such a part in its text.
+    def _cued_runs(self, cues: np.ndarray) -> np.ndarray:
+        """For each token that is part of what a cue announces, the number of that cue, or 0.
 
-        That runs on over capitalised neighbours, and from plain words over hyphens and underscores.
+        That runs on over capitalised neighbours, from plain words over hyphens and underscores, and
+        from a plain first name to its surname.
         """
         tokens, marked = self.tokens, self._inside & (_UPPER | _DIGIT) > 0
         joined = np.isin(tokens.units[tokens.ends[:-1]], [ord("-"), ord("_")]) & ~marked[:-1]
+        first_names = (cues > _FULL_NAME) & ~marked & ~self._function_words
+        alike = (self._inside[1:] == self._inside[:-1]) & ~self._function_words[1:]
+        joined |= (first_names & (self._after == _SPACE))[:-1] & alike
         capitalised = marked[1:] & (self._after[:-1] & (_SPACE | _JOINER) > 0)
         begins = cues > 0
         begins[1:] |= (tokens.starts[1:] - tokens.ends[:-1] > 1) | ~(joined | capitalised)
-        in_run = cues[np.maximum.accumulate(np.arange(len(cues)) * begins)] > 0
-        mentions = in_run & ~self._function_words
+        begins[1:] |= np.diff(self._texts) > 0
+        return cues[np.maximum.accumulate(np.arange(len(cues)) * begins)] * ~self._function_words
+
+    def _cued_mentions(self, runs: np.ndarray) -> np.ndarray:
+        """Whether each token is in a cued run, or repeats a token of one in its text."""
+        mentions = runs > 0
         announced = HashIndex(np.unique(self._in_text[mentions]))
         repeats = np.flatnonzero(announced.find(self._in_text) >= 0)
         mentions[repeats[self._linkable(repeats)]] = True

@@ -7,7 +7,14 @@ announce personal data, and how far repeated mentions agree. That carries over t
 from random import Random
 from string import ascii_letters, ascii_uppercase, digits
 
-from muster.llm.pii_patterns import CUES, FIRM_CUES, FUNCTION_WORDS, LOOSE_CUES, passes_luhn
+from muster.llm.pii_patterns import (
+    CUES,
+    FIRM_CUES,
+    FULL_NAME_CUES,
+    FUNCTION_WORDS,
+    LOOSE_CUES,
+    passes_luhn,
+)
 
 # A phrase is a list of pieces of text, each with its kind or None.
 _Phrase = list[tuple[str, str | None]]
@@ -32,7 +39,8 @@ class _Writer(Random):
         topics = (self._person, self._mailbox, self._phone, self._card, self._secret)
         decoys = (self._place, self._common_word, self._figure, self._figure)
         chosen = [*self.choices(topics, k=self.randint(1, 3)), *self.choices(decoys, k=4)]
-        chosen += [self.choice([self._plain_person, self._plain_secret, self._caseless_person])]
+        chosen += [self.choice([self._plain_person, self._plain_full_name])]
+        chosen += [self.choice([self._plain_secret, self._caseless_person])]
         chosen += [self.choice([self._cued_word, self._function_word, self._caseless_words])]
         phrases = [phrase for topic in chosen for phrase in topic()]
         self.shuffle(phrases)
@@ -57,7 +65,16 @@ class _Writer(Random):
     def _plain_person(self) -> list[_Phrase]:
         name = self.choice([self._word(), self._word(), f"{self._word()}-{self._word()}"])
         mentions = self.choices([name, name, name.title()], k=self._repeats())
-        return [self._announced("name", name, FIRM_CUES), *([(one, "name")] for one in mentions)]
+        announced = self._announced("name", name, FIRM_CUES)
+        announced += [(",", None)] * (announced[0][0].lower() in FULL_NAME_CUES)
+        return [announced, *([(one, "name")] for one in mentions)]
+
+    def _plain_full_name(self) -> list[_Phrase]:
+        word = self.choice([self._word, self._word, self._caseless_word])
+        name = f"{word()} {word()}"
+        mentions = self.choices([name, name.title(), *name.split()], k=self._repeats())
+        announced = self._announced("name", name, {"name": FULL_NAME_CUES})
+        return [announced, *([(one, "name")] for one in mentions)]
 
     def _caseless_person(self) -> list[_Phrase]:
         name = self._caseless_word()

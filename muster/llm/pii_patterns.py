@@ -15,14 +15,16 @@ def _phrases(words: str, endings: tuple[str, ...]) -> list[str]:
     return [word + ending for word in words.split(", ") for ending in endings]
 
 
+# Phrases that a first name and a surname follow, even in lower case.
+FULL_NAME_CUES = [
+    *_phrases("her name is, his name is, my name is", (" ",)),
+    *_phrases("m'appelle, me llamo, mein name ist", (" ",)),
+    *_phrases("author, name, nom, nombre", (": ",)),
+]
+
 # Phrases after which even a word in lower case is taken for personal data.
 FIRM_CUES = {
-    "name": [
-        *_phrases("dr, mme, mr, mrs, prof, sra", (" ", ". ")),
-        *_phrases("her name is, his name is, my name is", (" ",)),
-        *_phrases("m'appelle, me llamo, mein name ist", (" ",)),
-        *_phrases("author, name, nom, nombre", (": ",)),
-    ],
+    "name": [*_phrases("dr, mme, mr, mrs, prof, sra", (" ", ". ")), *FULL_NAME_CUES],
     "secret": _phrases(
         "api_key, apikey, passwd, password, pwd, secret, secret_key, token", _ASSIGNED
     ),
