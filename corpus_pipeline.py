@@ -11,13 +11,16 @@ from muster.llm.bpe import encode_texts
 from muster.llm.jaccard import drop_near_duplicates
 from muster.llm.jobs import read_table, standard_mix, standard_tokenizer, toxicity_model
 from muster.llm.pii import redact_personal_data
+from muster.llm.text import CHUNK_BYTES, batches_within
 from muster.llm.toxicity import drop_toxic
-from muster.store.scratch import scratch_path, scratch_scope
+from muster.store.scratch import materialize, scratch_path, scratch_scope
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that their nearest labelled examples vote toxic."""
-    return drop_toxic(docs, toxicity_model(docs, sf_dir))
+    # Each task holds the index, which leaves little room for texts. The bound needs an action.
+    with batches_within(spark, CHUNK_BYTES):
+        return materialize(drop_toxic(docs, toxicity_model(docs, sf_dir)))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Exact nearest neighbours of sparse vectors from an inverted index, ranked by block maxima."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,24 @@ class SparseVectors:
         entries = ranges(self.offsets[:-1][rows], lengths)
         return SparseVectors(self.terms[entries], self.weights[entries], offsets_of(lengths))
 
+    def uses(self, n_terms: int) -> np.ndarray:
+        """How many of the vectors have each term."""
+        return np.bincount(self.terms, minlength=n_terms)
+
+    def parts(self) -> Iterator["SparseVectors"]:
+        """All vectors in order, a few at a time."""
+        return map(self.take, slices_within(np.diff(self.offsets), _POSTINGS_AT_ONCE))
+
+
+class VectorSource(Protocol):
+    """What an index needs of ``SparseVectors``, which so need not be in memory all at once."""
+
+    def __len__(self) -> int: ...
+
+    def uses(self, n_terms: int) -> np.ndarray: ...
+
+    def parts(self) -> Iterator[SparseVectors]: ...
+
 
 class BlockMaxIndex:
     """An inverted index of all terms: matrix rows for common ones, posting lists for the rest.
@@ -41,9 +61,9 @@ class BlockMaxIndex:
     error are scored again in double precision. So no result depends on the other queries.
     """
 
-    def __init__(self, vectors: SparseVectors, n_terms: int, block_size: int = 64):
+    def __init__(self, vectors: VectorSource, n_terms: int, block_size: int = 64):
         self._block_size, width = block_size, (len(vectors) // block_size + 1) * block_size
-        uses = np.bincount(vectors.terms, minlength=n_terms)
+        uses = vectors.uses(n_terms)
         common = uses > _DENSE_SHARE * width
         self._lines = np.where(common, np.cumsum(common) - 1, -1).astype(np.int32)
         self._matrix = np.zeros((common.sum(), width), np.float32)
@@ -51,15 +71,16 @@ class BlockMaxIndex:
         offsets = offsets_of(self._counts)
         listed = np.empty(offsets[-1], np.min_scalar_type(width))
         weights, free = np.empty(offsets[-1], np.float32), offsets[:-1].copy()
-        for some in slices_within(np.diff(vectors.offsets), _POSTINGS_AT_ONCE):
-            part = vectors.take(some)
-            rows, dense = owners(part.offsets) + some.start, common[part.terms]
+        first = 0
+        for part in vectors.parts():
+            rows, dense = owners(part.offsets) + first, common[part.terms]
             self._matrix[self._lines[part.terms[dense]], rows[dense]] = part.weights[dense]
             order = np.flatnonzero(~dense)[np.argsort(part.terms[~dense], kind="stable")]
             terms, counts = np.unique(part.terms[order], return_counts=True)
             places = ranges(free[terms], counts)
             listed[places], weights[places] = rows[order], part.weights[order]
             free[terms] += counts
+            first += len(part)
 
         # Arrow copies a binary as a whole, where NumPy would gather posting by posting.
         self._rows, self._weights = to_binary(listed, offsets), to_binary(weights, offsets)

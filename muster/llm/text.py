@@ -1,5 +1,7 @@
 """Splitting and hashing whole batches of texts, and applying such code to a column."""
 
+import ctypes
+import sys
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -158,14 +160,24 @@ def with_text_columns(
 
     @F.arrow_udf(fields)
     def from_texts(texts: pa.Array) -> pa.Array:
+        _release_freed_memory()
         chunks = (compute(texts[chunk]) for chunk in chunk_slices(texts))
-        return pa.concat_arrays([pa.StructArray.from_arrays(one, fields.names) for one in chunks])
+        joined = pa.concat_arrays([pa.StructArray.from_arrays(one, fields.names) for one in chunks])
+        _release_freed_memory()
+        return joined
 
     result = f"_{uuid4().hex}"
     computed = rows.withColumn(result, from_texts(whole_text(column)))
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep the most that any task used."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def _terminated(texts: pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
     nothing, line_feed = (pa.scalar(text, texts.type) for text in ("", "\n"))
     return pc.binary_join_element_wise(texts, nothing, line_feed)

@@ -76,7 +76,7 @@ class Vectorizer:
 
     def vectors(self, texts: pa.Array) -> SparseVectors:
         """The vector of each text; a text without terms has an empty one."""
-        return self._weighted(*self._counts(texts))
+        return self.weighted(*self._counts(texts))
 
     def packed(self, texts: pa.Array) -> list[pa.Array]:
         """Each text in a few bytes a term: the gaps between its terms, and their counts."""
@@ -85,18 +85,6 @@ class Vectorizer:
         gaps[firsts] = terms[firsts]
         return [to_varints(values, offsets) for values in (gaps, counts)]
 
-    def unpacked(self, gaps: pa.ChunkedArray, counts: pa.ChunkedArray) -> SparseVectors:
-        """The vectors of ``packed`` texts."""
-        parts = [(np.zeros(0, np.int32), np.zeros(0, np.float32), np.zeros(0, int))]
-        for chunk in chunk_slices(gaps, _UNPACKED_AT_ONCE):
-            steps, offsets = from_varints(gaps[chunk])
-            sums, lengths = offsets_of(steps), np.diff(offsets)
-            terms = sums[1:] - np.repeat(sums[offsets[:-1]], lengths)
-            vectors = self._weighted(terms, from_varints(counts[chunk])[0], offsets)
-            parts.append((vectors.terms, vectors.weights, lengths))
-        terms, weights, lengths = map(np.concatenate, zip(*parts))
-        return SparseVectors(terms, weights, offsets_of(lengths))
-
     def _counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The dimensions of each text in rising order, their counts, and the offsets of both."""
         hashes, offsets = _terms(texts)
@@ -110,9 +98,8 @@ class Vectorizer:
         counts = np.concatenate([counts, np.diff(offsets)[filled]])[order]
         return terms, counts, np.searchsorted(rows, np.arange(len(texts) + 1))
 
-    def _weighted(
-        self, terms: np.ndarray, counts: np.ndarray, offsets: np.ndarray
-    ) -> SparseVectors:
+    def weighted(self, terms: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> SparseVectors:
+        """The vectors of texts whose terms are already counted."""
         rows, lasts = owners(offsets), np.repeat(offsets[1:] - 1, np.diff(offsets))
         plain, single = (1 + np.log(counts)) * self.idf[terms], terms < len(self.vocabulary)
         lengths = _lengths(rows, plain * single)
@@ -122,12 +109,42 @@ class Vectorizer:
         return SparseVectors(terms.astype(np.int32), weights.astype(np.float32), offsets)
 
 
+@dataclass(frozen=True)
+class PackedVectors:
+    """The vectors of texts from ``Vectorizer.packed``, of which only a few are unpacked at once."""
+
+    vectorizer: Vectorizer
+    gaps: pa.ChunkedArray
+    counts: pa.ChunkedArray
+
+    def __len__(self) -> int:
+        return len(self.gaps)
+
+    def uses(self, n_terms: int) -> np.ndarray:
+        """How many of the vectors have each term."""
+        uses = np.zeros(n_terms, np.int64)
+        for _, terms, _ in self._chunks():
+            np.add.at(uses, terms, 1)
+        return uses
+
+    def parts(self) -> Iterator[SparseVectors]:
+        """All vectors in order, a few at a time."""
+        for chunk, terms, offsets in self._chunks():
+            yield self.vectorizer.weighted(terms, from_varints(self.counts[chunk])[0], offsets)
+
+    def _chunks(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        for chunk in chunk_slices(self.gaps, _UNPACKED_AT_ONCE):
+            steps, offsets = from_varints(self.gaps[chunk])
+            sums = offsets_of(steps)
+            yield chunk, sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets)), offsets
+
+
 class ToxicityModel:
     """An index of labelled examples, whose votes can be calibrated."""
 
     def __init__(self, vectorizer: Vectorizer, examples: pa.Table, neighbours: int):
         self.vectorizer, self._neighbours = vectorizer, neighbours
-        self._packed = examples["gaps"], examples["counts"]
+        self._packed = PackedVectors(vectorizer, examples["gaps"], examples["counts"])
         self._ids, self._labels = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy()
         self._prior = (self._labels.sum() + 1) / (len(self._labels) + 3)
         self._slope, self._bias = 1.0, 0.0
@@ -142,7 +159,7 @@ class ToxicityModel:
 
     @cached_property
     def _index(self) -> BlockMaxIndex:
-        return BlockMaxIndex(self.vectorizer.unpacked(*self._packed), len(self.vectorizer.idf))
+        return BlockMaxIndex(self._packed, len(self.vectorizer.idf))
 
     def calibrate(self, examples: DataFrame) -> None:
         """Fit the scores to how the other examples vote on each of the indexed ``examples``."""

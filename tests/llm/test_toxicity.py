@@ -3,6 +3,7 @@
 The insults in these texts are made up for the tests.
 """
 
+import tracemalloc
 from random import Random
 
 import numpy as np
@@ -10,9 +11,9 @@ import pyarrow as pa
 import pytest
 
 from muster.llm import jobs
-from muster.llm.arrays import offsets_of, owners
+from muster.llm.arrays import HashIndex, offsets_of, owners, to_varints
 from muster.llm.block_max import BlockMaxIndex, SparseVectors
-from muster.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from muster.llm.toxicity import ToxicityModel, Vectorizer, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpora import ODD_ROWS, as_rows, documents, prose
 from tests.support import assert_same_rows, frame_of, rows
 
@@ -129,6 +130,29 @@ def test_every_example_is_its_own_nearest_whatever_else_is_in_the_batch(corpus,
     assert [model.score(texts[n : n + 1])[2][0].as_py() for n in range(300)] == evidence
 
 
+def test_indexing_never_holds_the_vectors_of_all_examples():
+    examples, terms, width = 4000, 1000, 50_000
+    gaps = np.random.default_rng(0).integers(1, width // terms, examples * terms)
+    offsets = np.arange(examples + 1) * terms
+    table = {
+        "doc_id": np.arange(examples),
+        "toxic": np.zeros(examples, np.int32),
+        "gaps": to_varints(gaps, offsets),
+        "counts": to_varints(np.ones_like(gaps), offsets),
+    }
+    vocabulary = HashIndex(np.arange(width - 1, dtype=np.uint64))
+    vectorizer = Vectorizer(vocabulary, np.ones(width, np.float32), np.zeros(width, np.float32))
+    model = ToxicityModel(vectorizer, pa.table(table), neighbours=10)
+    tracemalloc.start()
+    try:
+        model.score(pa.array(["some words"]))
+        index_bytes, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    all_vectors_bytes = 8 * examples * terms
+    assert peak - index_bytes < all_vectors_bytes
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), frame_of(spark, LABELS, []))
     scored = score_toxicity(documents(spark, ODD_ROWS), model)
