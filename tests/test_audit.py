@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from muster import jobs
 from muster.cli import main
@@ -12,12 +13,13 @@ from muster.plans.loading.audit import UPLOAD_TRAIL
 from muster.plans.loading.delivery import all_rows
 from muster.plans.loading.replay import UPLOAD_QUARANTINE
 from muster.schemas import TABLES
-from muster.sources.landing import MARKER
+from muster.sources.landing import MARKER, read_finished_uploads
 from muster.store.tables import working_store
 from muster.store.versions import Store
+from muster.streaming import loading
 from muster.streaming.loading import load_landed_csv_files
 from tests import one_by_one
-from tests.support import Stop, assert_same_rows, read_table, rows, stop
+from tests.support import Stop, assert_same_rows, frame_of, read_table, rows, stop
 from tests.test_uploads import load_one_by_one
 
 GOOD = (b"1,Alpha", b"1,Analyst", b"1,Ana,2021-01-01T00:00:00Z,1,1\n1,Bo,2021-01-01T00:00:00Z,1,1")
@@ -114,3 +116,57 @@ def test_an_upload_waits_until_it_is_finished_and_is_flagged_if_overtaken(spark,
         (3, "missing_file", 0, 0, 1, True),
         (4, "unreadable_file", 0, 0, 1, False),
     ]
+
+
+def test_more_landed_folders_are_found_and_read_without_more_tasks(
+    spark, landing, location, monkeypatch
+):
+    def tasks_so_far():
+        probe = spark.sparkContext.parallelize([0], 1)
+        return probe.map(lambda _: TaskContext.get().taskAttemptId()).first()
+
+    def note(transaction, uploads, audit):
+        seen.extend(rows(uploads.select("upload_id", *(table.upload_column for table in TABLES))))
+
+    seen, tasks, cores = [], [], spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(loading, "apply_uploads", note)
+    before = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold")
+    for upload_ids in (range(10 * cores), range(10 * cores, 150 * cores)):
+        for upload_id in upload_ids:
+            land(landing, upload_id, GOOD, finished_at=upload_id)
+        first = tasks_so_far()
+        load_landed_csv_files(Store(spark, location), str(landing))
+        tasks.append(tasks_so_far() - first)
+    assert_same_rows(seen, [(upload_id, *GOOD) for upload_id in range(150 * cores)])
+    assert tasks[1] <= tasks[0] + cores
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold") == before
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_empty_and_absent_files_are_told_apart_on_any_file_system(
+    spark, landing, settings, mounted
+):
+    uploads = [(1, *GOOD), (2, b"", None, b"\xff\x00"), (3, None, None, None)]
+    for upload_id, *files in uploads:
+        land(landing, upload_id, files, finished_at=upload_id)
+    root = landing.as_uri() if mounted else "viewfs://landing/all/the%20landing"
+    markers = [(f"{root}/{upload[0]}/{MARKER}", None) for upload in uploads]
+    with settings({"fs.viewfs.mounttable.landing.link./all": landing.parent.as_uri()}):
+        finished = frame_of(spark, "marker string, landed_at timestamp", markers)
+        assert_same_rows(rows(read_finished_uploads(finished).drop("landed_at")), uploads)
+
+
+def test_a_backlog_is_applied_at_once_wherever_the_stream_is_cut(
+    spark, landing, location, monkeypatch
+):
+    def note(transaction, uploads, audit):
+        applied.append(sorted(upload_id for upload_id, in rows(uploads.select("upload_id"))))
+
+    # The tenth micro-batch compacts the journal.
+    applied, backlogs = [], [[0, 1], list(range(2, 11)), [], [11]]
+    monkeypatch.setattr(loading, "apply_uploads", note)
+    for backlog in backlogs:
+        for upload_id in backlog:
+            land(landing, upload_id, GOOD, finished_at=-upload_id)
+        load_landed_csv_files(Store(spark, location), str(landing), max_uploads=1)
+    assert applied == [backlog for backlog in backlogs if backlog]
