@@ -7,7 +7,7 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 
-from muster.llm.arrays import offsets_of, owners, ranges, slices_within, to_binary
+from muster.llm.arrays import offsets_of, owners, ranges, run_offsets, slices_within, to_binary
 
 # The scores and postings that one step of a search may touch, which bounds its temporary arrays.
 _SCORES_AT_ONCE = 2**23
@@ -16,6 +16,15 @@ _POSTINGS_AT_ONCE = 2**18
 # From this share of the vectors on, a term costs less as a matrix row than as a posting list.
 _DENSE_SHARE = 1 / 16
 
+# A query with less than this share of a matrix's terms is faster multiplied by their rows alone.
+_FEW_TERMS_SHARE = 1 / 32
+
+# Vectors are grouped by k-means over which of the commonest terms they have.
+_GROUPS = 8
+_GROUPING_TERMS = 1024
+_GROUPING_VECTORS = 2048
+_GROUPING_STEPS = 12
+
 
 @dataclass(frozen=True)
 class SparseVectors:
@@ -53,38 +62,60 @@ class VectorSource(Protocol):
     def parts(self) -> Iterator[SparseVectors]: ...
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Where an index keeps its weights. That decides its speed and size, but no result.
+
+    Vector ``i`` is in group ``groups[i]``, whose matrix has a row for each of its ``common`` terms.
+    All other weights are in posting lists, which have ``counts`` entries for each term.
+    """
+
+    groups: np.ndarray
+    common: list[np.ndarray]
+    counts: np.ndarray
+
+
+def plan_layout(vectors: VectorSource, n_terms: int) -> Layout:
+    """Group vectors with like terms, such as texts of one language, so that matrices are full."""
+    uses = vectors.uses(n_terms)
+    groups = _like_groups(vectors, uses)
+    by_group = np.zeros(_GROUPS * n_terms, np.int32)
+    for rows, part in _numbered_parts(vectors):
+        np.add.at(by_group, groups[rows] * n_terms + part.terms, np.int32(1))
+
+    # A list is as long as its term is common in the group, and read as often as it is overall.
+    common, counts = [], uses.astype(np.int32)
+    for own, size in zip(by_group.reshape(_GROUPS, -1), np.bincount(groups, minlength=_GROUPS)):
+        terms = np.flatnonzero(own * uses > _DENSE_SHARE**2 * size * len(vectors))
+        counts[terms] -= own[terms]
+        common.append(terms)
+    return Layout(groups, common, counts)
+
+
 class BlockMaxIndex:
-    """An inverted index of all terms: matrix rows for common ones, posting lists for the rest.
+    """An inverted index of all terms: matrix rows where they are common, posting lists elsewhere.
 
     A query is first scored against all vectors in single precision. The k-th largest of the block
     maxima is a floor for its k-th best score, and the vectors that can reach it within the rounding
     error are scored again in double precision. So no result depends on the other queries.
-    """
 
-    def __init__(self, vectors: VectorSource, n_terms: int, block_size: int = 64):
-        self._block_size, width = block_size, (len(vectors) // block_size + 1) * block_size
-        uses = vectors.uses(n_terms)
-        common = uses > _DENSE_SHARE * width
-        self._lines = np.where(common, np.cumsum(common) - 1, -1).astype(np.int32)
-        self._matrix = np.zeros((common.sum(), width), np.float32)
-        self._counts = (uses * ~common).astype(np.int32)
-        offsets = offsets_of(self._counts)
-        listed = np.empty(offsets[-1], np.min_scalar_type(width))
-        weights, free = np.empty(offsets[-1], np.float32), offsets[:-1].copy()
-        first = 0
-        for part in vectors.parts():
-            rows, dense = owners(part.offsets) + first, common[part.terms]
-            self._matrix[self._lines[part.terms[dense]], rows[dense]] = part.weights[dense]
-            order = np.flatnonzero(~dense)[np.argsort(part.terms[~dense], kind="stable")]
-            terms, counts = np.unique(part.terms[order], return_counts=True)
-            places = ranges(free[terms], counts)
-            listed[places], weights[places] = rows[order], part.weights[order]
-            free[terms] += counts
-            first += len(part)
+    Tasks that index the same vectors save time by sharing one ``layout`` from ``plan_layout``.
+    """
 
-        # Arrow copies a binary as a whole, where NumPy would gather posting by posting.
-        self._rows, self._weights = to_binary(listed, offsets), to_binary(weights, offsets)
-        self._row_type = listed.dtype
+    def __init__(
+        self,
+        vectors: VectorSource,
+        n_terms: int,
+        block_size: int = 64,
+        layout: Layout | None = None,
+    ):
+        layout = layout or plan_layout(vectors, n_terms)
+        self._block_size, self._width = block_size, (len(vectors) // block_size + 1) * block_size
+        # Each vector has a column, and those of a group lie side by side.
+        self._rows = np.argsort(layout.groups, kind="stable")
+        self._groups, self._counts = layout.groups[self._rows], layout.counts
+        self._allocate_matrices(layout.common)
+        self._fill(vectors)
 
     def nearest(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Per query, the rows and inner products of the ``k`` best vectors, ties to earlier rows.
@@ -92,36 +123,128 @@ class BlockMaxIndex:
         Where fewer vectors share a term with the query, the rest is row -1 with product 0.
         """
         rows, products = np.full((len(queries), k), -1), np.zeros((len(queries), k))
-        for some in slices_within(np.full(len(queries), max(self._matrix.shape)), _SCORES_AT_ONCE):
+        costs = np.full(len(queries), max(self._width, len(self._starts)))
+        for some in slices_within(costs, _SCORES_AT_ONCE):
             self._search(queries.take(some), rows[some], products[some])
         return rows, products
 
+    def _allocate_matrices(self, common: list[np.ndarray]) -> None:
+        """A weight's cell is ``_starts[_lines[term], group] + column``. Start 0 leads to zeros."""
+        anywhere = np.unique(np.concatenate(common))
+        self._lines = np.full(len(self._counts), -1, np.int32)
+        self._lines[anywhere] = np.arange(len(anywhere))
+        self._starts = np.zeros((len(anywhere) + 1, len(common)), np.int64)
+
+        sizes = np.bincount(self._groups, minlength=len(common))
+        firsts, edges = offsets_of(sizes), self._width + offsets_of(sizes * list(map(len, common)))
+        self._cells, self._matrices = np.zeros(edges[-1], np.float32), []
+        for group, (terms, size) in enumerate(zip(common, sizes)):
+            lines, cells = self._lines[terms], self._cells[edges[group] : edges[group + 1]]
+            self._starts[lines, group] = edges[group] + np.arange(len(terms)) * size - firsts[group]
+            self._matrices.append((lines, cells.reshape(len(terms), size)))
+
+    def _fill(self, vectors: VectorSource) -> None:
+        self._posting = np.dtype([("weight", "f4"), ("column", np.min_scalar_type(self._width))])
+        offsets, column_of = offsets_of(self._counts), np.argsort(self._rows)
+        postings, free = np.empty(offsets[-1], self._posting), offsets[:-1].copy()
+        self._heaviest = 0.0
+        for rows, part in _numbered_parts(vectors):
+            columns = column_of[rows]
+            starts = self._starts[self._lines[part.terms], self._groups[columns]]
+            self._cells[starts + columns] = part.weights
+            listed = np.flatnonzero(starts == 0)
+            keys = np.sort(part.terms[listed].astype(np.int64) << 32 | listed)
+            terms, order = keys >> 32, keys & (2**32 - 1)
+            runs = run_offsets(terms)
+            terms, counts = terms[runs[:-1]], np.diff(runs)
+            places = ranges(free[terms], counts)
+            postings["weight"][places] = part.weights[order]
+            postings["column"][places] = columns[order]
+            free[terms] += counts
+            self._heaviest = float(part.weights.max(initial=self._heaviest))
+        self._cells[: self._width] = 0
+
+        # Arrow copies a binary as a whole, where NumPy would gather posting by posting.
+        self._postings = to_binary(postings, offsets)
+
     def _search(self, queries: SparseVectors, rows: np.ndarray, products: np.ndarray) -> None:
-        lines, k = self._lines[queries.terms], rows.shape[1]
-        dense = np.zeros((len(queries), len(self._matrix) + 1), np.float32)
-        dense[owners(queries.offsets), lines] = queries.weights
-        for query, rough in enumerate(dense[:, :-1] @ self._matrix):
+        lines, owner, k = self._lines[queries.terms], owners(queries.offsets), rows.shape[1]
+        # Products are scaled up and rounded to whole numbers, whose sums stay below 2**53. These
+        # are the same in any order, so ties stay ties wherever the weights are kept.
+        bounds = np.bincount(owner, queries.weights, len(queries)) * self._heaviest
+        scales = np.ldexp(1.0, 52 - np.frexp(bounds)[1])
+        scaled = queries.weights * scales[owner]
+
+        dense = np.zeros((len(queries), len(self._starts)), np.float32)
+        dense[owner, lines] = scaled
+        by_group = [_rough_products(dense.take(own, 1), matrix) for own, matrix in self._matrices]
+        padding = np.zeros(self._width - len(self._rows), np.float32)
+        for query, rough in enumerate(zip(*by_group)):
             own = slice(*queries.offsets[query : query + 2])
-            weights, common = queries.weights[own].astype(float), lines[own] >= 0
+            weights, common = scaled[own], np.flatnonzero(lines[own] >= 0)
             listed = self._listed_products(queries.terms[own], weights)
-            found = self._candidates(listed + rough, k, common.sum())
-            parts = self._matrix[np.ix_(lines[own][common], found)] * weights[common, None]
-            scores = listed[found] + parts.sum(axis=0)
-            best = np.argsort(-scores, kind="stable")[:k]
-            rows[query, : len(best)], products[query, : len(best)] = found[best], scores[best]
+            found = self._candidates(listed + np.concatenate([*rough, padding]), k, len(common))
+            cells = self._starts[lines[own][common]].take(self._groups[found], 1) + found
+            scores = listed[found] + np.rint(self._cells[cells] * weights[common, None]).sum(axis=0)
+            best = np.lexsort((self._rows[found], -scores))[:k]
+            rows[query, : len(best)] = self._rows[found[best]]
+            products[query, : len(best)] = scores[best] / scales[query]
 
     def _listed_products(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What the posting lists of one query's terms add to its product with each vector."""
-        counts, sums = self._counts[terms], np.zeros(self._matrix.shape[1])
+        """What the posting lists of one query's terms add to its product with each column."""
+        counts, sums = self._counts[terms], np.zeros(self._width)
         for some in slices_within(counts, _POSTINGS_AT_ONCE):
-            parts, chosen = np.repeat(weights[some], counts[some]), pa.array(terms[some])
-            parts *= np.frombuffer(self._weights.take(chosen).buffers()[2], np.float32, len(parts))
-            rows = np.frombuffer(self._rows.take(chosen).buffers()[2], self._row_type, len(parts))
-            np.add.at(sums, rows, parts)
+            parts, lists = np.repeat(weights[some], counts[some]), self._postings.take(terms[some])
+            postings = np.frombuffer(lists.buffers()[2], self._posting, len(parts))
+            parts *= postings["weight"]
+            sums += np.bincount(postings["column"], np.rint(parts, out=parts), self._width)
         return sums
 
     def _candidates(self, scores: np.ndarray, k: int, roundings: int) -> np.ndarray:
-        """The rows that may be among the ``k`` best, given how often their scores were rounded."""
-        maxima = np.maximum.reduceat(scores, np.arange(0, len(scores), self._block_size))
+        """The columns that may be among the ``k`` best, given how often the scores were rounded."""
+        # The best are often in one group, so a block takes its columns from all over the index.
+        maxima = scores.reshape(self._block_size, -1).max(axis=0)
         floor = np.partition(maxima, -k)[-k] if len(maxima) >= k else 0
         return np.flatnonzero(scores > floor * (1 - 2 * (roundings + 1) * np.finfo(np.float32).eps))
+
+
+def _rough_products(queries: np.ndarray, matrix: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows of ``queries @ matrix``, at little cost for queries that are nearly all zeros."""
+    are_full = np.count_nonzero(queries, axis=1) >= _FEW_TERMS_SHARE * len(matrix)
+    multiplied = iter(queries[are_full] @ matrix)
+    for weights, is_full in zip(queries, are_full):
+        if is_full:
+            yield next(multiplied)
+        else:
+            lines = np.flatnonzero(weights > 0)
+            yield weights[lines].dot(matrix[lines])
+
+
+def _like_groups(vectors: VectorSource, uses: np.ndarray) -> np.ndarray:
+    """The group of every vector. The centres are fitted on evenly spaced ones."""
+    commonest, places = np.argsort(-uses, kind="stable")[:_GROUPING_TERMS], np.full(len(uses), -1)
+    places[commonest] = np.arange(len(commonest))
+    has_term = np.zeros((len(vectors), len(commonest) + 1), bool)
+    for rows, part in _numbered_parts(vectors):
+        has_term[rows, places[part.terms]] = True
+
+    step = len(vectors) // _GROUPING_VECTORS + 1
+    sample = has_term[::step].astype(np.float32)
+    groups = np.arange(len(sample)) % _GROUPS
+    for _ in range(_GROUPING_STEPS):
+        members = np.eye(_GROUPS, dtype=np.float32)[groups]
+        centres = sample.T @ members / np.maximum(members.sum(axis=0), 1)
+        groups = _closest(sample, centres)
+    return np.concatenate([_closest(some, centres) for some in np.array_split(has_term, step)])
+
+
+def _closest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (points @ centres - (centres**2).sum(axis=0) / 2).argmax(axis=1)
+
+
+def _numbered_parts(vectors: VectorSource) -> Iterator[tuple[np.ndarray, SparseVectors]]:
+    """Each part of the vectors, after the row that each of its weights belongs to."""
+    first = 0
+    for part in vectors.parts():
+        yield owners(part.offsets) + first, part
+        first += len(part)

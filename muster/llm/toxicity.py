@@ -32,7 +32,7 @@ from muster.llm.arrays import (
     to_lists,
     to_varints,
 )
-from muster.llm.block_max import BlockMaxIndex, SparseVectors
+from muster.llm.block_max import BlockMaxIndex, SparseVectors, plan_layout
 from muster.llm.examples import labelled_sample
 from muster.llm.text import (
     chunk_slices,
@@ -145,6 +145,7 @@ class ToxicityModel:
     def __init__(self, vectorizer: Vectorizer, examples: pa.Table, neighbours: int):
         self.vectorizer, self._neighbours = vectorizer, neighbours
         self._packed = PackedVectors(vectorizer, examples["gaps"], examples["counts"])
+        self._layout = plan_layout(self._packed, len(vectorizer.idf))
         self._ids, self._labels = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy()
         self._prior = (self._labels.sum() + 1) / (len(self._labels) + 3)
         self._slope, self._bias = 1.0, 0.0
@@ -159,7 +160,7 @@ class ToxicityModel:
 
     @cached_property
     def _index(self) -> BlockMaxIndex:
-        return BlockMaxIndex(self._packed, len(self.vectorizer.idf))
+        return BlockMaxIndex(self._packed, len(self.vectorizer.idf), layout=self._layout)
 
     def calibrate(self, examples: DataFrame) -> None:
         """Fit the scores to how the other examples vote on each of the indexed ``examples``."""

@@ -3,15 +3,17 @@
 The insults in these texts are made up for the tests.
 """
 
+import pickle
 import tracemalloc
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from muster.llm import jobs
-from muster.llm.arrays import HashIndex, offsets_of, owners, to_varints
+from muster.llm.arrays import HashIndex, from_varints, offsets_of, owners, to_varints
 from muster.llm.block_max import BlockMaxIndex, SparseVectors
 from muster.llm.toxicity import ToxicityModel, Vectorizer, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpora import ODD_ROWS, as_rows, documents, prose
@@ -65,6 +67,35 @@ def test_the_index_finds_what_brute_force_finds_ties_included(k):
         assert own_products[own >= 0].tolist() == scores[best].tolist()
 
 
+def test_the_index_keeps_no_zeros_for_the_terms_of_other_languages():
+    random, languages, terms = np.random.default_rng(0), 4, 800
+    same_language = random.integers(languages, size=(4000, 1)) == np.arange(terms) % languages
+    vectors = sparse(np.float32(same_language & (random.random(same_language.shape) < 0.8)))
+    tracemalloc.start()
+    try:
+        index = BlockMaxIndex(vectors, terms)
+        arrays = tracemalloc.DomainFilter(True, np.lib.tracemalloc_domain)
+        traces = tracemalloc.take_snapshot().filter_traces([arrays]).traces
+    finally:
+        tracemalloc.stop()
+    assert sum(trace.size for trace in traces) < 2 * vectors.weights.nbytes
+    assert index.nearest(vectors.take(slice(50)), 1)[0].ravel().tolist() == list(range(50))
+
+
+def test_ties_go_to_earlier_rows_also_between_languages():
+    random, shared = np.random.default_rng(0), 30
+    vectors = np.float32(np.arange(2000)[:, None] % 2 == np.arange(200) % 2)
+    vectors[:, :shared] = 0
+    # The shared terms are common in one language and rare in the other.
+    tied = sorted([1, 101, 201, *range(0, 200, 2)])
+    vectors[tied, :shared] = random.random(shared) ** 4
+    queries = np.float32(random.random((50, shared)) ** 4)
+    found, products = BlockMaxIndex(sparse(vectors), 200).nearest(sparse(queries), len(tied))
+    assert found.tolist() == [tied] * len(queries)
+    exact = queries.astype(float) @ vectors[tied, :shared].T
+    assert products == pytest.approx(exact, rel=1e-12)
+
+
 def test_unlabelled_documents_are_told_apart_with_exact_cosines_as_evidence(spark, corpus, model):
     scored = score_toxicity(documents(spark, corpus[300:]), model)
     texts = pa.array([row[1] for row in corpus])
@@ -153,6 +184,13 @@ def test_indexing_never_holds_the_vectors_of_all_examples():
     assert peak - index_bytes < all_vectors_bytes
 
 
+def test_a_task_unpacks_the_gaps_and_counts_of_each_example_only_once(model):
+    received, examples = pickle.loads(pickle.dumps(model)), 300
+    with patch("muster.llm.toxicity.from_varints", wraps=from_varints) as unpack:
+        received.score(pa.array(["some words"]))
+    assert sum(len(call.args[0]) for call in unpack.call_args_list) == 2 * examples
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), frame_of(spark, LABELS, []))
     scored = score_toxicity(documents(spark, ODD_ROWS), model)
