keep_last_in_batch: shuffle each row once instead of twice

Symptom: keep_last_in_batch wrote and read 59.3 MB of shuffle for 16.9 MB of input.
Evidence: Whole rows were shuffled to drop copies (28 MB) and again to group by batch and id (32 MB), and neither step removed many rows first.
Fix: One shuffle and one sort by batch and id now serve both steps. Hot pairs, found by an extra scan of those two columns, are still spread over all tasks. Results are unchanged.
Effect: at 1 GB of input CPU 179 -> 155 s, shuffle 0.64 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.20 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 168 -> 84 MB; at 6 GB of input CPU 454 -> 366 s, shuffle 3.89 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.18 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 268 -> 168 MB; with hot keys, at 1 GB of input CPU 194 -> 144 s, shuffle 0.63 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.20 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 168 -> 84 MB.

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.functions import csv
-from muster.operators.merge import equals_stored, keep_last, with_stored
-from muster.operators.ordering import number_rows, page_of
+from muster.operators.merge import equals_stored, keep_last, stack, with_stored
+from muster.operators.ordering import hot_keys, number_rows, page_of
 from muster.plans.batches.rows import is_complete, without_copies
 from muster.plans.loading.records import delivery_in
 from muster.schemas import HIRE_COLUMNS, HIRE_VALUES, MAX_BATCH_ROWS
@@ -15,9 +15,23 @@ from muster.store.tables import open_tables
 
 
 def last_per_batch(batches: DataFrame) -> DataFrame:
-    """The last complete row of each id within each batch, and how many it ``superseded``."""
-    rows = without_copies(batches.where(is_complete()).select("batch_id", *HIRE_COLUMNS, "seq"))
-    return keep_last(rows, ["batch_id", "id"], "seq", superseded=F.count("*") - 1)
+    """The last complete row of each id within each batch, and how many it ``superseded``.
+
+    Copies share their batch and id, so one shuffle by those serves to drop them and to find the
+    last row. The rows of a hot batch and id are instead spread over all tasks and reduced there.
+    """
+    keys = ["batch_id", "id"]
+    rows = batches.where(is_complete()).select("batch_id", *HIRE_COLUMNS, "seq")
+    hot = hot_keys(batches.withColumn("key", F.struct(*keys)), "key")
+    if hot is None:
+        parts = [without_copies(rows, partition_by=keys)]
+    else:
+        is_hot = F.struct(*keys) == F.col("key")
+        parts = [
+            without_copies(rows.join(hot, is_hot, "left_anti"), partition_by=keys),
+            without_copies(rows.join(hot, is_hot, "left_semi")),
+        ]
+    return stack(keep_last(part, keys, "seq", superseded=F.count("*") - 1) for part in parts)
 
 
 def batch_sizes(batches: DataFrame) -> DataFrame:

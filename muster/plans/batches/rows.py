@@ -1,9 +1,10 @@
 """What all jobs on batches agree on: which rows count, and which row of an id wins."""
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from muster.operators.merge import keep_last
@@ -20,9 +21,19 @@ def is_complete() -> Column:
     return reduce(operator.and_, map(F.isnotnull, HIRE_REQUIRED))
 
 
-def without_copies(batches: DataFrame) -> DataFrame:
-    """One row per ``seq``. Rows that share it are the same row, delivered again."""
-    return batches.distinct()
+def without_copies(batches: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """One row per ``seq``. Rows that share it are the same row, delivered again.
+
+    With ``partition_by``, the same rows come out partitioned and sorted by those columns, so that
+    grouping by them takes no further shuffle or sort. Each such group must fit one task.
+    """
+    if not partition_by:
+        return batches.distinct()
+    others = [name for name in batches.columns if name not in partition_by]
+    # A window shares its sort with the grouping; distinct() would hold two hash tables beside it.
+    copies = Window.partitionBy(*partition_by, *others).orderBy("seq")
+    numbered = batches.repartition(*partition_by).withColumn("_copy", F.row_number().over(copies))
+    return numbered.where(F.col("_copy") == 1).drop("_copy")
 
 
 def written_since(table: DataFrame, rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from muster import jobs
+from muster.operators.ordering import MAX_GROUP_ROWS_SETTING
 from muster.plans.batches import merging
 from muster.plans.batches.live_reports import quarterly_table
 from muster.schemas import HIRES
@@ -218,6 +219,44 @@ def test_a_redelivered_batch_row_does_not_undo_a_csv_correction(spark, make_sour
     assert rows(jobs.upsert_hire_batches(spark, source, location)) == [hire(1, name="Corrected")]
 
 
+@pytest.mark.parametrize("limit", ["100000", "4", "1"], ids=["none hot", "some hot", "all hot"])
+def test_odd_rows_leave_the_same_last_rows_whichever_ids_are_hot(
+    spark, make_source, settings, limit
+):
+    # These rows and their faults are made up for the test.
+    batches = [
+        *[sent(2, hire(1, job_id=None))] * 2,
+        sent(2, hire(1, job_id=None), received="2023-02-01"),
+        *[sent(1, hire(1, name="Early"))] * 2,
+        sent(3, hire(1, name=None)),
+        sent(4, hire(1, name=""), batch_id=2),
+        sent(5, hire(None)),
+        sent(6, hire(2, time=None)),
+        sent(7, hire(2, department_id=None)),
+        *[sent(seq, hire(1), batch_id=None) for seq in (8, 9, 9)],
+        sent(10, hire(3)),
+        sent(10, hire(3, name="No copy")),
+        sent(11, hire(3)),
+        sent(None, hire(4)),
+        sent(11, hire(4)),
+        sent(None, hire(5)),
+    ]
+    with settings({MAX_GROUP_ROWS_SETTING: limit}):
+        last = rows(jobs.keep_last_in_batch(spark, make_source(hire_batches=batches)))
+        assert rows(jobs.keep_last_in_batch(spark, make_source())) == []
+    assert_same_rows(
+        last,
+        [
+            (1, *hire(1, job_id=None), 2, 1),
+            (2, *hire(1, name=""), 4, 0),
+            (None, *hire(1), 9, 1),
+            (1, *hire(3), 11, 2),
+            (1, *hire(4), 11, 1),
+            (1, 5, None, None, None, None, None, 0),
+        ],
+    )
+
+
 def test_a_batch_may_have_a_thousand_rows_but_no_more(spark, make_source):
     batches = [sent(seq, hire(1), batch_id=1 if seq < 1000 else 2) for seq in [0, *range(2001)]]
     sizes = jobs.check_batch_sizes(spark, make_source(hire_batches=batches))

@@ -16,7 +16,15 @@ from muster.sources.inputs import read_input
 from muster.sources.uploads import read_uploaded_cells
 from muster.store.tables import PENDING_HIRES, working_store
 from muster.store.versions import Store
-from tests.support import assert_same_rows, executed_plan, hire, read_table, rows, sent
+from tests.support import (
+    assert_same_rows,
+    executed_plan,
+    hire,
+    read_table,
+    rows,
+    sent,
+    shuffled_records,
+)
 
 # The JVM leaves methods with more bytecode than this to its interpreter.
 JIT_LIMIT = 8000
@@ -88,6 +96,30 @@ def test_reports_take_in_pending_corrections_without_matching_ids(
     assert_same_rows(result.collect(), rows(report(spark, folded)))
 
 
+def test_the_last_rows_of_batches_take_one_shuffle_and_one_sort(spark, sample_source):
+    last = jobs.keep_last_in_batch(spark, sample_source)
+    assert shuffled_records(last) <= len(read_table(sample_source, "hire_batches"))
+    steps = re.findall(r"\b(?:Exchange|Sort|HashAggregate)\b", executed_plan(last))
+    assert steps == ["Sort", "Exchange"]
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_a_large_batch_of_different_ids_is_shuffled_once_and_to_many_tasks(spark, make_source):
+    source = make_source(hire_batches=[sent(seq, hire(seq)) for seq in range(400)])
+    last = jobs.keep_last_in_batch(spark, source)
+    assert shuffled_records(last) == 400
+    assert max(count for _, count in rows(last.groupBy(F.spark_partition_id()).count())) < 100
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_a_hot_id_of_a_batch_is_reduced_before_its_rows_meet_in_one_task(spark, make_source):
+    hot = [sent(seq, hire(1)) for seq in range(100)] * 10
+    last = jobs.keep_last_in_batch(spark, make_source(hire_batches=[*hot, sent(100, hire(2))]))
+    assert shuffled_records(last) < 120
+    assert re.search(r"Exchange hashpartitioning\([^)]*seq", executed_plan(last))
+    assert_same_rows(rows(last), [(1, *hire(1), 99, 99), (1, *hire(2), 100, 0)])
+
+
 def test_the_audit_sample_is_cut_down_before_the_shuffle(spark, sample_source):
     plan = executed_plan(jobs.sample_hires_for_audit(spark, sample_source))
     assert re.search(r"WindowGroupLimit .* 25, Partial", plan)
